@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlab.plans.parallel import together
 
@@ -79,4 +80,6 @@ def write_tsv(rows: DataFrame, path: str) -> None:
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what `write_tsv` wrote; a damaged line fails the read."""
-    return spark.read.schema(schema).options(**DIALECT, sep="\t", mode="FAILFAST").csv(path)
+    # The CSV file reader would skip a line whose fields are all blank.
+    fields = F.from_csv("value", schema, {**DIALECT, "sep": "\t", "mode": "FAILFAST"})
+    return spark.read.text(path).select(F.inline(F.array(fields)))

@@ -55,4 +55,5 @@ class UpsertTable:
         changes = union_all(self._read("changes", version).withColumn("version", F.lit(version)) for version in later)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         newest = changes.withColumn("age", age).where("age = 1").select(*base.columns)
-        return newest.unionByName(base.join(changes.select(*self.key), list(self.key), "left_anti"))
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
+        return newest.unionByName(base.join(changes, same_key, "left_anti"))
