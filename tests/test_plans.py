@@ -47,7 +47,7 @@ def test_rows_are_numbered_across_partitions(spark, as_if_large):
     assert numbered.rows.rdd.getNumPartitions() > 1
     assert_rows(numbered.rows, [(group, value, value) for group, value in rows])
     expected = [(group, value, sum(g == group and v < value for g, v in rows)) for group, value in rows]
-    assert_rows(ordering.number_rows(frame, ["value"], "number", within="group").rows, expected)
+    assert_rows(ordering.number_rows(frame, ["value"], "number", within=["group"]).rows, expected)
 
 
 def test_running_sums_carry_over_stretches(spark):

@@ -1,5 +1,7 @@
 """Strict parsers for the text fields of raw extracts. Unreadable text gives null and never fails a job."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,16 @@ def is_present(*columns: str) -> Column:
     return F.expr(" AND ".join(f"(`{name}` IS NOT NULL AND `{name}` <> '')" for name in columns))
 
 
+def sql_text(value: str) -> str:
+    """`value` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_one_of(column: str, values: Iterable[str]) -> Column:
+    """`Column.isin` for texts, sent to the JVM in one call instead of several per value."""
+    return F.expr(f"`{column}` IN ({', '.join(map(sql_text, values))})")
+
+
 def is_finite(number: Column) -> Column:
     """True for every number except NaN and the infinities; null for null."""
     return F.abs(number) < float("inf")

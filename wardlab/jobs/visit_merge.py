@@ -29,7 +29,7 @@ def merge_delivery(admissions: DataFrame, diagnoses: DataFrame, store_dir: str)
     """Upsert the subjects that a delivery changes, coded by the store's map. Safe to repeat, also after a stop."""
     spark = admissions.sparkSession
     table, code_map = _table(spark, store_dir), measure(read_code_map(spark, store_dir))
-    delivered = measure(gather_stays(code_visits(admissions, diagnoses, code_map)))
+    delivered = measure(code_visits(admissions, diagnoses, code_map))
     number = table.next_version()
     table.upsert(merge_stays(table.read(), delivered).withColumn("merge_number", F.lit(number)), number)
 

@@ -104,36 +104,42 @@ class Layers:
 
         `x[steps[t]]` holds step `t` of every sequence that is still running.
         """
-        size = self.weights[f"{name}.state.weight"].shape[1]
-        w_in, w_state = (self.weights[f"{name}.{side}.weight"].reshape(3, size, -1) for side in ("input", "state"))
-        b_in, b_state = (self.weights[f"{name}.{side}.bias"].reshape(3, 1, size) for side in ("input", "state"))
-        gates, recurrence = x @ w_in.mT + b_in, np.ascontiguousarray(w_state.mT)
-        before, recalled, after = np.empty((3, len(x), size), x.dtype)
-        state = np.zeros_like(before[steps[0]])
+        names = [f"{name}.{side}.{role}" for side in ("input", "state") for role in ("weight", "bias")]
+        w_in, b_in, w_state, b_state = (self.weights[key] for key in names)
+        size, width = w_state.shape[1], steps[0].stop
+        # Within a step there is one column per sequence, which makes each gate one contiguous block.
+        b_in, b_state = (np.repeat(bias[:, None], width, axis=1) for bias in (b_in, b_state))
+        state, states, trace = np.zeros((size, width), x.dtype), np.empty((len(x), size), x.dtype), []
         for step in steps:
-            state = before[step] = state[: step.stop - step.start]
-            from_state = state @ recurrence + b_state
-            reset, update = gates[:2, step] = 0.5 + 0.5 * np.tanh(0.5 * (gates[:2, step] + from_state[:2]))
-            recalled[step] = from_state[2]
-            candidate = gates[2, step] = np.tanh(gates[2, step] + reset * from_state[2])
-            state = after[step] = candidate + update * (state - candidate)
+            n = step.stop - step.start
+            from_input = (w_in.dot(x[step].T) + b_in[:, :n]).reshape(3, size, n)
+            from_state = (w_state.dot(state[:, :n]) + b_state[:, :n]).reshape(3, size, n)
+            reset, update = 0.5 + 0.5 * np.tanh(0.5 * (from_input[:2] + from_state[:2]))
+            recalled = reset * from_state[2]
+            candidate = np.tanh(from_input[2] + recalled)
+            if self.rng is not None:
+                trace.append((step, state[:, :n], reset, update, recalled, candidate))
+            state = candidate + update * (state[:, :n] - candidate)
+            states[step] = state.T
 
         def step_back(slope: np.ndarray, gradients: dict) -> np.ndarray:
-            reset, update, candidate = gates
-            at_candidate = (1 - update) * (1 - candidate * candidate)
-            at_recalled = at_candidate * reset
-            at_gates = np.stack([at_recalled * recalled * (1 - reset), (after - candidate) * (1 - update), at_recalled])
-            carried = slope[:0]
-            for step in reversed(steps):
-                slope[step][: len(carried)] += carried
-                at_gates[:, step] *= slope[step]
-                carried = slope[step] * update[step] + (at_gates[:, step] @ w_state).sum(axis=0)
-            ones = np.ones(len(x), x.dtype)
-            gradients[f"{name}.state.weight"] = (at_gates.mT @ before).reshape(3 * size, -1)
-            gradients[f"{name}.state.bias"] = (ones @ at_gates).ravel()
-            at_gates[2] = at_candidate * slope
-            gradients[f"{name}.input.weight"] = (at_gates.mT @ x).reshape(3 * size, -1)
-            gradients[f"{name}.input.bias"] = (ones @ at_gates).ravel()
-            return (at_gates @ w_in).sum(axis=0)
-
-        return self._record(after, step_back)
+            by_w_in, by_b_in, by_w_state, by_b_state = map(np.zeros_like, (w_in, b_in, w_state, b_state))
+            result, carried = np.empty_like(x), np.zeros((size, width), x.dtype)
+            for step, before, reset, update, recalled, candidate in reversed(trace):
+                n = step.stop - step.start
+                at_state = slope[step].T + carried[:, :n]
+                kept = at_state * update
+                at_candidate = (at_state - kept) * (1 - candidate * candidate)
+                at_update = kept * (1 - update) * (before - candidate)
+                at_gates = np.concatenate([at_candidate * recalled * (1 - reset), at_update, at_candidate])
+                by_w_in += at_gates.dot(x[step])
+                by_b_in[:, :n] += at_gates
+                result[step] = at_gates.T.dot(w_in)
+                at_gates[2 * size :] *= reset
+                by_w_state += at_gates.dot(before.T)
+                by_b_state[:, :n] += at_gates
+                carried[:, :n] = kept + w_state.T.dot(at_gates)
+            gradients.update(zip(names, (by_w_in, by_b_in.sum(axis=1), by_w_state, by_b_state.sum(axis=1))))
+            return result
+
+        return self._record(states, step_back)

@@ -15,7 +15,7 @@ from wardlab.networks.layers import Layers
 from wardlab.plans.passes import apply_model
 
 # Rows per forward step: enough to keep matrix products efficient, few enough to stay in the processor's cache.
-SCORING_ROWS = 128
+SCORING_ROWS = 64
 
 
 def log_probabilities(network: Network, weights: Weights, batch: pa.RecordBatch) -> np.ndarray:

@@ -11,6 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlab.functions.text import is_one_of, sql_text
 from wardlab.operators import diabetes_rules as rules
 
 CASE, CONTROL, OTHER = LABELS = (1, 2, 3)
@@ -20,60 +21,64 @@ FLAGS = (*COHORTS, "related_dx")
 FIRST_ORDERS = ("first_type1", "first_type2")
 
 
-def abnormal_threshold(test_name: Column, value: Column) -> Column:
-    """The diabetes limit that a lab result passes; null if the result is normal or its test has no limit."""
-    passed = [F.when((test_name == name) & (value >= limit), limit) for name, limit in rules.ABNORMAL_FROM.items()]
-    passed += [F.when((test_name == name) & (value > limit), limit) for name, limit in rules.ABNORMAL_ABOVE.items()]
-    return F.coalesce(*passed)
+def abnormal_threshold(test_name: str) -> Column:
+    """The diabetes limit that `lab_value` passes for the test in this column; null if it passes none."""
+    branches = (
+        f"WHEN `{test_name}` = {sql_text(name)} AND lab_value {comparison} {limit}D THEN {limit}D"
+        for comparison, limits in ((">=", rules.ABNORMAL_FROM), (">", rules.ABNORMAL_ABOVE))
+        for name, limit in limits.items()
+    )
+    return F.expr(f"CASE {' '.join(branches)} END")
+
+
+def _has_limit() -> Column:
+    """Filtering on this first discards most lab results before their numbers are parsed."""
+    return is_one_of("test_name", [*rules.ABNORMAL_FROM, *rules.ABNORMAL_ABOVE])
 
 
 def abnormal_results(labs: DataFrame) -> DataFrame:
     """The lab results that pass a diabetes limit, with that `threshold`."""
-    threshold = abnormal_threshold(F.col("test_name"), F.col("lab_value"))
-    # Naming the tests first discards most rows before their numbers are parsed.
-    limited = labs.where(F.col("test_name").isin(*rules.ABNORMAL_FROM, *rules.ABNORMAL_ABOVE))
-    return limited.withColumn("threshold", threshold).where("threshold IS NOT NULL")
+    limited = labs.where(_has_limit()).withColumn("threshold", abnormal_threshold("test_name"))
+    return limited.where("threshold IS NOT NULL")
 
 
 def screen_glucose(labs: DataFrame) -> DataFrame:
     """Per patient with a glucose test: how many they had, and how many of all their results are abnormal."""
-    name = F.col("test_name")
-    is_glucose = name.contains(rules.GLUCOSE_TEST)
+    is_glucose = F.col("test_name").contains(rules.GLUCOSE_TEST)
     return (
-        labs.where(is_glucose | name.isin(*rules.ABNORMAL_FROM, *rules.ABNORMAL_ABOVE))
+        labs.where(is_glucose | _has_limit())
         .groupBy("patient_id")
         .agg(
             F.count_if(is_glucose).alias("n_glucose_tests"),
-            F.count(abnormal_threshold(name, F.col("lab_value"))).alias("n_abnormal"),
+            F.count(abnormal_threshold("test_name")).alias("n_abnormal"),
         )
         .where("n_glucose_tests > 0")
         .withColumn("abnormal", F.col("n_abnormal") > 0)
     )
 
 
-def diagnosis_flags(code: Column) -> dict[str, Column]:
-    """What one diagnosis code says about diabetes."""
+def diagnosis_flags(code: str) -> dict[str, Column]:
+    """What the diagnosis code in this column says about diabetes."""
     return {
-        "type1_dx": code.isin(*rules.TYPE1_CODES),
-        "type2_dx": code.isin(*rules.TYPE2_CODES),
-        "related_dx": code.startswith(rules.DIABETES_CODE_PREFIX) | code.isin(*rules.RELATED_CODES),
+        "type1_dx": is_one_of(code, rules.TYPE1_CODES),
+        "type2_dx": is_one_of(code, rules.TYPE2_CODES),
+        "related_dx": F.col(code).startswith(rules.DIABETES_CODE_PREFIX) | is_one_of(code, rules.RELATED_CODES),
     }
 
 
 def with_evidence(records: DataFrame) -> DataFrame:
     """Add to each record what it says about diabetes: the `FLAGS` and the `FIRST_ORDERS`."""
-    name = F.col("feature")
-    is_dx, is_lab, is_med = (F.col("domain") == domain for domain in ("dx", "lab", "med"))
-    type1_med, type2_med = is_med & name.isin(*rules.TYPE1_DRUGS), is_med & name.isin(*rules.TYPE2_DRUGS)
+    is_dx, is_lab, is_med = (F.expr(f"domain = '{domain}'") for domain in ("dx", "lab", "med"))
+    type1_med, type2_med = (is_med & is_one_of("feature", drugs) for drugs in (rules.TYPE1_DRUGS, rules.TYPE2_DRUGS))
     return records.withColumns(
         {
-            **{flag: is_dx & raised for flag, raised in diagnosis_flags(name).items()},
+            **{flag: is_dx & raised for flag, raised in diagnosis_flags("feature").items()},
             "type1_med": type1_med,
             "type2_med": type2_med,
             "first_type1": F.when(type1_med, F.col("event_time")),
             "first_type2": F.when(type2_med, F.col("event_time")),
-            "glucose_tested": is_lab & name.contains(rules.GLUCOSE_TEST),
-            "abnormal_lab": is_lab & abnormal_threshold(name, F.col("lab_value")).isNotNull(),
+            "glucose_tested": is_lab & F.col("feature").contains(rules.GLUCOSE_TEST),
+            "abnormal_lab": is_lab & abnormal_threshold("feature").isNotNull(),
         }
     )
 

@@ -17,7 +17,7 @@ from wardlab.plans.joins import SLICE_ROWS, join_in_slices
 from wardlab.plans.ordering import number_rows, top_rows_per_group
 from wardlab.plans.parallel import task_count
 from wardlab.plans.passes import apply_model
-from wardlab.plans.storage import Measured, materialize, materialize_observing
+from wardlab.plans.storage import Measured, materialize, materialize_observing, measure
 
 # Filters work with a threshold lower by this much, so that floating-point error never loses a pair on the limit.
 SLACK = 1e-9
@@ -138,7 +138,7 @@ def _later_copies(sets: DataFrame, firsts: DataFrame, k: int) -> DataFrame:
         .where(F.size("first_ids") > k)
     )
     return (
-        sets.join(materialize(crowds), "concepts")
+        sets.join(measure(crowds).lookup("*"), "concepts")
         .where(F.col("patient_id") > F.array_max("first_ids"))
         .selectExpr("patient_id", f"explode(slice(first_ids, 1, {k})) AS neighbor_id", "1D AS similarity")
     )

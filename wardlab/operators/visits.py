@@ -98,13 +98,10 @@ def with_labels(subjects: DataFrame, mortality_labels: DataFrame) -> DataFrame:
 
 def visit_matrix(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured) -> DataFrame:
     """The non-zero cells of each subject's matrix of visits by features: `visit_index`, `feature_id`, `n_codes`."""
-    in_order = Window.partitionBy(*SUBJECT_KEY).orderBy(F.asc_nulls_last("admittime"), "hadm_id")
-    return (
-        _stay_counts(diagnoses, code_map)
-        .join(admissions.where("subject_id IS NOT NULL"), STAY_KEY)
-        .withColumn("visit_index", F.row_number().over(in_order) - 1)
-        .select(*SUBJECT_KEY, "visit_index", F.inline("counts"))
-    )
+    visits = _stay_counts(diagnoses, code_map).join(admissions.where("subject_id IS NOT NULL"), STAY_KEY)
+    flat = visits.select(*SUBJECT_KEY, "admittime", "hadm_id", "counts.feature_id", "counts.n_codes")
+    indexed = number_rows(flat, [F.asc_nulls_last("admittime"), "hadm_id"], "visit_index", within=SUBJECT_KEY).rows
+    return indexed.selectExpr(*SUBJECT_KEY, "int(visit_index)", "inline(arrays_zip(feature_id, n_codes))")
 
 
 def count_codes(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured) -> DataFrame:
@@ -133,7 +130,7 @@ def count_codes(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured)
 
 def number_batches(rows: DataFrame, id_column: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Add `batch_id`: within a split, rows in ascending id form batches of `batch_size`, counted from 0."""
-    numbered = number_rows(rows, [id_column], "position", within="split_name").rows
+    numbered = number_rows(rows, [id_column], "position", within=["split_name"]).rows
     return numbered.withColumn("batch_id", F.expr(f"position div {batch_size}")).drop("position")
 
 
@@ -152,20 +149,22 @@ def pad_batches(sequences: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
     )
 
 
-def merge_stays(stored: DataFrame, delivered: Measured) -> DataFrame:
-    """The subjects whose `stays` a delivery changes, with the merged stays and the `merge_action`.
+def merge_stays(stored: DataFrame, visits: Measured) -> DataFrame:
+    """The subjects whose `stays` the delivered visits change, with the merged stays and the `merge_action`.
 
     A delivered stay replaces the stored one of the same id, so merging a delivery twice changes nothing.
     """
-    touched = stored.join(delivered.lookup(*SUBJECT_KEY), SUBJECT_KEY, "left_semi")
-    both = delivered.rows.join(touched.select(*SUBJECT_KEY, F.col("stays").alias("stored")), SUBJECT_KEY, "left")
-    # Sorted by id and source, a stored stay that was delivered again directly follows its replacement.
-    by_id = "sort_array(concat(transform(stays, s -> (s.hadm_id, 0 AS age, s AS stay)),"
-    by_id += " transform(coalesce(stored, array()), s -> (s.hadm_id, 1 AS age, s AS stay))))"
-    newest = "filter(by_id, (s, i) -> NOT s.hadm_id <=> get(by_id, i - 1).hadm_id)"
+    touched = stored.join(visits.lookup(*SUBJECT_KEY), SUBJECT_KEY, "left_semi")
+    old = touched.select(*SUBJECT_KEY, F.explode("stays").alias("old")).select("*", "old.hadm_id")
+    new = visits.rows.where("subject_id IS NOT NULL").select(*SUBJECT_KEY, "hadm_id", stay_entry().alias("new"))
     return (
-        both.withColumn("by_id", F.expr(by_id))
-        .withColumn("stays", F.expr(f"sort_array({newest}.stay)"))
-        .where("NOT stays <=> stored")
-        .selectExpr(*SUBJECT_KEY, "stays", "if(stored IS NULL, 'inserted', 'updated') AS merge_action")
+        old.join(new, [*SUBJECT_KEY, "hadm_id"], "full")
+        .groupBy(*SUBJECT_KEY)
+        .agg(
+            F.expr("sort_array(collect_list(coalesce(new, old))) AS stays"),
+            F.expr("if(count(old) = 0, 'inserted', 'updated') AS merge_action"),
+            F.expr("bool_or(NOT coalesce(new, old) <=> old) AS changed"),
+        )
+        .where("changed")
+        .drop("changed")
     )

@@ -174,7 +174,7 @@ def closest_by_walk(scores: DataFrame, k: int | None = 10) -> DataFrame:
     )
     order = [F.desc("rank"), "patient_id"]
     if k is None:
-        placed = number_rows(others, order, "place", within="source_id").rows.withColumn("place", F.col("place") + 1)
+        placed = number_rows(others, order, "place", within=["source_id"]).rows.withColumn("place", F.col("place") + 1)
     else:
         placed = top_rows_per_group(others, "source_id", order, k)
     return placed.select("source_id", "place", "patient_id", "score")

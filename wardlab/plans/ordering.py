@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,34 +12,22 @@ from wardlab.plans.storage import Measured, measure
 ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, within: str | None = None) -> Measured:
-    """Add the column `name`, counting from 0 without gaps in the given order.
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, within: Sequence[str] = ()) -> Measured:
+    """Add the column `name`, counting from 0 without gaps in the given order, anew for each group of `within`.
 
-    The rows are range-sorted and stored; a row's number is its place in its partition plus the sizes of the
-    partitions before. Numbers restart for each value of `within`, a column of few values such as a split name.
+    The rows are range-sorted and stored, which cuts a large group into spans in successive partitions. A row's
+    number is its place in its span plus the sizes of the group's earlier spans.
     """
-    groups = [within] if within else []
-    stored = measure(rows.orderBy(*groups, *order).withColumn(name, F.monotonically_increasing_id()))
+    stored = measure(rows.orderBy(*within, *order).withColumn(name, F.monotonically_increasing_id()))
     if not within and stored.rows.rdd.getNumPartitions() <= 1:
         return stored
 
-    partition = F.shiftright(name, ROW_BITS).cast("int")
-    spans = stored.rows.groupBy(partition, *groups).agg(F.min(name).alias("first"), F.count("*").alias("size"))
-    spans = sorted(spans.collect(), key=lambda span: span["first"])
-    if not spans:
-        return stored
-    partition_starts = [0] * ((spans[-1]["first"] >> ROW_BITS) + 1)
-    group_starts = {}
-    for span, start in reversed(list(zip(spans, accumulate((span["size"] for span in spans), initial=0)))):
-        partition_starts[span["first"] >> ROW_BITS] = start
-        if within:
-            group_starts[span[within]] = start
-
-    starts = F.expr(f"array({', '.join(f'{start}L' for start in partition_starts)})")
-    number = starts[partition] + F.col(name).bitwiseAND((1 << ROW_BITS) - 1)
-    for group, start in group_starts.items():
-        number -= F.when(F.col(within).eqNullSafe(group), start).otherwise(0)
-    return replace(stored, rows=stored.rows.withColumn(name, number))
+    spanned = stored.rows.withColumns({"_group": F.struct(F.lit(0), *within), "_part": F.shiftright(name, ROW_BITS)})
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min(name)
+    shifts = measure(spanned.groupBy("_group", "_part").agg(shift.alias("_shift")))
+    shifted = spanned.join(shifts.lookup("*"), ["_group", "_part"])
+    return replace(stored, rows=shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_group", "_part", "_shift"))
 
 
 def top_rows(rows: DataFrame, order: Sequence[str | Column], k: int | None) -> DataFrame:

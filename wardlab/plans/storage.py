@@ -8,7 +8,16 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_LOOKUP_BYTES = 64 << 20
@@ -65,15 +74,21 @@ class Measured:
         return F.broadcast(side) if self.n_bytes <= MAX_LOOKUP_BYTES else side
 
 
+def _size_of(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes in a row, a little on the high side."""
+    if isinstance(data_type, StructType):
+        return " + ".join(["8L", *(_size_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return f"24L + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(data_type, StringType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, NumericType | BooleanType | TimestampType | TimestampNTZType):
+        return "8L"
+    raise TypeError(f"cannot measure values of type {data_type.simpleString()}")
+
+
 def measure(rows: DataFrame) -> Measured:
-    """Materialize rows of scalars, strings and flat arrays, and take their size on the way."""
-    sizes = [f"{16 * len(rows.columns)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"8L * coalesce(array_size(`{field.name}`), 0)")
-    stored, size = materialize_observing(
-        rows, n_rows=F.expr("count(1)"), n_bytes=F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
-    )
+    """Materialize rows and take their size on the way."""
+    row_size = " + ".join(["16L", *(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)])
+    stored, size = materialize_observing(rows, n_rows=F.expr("count(1)"), n_bytes=F.expr(f"coalesce(sum({row_size}), 0)"))
     return Measured(stored, size["n_rows"], size["n_bytes"])

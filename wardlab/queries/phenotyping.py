@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wardlab.functions.text import is_one_of
 from wardlab.jobs.extract_validation import quarantine
-from wardlab.operators import diabetes_rules, phenotype
+from wardlab.operators import phenotype
+from wardlab.operators.diabetes_rules import TYPE1_DRUGS, TYPE2_DRUGS
 from wardlab.operators.features import summarize_patients
 from wardlab.plans.storage import new_folder
 from wardlab.sources import clinic
@@ -50,8 +51,8 @@ def cohort_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_medication_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For patients on diabetes drugs: when each kind was first ordered, and whether the type 2 drug came first."""
-    is_diabetes_drug = F.col("medicine").isin(*diabetes_rules.TYPE1_DRUGS, *diabetes_rules.TYPE2_DRUGS)
-    evidence = phenotype.patient_evidence(clinic.medication_records(load_medications(spark, data_dir).where(is_diabetes_drug)))
+    orders = load_medications(spark, data_dir).where(is_one_of("medicine", TYPE1_DRUGS + TYPE2_DRUGS))
+    evidence = phenotype.patient_evidence(clinic.medication_records(orders))
     return evidence.select("patient_id", *phenotype.FIRST_ORDERS, phenotype.type2_drug_first().alias("type2_first"))
 
 

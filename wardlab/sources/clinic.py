@@ -151,5 +151,5 @@ def clean_filter_lists(lines: DataFrame) -> DataFrame:
 
 def candidate_features(lines: DataFrame) -> DataFrame:
     """The lists' lower-case entries with the `domain` they apply to."""
-    domains = F.create_map(*(F.lit(text) for pair in LIST_DOMAINS.items() for text in pair))
-    return clean_filter_lists(lines).select(F.try_element_at(domains, "list_name").alias("domain"), "entry")
+    domains = " ".join(f"WHEN '{name}' THEN '{domain}'" for name, domain in LIST_DOMAINS.items())
+    return lines.selectExpr(f"CASE list_name {domains} END AS domain", "lower(entry) AS entry")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlab.functions.text import evaluated_once, is_finite
+from wardlab.functions.text import evaluated_once
 from wardlab.plans.ordering import number_rows
 from wardlab.plans.parallel import together, union_all
 from wardlab.sources.delimited import pick_columns, read_csv
@@ -38,11 +38,16 @@ def read_signal_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_signals(eeg_segments: DataFrame) -> DataFrame:
     """Segments whose samples are all finite: `segment_id`, `split_name`, `samples` and `label`, null if unknown."""
-    # A filter pushed down to all 178 columns would also make Catalyst's constraint inference exponential.
-    samples = evaluated_once(F.expr(f"array({', '.join(SAMPLE_COLUMNS)})"))
-    label = F.expr(f"CASE WHEN y BETWEEN 1 AND {len(CLASS_NAMES)} THEN y - 1 END")
-    segments = eeg_segments.select("segment_id", "split_name", samples.alias("samples"), label.alias("label"))
-    return segments.where(F.forall("samples", is_finite))
+    segments = eeg_segments.selectExpr(
+        "segment_id",
+        "split_name",
+        f"array({', '.join(SAMPLE_COLUMNS)}) AS samples",
+        f"CASE WHEN y BETWEEN 1 AND {len(CLASS_NAMES)} THEN y - 1 END AS label",
+    )
+    # NaN sorts above infinity, and `array_contains` is null rather than false if a sample is null.
+    all_finite = "array_max(samples) < float('inf') AND NOT array_contains(samples, float('-inf'))"
+    # Pushed down to all 178 columns, the filter would also make Catalyst's constraint inference exponential.
+    return segments.withColumn("samples", evaluated_once(F.col("samples"))).where(all_finite)
 
 
 def with_layouts(signals: DataFrame) -> DataFrame:

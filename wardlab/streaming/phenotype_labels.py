@@ -29,7 +29,7 @@ def _diagnosis_evidence(encounters: DataFrame, encounter_dx: DataFrame, salts: i
     encounter on one side, so the join stays linear even for an id that floods both streams.
     """
     members = clinic.clean_encounters(encounters).select("encounter_id", "patient_id")
-    flags = clinic.clean_codes(encounter_dx).withColumns(phenotype.diagnosis_flags(F.col("code"))).drop("code")
+    flags = clinic.clean_codes(encounter_dx).withColumns(phenotype.diagnosis_flags("code")).drop("code")
     return (
         members.withColumn("salt", F.pmod(F.hash("patient_id"), F.lit(salts)))
         .join(flags.distinct().withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))")), ["encounter_id", "salt"])
