@@ -73,7 +73,9 @@ def walk(sets, source, restart=0.15, iterations=100):
     scores = start
     for _ in range(iterations):
         scores = {
-            vertex: restart * start[vertex] + (1 - restart) * sum(scores[other] / len(neighbors[other]) for other in others)
+            vertex: restart * start[vertex] + (1 - restart) * sum(
+                scores[other] / len(neighbors[other]) for other in others
+            )
             for vertex, others in neighbors.items()
         }
     return scores, {vertex: len(others) for vertex, others in neighbors.items()}
@@ -89,7 +91,9 @@ class SavedNetwork:
 
     def __init__(self, path, name):
         self.name = name
-        self.tensors = {row["tensor_name"]: np.reshape(row["weights"], row["dims"]) for row in pq.read_table(path).to_pylist()}
+        self.tensors = {
+            row["tensor_name"]: np.reshape(row["weights"], row["dims"]) for row in pq.read_table(path).to_pylist()
+        }
 
     def tensor(self, name):
         return self.tensors[f"{self.name}.{name}"]
@@ -111,7 +115,8 @@ class SavedNetwork:
     def gru(self, layer, inputs):
         states = [np.zeros(self.tensor(f"{layer}.state.weight").shape[1])]
         for x in inputs:
-            a, b = self.dense(f"{layer}.input", x).reshape(3, -1), self.dense(f"{layer}.state", states[-1]).reshape(3, -1)
+            a = self.dense(f"{layer}.input", x).reshape(3, -1)
+            b = self.dense(f"{layer}.state", states[-1]).reshape(3, -1)
             reset, update = 1 / (1 + np.exp(-(a + b)[:2]))
             states.append((1 - update) * np.tanh(a[2] + reset * b[2]) + update * states[-1])
         return states[1:]

@@ -81,12 +81,35 @@ TIMES = [
     "",
     None,
 ]
-NUMBERS = ["1,234.5 H", "7e2", "4.5E-1", "5E+2", ".5", "5.", "-0.25", "1.2.3", ",5", "1E999", "NaN", "<0.1", "+4", " 9", "-", ".", "１２", "", None]
+NUMBERS = [
+    "1,234.5 H",
+    "7e2",
+    "4.5E-1",
+    "5E+2",
+    ".5",
+    "5.",
+    "-0.25",
+    "1.2.3",
+    ",5",
+    "1E999",
+    "NaN",
+    "<0.1",
+    "+4",
+    " 9",
+    "-",
+    ".",
+    "１２",
+    "",
+    None,
+]
 FLAT = (0.0,) * (len(SAMPLE_COLUMNS) - 1)
 
 AWKWARD = {
     "encounters": [
-        *((f"E-{member}", member, NOON) for member in ("diet", "insulin", "pills first", "tie", "untimed", "both types")),
+        *(
+            (f"E-{member}", member, NOON)
+            for member in ("diet", "insulin", "pills first", "tie", "untimed", "both types")
+        ),
         ("E-shared", "related", NOON),
         ("E-shared", "related", NOON),
         ("E-shared", ' odd\t"id" é', "2023-06-01T00:00:00Z"),
@@ -158,7 +181,10 @@ AWKWARD = {
         *((subject, "DIAGNOSTIC", "100", "hub", None, "1") for subject in ("9", "2", "-3", "4", "5", "6000000000")),
         *((subject, "MEDICATION", "100", "hub", "stray", "7") for subject in ("9", "2", "-3")),
         *(("09", "DIAGNOSTIC", "100", "hub", "stray", sequence) for sequence in ("10", "9", "3000000000", None)),
-        *(("9", "LAB", date, "Sodium", value, "1") for date, value in (("5", "10"), ("5", "9"), ("6", ""), ("n/a", "z"))),
+        *(
+            ("9", "LAB", date, "Sodium", value, "1")
+            for date, value in (("5", "10"), ("5", "9"), ("6", ""), ("n/a", "z"))
+        ),
         ("4", "LAB", None, "sodium", " ", None),
         ("4", "LAB", "-1", "sodium", "NaN", None),
         ("6000000000", "MEDICATION", "1.6E9", LONG_NAME, None, None),
@@ -193,7 +219,9 @@ AWKWARD = {
         (8, "7771", "validation"),
         *((stay, code, "test") for stay, code in ((9, "0590"), (9, "0599"), (9, "V63"), (10, "888"), (11, "7770"))),
     ],
-    "mortality_labels": [(1, 1, "train"), (2, 0, "train"), (3, None, "train"), (4, 0, "validation"), (6, 2, "test"), (7, 1, "test")],
+    "mortality_labels": [
+        (1, 1, "train"), (2, 0, "train"), (3, None, "train"), (4, 0, "validation"), (6, 2, "test"), (7, 1, "test")
+    ],
     "eeg_segments": [
         *wave_segments(75),
         (1, "test", *FLAT, 0.0, 1),

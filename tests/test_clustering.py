@@ -5,19 +5,25 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import vector_to_array
 
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, sql_rows
 from wardlab.operators import clustering, kmeans, mixture, pca, scaling
+from wardlab.operators.features import as_ml_vectors
 from wardlab.plans.parallel import constant_rows
 from wardlab.queries import clustering as queries
 from wardlab.queries import features_sql, phenotyping_sql
+from wardlab.queries.features import all_features
 
 FEATURES_SCHEMA = "patient_id string, domain string, feature string, feature_value double"
 
 
 def point_set(spark, points):
-    rows = constant_rows(spark, "patient_id string, point array<double>", ((f"{i:04}", list(p)) for i, p in enumerate(points)))
+    rows = constant_rows(
+        spark, "patient_id string, point array<double>", ((f"{i:04}", list(p)) for i, p in enumerate(points))
+    )
     return kmeans.PointSet.of(rows, len(points))
 
 
@@ -47,7 +53,9 @@ def points(spark, medium_dir):
 
 
 @pytest.mark.parametrize("max_covariance_width", [pca.MAX_COVARIANCE_WIDTH, 0])
-def test_components_are_exact_with_or_without_a_covariance_matrix(spark, medium_dir, scaled, monkeypatch, max_covariance_width):
+def test_components_are_exact_with_or_without_a_covariance_matrix(
+    spark, medium_dir, scaled, monkeypatch, max_covariance_width
+):
     monkeypatch.setattr(pca, "MAX_COVARIANCE_WIDTH", max_covariance_width)
     variances, components = components_of(queries.pca_components(spark, medium_dir))
     expected_variances, expected_components = brute_force.principal_components(scaled)
@@ -63,6 +71,14 @@ def test_approximate_components_capture_nearly_all_variance(spark, medium_dir, s
     assert 0.98 <= variances.sum() / brute_force.principal_components(scaled)[0].sum() <= 1
 
 
+def test_spark_ml_scales_the_same_vectors_the_same_way(spark, awkward_dir):
+    space = scaling.build_feature_space(all_features(spark, awkward_dir))
+    vectors = as_ml_vectors(space.vectors.rows)
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(vectors)
+    expected = column(scaler.transform(vectors).select("patient_id", vector_to_array("scaled").alias("x")), "x")
+    np.testing.assert_allclose(column(scaling.standardize(space), "scaled_vector"), expected, atol=1e-12)
+
+
 def test_points_are_the_projected_vectors(points, scaled):
     assert_equal_up_to_signs(points, scaled @ brute_force.principal_components(scaled)[1])
 
@@ -85,13 +101,18 @@ def test_one_patient_scales_to_zero_and_has_no_point(spark):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_new_patients_are_placed_by_the_earlier_patients_fit(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    earlier = {row[0] for row in sql_rows(phenotyping_sql.ALL_PATIENTS, folder) if row[4] and row[4] < datetime(2023, 1, 1)}
+    earlier = {
+        row[0] for row in sql_rows(phenotyping_sql.ALL_PATIENTS, folder) if row[4] and row[4] < datetime(2023, 1, 1)
+    }
     features = sql_rows(features_sql.ALL_FEATURES, folder)
     _, names, fitted = brute_force.feature_matrix([row for row in features if row[0] in earlier])
     patients, _, new = brute_force.feature_matrix([row for row in features if row[0] not in earlier], names)
-    expected = brute_force.standardized(new, fitted) @ brute_force.principal_components(brute_force.standardized(fitted))[1]
+    _, components = brute_force.principal_components(brute_force.standardized(fitted))
+    expected = brute_force.standardized(new, fitted) @ components
     placed = queries.project_new_patients(spark, folder)
-    assert_rows(placed.select("patient_id", "point_norm"), zip(patients, np.linalg.norm(expected, axis=1)), tolerance=1e-8)
+    assert_rows(
+        placed.select("patient_id", "point_norm"), zip(patients, np.linalg.norm(expected, axis=1)), tolerance=1e-8
+    )
 
 
 def test_kmeans_assigns_the_nearest_centre_and_repeats(spark, medium_dir, points):
@@ -115,7 +136,9 @@ def test_the_mixture_fits_better_than_one_gaussian(spark, medium_dir, points):
 
 def test_the_mixture_recovers_separate_blobs_even_one_of_copies(spark):
     rng = np.random.default_rng(3)
-    blobs = point_set(spark, np.vstack([np.zeros((100, 2)), rng.normal((30, 0), 1, (100, 2)), rng.normal((0, 30), 2, (100, 2))]))
+    blobs = point_set(
+        spark, np.vstack([np.zeros((100, 2)), rng.normal((30, 0), 1, (100, 2)), rng.normal((0, 30), 2, (100, 2))])
+    )
     assigned = column(mixture.assign_memberships(blobs.rows, mixture.fit_mixture(blobs)), "cluster_id")
     assert sorted(tuple(set(blob)) for blob in assigned.reshape(3, 100)) == [(0,), (1,), (2,)]
 
@@ -141,7 +164,9 @@ def test_old_weight_decays(spark, time_unit, kept):
 
 
 def test_a_dying_centre_splits_the_heaviest(spark):
-    moved = kmeans.RunningCenters(np.array([[2.0], [99.0]]), np.array([9.0, 1e-9])).update(point_set(spark, [[2.0]]).rows)
+    moved = kmeans.RunningCenters(np.array([[2.0], [99.0]]), np.array([9.0, 1e-9])).update(
+        point_set(spark, [[2.0]]).rows
+    )
     np.testing.assert_allclose(moved.weights, [5, 5])
     np.testing.assert_allclose(moved.centers, [[2], [2]])
     assert moved.centers[0] != moved.centers[1]
@@ -157,7 +182,9 @@ def test_purity_counts_each_clusters_commonest_label(spark):
 def test_each_method_spreads_all_patients_with_a_filtered_feature(spark, request, tables):
     folder = request.getfixturevalue(tables)
     listed = {row[0] for row in sql_rows(features_sql.FILTERED_FEATURES, folder)}
-    totals = Counter(label for patient, label in sql_rows(phenotyping_sql.PHENOTYPE_LABELS, folder) if patient in listed)
+    totals = Counter(
+        label for patient, label in sql_rows(phenotyping_sql.PHENOTYPE_LABELS, folder) if patient in listed
+    )
     cells = rows_of(queries.cluster_phenotype_table(spark, folder))
     assert len(cells) == 27
     assert all(total == totals[label] and share == n / total for _, _, label, n, total, share in cells)

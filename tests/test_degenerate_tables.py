@@ -6,7 +6,11 @@ import pytest
 
 from wardlab.queries import clustering, features, graph, mortality, phenotyping, signals, similarity
 
-NEED_EXAMPLES = [mortality.mortality_prediction_job, mortality.mortality_count_classifier]
+NEED_EXAMPLES = [
+    mortality.mortality_prediction_job,
+    mortality.mortality_learning_curves,
+    mortality.mortality_count_classifier,
+]
 QUERIES = [
     function
     for module in (phenotyping, features, clustering, graph, similarity, mortality, signals)

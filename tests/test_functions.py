@@ -45,7 +45,9 @@ def test_whole_numbers_allow_only_a_sign_and_digits(spark):
 
 
 def test_external_causes_keep_four_characters(spark):
-    assert_maps(spark, text.icd9_category, {"E8353": "E835", "e8353": "e83", "V6308": "V63", "05963": "059", "E8": "E8"})
+    assert_maps(
+        spark, text.icd9_category, {"E8353": "E835", "e8353": "e83", "V6308": "V63", "05963": "059", "E8": "E8"}
+    )
 
 
 def test_jaccard_of_an_empty_set_is_zero(spark):

@@ -32,13 +32,17 @@ def write_stays(folder, **tables):
     for name, file in stays.CSV_FILES.items():
         header = [column.upper() for column in COLUMNS[name]][:-1]
         for split in SPLITS:
-            write_csv_file(folder / split / file, header, [row[:-1] for row in tables.get(name, []) if row[-1] == split])
+            write_csv_file(
+                folder / split / file, header, [row[:-1] for row in tables.get(name, []) if row[-1] == split]
+            )
     return str(folder)
 
 
 def write_signals(folder, segments):
     for split in SPLITS:
-        write_csv_file(folder / f"seizure_{split}.csv", COLUMNS["eeg_segments"], [row for row in segments if row[1] == split])
+        write_csv_file(
+            folder / f"seizure_{split}.csv", COLUMNS["eeg_segments"], [row for row in segments if row[1] == split]
+        )
     return str(folder)
 
 
@@ -49,7 +53,9 @@ def delivery(tmp_path_factory):
         lines = [("ignored", *reversed(row)) for row in AWKWARD[name]] + [("cut short",)]
         write_csv_file(folder / file, ["Extra", *map(str.title, reversed(COLUMNS[name]))], lines)
     for name in clinic.LIST_DOMAINS:
-        (folder / f"{name}.txt").write_text("\n".join(entry for owner, entry in AWKWARD["filter_lists"] if owner == name))
+        (folder / f"{name}.txt").write_text(
+            "\n".join(entry for owner, entry in AWKWARD["filter_lists"] if owner == name)
+        )
     write_csv_file(folder / "PATIENT.csv", COLUMNS["graph_patients"], AWKWARD["graph_patients"])
     events = [dict(zip(COLUMNS["graph_events"], row)) for row in AWKWARD["graph_events"]]
     for name, columns in graph.EVENT_FILES.items():
@@ -75,10 +81,14 @@ def test_an_export_replaces_partial_output(spark, delivery, awkward_dir, tmp_pat
 
 def test_reported_purities_are_those_of_the_cluster_table(spark, delivery, awkward_dir, capsys):
     report = cohort_clustering.run(spark, delivery).collect()
-    assert [line.split()[-1] for line in capsys.readouterr().out.splitlines()] == [f"{row.purity:.5f}" for row in report]
+    assert [line.split()[-1] for line in capsys.readouterr().out.splitlines()] == [
+        f"{row.purity:.5f}" for row in report
+    ]
     cells = rows_of(clustering.cluster_phenotype_table(spark, awkward_dir))
     for row in report:
-        features = sql_rows(features_sql.ALL_FEATURES if row.feature_set == "all" else features_sql.FILTERED_FEATURES, awkward_dir)
+        features = sql_rows(
+            features_sql.ALL_FEATURES if row.feature_set == "all" else features_sql.FILTERED_FEATURES, awkward_dir
+        )
         assert (row.n_clustered, row.n_features) == (len({f[0] for f in features}), len({f[1:3] for f in features}))
         assert row.n_labelled == len(sql_rows(phenotyping_sql.PHENOTYPE_LABELS, awkward_dir))
         majorities = sum(max(cell[3] for cell in cells if cell[:2] == (row.method, cluster)) for cluster in range(3))
@@ -88,7 +98,9 @@ def test_reported_purities_are_those_of_the_cluster_table(spark, delivery, awkwa
 def test_the_stored_graph_is_summarized(spark, delivery, awkward_dir, tmp_path):
     summary = patient_graph.run(spark, delivery, str(tmp_path))
     edges = spark.read.parquet(f"{tmp_path}/edges")
-    assert_rows(edges.select("src", "dst", "lab_value"), [(*row[:2], row[6]) for row in sql_rows(graph_sql.EDGES, awkward_dir)])
+    assert_rows(
+        edges.select("src", "dst", "lab_value"), [(*row[:2], row[6]) for row in sql_rows(graph_sql.EDGES, awkward_dir)]
+    )
     expected = [("patient", 8, 1, 13, -3, 5_000_000_000), ("unknown", 1, 0, 2, 6_000_000_000, 6_000_000_000)]
     assert_rows(summary.where("kind IN ('patient', 'unknown')"), expected)
 
@@ -98,7 +110,14 @@ def test_closest_patients_carry_their_stored_cluster(spark, delivery, awkward_di
     clusters = dict(rows_of(spark.read.parquet(f"{tmp_path}/clusters")))
     statements = {"jaccard": similarity_sql.CLOSEST_BY_OVERLAP, "random_walk": graph_sql.CLOSEST_BY_WALK}
     assert set(clusters) == {-3, 2, 4, 5, 9}
-    assert_rows(closest, [(method, *row, clusters.get(row[1])) for method, sql in statements.items() for row in sql_rows(sql, awkward_dir)])
+    assert_rows(
+        closest,
+        [
+            (method, *row, clusters.get(row[1]))
+            for method, sql in statements.items()
+            for row in sql_rows(sql, awkward_dir)
+        ],
+    )
 
 
 def test_mortality_from_deliveries_to_the_prediction_file(spark, delivery, awkward_dir, tmp_path):
@@ -106,28 +125,41 @@ def test_mortality_from_deliveries_to_the_prediction_file(spark, delivery, awkwa
     assert_matches_sql(mortality_etl.run(spark, delivery, datasets), mortality_sql.VISIT_SEQUENCES, awkward_dir)
     predictions = mortality_prediction.run(spark, datasets, str(trained))
     network = SavedNetwork(trained / "model", "visit")
-    expected = [(row[1], network.probabilities(row[4])[1]) for row in sql_rows(mortality_sql.VISIT_SEQUENCES, awkward_dir) if row[0] == "test"]
+    expected = [
+        (row[1], network.probabilities(row[4])[1])
+        for row in sql_rows(mortality_sql.VISIT_SEQUENCES, awkward_dir)
+        if row[0] == "test"
+    ]
     assert network.tensor("dense1.weight").shape == (32, 8)
     assert spark.read.parquet(f"{trained}/history").count() == 6
     assert_rows(predictions.select("subject_id", "mortality"), expected)
     assert_rows(mortality_submission.run(spark, datasets, f"{trained}/model", str(trained)), expected)
-    headers = {tuple(next(csv.reader(part.read_text().splitlines()))) for part in trained.glob("predictions.csv/part-*")}
+    headers = {
+        tuple(next(csv.reader(part.read_text().splitlines()))) for part in trained.glob("predictions.csv/part-*")
+    }
     assert headers == {("SUBJECT_ID", "MORTALITY")}
 
 
 @pytest.mark.parametrize("rows", [[(1, 0.5), (1, 0.6)], [(1, None)], [(1, float("nan"))], [(None, 0.5)]])
 def test_predictions_must_match_ids_one_to_one(spark, tmp_path, rows):
     with pytest.raises(ValueError, match="distinct ids"):
-        mortality_submission.write_predictions(constant_rows(spark, "subject_id bigint, mortality double", rows), str(tmp_path))
+        mortality_submission.write_predictions(
+            constant_rows(spark, "subject_id bigint, mortality double", rows), str(tmp_path)
+        )
     assert not list(tmp_path.iterdir())
 
 
 def test_held_out_labels_do_not_change_the_baseline(spark, delivery, tmp_path):
     flipped = [*AWKWARD["mortality_labels"], (5_000_000_000, 1, "test")]
     relabelled = write_stays(tmp_path / "relabelled", **{**AWKWARD, "mortality_labels": flipped})
-    first, second = (mortality_baseline.run(spark, folder, f"{tmp_path}/model").drop("label") for folder in (delivery, relabelled))
+    first, second = (
+        mortality_baseline.run(spark, folder, f"{tmp_path}/model").drop("label") for folder in (delivery, relabelled)
+    )
     assert_rows(first, rows_of(second))
-    assert_rows(spark.read.parquet(f"{tmp_path}/model/metrics").select("split_name", "n_rows"), [("train", 2), ("validation", 1)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/model/metrics").select("split_name", "n_rows"),
+        [("train", 2), ("validation", 1)],
+    )
 
 
 def test_merging_deliveries_equals_building_from_all_and_can_be_repeated(spark, tmp_path):
@@ -151,7 +183,9 @@ def test_merging_deliveries_equals_building_from_all_and_can_be_repeated(spark,
 @pytest.mark.parametrize("network", ["MLP", "cnn", "rnn"])
 def test_signal_classifiers_learn_waves_and_score_with_the_saved_best_model(spark, tmp_path, network):
     segments = wave_segments(500) + AWKWARD["eeg_segments"][-5:]
-    predictions = seizure_classification.run(spark, write_signals(tmp_path, segments), str(tmp_path), network, epochs=10).collect()
+    predictions = seizure_classification.run(
+        spark, write_signals(tmp_path, segments), str(tmp_path), network, epochs=10
+    ).collect()
     output = tmp_path / network.lower()
     assert len(predictions) == 100 and sum(row.label == row.predicted for row in predictions) >= 80
     saved, samples = SavedNetwork(output / "model", network.lower()), {row[0]: row[2:-1] for row in segments}

@@ -68,14 +68,18 @@ def test_running_means_weigh_batches_by_size(spark, medium_dir, as_if_large):
     for split in SPLITS:
         rows = labelled(scored, split)
         for number, batch in enumerate(batched(rows, 32)):
-            expected.append((split, number, len(batch), *loss_and_accuracy(batch), *loss_and_accuracy(rows[: 32 * (number + 1)])))
+            expected.append(
+                (split, number, len(batch), *loss_and_accuracy(batch), *loss_and_accuracy(rows[: 32 * (number + 1)]))
+            )
     assert_rows(signals.running_batch_metrics(spark, medium_dir), expected)
 
 
 def test_mortality_scores(spark, folder):
     network = SavedNetwork(f"{folder}/network_weights.parquet", "visit")
     sequences = sql_rows(mortality_sql.VISIT_SEQUENCES, folder)
-    expected = [(subject, network.probabilities(visits)[1]) for split, subject, _, _, visits in sequences if split == "test"]
+    expected = [
+        (subject, network.probabilities(visits)[1]) for split, subject, _, _, visits in sequences if split == "test"
+    ]
     assert_rows(mortality.mortality_submission(spark, folder), expected)
 
 
@@ -83,8 +87,12 @@ def test_mortality_scores(spark, folder):
 def test_gradients_match_finite_differences(network, monkeypatch):
     monkeypatch.setattr("wardlab.networks.layers.NORM_MOMENTUM", 0)
     rng, width = np.random.default_rng(0), 27
-    inputs = pa.array([[[1, 1, 5]], [[], [2], [26, 0]], [[3], []]] if network is VISIT else rng.normal(size=(3, width)).tolist())
-    weights = {name: tensor + rng.normal(0, 0.1, tensor.shape) for name, tensor in network.fresh_weights(width, 0).items()}
+    inputs = pa.array(
+        [[[1, 1, 5]], [[], [2], [26, 0]], [[3], []]] if network is VISIT else rng.normal(size=(3, width)).tolist()
+    )
+    weights = {
+        name: tensor + rng.normal(0, 0.1, tensor.shape) for name, tensor in network.fresh_weights(width, 0).items()
+    }
 
     def run(changes):
         layers = Layers(weights | changes, np.random.default_rng(1))
@@ -114,11 +122,14 @@ def test_training_fails_when_the_loss_is_no_number(spark, tmp_path):
         training.train(examples, 1, MLP, 4, str(tmp_path), n_epochs=2)
 
 
-def test_learning_curves_fall_and_mark_each_new_best(spark, medium_dir):
-    curves = rows_of(signals.seizure_learning_curves(spark, medium_dir))
+@pytest.mark.parametrize(
+    "query, n_epochs", [(signals.seizure_learning_curves, 50), (mortality.mortality_learning_curves, 3)]
+)
+def test_learning_curves_fall_and_mark_each_new_best(spark, medium_dir, query, n_epochs):
+    curves = rows_of(query(spark, medium_dir))
     train, validation = curves[::2], curves[1::2]
     accuracies = [row[4] for row in validation]
-    assert [row[:2] for row in curves] == [(epoch, split) for epoch in range(50) for split in SPLITS[:2]]
+    assert [row[:2] for row in curves] == [(epoch, split) for epoch in range(n_epochs) for split in SPLITS[:2]]
     assert train[-1][3] < train[0][3] and max(accuracies) >= 60
     new_bests = [accuracy > max(accuracies[:epoch], default=0) for epoch, accuracy in enumerate(accuracies)]
     assert [row[5] for row in train] == [row[5] for row in validation] == new_bests

@@ -24,7 +24,9 @@ def test_members_without_a_usable_record_are_no_patients(spark, awkward_dir):
 def test_lower_case_lists_match_capital_codes_only_when_case_is_ignored(spark, awkward_dir):
     codes, candidates = all_features(spark, awkward_dir).where("domain = 'dx'"), read_candidates(spark, awkward_dir)
     for ignore_case, expected in ((True, ["250.3", "V77.1", "v77.1"]), (False, ["250.3", "v77.1"])):
-        assert_rows(features.keep_candidates(codes, candidates, ignore_case).select("feature").distinct(), zip(expected))
+        assert_rows(
+            features.keep_candidates(codes, candidates, ignore_case).select("feature").distinct(), zip(expected)
+        )
 
 
 def test_an_encounter_id_that_floods_both_tables_is_counted_without_pairing_its_rows(spark, empty_dir):

@@ -57,7 +57,9 @@ def test_text_survives_writing_and_reading(spark, tmp_path):
 
 def test_filter_lists_become_lower_case_sets(spark, tmp_path):
     for name in clinic.LIST_DOMAINS:
-        (tmp_path / f"{name}.txt").write_text("\n".join(entry for owner, entry in AWKWARD["filter_lists"] if owner == name))
+        (tmp_path / f"{name}.txt").write_text(
+            "\n".join(entry for owner, entry in AWKWARD["filter_lists"] if owner == name)
+        )
     expected = {(name, entry.lower()) for name, entry in AWKWARD["filter_lists"] if entry}
     assert_rows(clinic.clean_filter_lists(clinic.read_filter_lists(spark, str(tmp_path))), expected)
 

@@ -26,7 +26,9 @@ def follow_in_halves(spark, folder, stream, first_halves, **options):
     """Deliver every second row of each table, from the given one on; catch up, stop badly, and deliver the rest."""
     for delivery in (0, 1):
         for table, start in first_halves.items():
-            write_parquet(folder / "inbox" / table / f"{delivery}.parquet", table, AWKWARD[table][(start + delivery) % 2 :: 2])
+            write_parquet(
+                folder / "inbox" / table / f"{delivery}.parquet", table, AWKWARD[table][(start + delivery) % 2 :: 2]
+            )
         forget_last_commits(folder / "output")
         result = follow.run(spark, stream, f"{folder}/inbox", f"{folder}/output", **options)
     return result
@@ -50,12 +52,16 @@ def test_csv_files_can_arrive_one_per_batch(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize("start", [0, 1])
 def test_latest_events(spark, awkward_dir, tmp_path, start):
-    assert_matches_sql(follow_in_halves(spark, tmp_path, "graph-links", {"graph_events": start}), graph_sql.LATEST_EVENTS, awkward_dir)
+    assert_matches_sql(
+        follow_in_halves(spark, tmp_path, "graph-links", {"graph_events": start}), graph_sql.LATEST_EVENTS, awkward_dir
+    )
 
 
 def test_phenotype_labels_with_diagnoses_before_and_after_their_encounters(spark, awkward_dir, tmp_path):
     halves = {"encounters": 0, "encounter_dx": 1, "med_orders": 0, "lab_results": 1}
-    assert_matches_sql(follow_in_halves(spark, tmp_path, "phenotype-labels", halves), phenotyping_sql.PHENOTYPE_LABELS, awkward_dir)
+    assert_matches_sql(
+        follow_in_halves(spark, tmp_path, "phenotype-labels", halves), phenotyping_sql.PHENOTYPE_LABELS, awkward_dir
+    )
 
 
 def test_every_segment_is_scored_exactly_once(spark, awkward_dir, tmp_path):
@@ -65,7 +71,9 @@ def test_every_segment_is_scored_exactly_once(spark, awkward_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/output/predictions").select(scores.columns), rows_of(scores))
     evaluation = signals.network_evaluation(spark, awkward_dir).where("network = 'mlp'").drop("network")
     assert_rows(totals.drop("n_scored", "n_seizures"), rows_of(evaluation))
-    assert_rows(totals.groupBy().sum("n_scored", "n_seizures"), [(scores.count(), scores.where("predicted = 0").count())])
+    assert_rows(
+        totals.groupBy().sum("n_scored", "n_seizures"), [(scores.count(), scores.where("predicted = 0").count())]
+    )
 
 
 def test_centres_absorb_each_batch_once(spark, tmp_path):

@@ -22,7 +22,9 @@ def assert_scores(frame, sets, sources, **settings):
 @pytest.mark.parametrize("iterations", [0, 1, 4, 5])
 def test_linked_isolated_and_missing_sources(spark, iterations, max_carried_cells):
     sources = [1, 5, 7, 8, -1]
-    scores = walks.walk_scores(graph_of(spark, SMALL, unlisted={7}), sources, 0.3, iterations, max_carried_cells=max_carried_cells)
+    scores = walks.walk_scores(
+        graph_of(spark, SMALL, unlisted={7}), sources, 0.3, iterations, max_carried_cells=max_carried_cells
+    )
     assert_scores(scores, SMALL, sources, restart=0.3, iterations=iterations)
 
 

@@ -48,7 +48,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: ModuleType) -> None:
             command.add_argument(parameter.name)
         else:
             option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, type=type(parameter.default), default=parameter.default, help="default: %(default)r")
+            command.add_argument(
+                option, type=type(parameter.default), default=parameter.default, help="default: %(default)r"
+            )
     command.set_defaults(run=job.run)
 
 

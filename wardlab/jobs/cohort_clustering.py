@@ -13,7 +13,9 @@ from wardlab.plans.parallel import constant_rows, together
 from wardlab.plans.storage import Measured, materialize, measure
 from wardlab.sources.clinic import ClinicExtract, candidate_features, read_filter_lists
 
-REPORT_SCHEMA = "feature_set string, method string, n_labelled bigint, n_clustered bigint, n_features int, purity double"
+REPORT_SCHEMA = (
+    "feature_set string, method string, n_labelled bigint, n_clustered bigint, n_features int, purity double"
+)
 
 
 def _score_feature_set(name: str, features: DataFrame, labels: Measured) -> list[tuple]:
@@ -21,7 +23,10 @@ def _score_feature_set(name: str, features: DataFrame, labels: Measured) -> list
     cells = count_cells(cluster_by_all_methods(reduced_points(space)), labels.lookup("*"))
     scores = purity(cells, METHODS).select("method", F.when(F.col("n_patients") >= N_CLUSTERS, F.col("purity")))
     purities = dict(scores.collect())
-    return [(name, method, labels.n_rows, space.vectors.n_rows, space.dictionary.n_rows, purities[method]) for method in METHODS]
+    return [
+        (name, method, labels.n_rows, space.vectors.n_rows, space.dictionary.n_rows, purities[method])
+        for method in METHODS
+    ]
 
 
 def run(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,7 +35,9 @@ def run(spark: SparkSession, input_dir: str) -> DataFrame:
     listed = keep_candidates(features, candidate_features(read_filter_lists(spark, input_dir)))
     labels, listed = together(spark, partial(measure, labels), partial(materialize, listed))
     on_all, on_listed = together(
-        spark, partial(_score_feature_set, "all", features, labels), partial(_score_feature_set, "filtered", listed, labels)
+        spark, partial(_score_feature_set, "all", features, labels), partial(
+            _score_feature_set, "filtered", listed, labels
+        )
     )
     for feature_set, method, *_, score in on_all + on_listed:
         print(f"{feature_set} features, {method}: purity {'undefined' if score is None else format(score, '.5f')}")

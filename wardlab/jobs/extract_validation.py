@@ -21,7 +21,9 @@ def quarantine(extract: ClinicExtract, output_dir: str) -> DataFrame:
 
     spark = extract.encounters.sparkSession
     reports = together(spark, *(partial(set_aside, name, rows) for name, rows in clinic_statuses(extract).items()))
-    return constant_rows(spark, "table_name string, status string, n_rows bigint", (row for rows in reports for row in rows))
+    return constant_rows(
+        spark, "table_name string, status string, n_rows bigint", (row for rows in reports for row in rows)
+    )
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

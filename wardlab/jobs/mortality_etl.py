@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlab.operators.visits import build_code_map, build_sequences, code_visits, with_labels
+from wardlab.operators.visits import build_code_map, labelled_sequences
 from wardlab.plans.parallel import together
 from wardlab.plans.storage import Measured
 from wardlab.sources.stays import StayExtract
@@ -26,10 +26,9 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def store_datasets(extract: StayExtract, output_dir: str) -> None:
     """Replace `code_map`, built from the training split alone, and `sequences`, with one folder per split."""
     code_map = build_code_map(extract.diagnoses_icd)
-    visits = code_visits(extract.admissions, extract.diagnoses_icd, code_map)
-    writer = with_labels(build_sequences(visits), extract.mortality_labels).write.partitionBy("split_name")
+    writer = labelled_sequences(*extract, code_map).write.partitionBy("split_name")
     together(
-        visits.sparkSession,
+        extract.admissions.sparkSession,
         lambda: write_code_map(code_map, output_dir),
         lambda: writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{output_dir}/sequences"),
     )

@@ -13,7 +13,9 @@ from wardlab.sources.tables import store_table
 DEFAULT_PATIENT = 9
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, patient: int = DEFAULT_PATIENT, top: int = 10) -> DataFrame:
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, patient: int = DEFAULT_PATIENT, top: int = 10
+) -> DataFrame:
     """Read the four graph CSV files and replace `clusters` in `output_dir`.
 
     Returns the `top` closest patients per `method`, each with `place`, `score` and their stored `cluster_id`.

@@ -10,12 +10,16 @@ from wardlab.sources.delimited import read_tsv, write_tsv
 
 def read_export(spark: SparkSession, output_dir: str) -> DataFrame:
     """The exported features, each with its patient's label."""
-    features = read_tsv(spark, f"{output_dir}/features", "patient_id string, domain string, feature string, feature_value double")
+    features = read_tsv(
+        spark, f"{output_dir}/features", "patient_id string, domain string, feature string, feature_value double"
+    )
     return features.join(read_tsv(spark, f"{output_dir}/labels", "patient_id string, label int"), "patient_id")
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Read the clinic CSV files, replace `labels` and `features` in `output_dir`, and return what was written."""
     features, labels = features_and_labels(ClinicExtract.from_csv(spark, input_dir).records())
-    together(spark, lambda: write_tsv(labels, f"{output_dir}/labels"), lambda: write_tsv(features, f"{output_dir}/features"))
+    together(
+        spark, lambda: write_tsv(labels, f"{output_dir}/labels"), lambda: write_tsv(features, f"{output_dir}/features")
+    )
     return read_export(spark, output_dir)

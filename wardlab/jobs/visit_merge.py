@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.jobs.mortality_etl import read_code_map, write_code_map
-from wardlab.operators.visits import SUBJECT_KEY, build_code_map, code_visits, gather_stays, merge_stays, sequence_columns
+from wardlab.operators.visits import (
+    SUBJECT_KEY,
+    build_code_map,
+    code_visits,
+    gather_stays,
+    merge_stays,
+    sequence_columns,
+)
 from wardlab.plans.storage import Measured, measure
 from wardlab.sources.stays import StayExtract
 from wardlab.sources.upsert_table import UpsertTable

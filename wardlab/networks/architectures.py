@@ -99,7 +99,9 @@ MLP = Network(
     "mlp",
     "samples",
     _feed_forward,
-    lambda width: {"norm1": (width,), "dense1": (512, width), "norm2": (512,), "dense2": (256, 512), "dense3": (5, 256)},
+    lambda width: {
+        "norm1": (width,), "dense1": (512, width), "norm2": (512,), "dense2": (256, 512), "dense3": (5, 256)
+    },
     batch_size=32,
     learning_rate=0.002,
 )
@@ -121,7 +123,9 @@ RNN = Network(
     "rnn",
     "samples",
     _recurrent,
-    lambda _: {**_gru_shapes("gru1", 1, 32), **_gru_shapes("gru2", 32, 32), **_gru_shapes("gru3", 32, 32), "dense1": (5, 32)},
+    lambda _: {
+        **_gru_shapes("gru1", 1, 32), **_gru_shapes("gru2", 32, 32), **_gru_shapes("gru3", 32, 32), "dense1": (5, 32)
+    },
     batch_size=64,
     learning_rate=0.01,
 )
@@ -131,7 +135,7 @@ VISIT = Network(
     _visit_recurrent,
     lambda width: {"dense1": (32, width), **_gru_shapes("gru1", 32, 16), "dense2": (2, 16)},
     batch_size=32,
-    learning_rate=0.005,
+    learning_rate=0.01,
 )
 
 SIGNAL_NETWORKS = {network.name: network for network in (MLP, CNN, RNN)}

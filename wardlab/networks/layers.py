@@ -79,7 +79,8 @@ class Layers:
             unpooled = np.stack([to_first, slope - to_first], axis=2).reshape(n_out, -1)
             gradients[f"{name}.weight"] = (unpooled @ windows.T).reshape(weight.shape)
             gradients[f"{name}.bias"] = slope.sum(axis=(1, 2))
-            by_window, result = (weight.reshape(n_out, -1).T @ unpooled).reshape(n_in, span, length, -1), np.zeros_like(x)
+            by_window = (weight.reshape(n_out, -1).T @ unpooled).reshape(n_in, span, length, -1)
+            result = np.zeros_like(x)
             for k in range(span):
                 result[:, k : k + length] += by_window[:, k]
             return result

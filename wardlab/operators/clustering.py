@@ -41,7 +41,9 @@ def cluster_by_all_methods(points: PointSet) -> DataFrame:
 
 def count_cells(assignments: DataFrame, labels: DataFrame) -> DataFrame:
     """`n_patients` per `method`, `cluster_id` and `label`. Patients who lack a cluster or a label are left out."""
-    return assignments.join(labels, "patient_id").groupBy("method", "cluster_id", "label").agg(F.count("*").alias("n_patients"))
+    return assignments.join(labels, "patient_id").groupBy("method", "cluster_id", "label").agg(
+        F.count("*").alias("n_patients")
+    )
 
 
 def purity(cells: DataFrame, methods: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlab.functions.vectors import sparse_ml_vector
 from wardlab.operators import phenotype
 from wardlab.plans.ordering import number_rows
 from wardlab.plans.storage import Measured, materialize
@@ -71,6 +72,12 @@ def assemble_vectors(features: DataFrame, dictionary: Measured) -> DataFrame:
     )
 
 
+def as_ml_vectors(vectors: DataFrame) -> DataFrame:
+    """Assembled vectors as `patient_id` and `features`, the sparse vector column that Spark ML estimators take."""
+    vector = sparse_ml_vector(F.col("vector_size"), F.col("feature_indices"), F.col("feature_values"))
+    return vectors.select("patient_id", vector.alias("features"))
+
+
 def profile_by_label(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Per label and feature: the patients who have it, their share of the label, and their mean value."""
     labels = materialize(labels)

@@ -31,6 +31,12 @@ def bare_links(events: DataFrame) -> DataFrame:
     return events.select(*LINK_KEY).distinct()
 
 
+def both_ways(one: Column, other: Column) -> Column:
+    """A generator of two rows, `src` and `dst`, from the two ends of a link."""
+    edges = (F.struct(src.alias("src"), dst.alias("dst")) for src, dst in ((one, other), (other, one)))
+    return F.inline(F.array(*edges))
+
+
 def with_patients(links: DataFrame, patients: DataFrame) -> DataFrame:
     """Stack links and patients under `subject_id`, so that one grouping also sees the patients without links."""
     return union_all([links, patients.withColumn("subject_id", F.col("patient_id"))])
@@ -92,8 +98,8 @@ class PatientGraph:
 
     def edges(self) -> DataFrame:
         """`src`, `dst` and the link's own columns, for both directions of every link."""
-        both_ways = "inline(array(struct(subject_id AS src, concept AS dst), struct(concept AS src, subject_id AS dst)))"
-        return self.indexed_links().withColumn("concept", self.concept_id()).selectExpr(both_ways, *self.links.columns)
+        ends = both_ways(F.col("subject_id"), self.concept_id())
+        return self.indexed_links().select(ends, *self.links.columns)
 
     def neighborhoods(self, element: Column) -> DataFrame:
         """Per subject: its `subject_kind` and `neighbors`, the sorted `element` of each of its indexed links."""

@@ -53,7 +53,9 @@ def assign_nearest(points: DataFrame, centers: np.ndarray) -> DataFrame:
     )
 
 
-def fit_kmeans(points: PointSet, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> np.ndarray:
+def fit_kmeans(
+    points: PointSet, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = SEED
+) -> np.ndarray:
     """The centres that Spark ML's k-means finds; fewer than `k` if there are fewer distinct points."""
     if not points.n_points:
         return np.empty((0, 0))

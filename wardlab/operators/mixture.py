@@ -54,7 +54,9 @@ def _starting_mixture(points: PointSet, k: int, seed: int) -> Mixture:
     return np.full(k, 1 / k), seeds.mean(axis=1), np.stack([covariance] * k)
 
 
-def fit_mixture(points: PointSet, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = SEED) -> Mixture:
+def fit_mixture(
+    points: PointSet, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = SEED
+) -> Mixture:
     """Fit `k` components to all points by maximum likelihood."""
     if not points.n_points:
         return np.empty(0), np.empty((0, 0)), np.empty((0, 0, 0))
@@ -76,7 +78,9 @@ def assign_memberships(points: DataFrame, mixture: Mixture) -> DataFrame:
 
     def posterior(mixture: Mixture, batch: pa.RecordBatch) -> pa.RecordBatch:
         joint = _log_joint(mixture, to_matrix(batch["point"]) - mixture[1][:, None])
-        return pa.record_batch({"patient_id": batch["patient_id"], "memberships": from_matrix(np.exp(log_softmax(joint)))})
+        return pa.record_batch(
+            {"patient_id": batch["patient_id"], "memberships": from_matrix(np.exp(log_softmax(joint)))}
+        )
 
     scored = apply_model(points, mixture, posterior, "patient_id string, memberships array<double>")
     return scored.select("patient_id", position_of_max(F.col("memberships")).alias("cluster_id"), "memberships")

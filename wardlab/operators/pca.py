@@ -30,7 +30,7 @@ from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
 from wardlab.plans.storage import Measured, measure
 
 N_COMPONENTS = 10
-MAX_COVARIANCE_WIDTH = 1536
+MAX_COVARIANCE_WIDTH = 1024
 DENSE_ROWS = 2048
 MAX_PASSES = 300
 EXACT_RESIDUAL = 1e-10

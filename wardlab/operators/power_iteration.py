@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlab.operators.graph import both_ways
 from wardlab.operators.kmeans import N_CLUSTERS, PointSet, assign_nearest, fit_kmeans
 from wardlab.operators.similarity import BLOCK_SIZE, Tile, map_tiles
 from wardlab.plans.storage import Measured, materialize, materialize_observing
@@ -34,8 +35,12 @@ def _stored(values: DataFrame) -> tuple[Measured, float]:
     return Measured(rescaled, seen["n"], seen["n"] * VALUE_ROW_BYTES), seen["spread"] or 0.0
 
 
-def _cluster(patients: DataFrame, average: Callable[[Measured], DataFrame], k: int, max_iterations: int, seed: int) -> DataFrame:
-    values, _ = _stored(patients.select("patient_id", F.xxhash64("patient_id", F.lit(seed)).cast("double").alias("value")))
+def _cluster(
+    patients: DataFrame, average: Callable[[Measured], DataFrame], k: int, max_iterations: int, seed: int
+) -> DataFrame:
+    values, _ = _stored(
+        patients.select("patient_id", F.xxhash64("patient_id", F.lit(seed)).cast("double").alias("value"))
+    )
     shrinkage = 0.0
     for _ in range(max_iterations):
         earlier, (values, shrinkage) = shrinkage, _stored(average(values))
@@ -45,15 +50,16 @@ def _cluster(patients: DataFrame, average: Callable[[Measured], DataFrame], k: i
     return assign_nearest(points.rows, fit_kmeans(points, k, seed=seed)).select("patient_id", "cluster_id")
 
 
-def cluster_pairs(pairs: DataFrame, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = 0) -> DataFrame:
+def cluster_pairs(
+    pairs: DataFrame, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = 0
+) -> DataFrame:
     """`patient_id` and `cluster_id` of everyone in a pair (`id1`, `id2`, `similarity`) with positive similarity.
 
     A pair counts once, in both directions, however often and whichever way it is listed.
     """
-    both_ways = "inline(array(struct(id1 AS patient_id, id2 AS other), struct(id2 AS patient_id, id1 AS other)))"
     affinities = materialize(
         pairs.where("similarity > 0 AND id1 <> id2")
-        .selectExpr(both_ways, "similarity")
+        .select(both_ways(F.col("id1"), F.col("id2")).alias("patient_id", "other"), "similarity")
         .groupBy("patient_id", "other")
         .agg(F.max("similarity").alias("affinity"))
     )
@@ -66,7 +72,11 @@ def cluster_pairs(pairs: DataFrame, k: int = N_CLUSTERS, max_iterations: int = M
 
 
 def cluster_sets(
-    sets: Measured, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = 0, block_size: int = BLOCK_SIZE
+    sets: Measured,
+    k: int = N_CLUSTERS,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = 0,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """`cluster_pairs` on the Jaccard similarities of all pairs of `patient_sets`, without making a row of any pair.
 
@@ -75,13 +85,21 @@ def cluster_sets(
 
     def weigh(tile: Tile) -> pa.Table:
         return pa.concat_tables(
-            pa.table({"patient_id": own["patient_id"], "pull": matrix @ other["value"].to_numpy(), "affinity": matrix.sum(axis=1)})
+            pa.table(
+                {
+                    "patient_id": own["patient_id"],
+                    "pull": matrix @ other["value"].to_numpy(),
+                    "affinity": matrix.sum(axis=1),
+                }
+            )
             for own, other, matrix in tile.directions()
         )
 
     def average(values: Measured) -> DataFrame:
         valued = sets.rows.join(values.lookup("*"), "patient_id")
-        partials = map_tiles(valued, values.n_rows, weigh, "patient_id bigint, pull double, affinity double", block_size)
+        partials = map_tiles(
+            valued, values.n_rows, weigh, "patient_id bigint, pull double, affinity double", block_size
+        )
         return partials.where("affinity > 0").groupBy("patient_id").agg(F.expr("sum(pull) / sum(affinity) AS value"))
 
     return _cluster(sets.rows, average, k, max_iterations, seed)

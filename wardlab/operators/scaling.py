@@ -12,8 +12,8 @@ from wardlab.operators.features import FEATURE_KEY, assemble_vectors, build_dict
 from wardlab.plans.passes import apply_model
 from wardlab.plans.storage import Measured, measure
 
-# Means and deviations are held in memory for vocabularies up to this size.
-MAX_FEATURES = 4_000_000
+# A fitted model holds some numbers per feature in memory. ICD, LOINC and RxNorm together stay below this size.
+MAX_FEATURES = 1_000_000
 
 # A deviation this small beside the mean is floating-point noise in equal values.
 CONSTANT_TOLERANCE = 1e-13
@@ -88,7 +88,9 @@ def standardize(space: FeatureSpace) -> DataFrame:
         mean, factor = scaling
         raw = sparse_vectors(batch).dense(len(mean))
         scaled = from_matrix((raw - mean) * factor)
-        return pa.record_batch({"patient_id": batch["patient_id"], "raw_vector": from_matrix(raw), "scaled_vector": scaled})
+        return pa.record_batch(
+            {"patient_id": batch["patient_id"], "raw_vector": from_matrix(raw), "scaled_vector": scaled}
+        )
 
     schema = "patient_id string, raw_vector array<double>, scaled_vector array<double>"
     return apply_model(space.vectors.rows, scaling_of(space.dictionary), densify, schema)

@@ -51,6 +51,10 @@ def with_signatures(sets: DataFrame, n_hashes: int, seed: int) -> DataFrame:
     return apply_model(filled, salts, sign, "patient_id bigint, concepts array<bigint>, signature array<bigint>")
 
 
+def _signature_parts(n_parts: int, length: int) -> Column:
+    return F.expr(f"transform(sequence(0, {n_parts - 1}), part -> slice(signature, part * {length} + 1, {length}))")
+
+
 def _outline() -> list[Column]:
     """A set's id, size and 128 parity bits. Two sets differ in at least as many concepts as their bits do."""
     flips = "aggregate(concepts, 0L, (bits, c) -> if(hash(c) {} 0, bits ^ shiftleft(1L, hash(c) & 63), bits))"
@@ -123,9 +127,9 @@ def similar_pairs_approx(
     """
     _check_threshold(threshold)
     n_bands = 1 if threshold == 1 else ceil(log(miss_rate) / log(1 - threshold**HASHES_PER_BAND))
-    bands = f"transform(sequence(0, {n_bands - 1}), b -> xxhash64(slice(signature, b * {HASHES_PER_BAND} + 1, {HASHES_PER_BAND})))"
+    bands = F.transform(_signature_parts(n_bands, HASHES_PER_BAND), lambda band: F.xxhash64(band))
     signed = with_signatures(sets.rows, n_bands * HASHES_PER_BAND, seed)
-    outlines = materialize(signed.select(*_outline(), F.expr(bands).alias("bands")))
+    outlines = materialize(signed.select(*_outline(), bands.alias("bands")))
     keys = "transform(bands, band -> (band, 0))"
     return _pairs_sharing_a_key(sets, outlines, keys, keys, threshold, slice_rows)
 
@@ -161,11 +165,8 @@ def nearest_neighbors_approx(
     copies = top_rows_per_group(sets.rows.where("size(concepts) > 0"), "concepts", ["patient_id"], k + 1)
     firsts, seen = materialize_observing(copies, n_patients=F.count("*"), n_crowds=F.count_if(F.col("place") > k))
 
-    orders = with_signatures(firsts, n_orders * n_hashes, seed).selectExpr(
-        "patient_id",
-        "concepts",
-        f"posexplode(transform(sequence(0, {n_orders - 1}), o -> slice(signature, o * {n_hashes} + 1, {n_hashes})))"
-        " AS (ordering, sort_key)",
+    orders = with_signatures(firsts, n_orders * n_hashes, seed).select(
+        "patient_id", "concepts", F.posexplode(_signature_parts(n_orders, n_hashes)).alias("ordering", "sort_key")
     )
     placed = number_rows(orders, ["ordering", "sort_key", "patient_id"], "position")
     window = F.expr(f"(position - ordering * {seen['n_patients']}L) div {window_size} AS window")

@@ -16,7 +16,9 @@ BATCH_SIZE = 32
 
 def categorize(diagnoses: DataFrame) -> DataFrame:
     """The diagnoses that have a code, with its `category`."""
-    return diagnoses.where(is_present("icd9_code")).select(*STAY_KEY, icd9_category(F.col("icd9_code")).alias("category"))
+    return diagnoses.where(is_present("icd9_code")).select(
+        *STAY_KEY, icd9_category(F.col("icd9_code")).alias("category")
+    )
 
 
 def build_code_map(diagnoses: DataFrame) -> Measured:
@@ -37,6 +39,10 @@ def category_coverage(diagnoses: DataFrame, code_map: Measured) -> DataFrame:
     )
 
 
+def _encode(diagnoses: DataFrame, code_map: Measured) -> DataFrame:
+    return categorize(diagnoses).join(code_map.lookup("*"), "category", "left")
+
+
 def _stay_counts(diagnoses: DataFrame, code_map: Measured, keep_unknown: bool = False) -> DataFrame:
     """Per stay with a coded diagnosis, `counts`: each `feature_id` once, ascending, with its `n_codes`.
 
@@ -44,8 +50,7 @@ def _stay_counts(diagnoses: DataFrame, code_map: Measured, keep_unknown: bool =
     """
     feature_id = F.coalesce("feature_id", F.lit(code_map.n_rows)) if keep_unknown else F.col("feature_id")
     return (
-        categorize(diagnoses)
-        .join(code_map.lookup("*"), "category", "left")
+        _encode(diagnoses, code_map)
         .groupBy(*STAY_KEY, feature_id.alias("feature_id"))
         .agg(F.count("*").alias("n_codes"))
         .groupBy(*STAY_KEY)
@@ -57,7 +62,9 @@ def _known_counts() -> Column:
     return F.expr("sort_array(collect_list(if(feature_id IS NULL, NULL, struct(feature_id, n_codes)))) AS counts")
 
 
-def code_visits(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured, keep_unknown: bool = False) -> DataFrame:
+def code_visits(
+    admissions: DataFrame, diagnoses: DataFrame, code_map: Measured, keep_unknown: bool = False
+) -> DataFrame:
     """Per stay with a coded diagnosis: `subject_id` and `admittime`, null without an admission, and `feature_ids`.
 
     The ids ascend and keep their repeats. Categories missing from the map are dropped or, with `keep_unknown`,
@@ -96,12 +103,18 @@ def with_labels(subjects: DataFrame, mortality_labels: DataFrame) -> DataFrame:
     return subjects.join(labels, SUBJECT_KEY, "left").select(*SUBJECT_KEY, "label", *rest)
 
 
+def labelled_sequences(
+    admissions: DataFrame, diagnoses: DataFrame, outcomes: DataFrame, code_map: Measured
+) -> DataFrame:
+    """The whole preparation: per split and subject with a visit, `label`, `n_visits` and `visits`."""
+    return with_labels(build_sequences(code_visits(admissions, diagnoses, code_map)), outcomes)
+
+
 def visit_matrix(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured) -> DataFrame:
     """The non-zero cells of each subject's matrix of visits by features: `visit_index`, `feature_id`, `n_codes`."""
     visits = _stay_counts(diagnoses, code_map).join(admissions.where("subject_id IS NOT NULL"), STAY_KEY)
-    flat = visits.select(*SUBJECT_KEY, "admittime", "hadm_id", "counts.feature_id", "counts.n_codes")
-    indexed = number_rows(flat, [F.asc_nulls_last("admittime"), "hadm_id"], "visit_index", within=SUBJECT_KEY).rows
-    return indexed.selectExpr(*SUBJECT_KEY, "int(visit_index)", "inline(arrays_zip(feature_id, n_codes))")
+    indexed = number_rows(visits, [F.asc_nulls_last("admittime"), "hadm_id"], "visit_index", within=SUBJECT_KEY).rows
+    return indexed.selectExpr(*SUBJECT_KEY, "int(visit_index) AS visit_index", "inline(counts)")
 
 
 def count_codes(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured) -> DataFrame:
@@ -109,15 +122,13 @@ def count_codes(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured)
 
     No sequence is built on the way, so a row is bounded by the code map however many visits its subject has.
     """
-    visits = _stay_counts(diagnoses, code_map).join(admissions.where("subject_id IS NOT NULL"), STAY_KEY)
-    # Each visit also counts one under the null feature, which gives `n_visits` from the same aggregation.
-    cells = "inline(array_append(counts, named_struct('feature_id', int(NULL), 'n_codes', 1L)))"
     return (
-        visits.selectExpr(*SUBJECT_KEY, cells)
-        .groupBy(*SUBJECT_KEY, "feature_id")
-        .agg(F.sum("n_codes").alias("n_codes"))
+        _encode(diagnoses, code_map)
+        .join(admissions.where("subject_id IS NOT NULL"), STAY_KEY)
+        .groupingSets([[*SUBJECT_KEY, "feature_id"], [*SUBJECT_KEY, "hadm_id"]], *SUBJECT_KEY, "feature_id", "hadm_id")
+        .agg(F.count("*").alias("n_codes"))
         .groupBy(*SUBJECT_KEY)
-        .agg(F.expr("int(sum(if(feature_id IS NULL, n_codes, 0))) AS n_visits"), _known_counts())
+        .agg(F.expr("int(count(hadm_id)) AS n_visits"), _known_counts())
         .selectExpr(
             *SUBJECT_KEY,
             "n_visits",

@@ -85,7 +85,9 @@ def _sum_levels(first: np.ndarray, advance: Callable, weights: np.ndarray, toler
 def _walk_by_passes(
     graph: PatientGraph, sources: np.ndarray, restart: float, iterations: int, tolerance: float
 ) -> DataFrame:
-    subjects = materialize(graph.neighborhoods(F.col("concept_index").cast("int")).toDF("vertex_id", "kind", "neighbors"))
+    subjects = materialize(
+        graph.neighborhoods(F.col("concept_index").cast("int")).toDF("vertex_id", "kind", "neighbors")
+    )
     lists = subjects.select("neighbors")
     degrees, chances = sum_partitions(subjects, (sources, graph.concepts.n_rows), _first_step)
 
@@ -115,7 +117,9 @@ def _walk_by_passes(
     )
 
 
-def _walk_by_joins(graph: PatientGraph, sources: np.ndarray, restart: float, iterations: int, tolerance: float) -> DataFrame:
+def _walk_by_joins(
+    graph: PatientGraph, sources: np.ndarray, restart: float, iterations: int, tolerance: float
+) -> DataFrame:
     if tolerance > 0 and 0 < restart < 1:
         iterations = min(iterations, int(np.ceil(np.log(tolerance) / np.log(1 - restart))))
     edges = materialize(graph.edges().select("src", "dst"))

@@ -8,7 +8,9 @@ from wardlab.plans.storage import measure
 SLICE_ROWS = 4096
 
 
-def join_in_slices(left: DataFrame, right: DataFrame, key: str, n_tasks: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def join_in_slices(
+    left: DataFrame, right: DataFrame, key: str, n_tasks: int, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Inner join on `key`, the only column name that the sides share.
 
     Adaptive execution splits a key by its bytes, but the work on it is the product of its two row counts. So a key

@@ -27,7 +27,9 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, withi
     shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) - F.min(name)
     shifts = measure(spanned.groupBy("_group", "_part").agg(shift.alias("_shift")))
     shifted = spanned.join(shifts.lookup("*"), ["_group", "_part"])
-    return replace(stored, rows=shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_group", "_part", "_shift"))
+    return replace(
+        stored, rows=shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_group", "_part", "_shift")
+    )
 
 
 def top_rows(rows: DataFrame, order: Sequence[str | Column], k: int | None) -> DataFrame:

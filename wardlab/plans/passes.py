@@ -10,7 +10,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_MODEL_BYTES = 1 << 30
+MAX_MODEL_BYTES = 256 << 20
 FAN_IN = 16
 
 Totals = tuple[np.ndarray, ...]
@@ -64,10 +64,11 @@ def sum_partitions(
 ) -> Totals | None:
     """Add up the array tuples that `report(model, batches)` yields in each partition; None if it yields none.
 
-    `rows` should be materialized. Partial sums meet in a tree, at most `fan_in` at a time and always in the
-    same order, so no process holds many of them and a rerun gives the same digits.
+    `rows` should be materialized. Partial sums meet in a tree, at most `fan_in` at a time (fewer for a large model)
+    and always in the same order, so no process holds many of them and a rerun gives the same digits.
     """
     shared = _share(rows.sparkSession, model)
+    fan_in = max(2, min(fan_in, MAX_MODEL_BYTES // max(_n_bytes(model), 1)))
 
     def leaf(batches: Batches) -> Batches:
         totals = _add(report(shared.value, (batch for batch in batches if batch.num_rows)))

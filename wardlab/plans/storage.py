@@ -80,6 +80,9 @@ def _size_of(value: str, data_type: DataType) -> str:
         return " + ".join(["8L", *(_size_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         return f"24L + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        element_size = _size_of("element", data_type.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, element) -> total + {element_size}), 8L)"
     if isinstance(data_type, StringType):
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, NumericType | BooleanType | TimestampType | TimestampNTZType):
@@ -90,5 +93,7 @@ def _size_of(value: str, data_type: DataType) -> str:
 def measure(rows: DataFrame) -> Measured:
     """Materialize rows and take their size on the way."""
     row_size = " + ".join(["16L", *(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)])
-    stored, size = materialize_observing(rows, n_rows=F.expr("count(1)"), n_bytes=F.expr(f"coalesce(sum({row_size}), 0)"))
+    stored, size = materialize_observing(
+        rows, n_rows=F.expr("count(1)"), n_bytes=F.expr(f"coalesce(sum({row_size}), 0)")
+    )
     return Measured(stored, size["n_rows"], size["n_bytes"])

@@ -66,7 +66,9 @@ def streaming_kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     points = clustering.reduced_points(_space(spark, data_dir))
     start = clustering.random_start(points)
     start_center = literal_points(start.centers)[F.col("cluster_id")].alias("start_center")
-    return start.update(points.rows).describe(points.rows).select("cluster_id", start_center, "center", "weight", "n_patients")
+    return start.update(points.rows).describe(points.rows).select(
+        "cluster_id", start_center, "center", "weight", "n_patients"
+    )
 
 
 def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:

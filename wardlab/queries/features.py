@@ -47,7 +47,9 @@ def feature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector position and patient count of every feature, in the full and in the filtered feature set."""
     everything = materialize(all_features(spark, data_dir))
     listed = features.keep_candidates(everything, read_candidates(spark, data_dir))
-    dictionaries = together(spark, lambda: features.build_dictionary(everything), lambda: features.build_dictionary(listed))
+    dictionaries = together(
+        spark, lambda: features.build_dictionary(everything), lambda: features.build_dictionary(listed)
+    )
     return union_all(
         dictionary.rows.selectExpr(f"'{name}' AS feature_set", "domain", "feature", "feature_index", "n_patients")
         for name, dictionary in zip(("all", "filtered"), dictionaries)
@@ -72,4 +74,6 @@ def standardized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phenotype_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common and how high each feature is among cases, controls and others; a guide for candidate lists."""
-    return features.profile_by_label(*features.features_and_labels(ClinicExtract.from_parquet(spark, data_dir).records()))
+    return features.profile_by_label(
+        *features.features_and_labels(ClinicExtract.from_parquet(spark, data_dir).records())
+    )

@@ -9,7 +9,8 @@ GRAPH_TABLES = f"""WITH RECURSIVE
 patients AS (
     FROM (SELECT {_whole("subject_id")} AS patient_id, sex, dob, coalesce(dod, '') AS dod FROM graph_patients)
     WHERE patient_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY dod DESC, dob DESC NULLS LAST, sex DESC NULLS LAST) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY patient_id ORDER BY dod DESC, dob DESC NULLS LAST, sex DESC NULLS LAST) = 1),
 typed_events AS (
     FROM (
         SELECT {_whole("subject_id")} AS subject_id,
@@ -26,7 +27,8 @@ latest AS MATERIALIZED (
         ORDER BY event_date DESC NULLS LAST, lab_value DESC NULLS LAST, dx_sequence DESC NULLS LAST) = 1),
 subjects AS (
     SELECT patient_id AS vertex_id, 'patient' AS kind, NULL::varchar AS concept_name, sex, dob, dod FROM patients
-    UNION SELECT subject_id, 'unknown', NULL, NULL, NULL, NULL FROM latest ANTI JOIN patients ON subject_id = patient_id),
+    UNION
+    SELECT subject_id, 'unknown', NULL, NULL, NULL, NULL FROM latest ANTI JOIN patients ON subject_id = patient_id),
 concepts AS (
     SELECT (SELECT max(vertex_id) FROM subjects) + row_number() OVER (ORDER BY kind, event_name) AS vertex_id, *
     FROM (SELECT DISTINCT kind, event_name FROM latest)),

@@ -7,14 +7,14 @@ from wardlab.jobs.mortality_submission import predict_test_split, read_predictio
 from wardlab.networks.architectures import VISIT
 from wardlab.operators import visits
 from wardlab.operators.validation import check_splits
-from wardlab.plans.storage import new_folder
+from wardlab.plans.storage import materialize, new_folder
 from wardlab.sources.stays import StayExtract
 from wardlab.sources.tables import read_table
 from wardlab.sources.weights import load_weights
 
 
 def mortality_split_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each split's diagnoses, admissions and outcomes fit together, and whether subjects leak between splits."""
+    """Whether each split's diagnoses, admissions and outcomes fit together, and if subjects leak between splits."""
     return check_splits(StayExtract.from_parquet(spark, data_dir))
 
 
@@ -37,8 +37,8 @@ def visit_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's outcome and visits in time order: the input of the recurrent mortality model."""
-    sequences = visits.build_sequences(visit_code_lists(spark, data_dir))
-    return visits.with_labels(sequences, read_table(spark, data_dir, "mortality_labels"))
+    admissions, diagnoses, outcomes = StayExtract.from_parquet(spark, data_dir)
+    return visits.labelled_sequences(admissions, diagnoses, outcomes, visits.build_code_map(diagnoses))
 
 
 def visit_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,15 @@ def mortality_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mortality_prediction.run(spark, f"{folder}/datasets", f"{folder}/output")
 
 
+def mortality_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss and accuracy after each epoch of training the recurrent network, and which epochs were saved."""
+    admissions, diagnoses, outcomes = StayExtract.from_parquet(spark, data_dir)
+    code_map = visits.build_code_map(diagnoses)
+    sequences = materialize(visits.labelled_sequences(admissions, diagnoses, outcomes, code_map))
+    trained = mortality_prediction.train_on_sequences(sequences, code_map.n_rows, new_folder(spark, "model"))
+    return trained.history.withColumnRenamed("n_rows", "n_subjects")
+
+
 def mortality_count_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject's probability of death under a logistic model of their diagnosis and visit counts."""
     return mortality_baseline.fit_and_score(StayExtract.from_parquet(spark, data_dir), new_folder(spark, "baseline"))

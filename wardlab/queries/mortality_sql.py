@@ -10,11 +10,11 @@ code_map AS (
 stays AS (
     SELECT split_name, hadm_id, subject_id, admittime,
         coalesce(list(feature_id ORDER BY feature_id) FILTER (feature_id IS NOT NULL), []) AS feature_ids
-    FROM coded LEFT JOIN code_map USING (category) LEFT JOIN admissions USING (split_name, hadm_id) GROUP BY 1, 2, 3, 4),
+    FROM coded LEFT JOIN code_map USING (category) LEFT JOIN admissions USING (split_name, hadm_id)
+    GROUP BY 1, 2, 3, 4),
 indexed AS (
-    SELECT *,
-        (row_number() OVER (PARTITION BY split_name, subject_id ORDER BY admittime NULLS LAST, hadm_id) - 1)::int AS visit_index
-    FROM stays WHERE subject_id IS NOT NULL),
+    SELECT *, (row_number() OVER in_order - 1)::int AS visit_index FROM stays WHERE subject_id IS NOT NULL
+    WINDOW in_order AS (PARTITION BY split_name, subject_id ORDER BY admittime NULLS LAST, hadm_id)),
 sequences AS (
     SELECT split_name, subject_id, mortality AS label, count(*)::int AS n_visits,
         list(feature_ids ORDER BY visit_index) AS visits
@@ -52,7 +52,8 @@ SELECT split_name,
     (SELECT count(*) FROM admissions WHERE split_name = s.split_name) AS n_admissions,
     (SELECT count(DISTINCT subject_id) FROM admissions WHERE split_name = s.split_name) AS n_subjects,
     (SELECT count(*) FROM diagnoses_icd WHERE split_name = s.split_name) AS n_diagnoses,
-    (SELECT count(*) FROM diagnoses_icd WHERE split_name = s.split_name AND coalesce(icd9_code, '') = '') AS n_missing_codes,
+    (SELECT count(*) FROM diagnoses_icd
+        WHERE split_name = s.split_name AND coalesce(icd9_code, '') = '') AS n_missing_codes,
     (SELECT count(*) FROM diagnoses_icd ANTI JOIN admissions USING (split_name, hadm_id)
         WHERE split_name = s.split_name) AS n_orphan_diagnoses,
     (SELECT count(DISTINCT subject_id)

@@ -21,7 +21,9 @@ def _evidence(spark: SparkSession, data_dir: str, domains: Sequence[str] = DOMAI
 
 def load_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every diagnosis code with its encounter's patient and time."""
-    return clinic.clean_diagnostics(read_table(spark, data_dir, "encounters"), read_table(spark, data_dir, "encounter_dx"))
+    return clinic.clean_diagnostics(
+        read_table(spark, data_dir, "encounters"), read_table(spark, data_dir, "encounter_dx")
+    )
 
 
 def load_labs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,17 @@ abnormal AS (
     WHERE test_name IN ('hba1c', 'hemoglobin a1c') AND lab_value >= 6
         OR test_name IN ('fasting glucose', 'fasting blood glucose', 'fasting plasma glucose') AND lab_value >= 110
         OR test_name IN ('glucose', 'glucose, serum') AND lab_value > 110),
-everyone AS (SELECT patient_id FROM diagnostics UNION SELECT patient_id FROM labs UNION SELECT patient_id FROM medications),
+everyone AS (
+    SELECT patient_id FROM diagnostics UNION SELECT patient_id FROM labs UNION SELECT patient_id FROM medications),
 type1_dx AS (SELECT DISTINCT patient_id FROM diagnostics WHERE regexp_full_match(code, '250[.][0-9][13]')),
 type2_dx AS (SELECT DISTINCT patient_id FROM diagnostics WHERE regexp_full_match(code, '250[.](00|02|[2-9]2?)')),
 related_dx AS (SELECT DISTINCT patient_id FROM diagnostics WHERE code LIKE '250.%' OR code IN {rules.RELATED_CODES}),
-type1_med AS (SELECT patient_id, min(event_time) AS first_type1 FROM medications WHERE medicine IN {rules.TYPE1_DRUGS} GROUP BY 1),
-type2_med AS (SELECT patient_id, min(event_time) AS first_type2 FROM medications WHERE medicine IN {rules.TYPE2_DRUGS} GROUP BY 1),
+type1_med AS (
+    SELECT patient_id, min(event_time) AS first_type1
+    FROM medications WHERE medicine IN {rules.TYPE1_DRUGS} GROUP BY 1),
+type2_med AS (
+    SELECT patient_id, min(event_time) AS first_type2
+    FROM medications WHERE medicine IN {rules.TYPE2_DRUGS} GROUP BY 1),
 glucose_tested AS (SELECT DISTINCT patient_id FROM labs WHERE test_name LIKE '%glucose%'),
 abnormal_lab AS (SELECT DISTINCT patient_id FROM abnormal),
 candidates AS (FROM type2_dx EXCEPT FROM type1_dx),

@@ -85,7 +85,9 @@ def best_network_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFra
     validated = _evaluate_all(labelled.where("split_name = 'validation'"), saved)
     accuracies = dict(validated.select("network", "accuracy").collect())
     best = max(saved, key=lambda name: accuracies.get(name, 0))
-    scored = classify(spread(labelled.where("split_name = 'test'"), "segment_id"), SIGNAL_NETWORKS[best], saved[best], ["label"])
+    scored = classify(
+        spread(labelled.where("split_name = 'test'"), "segment_id"), SIGNAL_NETWORKS[best], saved[best], ["label"]
+    )
     return _counting_segments(metrics.confusion_matrix(scored, CLASS_NAMES)).select(F.lit(best).alias("network"), "*")
 
 

@@ -3,7 +3,8 @@
 from wardlab.queries.graph_sql import GRAPH_TABLES
 
 _PAIR_TABLES = f"""{GRAPH_TABLES},
-sizes AS (SELECT patient_id, count(subject_id) AS size FROM patients LEFT JOIN latest ON subject_id = patient_id GROUP BY 1),
+sizes AS (
+    SELECT patient_id, count(subject_id) AS size FROM patients LEFT JOIN latest ON subject_id = patient_id GROUP BY 1),
 overlaps_by_pair AS (
     SELECT a.subject_id AS id1, b.subject_id AS id2, count(*) AS shared
     FROM latest a JOIN latest b USING (kind, event_name) GROUP BY ALL),

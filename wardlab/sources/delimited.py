@@ -16,6 +16,9 @@ DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhite
 # With column pruning on, a line of the wrong width would be dropped or kept depending on the columns selected.
 STRICT_LINES = {"header": True, "mode": "DROPMALFORMED", "columnPruning": False, "enforceSchema": False}
 
+# Spark's default would cut times to milliseconds.
+EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -70,7 +73,7 @@ def register_csv_files(spark: SparkSession, paths: Iterable[str]) -> dict[str, D
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header line, replacing an earlier result."""
-    rows.write.mode("overwrite").options(**DIALECT, header=True).csv(path)
+    rows.write.mode("overwrite").options(**DIALECT, header=True, timestampNTZFormat=EXACT_TIME).csv(path)
 
 
 def write_tsv(rows: DataFrame, path: str) -> None:

@@ -26,7 +26,9 @@ class UpsertTable:
     snapshot_every: int = 32
 
     def _versions(self, part: str, before: int | None = None) -> list[int]:
-        versions = (int(marker.split("/")[-2]) for marker in matching_paths(self.spark, f"{self.path}/{part}/*/_SUCCESS"))
+        versions = (
+            int(marker.split("/")[-2]) for marker in matching_paths(self.spark, f"{self.path}/{part}/*/_SUCCESS")
+        )
         return sorted(version for version in versions if before is None or version < before)
 
     def _write(self, rows: DataFrame, part: str, version: int) -> None:

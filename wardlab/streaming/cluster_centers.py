@@ -18,7 +18,9 @@ def table(spark: SparkSession, output_dir: str) -> UpsertTable:
 def stored_centers(spark: SparkSession, output_dir: str, before: int | None = None) -> RunningCenters | None:
     """The centres as last stored, or as they stood before the given batch; None before the first batch."""
     rows = sorted(table(spark, output_dir).read(before).collect(), key=lambda row: row.cluster_id)
-    return RunningCenters(np.array([row.center for row in rows]), np.array([row.weight for row in rows])) if rows else None
+    if not rows:
+        return None
+    return RunningCenters(np.array([row.center for row in rows]), np.array([row.weight for row in rows]))
 
 
 def start(

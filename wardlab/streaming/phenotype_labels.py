@@ -32,7 +32,9 @@ def _diagnosis_evidence(encounters: DataFrame, encounter_dx: DataFrame, salts: i
     flags = clinic.clean_codes(encounter_dx).withColumns(phenotype.diagnosis_flags("code")).drop("code")
     return (
         members.withColumn("salt", F.pmod(F.hash("patient_id"), F.lit(salts)))
-        .join(flags.distinct().withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))")), ["encounter_id", "salt"])
+        .join(
+            flags.distinct().withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))")), ["encounter_id", "salt"]
+        )
         .drop("encounter_id", "salt")
     )
 

@@ -11,7 +11,9 @@ from wardlab.sources.upsert_table import UpsertTable
 
 # No row is ever too late, so state grows with the number of keys and must live on disk, not in the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -63,7 +65,9 @@ def run_upserts(aggregated: DataFrame, table: UpsertTable, progress_dir: str, in
     return run(aggregated.sparkSession, writer, progress_dir, interval)
 
 
-def run_appends(rows: DataFrame, path: str, progress_dir: str, interval: str | None) -> tuple[StreamingQuery, DataFrame]:
+def run_appends(
+    rows: DataFrame, path: str, progress_dir: str, interval: str | None
+) -> tuple[StreamingQuery, DataFrame]:
     """Append a stream to a Parquet table exactly once. Returns the query, and the table as a stream for a next step."""
     spark = rows.sparkSession
     query = run(spark, rows.writeStream.format("parquet").option("path", path), progress_dir, interval)

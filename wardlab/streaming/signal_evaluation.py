@@ -26,8 +26,12 @@ def start(
     interval: str | None = None,
 ) -> list[StreamingQuery]:
     """Follow `eeg_segments`. Each segment is scored once, into `<output_dir>/predictions`, which feeds the totals."""
-    scored = classify(clean_signals(inbox.stream(spark, "eeg_segments")), network, weights, ["segment_id", "split_name", "label"])
-    scoring, predictions = run_appends(scored, f"{output_dir}/predictions", f"{output_dir}/progress/predictions", interval)
+    scored = classify(
+        clean_signals(inbox.stream(spark, "eeg_segments")), network, weights, ["segment_id", "split_name", "label"]
+    )
+    scoring, predictions = run_appends(
+        scored, f"{output_dir}/predictions", f"{output_dir}/progress/predictions", interval
+    )
     totals = predictions.groupBy("split_name").agg(
         F.count("*").alias("n_scored"),
         F.count_if(F.col("predicted") == CLASS_NAMES.index("Seizure")).alias("n_seizures"),
