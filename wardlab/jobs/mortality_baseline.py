@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlab.functions.vectors import sparse_ml_vector
 from wardlab.jobs.mortality_etl import write_code_map
 from wardlab.operators.metrics import evaluate
-from wardlab.operators.visits import SUBJECT_KEY, build_code_map, count_codes, with_labels
+from wardlab.operators.visits import SUBJECT_COLUMNS, build_code_map, count_codes, with_labels
 from wardlab.plans.parallel import together
 from wardlab.plans.storage import materialize_observing
 from wardlab.sources.stays import StayExtract
@@ -20,13 +20,13 @@ PENALTY = 20.0
 
 def _score(inputs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     scored = model.transform(inputs).select(
-        *SUBJECT_KEY,
+        *SUBJECT_COLUMNS,
         "label",
         vector_to_array("probability")[1].alias("mortality"),
         (vector_to_array("rawPrediction")[1] * F.expr("CASE label WHEN 0 THEN 1 WHEN 1 THEN -1 END")).alias("error"),
     )
     loss = "greatest(error, 0) + log1p(exp(-abs(error))) AS loss"
-    return scored.selectExpr(*SUBJECT_KEY, "label", "mortality", "int(mortality > 0.5) AS predicted", loss)
+    return scored.selectExpr(*SUBJECT_COLUMNS, "label", "mortality", "int(mortality > 0.5) AS predicted", loss)
 
 
 def fit_and_score(extract: StayExtract, output_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def fit_and_score(extract: StayExtract, output_dir: str) -> DataFrame:
     )
     is_example = F.expr("split_name = 'train' AND label IN (0, 1)")
     inputs, seen = materialize_observing(
-        counts.select(*SUBJECT_KEY, "label", vector.alias("features")), n=F.count_if(is_example)
+        counts.select(*SUBJECT_COLUMNS, "label", vector.alias("features")), n=F.count_if(is_example)
     )
     if not seen["n"]:
         raise ValueError("need labelled examples, but train has none")

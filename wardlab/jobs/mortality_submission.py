@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.jobs.mortality_etl import read_sequences
-from wardlab.networks.architectures import VISIT, Weights
+from wardlab.networks.architectures import VISIT
 from wardlab.networks.scoring import score_mortality
 from wardlab.plans.storage import materialize
 from wardlab.sources.delimited import pick_columns, read_csv, write_csv
-from wardlab.sources.weights import read_weights
+from wardlab.sources.weights import Weights, read_weights
 
 HEADER = ("SUBJECT_ID", "MORTALITY")
 

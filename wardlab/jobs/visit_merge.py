@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlab.jobs.mortality_etl import read_code_map, write_code_map
 from wardlab.operators.visits import (
+    SUBJECT_COLUMNS,
     SUBJECT_KEY,
     build_code_map,
     code_visits,
@@ -46,7 +47,7 @@ def read_merged(spark: SparkSession, store_dir: str) -> DataFrame:
     stored = _table(spark, store_dir).read()
     last_change = stored.select(F.max("merge_number")).scalar()
     action = F.when(F.col("merge_number") == last_change, F.col("merge_action")).otherwise("unchanged")
-    return stored.select(*SUBJECT_KEY, *sequence_columns(), action.alias("merge_action"))
+    return stored.select(*SUBJECT_COLUMNS, *sequence_columns(), action.alias("merge_action"))
 
 
 def run(spark: SparkSession, input_dir: str, store_dir: str) -> DataFrame:

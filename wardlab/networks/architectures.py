@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 
 from wardlab.functions.batches import SparseRows, list_sizes, to_matrix
 from wardlab.networks.layers import Layers
+from wardlab.sources.weights import Weights
 
-Weights = dict[str, np.ndarray]
+Shapes = dict[str, tuple[int, ...]]
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class Network:
     name: str
     input_column: str
     scores: Callable[[Layers, pa.Array], np.ndarray]
-    shapes: Callable[[int], dict[str, tuple[int, ...]]]
+    shapes: Callable[[int], Shapes]
     batch_size: int
     learning_rate: float
 
@@ -91,7 +92,7 @@ def _visit_recurrent(layers: Layers, sequences: pa.Array) -> np.ndarray:
     return layers.dense(layers.tanh(_last_states(layers, x, list_sizes(sequences), "gru1")), "dense2")
 
 
-def _gru_shapes(name: str, n_in: int, size: int) -> dict[str, tuple[int, ...]]:
+def _gru_shapes(name: str, n_in: int, size: int) -> Shapes:
     return {f"{name}.input": (3 * size, n_in), f"{name}.state": (3 * size, size)}
 
 

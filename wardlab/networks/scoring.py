@@ -10,9 +10,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from wardlab.functions.batches import from_matrix, log_softmax, slices
 from wardlab.functions.vectors import position_of_max
-from wardlab.networks.architectures import VISIT, Network, Weights
+from wardlab.networks.architectures import VISIT, Network
 from wardlab.networks.layers import Layers
 from wardlab.plans.passes import apply_model
+from wardlab.sources.weights import Weights
 
 # Rows per forward step: enough to keep matrix products efficient, few enough to stay in the processor's cache.
 SCORING_ROWS = 64

@@ -9,8 +9,10 @@ from wardlab.functions.text import icd9_category, is_present
 from wardlab.plans.ordering import number_rows
 from wardlab.plans.storage import Measured
 
-STAY_KEY = ["split_name", "hadm_id"]
-SUBJECT_KEY = ["split_name", "subject_id"]
+# The id leads in both keys, because Spark sorts much faster when the first column tells rows apart.
+STAY_KEY = ["hadm_id", "split_name"]
+SUBJECT_KEY = ["subject_id", "split_name"]
+SUBJECT_COLUMNS = ["split_name", "subject_id"]
 BATCH_SIZE = 32
 
 
@@ -72,7 +74,7 @@ def code_visits(
     """
     feature_ids = "flatten(transform(counts, c -> array_repeat(c.feature_id, int(c.n_codes)))) AS feature_ids"
     stays = _stay_counts(diagnoses, code_map, keep_unknown).join(admissions, STAY_KEY, "left")
-    return stays.selectExpr(*STAY_KEY, "subject_id", "admittime", feature_ids)
+    return stays.selectExpr("split_name", "hadm_id", "subject_id", "admittime", feature_ids)
 
 
 def stay_entry() -> Column:
@@ -93,14 +95,14 @@ def sequence_columns() -> list[Column]:
 
 def build_sequences(visits: DataFrame) -> DataFrame:
     """One row per split and subject with a visit: `n_visits` and `visits`."""
-    return gather_stays(visits).select(*SUBJECT_KEY, *sequence_columns())
+    return gather_stays(visits).select(*SUBJECT_COLUMNS, *sequence_columns())
 
 
 def with_labels(subjects: DataFrame, mortality_labels: DataFrame) -> DataFrame:
     """Add the `label` of the same subject and split, null if there is none."""
     labels = mortality_labels.select(*SUBJECT_KEY, F.col("mortality").alias("label"))
     rest = [name for name in subjects.columns if name not in SUBJECT_KEY]
-    return subjects.join(labels, SUBJECT_KEY, "left").select(*SUBJECT_KEY, "label", *rest)
+    return subjects.join(labels, SUBJECT_KEY, "left").select(*SUBJECT_COLUMNS, "label", *rest)
 
 
 def labelled_sequences(
@@ -114,7 +116,7 @@ def visit_matrix(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured
     """The non-zero cells of each subject's matrix of visits by features: `visit_index`, `feature_id`, `n_codes`."""
     visits = _stay_counts(diagnoses, code_map).join(admissions.where("subject_id IS NOT NULL"), STAY_KEY)
     indexed = number_rows(visits, [F.asc_nulls_last("admittime"), "hadm_id"], "visit_index", within=SUBJECT_KEY).rows
-    return indexed.selectExpr(*SUBJECT_KEY, "int(visit_index) AS visit_index", "inline(counts)")
+    return indexed.selectExpr(*SUBJECT_COLUMNS, "int(visit_index) AS visit_index", "inline(counts)")
 
 
 def count_codes(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured) -> DataFrame:
@@ -130,7 +132,7 @@ def count_codes(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured)
         .groupBy(*SUBJECT_KEY)
         .agg(F.expr("int(count(hadm_id)) AS n_visits"), _known_counts())
         .selectExpr(
-            *SUBJECT_KEY,
+            *SUBJECT_COLUMNS,
             "n_visits",
             f"int({code_map.n_rows}) AS n_features",
             "counts.feature_id AS feature_ids",

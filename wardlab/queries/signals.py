@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.jobs.seizure_classification import describe_segments, train_on_segments
-from wardlab.networks.architectures import CNN, MLP, RNN, SIGNAL_NETWORKS, Network, Weights
+from wardlab.networks.architectures import CNN, MLP, RNN, SIGNAL_NETWORKS, Network
 from wardlab.networks.scoring import classify
 from wardlab.operators import metrics
 from wardlab.plans.parallel import spread, together, union_all
 from wardlab.plans.storage import materialize, new_folder
 from wardlab.sources.signals import CLASS_NAMES, clean_signals, with_layouts
 from wardlab.sources.tables import read_table
-from wardlab.sources.weights import load_weights
+from wardlab.sources.weights import Weights, load_weights
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark drops a checkpoint's files once the DataFrame that reads them is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Repeated passes and restarted streams reuse their generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

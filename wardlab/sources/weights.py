@@ -35,4 +35,5 @@ def write_weights(spark: SparkSession, path: str, network: str, weights: Weights
             "weights": pa.array([tensor.astype(np.float32).ravel() for tensor in weights.values()]),
         }
     )
-    spark.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet(path)
+    writer = spark.createDataFrame(table).coalesce(1).write.option("parquet.enable.dictionary", False)
+    writer.mode("overwrite").parquet(path)

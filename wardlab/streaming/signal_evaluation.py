@@ -4,11 +4,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlab.networks.architectures import MLP, Network, Weights
+from wardlab.networks.architectures import MLP, Network
 from wardlab.networks.scoring import classify
 from wardlab.operators.metrics import loss_and_accuracy
 from wardlab.sources.signals import CLASS_NAMES, clean_signals
 from wardlab.sources.upsert_table import UpsertTable
+from wardlab.sources.weights import Weights
 from wardlab.streaming.runner import Inbox, run_appends, run_upserts
 
 
