@@ -204,6 +204,6 @@ def test_signal_training_needs_a_known_network_and_validation_rows(spark, tmp_pa
 
 
 def test_the_command_line_passes_options_to_a_job(spark, delivery, tmp_path, capsys):
-    main(["patient-similarity", delivery, str(tmp_path), "--patient", "2", "--top", "1"])
+    main(["patient-similarity", delivery, str(tmp_path), "--patient", "2", "--top", "1", "--affinities", "nearest"])
     cells = [line.replace(" ", "").split("|")[1:5] for line in capsys.readouterr().out.splitlines()]
     assert ["jaccard", "1", "-3", "1.0"] in cells

@@ -11,7 +11,7 @@ from wardlab.plans.parallel import constant_rows
 from wardlab.queries import features_sql, graph_sql, phenotyping_sql, signals
 from wardlab.sources.tables import COLUMNS
 from wardlab.streaming import cluster_centers, follow
-from wardlab.streaming.runner import STATE_SETTINGS, Inbox
+from wardlab.streaming.runner import STATE_SETTINGS, Inbox, Runner
 
 
 def forget_last_commits(output):
@@ -35,10 +35,12 @@ def follow_in_halves(spark, folder, stream, first_halves, **options):
 
 
 def test_lab_means(spark, awkward_dir, tmp_path):
-    means = follow_in_halves(spark, tmp_path, "lab-means", {"lab_results": 0})
+    means = follow_in_halves(spark, tmp_path, "lab-means", {"lab_results": 0}, state_partitions=3)
     assert_matches_sql(means.drop("n_results"), features_sql.LAB_MEANS, awkward_dir)
     assert_rows(means.where("n_results > 1").select("patient_id", "n_results"), [("high a1c", 2), ("numbers", 9)])
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert len(list(tmp_path.glob("output/progress/lab_means/state/0/[0-9]*"))) == 3
 
 
 def test_csv_files_can_arrive_one_per_batch(spark, awkward_dir, tmp_path):
@@ -83,6 +85,6 @@ def test_centres_absorb_each_batch_once(spark, tmp_path):
         rows = constant_rows(spark, cluster_centers.POINTS_SCHEMA, (("patient", point) for point in points.tolist()))
         rows.write.mode("append").parquet(f"{tmp_path}/points")
         forget_last_commits(tmp_path)
-        cluster_centers.start(spark, Inbox(str(tmp_path)), str(tmp_path), start)
+        cluster_centers.start(spark, Inbox(str(tmp_path)), Runner(str(tmp_path)), start)
         centers, weights = brute_force.absorb(centers, weights, points)
     assert_rows(cluster_centers.table(spark, str(tmp_path)).read(), zip(range(3), centers.tolist(), weights))

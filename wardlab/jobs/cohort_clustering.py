@@ -35,9 +35,9 @@ def run(spark: SparkSession, input_dir: str) -> DataFrame:
     listed = keep_candidates(features, candidate_features(read_filter_lists(spark, input_dir)))
     labels, listed = together(spark, partial(measure, labels), partial(materialize, listed))
     on_all, on_listed = together(
-        spark, partial(_score_feature_set, "all", features, labels), partial(
-            _score_feature_set, "filtered", listed, labels
-        )
+        spark,
+        partial(_score_feature_set, "all", features, labels),
+        partial(_score_feature_set, "filtered", listed, labels),
     )
     for feature_set, method, *_, score in on_all + on_listed:
         print(f"{feature_set} features, {method}: purity {'undefined' if score is None else format(score, '.5f')}")

@@ -35,9 +35,9 @@ def fit_and_score(extract: StayExtract, output_dir: str) -> DataFrame:
     code_map = build_code_map(extract.diagnoses_icd)
     counts = with_labels(count_codes(extract.admissions, extract.diagnoses_icd, code_map), extract.mortality_labels)
     vector = sparse_ml_vector(
-        F.expr("n_features + 1"), F.expr("array_append(feature_ids, n_features)"), F.expr(
-            "array_append(code_counts, n_visits)"
-        )
+        size=F.expr("n_features + 1"),
+        indices=F.expr("array_append(feature_ids, n_features)"),
+        values=F.expr("array_append(code_counts, n_visits)"),
     )
     is_example = F.expr("split_name = 'train' AND label IN (0, 1)")
     inputs, seen = materialize_observing(

@@ -3,30 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlab.operators.graph import PatientGraph, bare_links
-from wardlab.operators.power_iteration import cluster_sets
+from wardlab.operators.power_iteration import cluster_neighbors, cluster_sets
 from wardlab.operators.similarity import closest_by_overlap, patient_sets
+from wardlab.operators.similarity_search import nearest_neighbors_approx
 from wardlab.operators.walks import closest_by_walk, walk_scores
 from wardlab.plans.parallel import together
 from wardlab.sources.graph import GraphExtract
 from wardlab.sources.tables import store_table
 
 DEFAULT_PATIENT = 9
+CLUSTERINGS = {"all": cluster_sets, "nearest": lambda sets: cluster_neighbors(nearest_neighbors_approx(sets))}
 
 
 def run(
-    spark: SparkSession, input_dir: str, output_dir: str, patient: int = DEFAULT_PATIENT, top: int = 10
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    patient: int = DEFAULT_PATIENT,
+    top: int = 10,
+    affinities: str = "all",
 ) -> DataFrame:
     """Read the four graph CSV files and replace `clusters` in `output_dir`.
 
+    The clusters rest on the `affinities` of 'all' pairs or, for a large population, of each patient's 'nearest'.
     Returns the `top` closest patients per `method`, each with `place`, `score` and their stored `cluster_id`.
     """
+    if affinities not in CLUSTERINGS:
+        raise ValueError(f"unknown affinities {affinities!r}; choose one of {', '.join(CLUSTERINGS)}")
     extract = GraphExtract.from_csv(spark, input_dir)
     graph = PatientGraph.build(extract.patients(), bare_links(extract.events()))
     by_overlap, by_walk, clusters = together(
         spark,
         lambda: closest_by_overlap(graph.patients, graph.links, patient, top),
         lambda: closest_by_walk(walk_scores(graph, [patient]), top),
-        lambda: store_table(cluster_sets(patient_sets(graph)), f"{output_dir}/clusters"),
+        lambda: store_table(CLUSTERINGS[affinities](patient_sets(graph)), f"{output_dir}/clusters"),
     )
     closest = by_overlap.selectExpr("'jaccard' AS method", "place", "patient_id", "similarity AS score").union(
         by_walk.selectExpr("'random_walk'", "place", "patient_id", "score")

@@ -2,11 +2,14 @@
 
 Every patient gets a random value, which is replaced again and again by the affinity-weighted mean of the others'.
 Values even out much sooner inside a community than between communities, and k-means then tells the levels apart.
-Unlike Spark ML's version, this one also runs on affinities that are never stored as pairs.
+
+Unlike Spark ML's version, this one also runs on affinities that are never stored as pairs. And since two communities
+can land on one level by chance, it carries a few independent values through the same passes.
 """
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,36 +20,41 @@ from wardlab.operators.similarity import BLOCK_SIZE, Tile, map_tiles
 from wardlab.plans.storage import Measured, materialize, materialize_observing
 
 MAX_ITERATIONS = 100
+VALUES = ("value1", "value2", "value3", "value4")
 
 # The change has settled when the factor by which the values' spread shrinks moves by less than this share.
 SETTLED = 0.01
 
-# Bytes that a row of an id and a value is taken to need.
-VALUE_ROW_BYTES = 32
+# A row of an id and the values has a fixed size.
+VALUE_ROW_BYTES = 24 + 8 * len(VALUES)
 
 
 def _stored(values: DataFrame) -> tuple[Measured, float]:
-    """The values materialized and rescaled to mean 0 and deviation 1, and the deviation they had.
+    """The values materialized, centred and divided by their common spread, and that spread.
 
     Averaging commutes with this rescaling, so it changes no cluster; it only keeps the differences representable.
     """
-    rows, seen = materialize_observing(values, n=F.count("*"), mean=F.avg("value"), spread=F.stddev_pop("value"))
-    rescaled = rows.withColumn("value", (F.col("value") - (seen["mean"] or 0.0)) / (seen["spread"] or 1.0))
-    return Measured(rescaled, seen["n"], seen["n"] * VALUE_ROW_BYTES), seen["spread"] or 0.0
+    spread = F.sqrt(sum(F.var_pop(name) for name in VALUES))
+    rows, seen = materialize_observing(values, n=F.count("*"), spread=spread, **{name: F.avg(name) for name in VALUES})
+    if seen["spread"]:
+        rows = rows.withColumns({name: (F.col(name) - seen[name]) / seen["spread"] for name in VALUES})
+    return Measured(rows, seen["n"], seen["n"] * VALUE_ROW_BYTES), seen["spread"] or 0.0
 
 
 def _cluster(
-    patients: DataFrame, average: Callable[[Measured], DataFrame], k: int, max_iterations: int, seed: int
+    patients: DataFrame, pull: Callable[[Measured], DataFrame], k: int, max_iterations: int, seed: int
 ) -> DataFrame:
-    values, _ = _stored(
-        patients.select("patient_id", F.xxhash64("patient_id", F.lit(seed)).cast("double").alias("value"))
-    )
-    shrinkage = 0.0
+    """`pull` gives rows of a patient, an `affinity` to some others, and those others' values times that affinity."""
+    draws = (F.expr(f"double(xxhash64(patient_id, {seed}L, '{name}')) AS {name}") for name in VALUES)
+    means = [F.expr(f"sum({name}) / sum(affinity) AS {name}") for name in VALUES]
+    values, _ = _stored(patients.select("patient_id", *draws))
+    earlier_shrinkage = 0.0
     for _ in range(max_iterations):
-        earlier, (values, shrinkage) = shrinkage, _stored(average(values))
-        if abs(shrinkage - earlier) <= SETTLED * shrinkage:
+        values, shrinkage = _stored(pull(values).groupBy("patient_id").agg(*means))
+        if abs(shrinkage - earlier_shrinkage) <= SETTLED * shrinkage:
             break
-    points = PointSet.of(values.rows.select("patient_id", F.array("value").alias("point")), values.n_rows)
+        earlier_shrinkage = shrinkage
+    points = PointSet.of(values.rows.select("patient_id", F.array(*VALUES).alias("point")), values.n_rows)
     return assign_nearest(points.rows, fit_kmeans(points, k, seed=seed)).select("patient_id", "cluster_id")
 
 
@@ -64,11 +72,24 @@ def cluster_pairs(
         .agg(F.max("similarity").alias("affinity"))
     )
 
-    def average(values: Measured) -> DataFrame:
-        weighed = affinities.join(values.lookup(F.col("patient_id").alias("other"), "value"), "other")
-        return weighed.groupBy("patient_id").agg(F.expr("sum(affinity * value) / sum(affinity) AS value"))
+    def pull(values: Measured) -> DataFrame:
+        valued = affinities.join(values.lookup(F.col("patient_id").alias("other"), *VALUES), "other")
+        return valued.selectExpr("patient_id", "affinity", *(f"affinity * {name} AS {name}" for name in VALUES))
+
+    return _cluster(affinities.select("patient_id").distinct(), pull, k, max_iterations, seed)
+
+
+def cluster_neighbors(neighbors: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
+    """`cluster_pairs` on lists of nearest neighbours: two patients are linked if either lists the other."""
+    return cluster_pairs(neighbors.selectExpr("patient_id AS id1", "neighbor_id AS id2", "similarity"), k)
+
 
-    return _cluster(affinities.select("patient_id").distinct(), average, k, max_iterations, seed)
+def _pull_within(tile: Tile) -> pa.Table:
+    tables = []
+    for own, other, matrix in tile.directions():
+        weighted = matrix @ np.column_stack([np.ones(other.num_rows), *(other[name] for name in VALUES)])
+        tables.append(pa.table([own["patient_id"], *weighted.T], names=["patient_id", "affinity", *VALUES]))
+    return pa.concat_tables(tables)
 
 
 def cluster_sets(
@@ -82,27 +103,13 @@ def cluster_sets(
 
     Each tile of the similarity matrix is worked out in place and multiplied with its patients' values.
     """
+    schema = f"patient_id bigint, affinity double, {', '.join(f'{name} double' for name in VALUES)}"
 
-    def weigh(tile: Tile) -> pa.Table:
-        return pa.concat_tables(
-            pa.table(
-                {
-                    "patient_id": own["patient_id"],
-                    "pull": matrix @ other["value"].to_numpy(),
-                    "affinity": matrix.sum(axis=1),
-                }
-            )
-            for own, other, matrix in tile.directions()
-        )
-
-    def average(values: Measured) -> DataFrame:
+    def pull(values: Measured) -> DataFrame:
         valued = sets.rows.join(values.lookup("*"), "patient_id")
-        partials = map_tiles(
-            valued, values.n_rows, weigh, "patient_id bigint, pull double, affinity double", block_size
-        )
-        return partials.where("affinity > 0").groupBy("patient_id").agg(F.expr("sum(pull) / sum(affinity) AS value"))
+        return map_tiles(valued, values.n_rows, _pull_within, schema, block_size).where("affinity > 0")
 
-    return _cluster(sets.rows, average, k, max_iterations, seed)
+    return _cluster(sets.rows, pull, k, max_iterations, seed)
 
 
 def for_all_patients(patients: DataFrame, clusters: DataFrame) -> DataFrame:

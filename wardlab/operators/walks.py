@@ -5,6 +5,9 @@ the source stands on it after `t` steps. Such a walk stands on concepts after od
 ones. So only the chances of the concepts, a vocabulary-sized vector, need carrying: one pass over the subjects'
 neighbour lists moves them on by two steps and shuffles no link. A vocabulary too large for that is walked by
 joining scores to edges instead.
+
+The passes work on *levels*: a vertex's chance divided by its degree, which is what it sends along each edge. A step
+replaces every level by the mean of its neighbours' levels.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -33,6 +36,14 @@ RELATIVE_ERROR = 1e-11
 _SCORES_SCHEMA = "vertex_id bigint, kind string, scores array<double>"
 
 
+def _step_weights(restart: float, iterations: int) -> np.ndarray:
+    """The share of the final scores that comes from walks of 0, 1, 2... steps, padded to end on an even step."""
+    weights = np.zeros(1 + 2 * max(1, (iterations + 1) // 2))
+    weights[:iterations] = restart * (1 - restart) ** np.arange(iterations)
+    weights[iterations] = (1 - restart) ** iterations
+    return weights
+
+
 def _subject_means(levels: np.ndarray, neighbors: SparseRows) -> np.ndarray:
     return neighbors.times(levels) / np.maximum(neighbors.sizes, 1)[:, None]
 
@@ -47,7 +58,7 @@ def _first_step(model: tuple[np.ndarray, int], batches: Batches) -> Iterator[Tot
 
 
 def _two_steps(levels: np.ndarray, batches: Batches) -> Iterator[Totals]:
-    """The concepts' chances two steps after `levels`, their chances divided by their degrees."""
+    """The concepts' chances two steps after they had these levels."""
     for batch in batches:
         neighbors = SparseRows(batch["neighbors"])
         yield (neighbors.transposed_times(_subject_means(levels, neighbors), len(levels)),)
@@ -69,7 +80,9 @@ def _forecast(seen: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]
     return weights @ mixes @ seen, misfit * (weights[:, n_seen:] @ growth).max()
 
 
-def _sum_levels(first: np.ndarray, advance: Callable, weights: np.ndarray, tolerance: float) -> np.ndarray:
+def _sum_levels(
+    first: np.ndarray, advance: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, tolerance: float
+) -> np.ndarray:
     """`weights` times the successive (concept, source) levels, calling `advance` no more often than needed."""
     seen = [first]
     while len(seen) < weights.shape[1]:
@@ -91,11 +104,10 @@ def _walk_by_passes(
     lists = subjects.select("neighbors")
     degrees, chances = sum_partitions(subjects, (sources, graph.concepts.n_rows), _first_step)
 
-    step_weights = np.zeros(2 * (iterations // 2 + 1) + 1)
-    step_weights[: iterations + 1] = (1 - restart) ** np.arange(iterations + 1)
-    step_weights[:iterations] *= restart
-    odd_and_even = step_weights[1:].reshape(-1, 2).T[:, : max(1, (iterations + 1) // 2)]
-    concept_levels, subject_levels = _sum_levels(
+    # Each vector of levels counts twice: for the concepts at its own step, and for their subjects one step later.
+    step_weights = _step_weights(restart, iterations)
+    odd_and_even = np.stack([step_weights[1::2], step_weights[2::2]])
+    concept_levels, sent_levels = _sum_levels(
         chances / degrees[:, None],
         lambda levels: sum_partitions(lists, levels, _two_steps)[0] / degrees[:, None],
         odd_and_even,
@@ -112,7 +124,7 @@ def _walk_by_passes(
         return batch.select(["vertex_id", "kind"]).append_column("scores", from_matrix(own))
 
     concepts = graph.concepts.rows.select(graph.concept_id().alias("vertex_id"), "kind", "concept_index")
-    return apply_model(subjects, subject_levels, score_subjects, _SCORES_SCHEMA).union(
+    return apply_model(subjects, sent_levels, score_subjects, _SCORES_SCHEMA).union(
         apply_model(concepts, concept_levels * degrees[:, None], score_concepts, _SCORES_SCHEMA)
     )
 

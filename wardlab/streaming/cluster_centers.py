@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlab.operators.kmeans import CENTERS_SCHEMA, RunningCenters
 from wardlab.sources.upsert_table import UpsertTable
-from wardlab.streaming.runner import Inbox, run
+from wardlab.streaming.runner import Inbox, Runner
 
 POINTS_SCHEMA = "patient_id string, point array<double>"
 
@@ -26,20 +26,19 @@ def stored_centers(spark: SparkSession, output_dir: str, before: int | None = No
 def start(
     spark: SparkSession,
     inbox: Inbox,
-    output_dir: str,
+    runner: Runner,
     initial: RunningCenters,
     decay: float = 1.0,
     time_unit: str = "points",
-    interval: str | None = None,
 ) -> list[StreamingQuery]:
     """Follow `points`. A batch always starts from the centres stored before it, so a replay does not count twice."""
     centers_before = {0: initial}
 
     def absorb(points: DataFrame, batch_id: int) -> None:
-        centers = centers_before.pop(batch_id, None) or stored_centers(spark, output_dir, batch_id)
+        centers = centers_before.pop(batch_id, None) or stored_centers(spark, runner.output_dir, batch_id)
         centers = centers.update(points, decay, time_unit)
-        table(spark, output_dir).upsert(centers.table(spark).coalesce(1), batch_id)
+        table(spark, runner.output_dir).upsert(centers.table(spark).coalesce(1), batch_id)
         centers_before[batch_id + 1] = centers
 
     writer = inbox.stream(spark, "points", POINTS_SCHEMA).writeStream.foreachBatch(absorb)
-    return [run(spark, writer, f"{output_dir}/progress/centers", interval)]
+    return [runner.start(spark, writer, "centers")]

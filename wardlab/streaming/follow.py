@@ -7,7 +7,7 @@ from wardlab.operators.kmeans import RunningCenters
 from wardlab.operators.pca import N_COMPONENTS
 from wardlab.sources.weights import read_weights
 from wardlab.streaming import cluster_centers, graph_links, lab_means, phenotype_labels, signal_evaluation
-from wardlab.streaming.runner import Inbox
+from wardlab.streaming.runner import Inbox, Runner
 
 STREAMS = {
     "lab-means": lab_means,
@@ -26,6 +26,7 @@ def run(
     file_format: str = "parquet",
     interval: str = "",
     max_files: int = 0,
+    state_partitions: int = 0,
     model_path: str = "",
     network: str = "mlp",
 ) -> DataFrame:
@@ -43,7 +44,8 @@ def run(
             raise ValueError("signal-evaluation needs the model_path of a saved network")
         architecture = signal_network(network)
         options = {"network": architecture, "weights": read_weights(spark, model_path, architecture.name)}
-    stream.start(spark, Inbox(inbox_dir, file_format, max_files), output_dir, interval=interval, **options)
+    inbox, runner = Inbox(inbox_dir, file_format, max_files), Runner(output_dir, interval, state_partitions)
+    stream.start(spark, inbox, runner, **options)
     if interval:
         spark.streams.awaitAnyTermination()
     return stream.table(spark, output_dir).read()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlab.operators.graph import LINK_KEY, latest_links
 from wardlab.sources.graph import clean_events
 from wardlab.sources.upsert_table import UpsertTable
-from wardlab.streaming.runner import Inbox, run_upserts
+from wardlab.streaming.runner import Inbox, Runner
 
 
 def table(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -14,7 +14,7 @@ def table(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{output_dir}/links", LINK_KEY, schema)
 
 
-def start(spark: SparkSession, inbox: Inbox, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
+def start(spark: SparkSession, inbox: Inbox, runner: Runner) -> list[StreamingQuery]:
     """Follow `graph_events`. The state is one event per link, which an older arrival never replaces."""
     links = latest_links(clean_events(inbox.stream(spark, "graph_events")))
-    return [run_upserts(links, table(spark, output_dir), f"{output_dir}/progress/links", interval)]
+    return [runner.upsert(links, table(spark, runner.output_dir), "links")]

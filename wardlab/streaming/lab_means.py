@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlab.sources.clinic import clean_labs
 from wardlab.sources.upsert_table import UpsertTable
-from wardlab.streaming.runner import Inbox, run_upserts
+from wardlab.streaming.runner import Inbox, Runner
 
 
 def table(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -14,11 +14,11 @@ def table(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{output_dir}/lab_means", ["patient_id", "feature"], schema)
 
 
-def start(spark: SparkSession, inbox: Inbox, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
+def start(spark: SparkSession, inbox: Inbox, runner: Runner) -> list[StreamingQuery]:
     """Follow `lab_results`. The state is one sum and one count per patient and test."""
     means = (
         clean_labs(inbox.stream(spark, "lab_results"))
         .groupBy("patient_id", F.col("test_name").alias("feature"))
         .agg(F.count("*").alias("n_results"), F.avg("lab_value").alias("feature_value"))
     )
-    return [run_upserts(means, table(spark, output_dir), f"{output_dir}/progress/lab_means", interval)]
+    return [runner.upsert(means, table(spark, runner.output_dir), "lab_means")]

@@ -12,7 +12,7 @@ from wardlab.operators import phenotype
 from wardlab.plans.parallel import union_all
 from wardlab.sources import clinic
 from wardlab.sources.upsert_table import UpsertTable
-from wardlab.streaming.runner import Inbox, run_appends, run_upserts
+from wardlab.streaming.runner import Inbox, Runner
 
 # The members listed under one encounter id are spread over this many state keys.
 ENCOUNTER_SALTS = 2
@@ -28,28 +28,18 @@ def _diagnosis_evidence(encounters: DataFrame, encounter_dx: DataFrame, salts: i
     Codes are reduced to their flags and repeats are dropped before the join. That leaves at most four rows per
     encounter on one side, so the join stays linear even for an id that floods both streams.
     """
-    members = clinic.clean_encounters(encounters).select("encounter_id", "patient_id")
-    flags = clinic.clean_codes(encounter_dx).withColumns(phenotype.diagnosis_flags("code")).drop("code")
-    return (
-        members.withColumn("salt", F.pmod(F.hash("patient_id"), F.lit(salts)))
-        .join(
-            flags.distinct().withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))")), ["encounter_id", "salt"]
-        )
-        .drop("encounter_id", "salt")
-    )
-
-
-def start(
-    spark: SparkSession, inbox: Inbox, output_dir: str, interval: str | None = None, salts: int = ENCOUNTER_SALTS
-) -> list[StreamingQuery]:
+    own_salt = F.pmod(F.hash("patient_id"), F.lit(salts)).alias("salt")
+    every_salt = F.expr(f"explode(sequence(0, {salts - 1})) AS salt")
+    members = clinic.clean_encounters(encounters).select("encounter_id", "patient_id", own_salt)
+    flags = clinic.clean_codes(encounter_dx).withColumns(phenotype.diagnosis_flags("code")).drop("code").distinct()
+    return members.join(flags.select("*", every_salt), ["encounter_id", "salt"]).drop("encounter_id", "salt")
+
+
+def start(spark: SparkSession, inbox: Inbox, runner: Runner, salts: int = ENCOUNTER_SALTS) -> list[StreamingQuery]:
     """Follow the four clinic tables. `salts` is part of the stored state and must not change between restarts."""
     extract = clinic.ClinicExtract(*(inbox.stream(spark, name) for name in clinic.ClinicExtract._fields))
-    matching, diagnoses = run_appends(
-        _diagnosis_evidence(extract.encounters, extract.encounter_dx, salts),
-        f"{output_dir}/diagnosis_evidence",
-        f"{output_dir}/progress/diagnosis_evidence",
-        interval,
-    )
+    matches = _diagnosis_evidence(extract.encounters, extract.encounter_dx, salts)
+    matching, diagnoses = runner.append(matches, "diagnosis_evidence")
     evidence = union_all([phenotype.with_evidence(extract.records(["lab", "med"])), diagnoses])
     labels = phenotype.label_patients(phenotype.merge_evidence(evidence.fillna(False)))
-    return [matching, run_upserts(labels, table(spark, output_dir), f"{output_dir}/progress/labels", interval)]
+    return [matching, runner.upsert(labels, table(spark, runner.output_dir), "labels")]

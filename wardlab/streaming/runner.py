@@ -1,5 +1,7 @@
 """What all streaming jobs share: the folder that files arrive in, and the way a query is run."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,38 +39,56 @@ class Inbox:
         return spark.readStream.load(f"{self.folder}/{table}", self.file_format, schema or schema_of(table), **options)
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, progress_dir: str, interval: str | None) -> StreamingQuery:
-    """Resume from `progress_dir`. Keep running at every `interval`, or without one, catch up and then return.
+@dataclass(frozen=True)
+class Runner:
+    """Runs queries that keep their progress in `<output_dir>/progress`, and resume from there.
 
-    `STATE_SETTINGS` apply to this query unless the session has its own.
+    With an `interval` a query keeps running; without one it catches up with what has arrived before the call
+    returns. `state_partitions` defaults to the session's shuffle partitions. Adaptive execution does not adjust it
+    and the first start fixes it for good, so choose it for the cluster that the stream will run on.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+
+    output_dir: str
+    interval: str | None = None
+    state_partitions: int | None = None
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """Start one query. `STATE_SETTINGS` apply to it alone, unless the session has its own."""
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with _session_settings(spark, settings):
+            query = writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").trigger(**trigger).start()
+        if not self.interval:
+            query.awaitTermination()
+        return query
+
+    def upsert(self, aggregated: DataFrame, table: UpsertTable, name: str) -> StreamingQuery:
+        """After each micro-batch, upsert the groups of a streaming aggregation that it touched.
+
+        The batch id is the table's version, so a batch that is replayed after a stop replaces its own output.
+        """
+        writer = aggregated.writeStream.outputMode("update").foreachBatch(table.upsert)
+        return self.start(aggregated.sparkSession, writer, name)
+
+    def append(self, rows: DataFrame, name: str) -> tuple[StreamingQuery, DataFrame]:
+        """Append a stream exactly once to the Parquet table `<output_dir>/<name>`, and offer that table as a stream."""
+        spark, path = rows.sparkSession, f"{self.output_dir}/{name}"
+        query = self.start(spark, rows.writeStream.format("parquet").option("path", path), name)
+        return query, spark.readStream.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        query = writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
-    if not interval:
-        query.awaitTermination()
-    return query
-
-
-def run_upserts(aggregated: DataFrame, table: UpsertTable, progress_dir: str, interval: str | None) -> StreamingQuery:
-    """After each micro-batch, upsert the groups of a streaming aggregation that it touched.
-
-    The batch id is the table's version, so a batch that is replayed after a stop replaces its own output.
-    """
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return run(aggregated.sparkSession, writer, progress_dir, interval)
-
-
-def run_appends(
-    rows: DataFrame, path: str, progress_dir: str, interval: str | None
-) -> tuple[StreamingQuery, DataFrame]:
-    """Append a stream to a Parquet table exactly once. Returns the query, and the table as a stream for a next step."""
-    spark = rows.sparkSession
-    query = run(spark, rows.writeStream.format("parquet").option("path", path), progress_dir, interval)
-    return query, spark.readStream.schema(rows.schema).parquet(path)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

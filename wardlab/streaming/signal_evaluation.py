@@ -10,7 +10,7 @@ from wardlab.operators.metrics import loss_and_accuracy
 from wardlab.sources.signals import CLASS_NAMES, clean_signals
 from wardlab.sources.upsert_table import UpsertTable
 from wardlab.sources.weights import Weights
-from wardlab.streaming.runner import Inbox, run_appends, run_upserts
+from wardlab.streaming.runner import Inbox, Runner
 
 
 def table(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -19,24 +19,16 @@ def table(spark: SparkSession, output_dir: str) -> UpsertTable:
 
 
 def start(
-    spark: SparkSession,
-    inbox: Inbox,
-    output_dir: str,
-    weights: Weights,
-    network: Network = MLP,
-    interval: str | None = None,
+    spark: SparkSession, inbox: Inbox, runner: Runner, weights: Weights, network: Network = MLP
 ) -> list[StreamingQuery]:
-    """Follow `eeg_segments`. Each segment is scored once, into `<output_dir>/predictions`, which feeds the totals."""
-    scored = classify(
-        clean_signals(inbox.stream(spark, "eeg_segments")), network, weights, ["segment_id", "split_name", "label"]
-    )
-    scoring, predictions = run_appends(
-        scored, f"{output_dir}/predictions", f"{output_dir}/progress/predictions", interval
-    )
+    """Follow `eeg_segments`. Each segment is scored once, into the table `predictions`, which feeds the totals."""
+    segments = clean_signals(inbox.stream(spark, "eeg_segments"))
+    scored = classify(segments, network, weights, ["segment_id", "split_name", "label"])
+    scoring, predictions = runner.append(scored, "predictions")
     totals = predictions.groupBy("split_name").agg(
         F.count("*").alias("n_scored"),
         F.count_if(F.col("predicted") == CLASS_NAMES.index("Seizure")).alias("n_seizures"),
         F.count("label").alias("n_labelled"),
         *loss_and_accuracy(),
     )
-    return [scoring, run_upserts(totals, table(spark, output_dir), f"{output_dir}/progress/evaluation", interval)]
+    return [scoring, runner.upsert(totals, table(spark, runner.output_dir), "evaluation")]
