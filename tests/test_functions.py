@@ -1,6 +1,10 @@
 """Column expressions. The damaged values are made up for the tests."""
 
-from datetime import datetime
+import re
+from contextlib import suppress
+from datetime import datetime, timedelta
+from itertools import takewhile
+from random import Random
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -59,3 +63,38 @@ def test_sparse_vectors_survive_the_trip_through_ml_vectors(spark):
     rows = constant_rows(spark, "indices array<int>, cells array<double>", [([0, 3], [0.1, 1e-300]), ([], [])])
     dense = vector_to_array(vectors.sparse_ml_vector(F.lit(4), F.col("indices"), F.col("cells")))
     assert_rows(rows.select(dense), [([0.1, 0.0, 0.0, 1e-300],), ([0.0] * 4,)], tolerance=0)
+
+
+def instant_by_python(value):
+    if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d([0-5]\d)?)", value):
+        return None
+    try:
+        instant = datetime.fromisoformat(value)
+    except ValueError:
+        return None
+    return instant if abs(instant.utcoffset()) <= timedelta(hours=18) and instant.hour == int(value[11:13]) else None
+
+
+def number_by_python(value):
+    """The longest start of the text, without commas, that `float` reads and that has only the allowed characters."""
+    start = "".join(takewhile(lambda character: character in "0123456789.-E", value.replace(",", "")))
+    for length in range(len(start), 0, -1):
+        with suppress(ValueError):
+            return float(start[:length])
+    return None
+
+
+def test_times_with_random_damage(spark):
+    rng, damaged = Random(0), set()
+    for _ in range(4000):
+        characters = list(rng.choice(["2020-02-29T23:59:59Z", "1582-10-10T00:30:00+1759", "2019-12-31T12:00:00-08"]))
+        for _ in range(rng.randint(1, 2)):
+            characters[rng.randrange(1, len(characters))] = rng.choice([*"0123456789" * 3, *"-+:TZ ", ""])
+        damaged.add("".join(characters))
+    assert_maps(spark, text.parse_instant, {value: instant_by_python(value) for value in damaged})
+
+
+def test_random_number_like_text(spark):
+    rng = Random(0)
+    values = {"".join(rng.choices("01239.,-+Ee fd", k=rng.randint(1, 7))) for _ in range(5000)}
+    assert_maps(spark, text.parse_leading_number, {value: number_by_python(value) for value in values})

@@ -1,7 +1,7 @@
 """The phenotype rules, on made-up patients who are named for what sets them apart."""
 
 from tests.comparison import assert_rows, rows_of
-from wardlab.operators import features
+from wardlab.operators import features, phenotype
 from wardlab.queries import phenotyping
 from wardlab.queries.features import all_features, read_candidates
 from wardlab.sources.clinic import ClinicExtract
@@ -36,3 +36,11 @@ def test_an_encounter_id_that_floods_both_tables_is_counted_without_pairing_its_
         encounter_dx=flood.selectExpr("'E' AS encounter_id", "'250.00' AS code"),
     )
     assert_rows(features.build_features(extract.records()), [(member, "dx", "250.00", 2e10) for member in "01"])
+    assert_rows(phenotype.label_patients(phenotype.extract_evidence(extract)), [("0", 1), ("1", 1)])
+
+
+def test_labelling_scans_each_table_once_and_only_the_times_of_orders(spark, awkward_dir, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    phenotyping.phenotype_labels(spark, awkward_dir).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert len(scans) == 4 and ["order_date" in scan for scan in scans if "date" in scan] == [True]

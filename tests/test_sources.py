@@ -1,5 +1,7 @@
 """File readers and writers. The damaged lines are made up for the tests."""
 
+from itertools import product
+
 import pytest
 
 from tests.comparison import assert_rows
@@ -47,7 +49,8 @@ def test_a_wrong_header_is_an_error(spark, damaged_file):
 
 
 def test_text_survives_writing_and_reading(spark, tmp_path):
-    expected = [(text, text) for text in TRICKY_TEXTS]
+    mixes = ["".join(mix) for length in (1, 2, 3) for mix in product('a ",\\\t#\'\x01\xa0\u2028', repeat=length)]
+    expected = [(text, text) for text in TRICKY_TEXTS + mixes]
     rows = constant_rows(spark, "a string, b string", expected)
     delimited.write_csv(rows, f"{tmp_path}/csv")
     delimited.write_tsv(rows, f"{tmp_path}/tsv")

@@ -6,6 +6,7 @@ that row. The merge is partial before the shuffle, which makes a patient with a
 can be repeated on merged rows, which lets batch and streaming jobs share it.
 """
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from wardlab.functions.text import is_one_of, sql_text
 from wardlab.operators import diabetes_rules as rules
+from wardlab.plans.parallel import union_all
+from wardlab.sources.clinic import ClinicExtract, clean_codes, clean_encounters
 
 CASE, CONTROL, OTHER = LABELS = (1, 2, 3)
 
@@ -57,7 +60,7 @@ def screen_glucose(labs: DataFrame) -> DataFrame:
     )
 
 
-def diagnosis_flags(code: str) -> dict[str, Column]:
+def _diagnosis_flags(code: str) -> dict[str, Column]:
     """What the diagnosis code in this column says about diabetes."""
     return {
         "type1_dx": is_one_of(code, rules.TYPE1_CODES),
@@ -66,13 +69,18 @@ def diagnosis_flags(code: str) -> dict[str, Column]:
     }
 
 
+def encounter_flags(codes: DataFrame) -> DataFrame:
+    """The distinct diagnosis flags of each `encounter_id`: at most four rows, however many codes it has."""
+    return codes.withColumns(_diagnosis_flags("code")).drop("code").distinct()
+
+
 def with_evidence(records: DataFrame) -> DataFrame:
     """Add to each record what it says about diabetes: the `FLAGS` and the `FIRST_ORDERS`."""
     is_dx, is_lab, is_med = (F.expr(f"domain = '{domain}'") for domain in ("dx", "lab", "med"))
     type1_med, type2_med = (is_med & is_one_of("feature", drugs) for drugs in (rules.TYPE1_DRUGS, rules.TYPE2_DRUGS))
     return records.withColumns(
         {
-            **{flag: is_dx & raised for flag, raised in diagnosis_flags("feature").items()},
+            **{flag: is_dx & raised for flag, raised in _diagnosis_flags("feature").items()},
             "type1_med": type1_med,
             "type2_med": type2_med,
             "first_type1": F.when(type1_med, F.col("event_time")),
@@ -96,9 +104,17 @@ def merge_evidence(evidence: DataFrame) -> DataFrame:
     return evidence.groupBy("patient_id").agg(*merged_evidence())
 
 
-def patient_evidence(records: DataFrame) -> DataFrame:
-    """One row of evidence per patient who has any record."""
-    return merge_evidence(with_evidence(records))
+def patient_evidence(records: DataFrame, diagnosed: DataFrame | None = None) -> DataFrame:
+    """One row of evidence per patient in the records or in `diagnosed`, encounter flags matched with their patient."""
+    evidence = with_evidence(records)
+    return merge_evidence(evidence if diagnosed is None else union_all([evidence, diagnosed]).fillna(False))
+
+
+def extract_evidence(extract: ClinicExtract, besides_diagnoses: Sequence[str] = ("lab", "med")) -> DataFrame:
+    """`patient_evidence` of a raw extract. Its codes shrink to flags before they are joined with their encounters."""
+    flags = encounter_flags(clean_codes(extract.encounter_dx))
+    diagnosed = clean_encounters(extract.encounters).join(flags, "encounter_id")
+    return patient_evidence(extract.records(besides_diagnoses), diagnosed)
 
 
 def type2_drug_first() -> Column:

@@ -11,12 +11,12 @@ from wardlab.operators.diabetes_rules import TYPE1_DRUGS, TYPE2_DRUGS
 from wardlab.operators.features import summarize_patients
 from wardlab.plans.storage import new_folder
 from wardlab.sources import clinic
-from wardlab.sources.clinic import DOMAINS, ClinicExtract
+from wardlab.sources.clinic import ClinicExtract
 from wardlab.sources.tables import read_table
 
 
-def _evidence(spark: SparkSession, data_dir: str, domains: Sequence[str] = DOMAINS) -> DataFrame:
-    return phenotype.patient_evidence(ClinicExtract.from_parquet(spark, data_dir).records(domains))
+def _evidence(spark: SparkSession, data_dir: str, besides_diagnoses: Sequence[str] = ("lab", "med")) -> DataFrame:
+    return phenotype.extract_evidence(ClinicExtract.from_parquet(spark, data_dir), besides_diagnoses)
 
 
 def load_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def first_medication_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diabetes_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 diabetes cases, each with the rule that admits them."""
-    decided = _evidence(spark, data_dir, ["dx", "med"]).select("patient_id", phenotype.case_rule().alias("case_rule"))
+    decided = _evidence(spark, data_dir, ["med"]).select("patient_id", phenotype.case_rule().alias("case_rule"))
     return decided.where("case_rule IS NOT NULL")
 
 
@@ -76,7 +76,7 @@ def glucose_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diabetes_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The controls: tested for glucose, with no abnormal result and no diagnosis related to diabetes."""
-    return _evidence(spark, data_dir, ["dx", "lab"]).where(phenotype.is_control()).select("patient_id")
+    return _evidence(spark, data_dir, ["lab"]).where(phenotype.is_control()).select("patient_id")
 
 
 def phenotype_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlab.operators import phenotype
-from wardlab.plans.parallel import union_all
 from wardlab.sources import clinic
 from wardlab.sources.upsert_table import UpsertTable
 from wardlab.streaming.runner import Inbox, Runner
@@ -31,7 +30,7 @@ def _diagnosis_evidence(encounters: DataFrame, encounter_dx: DataFrame, salts: i
     own_salt = F.pmod(F.hash("patient_id"), F.lit(salts)).alias("salt")
     every_salt = F.expr(f"explode(sequence(0, {salts - 1})) AS salt")
     members = clinic.clean_encounters(encounters).select("encounter_id", "patient_id", own_salt)
-    flags = clinic.clean_codes(encounter_dx).withColumns(phenotype.diagnosis_flags("code")).drop("code").distinct()
+    flags = phenotype.encounter_flags(clinic.clean_codes(encounter_dx))
     return members.join(flags.select("*", every_salt), ["encounter_id", "salt"]).drop("encounter_id", "salt")
 
 
@@ -40,6 +39,5 @@ def start(spark: SparkSession, inbox: Inbox, runner: Runner, salts: int = ENCOUN
     extract = clinic.ClinicExtract(*(inbox.stream(spark, name) for name in clinic.ClinicExtract._fields))
     matches = _diagnosis_evidence(extract.encounters, extract.encounter_dx, salts)
     matching, diagnoses = runner.append(matches, "diagnosis_evidence")
-    evidence = union_all([phenotype.with_evidence(extract.records(["lab", "med"])), diagnoses])
-    labels = phenotype.label_patients(phenotype.merge_evidence(evidence.fillna(False)))
+    labels = phenotype.label_patients(phenotype.patient_evidence(extract.records(["lab", "med"]), diagnoses))
     return [matching, runner.upsert(labels, table(spark, runner.output_dir), "labels")]
