@@ -16,9 +16,10 @@ def graph_of(spark, sets, unlisted=()):
 
 
 def mixed_population(n_ordinary=150, n_copies=40, seed=5):
-    """Skewed sets with a hub concept, near copies, a crowd of exact copies, a giant, a loner and empty sets."""
+    """Skewed sets with a hub concept, near copies, two crowds of exact copies, a giant, a loner and empty sets."""
     rng = np.random.default_rng(seed)
     sets = [{"hub", *(f"c{int(200 * draw**2)}" for draw in rng.random(rng.integers(1, 25)))} for _ in range(n_ordinary)]
     sets += [{name for name in sorted(names) if rng.random() < 0.8} for names in sets[: n_ordinary // 2]]
-    sets += [{"hub", "c1", "c2"}] * n_copies + [{f"c{number}" for number in range(200)}, {"alone"}, set(), set()]
+    sets += [{"hub", "c1", "c2"}] * n_copies + [{"hub", "c1", "c2", "c3"}] * (n_copies // 2)
+    sets += [{f"c{number}" for number in range(200)}, {"alone"}, set(), set()]
     return dict(zip((rng.permutation(len(sets)) * 50_000_000 - 100).tolist(), sets))

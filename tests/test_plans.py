@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
@@ -84,3 +85,19 @@ def test_an_oversized_model_is_refused(spark, monkeypatch):
 def test_a_failing_step_fails_the_steps_run_together(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_task_that_is_lost_halfway_and_run_again_counts_once(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a machine")
+
+    def count_rows(_, batches):
+        return ((np.array(batch.num_rows),) for batch in failing_once(batches))
+
+    measured = storage.measure(spark.range(0, 1000, 1, 4).mapInArrow(failing_once, "id long"))
+    assert measured.n_rows == measured.rows.count() == 1000
+    assert passes.sum_partitions(measured.rows, (), count_rows) == (1000,)

@@ -16,6 +16,7 @@ from wardlab.functions.batches import from_matrix, log_softmax, to_matrix
 from wardlab.functions.vectors import position_of_max
 from wardlab.operators.kmeans import MAX_ITERATIONS, N_CLUSTERS, SEED, PointSet
 from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
+from wardlab.plans.storage import cached
 
 RIDGE = 1e-6
 SEEDS_PER_COMPONENT = 5
@@ -60,16 +61,17 @@ def fit_mixture(
     """Fit `k` components to all points by maximum likelihood."""
     if not points.n_points:
         return np.empty(0), np.empty((0, 0)), np.empty((0, 0, 0))
-    mixture, best, rows = _starting_mixture(points, k, seed), -np.inf, points.rows.select("point")
-    for _ in range(max_iterations):
-        likelihood, sizes, first, second = sum_partitions(rows, mixture, _expected_moments)
-        sizes = np.maximum(sizes, np.finfo(float).eps)
-        shift = first / sizes[:, None]
-        covariances = second / sizes[:, None, None] - shift[:, :, None] * shift[:, None, :]
-        mixture = sizes / sizes.sum(), mixture[1] + shift, covariances + RIDGE * np.eye(points.dimension)
-        if likelihood - best < MIN_GAIN * points.n_points:
-            break
-        best = likelihood
+    mixture, best = _starting_mixture(points, k, seed), -np.inf
+    with cached(points.rows.select("point")) as rows:
+        for _ in range(max_iterations):
+            likelihood, sizes, first, second = sum_partitions(rows, mixture, _expected_moments)
+            sizes = np.maximum(sizes, np.finfo(float).eps)
+            shift = first / sizes[:, None]
+            covariances = second / sizes[:, None, None] - shift[:, :, None] * shift[:, None, :]
+            mixture = sizes / sizes.sum(), mixture[1] + shift, covariances + RIDGE * np.eye(points.dimension)
+            if likelihood - best < MIN_GAIN * points.n_points:
+                break
+            best = likelihood
     return mixture
 
 

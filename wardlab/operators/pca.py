@@ -27,7 +27,7 @@ from wardlab.operators.scaling import (
 )
 from wardlab.plans.parallel import constant_rows
 from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
-from wardlab.plans.storage import Measured, measure
+from wardlab.plans.storage import Measured, cached, measure
 
 N_COMPONENTS = 10
 MAX_COVARIANCE_WIDTH = 1024
@@ -163,9 +163,10 @@ def fit_projection(space: FeatureSpace, k: int = N_COMPONENTS, min_gain: float =
     if min_gain == 0 and width <= MAX_COVARIANCE_WIDTH:
         variances, components = _largest_eigenpairs(_covariance(space.vectors, scaling), k)
     else:
-        variances, components = _search_eigenpairs(
-            lambda directions: _covariance_times(space.vectors, scaling, directions), width, k, min_gain, seed
-        )
+        with cached(space.vectors.rows):
+            variances, components = _search_eigenpairs(
+                lambda directions: _covariance_times(space.vectors, scaling, directions), width, k, min_gain, seed
+            )
     signs = np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(variances))])
     return Projection(space.dictionary, scaling, components * signs, np.maximum(variances, 0))
 

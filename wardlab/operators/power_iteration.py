@@ -8,6 +8,7 @@ can land on one level by chance, it carries a few independent values through the
 """
 
 from collections.abc import Callable
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from wardlab.operators.graph import both_ways
 from wardlab.operators.kmeans import N_CLUSTERS, PointSet, assign_nearest, fit_kmeans
 from wardlab.operators.similarity import BLOCK_SIZE, Tile, map_tiles
-from wardlab.plans.storage import Measured, materialize, materialize_observing
+from wardlab.plans.storage import Measured, cached, materialize, materialize_observing
 
 MAX_ITERATIONS = 100
 VALUES = ("value1", "value2", "value3", "value4")
@@ -25,36 +26,43 @@ VALUES = ("value1", "value2", "value3", "value4")
 # The change has settled when the factor by which the values' spread shrinks moves by less than this share.
 SETTLED = 0.01
 
-# A row of an id and the values has a fixed size.
-VALUE_ROW_BYTES = 24 + 8 * len(VALUES)
+# A row of an id, a total affinity and the values has a fixed size.
+VALUE_ROW_BYTES = 32 + 8 * len(VALUES)
 
 
 def _stored(values: DataFrame) -> tuple[Measured, float]:
     """The values materialized, centred and divided by their common spread, and that spread.
 
     Averaging commutes with this rescaling, so it changes no cluster; it only keeps the differences representable.
+    Patients are weighted by their total `affinity`, which makes the spread shrink steadily instead of swinging.
     """
-    spread = F.sqrt(sum(F.var_pop(name) for name in VALUES))
-    rows, seen = materialize_observing(values, n=F.count("*"), spread=spread, **{name: F.avg(name) for name in VALUES})
-    if seen["spread"]:
-        rows = rows.withColumns({name: (F.col(name) - seen[name]) / seen["spread"] for name in VALUES})
-    return Measured(rows, seen["n"], seen["n"] * VALUE_ROW_BYTES), seen["spread"] or 0.0
+    means = {name: F.expr(f"sum(affinity * {name}) / sum(affinity)") for name in VALUES}
+    mean_square = F.expr(f"sum(affinity * ({' + '.join(f'{name} * {name}' for name in VALUES)})) / sum(affinity)")
+    rows, seen = materialize_observing(values, n=F.count("*"), mean_square=mean_square, **means)
+    spread = sqrt(max(seen["mean_square"] - sum(seen[name] ** 2 for name in VALUES), 0)) if seen["n"] else 0.0
+    if spread:
+        rows = rows.withColumns({name: (F.col(name) - seen[name]) / spread for name in VALUES})
+    return Measured(rows, seen["n"], seen["n"] * VALUE_ROW_BYTES), spread
 
 
 def _cluster(
     patients: DataFrame, pull: Callable[[Measured], DataFrame], k: int, max_iterations: int, seed: int
 ) -> DataFrame:
     """`pull` gives rows of a patient, an `affinity` to some others, and those others' values times that affinity."""
-    draws = (F.expr(f"double(xxhash64(patient_id, {seed}L, '{name}')) AS {name}") for name in VALUES)
+    draws = (f"double(xxhash64(patient_id, {seed}L, '{name}')) AS {name}" for name in VALUES)
     means = [F.expr(f"sum({name}) / sum(affinity) AS {name}") for name in VALUES]
-    values, _ = _stored(patients.select("patient_id", *draws))
-    earlier_shrinkage = 0.0
+    values, _ = _stored(patients.selectExpr("patient_id", "1D AS affinity", *draws))
+    earlier, shrinkage = values, 0.0
     for _ in range(max_iterations):
-        values, shrinkage = _stored(pull(values).groupBy("patient_id").agg(*means))
+        earlier, earlier_shrinkage = values, shrinkage
+        values, shrinkage = _stored(pull(values).groupBy("patient_id").agg(F.expr("sum(affinity) AS affinity"), *means))
         if abs(shrinkage - earlier_shrinkage) <= SETTLED * shrinkage:
             break
-        earlier_shrinkage = shrinkage
-    points = PointSet.of(values.rows.select("patient_id", F.array(*VALUES).alias("point")), values.n_rows)
+
+    # A hub and its followers can swap values at every step, which cancels out in the sum of the last two steps.
+    last_two = earlier.rows.alias("earlier").join(values.rows.alias("last"), "patient_id")
+    point = f"array({', '.join(f'earlier.{name} + {shrinkage}D * last.{name}' for name in VALUES)}) AS point"
+    points = PointSet.of(last_two.selectExpr("patient_id", point), values.n_rows)
     return assign_nearest(points.rows, fit_kmeans(points, k, seed=seed)).select("patient_id", "cluster_id")
 
 
@@ -76,7 +84,8 @@ def cluster_pairs(
         valued = affinities.join(values.lookup(F.col("patient_id").alias("other"), *VALUES), "other")
         return valued.selectExpr("patient_id", "affinity", *(f"affinity * {name} AS {name}" for name in VALUES))
 
-    return _cluster(affinities.select("patient_id").distinct(), pull, k, max_iterations, seed)
+    with cached(affinities):
+        return _cluster(affinities.select("patient_id").distinct(), pull, k, max_iterations, seed)
 
 
 def cluster_neighbors(neighbors: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
@@ -106,7 +115,7 @@ def cluster_sets(
     schema = f"patient_id bigint, affinity double, {', '.join(f'{name} double' for name in VALUES)}"
 
     def pull(values: Measured) -> DataFrame:
-        valued = sets.rows.join(values.lookup("*"), "patient_id")
+        valued = sets.rows.join(values.lookup("patient_id", *VALUES), "patient_id")
         return map_tiles(valued, values.n_rows, _pull_within, schema, block_size).where("affinity > 0")
 
     return _cluster(sets.rows, pull, k, max_iterations, seed)

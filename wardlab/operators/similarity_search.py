@@ -3,6 +3,8 @@
 They take the rows of `patient_sets`. Every similarity they return is the true one.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
 from math import ceil, log
 
 import numpy as np
@@ -22,7 +24,9 @@ from wardlab.plans.storage import Measured, materialize, materialize_observing,
 # Filters work with a threshold lower by this much, so that floating-point error never loses a pair on the limit.
 SLACK = 1e-9
 
-HASHES_PER_BAND = 4
+# More patients than this with one and the same set are a crowd.
+CROWD_SIZE = 16
+
 WINDOW_SIZE = 384
 
 # A cautious guess at how many times smaller a run of sorted patients gets with each further hash they share.
@@ -66,13 +70,18 @@ def _outline() -> list[Column]:
     ]
 
 
+def _join_tasks(sets: Measured) -> int:
+    return task_count(sets.rows.sparkSession, sets.n_rows, fewest=500, most=50_000)
+
+
 def _pairs_sharing_a_key(
     sets: Measured, outlines: DataFrame, smaller_keys: str, larger_keys: str, threshold: float, slice_rows: int
 ) -> DataFrame:
     """The pairs that share a key and reach `threshold`.
 
-    Pairs are ruled out inside the join, from their outlines and the key's position, so that nearly all that are
-    shuffled on and checked against the whole sets are results.
+    The keys of a pair's smaller and larger set are given as SQL for an array of (key, concepts skipped before it).
+    Pairs are ruled out inside the join, from their outlines and those skips, so that nearly all that are shuffled
+    on and checked against the whole sets are results.
     """
 
     def side(suffix: str, keys: str) -> DataFrame:
@@ -81,9 +90,8 @@ def _pairs_sharing_a_key(
 
     needed = f"{(threshold - SLACK) / (1 + threshold)}D * (size_a + size_b)"
     flipped = "bit_count(low_bits_a ^ low_bits_b) + bit_count(high_bits_a ^ high_bits_b)"
-    n_tasks = task_count(sets.rows.sparkSession, sets.n_rows, fewest=1_000, most=50_000)
     candidates = (
-        join_in_slices(side("b", larger_keys), side("a", smaller_keys), "key", n_tasks, slice_rows)
+        join_in_slices(side("b", larger_keys), side("a", smaller_keys), "key", _join_tasks(sets), slice_rows)
         .where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
         .where(f"least(size_a - skipped_a, size_b - skipped_b) >= {needed}")
         .where(f"{flipped} <= size_a + size_b - 2 * {needed}")
@@ -97,6 +105,33 @@ def _pairs_sharing_a_key(
     return checked.where(F.col("similarity") >= threshold)
 
 
+def _searching_crowds_once(sets: Measured, search: Callable[[Measured], DataFrame], slice_rows: int) -> DataFrame:
+    """Run a pair search with each crowd of patients who have the same set folded into its leader, then unfold it.
+
+    Otherwise every pair within a crowd would be found anew under each key of that set.
+    """
+    by_set = sets.rows.where("size(concepts) > 0").groupBy("concepts")
+    crowds = measure(
+        by_set.agg(F.expr("min(patient_id) AS leader"), F.expr("count(1) AS n")).where(f"n > {CROWD_SIZE}")
+    )
+    if not crowds.n_rows:
+        return search(sets)
+
+    members = materialize(
+        sets.rows.join(crowds.lookup("concepts", "leader"), "concepts", "left").selectExpr(
+            "patient_id", "concepts", "coalesce(leader, patient_id) AS leader"
+        )
+    )
+    between = search(replace(sets, rows=members.where("patient_id = leader").drop("leader")))
+    pairs = between.union(crowds.rows.selectExpr("leader", "leader", "1D"))
+    for side in (1, 2):
+        followers = members.selectExpr(f"leader AS id{side}", f"patient_id AS member{side}")
+        pairs = join_in_slices(materialize(pairs), followers, f"id{side}", _join_tasks(sets), slice_rows)
+    return pairs.where("id1 <> id2 OR member1 < member2").selectExpr(
+        "least(member1, member2) AS id1", "greatest(member1, member2) AS id2", "similarity"
+    )
+
+
 def _check_threshold(threshold: float) -> None:
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
@@ -113,9 +148,12 @@ def similar_pairs(sets: Measured, threshold: float = 0.5, slice_rows: int = SLIC
     def rarest(shared_share: float) -> str:
         return f"transform(slice(concepts, 1, size - int(ceil({shared_share - SLACK}D * size)) + 1), (c, i) -> (c, i))"
 
-    outlines = sets.rows.select(*_outline(), "concepts")
-    smaller, larger = rarest(2 * threshold / (1 + threshold)), rarest(threshold)
-    return _pairs_sharing_a_key(sets, outlines, smaller, larger, threshold, slice_rows)
+    def search(sets: Measured) -> DataFrame:
+        outlines = sets.rows.select(*_outline(), "concepts")
+        smaller, larger = rarest(2 * threshold / (1 + threshold)), rarest(threshold)
+        return _pairs_sharing_a_key(sets, outlines, smaller, larger, threshold, slice_rows)
+
+    return _searching_crowds_once(sets, search, slice_rows)
 
 
 def similar_pairs_approx(
@@ -124,14 +162,19 @@ def similar_pairs_approx(
     """Nearly all pairs that reach `threshold`, found through bands of their MinHash signatures.
 
     A pair right on the threshold is missed with chance `miss_rate`, closer pairs ever more rarely, equal sets never.
+    Bands grow longer with the population, which keeps down the number of strangers that a patient meets in each.
     """
     _check_threshold(threshold)
-    n_bands = 1 if threshold == 1 else ceil(log(miss_rate) / log(1 - threshold**HASHES_PER_BAND))
-    bands = F.transform(_signature_parts(n_bands, HASHES_PER_BAND), lambda band: F.xxhash64(band))
-    signed = with_signatures(sets.rows, n_bands * HASHES_PER_BAND, seed)
-    outlines = materialize(signed.select(*_outline(), bands.alias("bands")))
-    keys = "transform(bands, band -> (band, 0))"
-    return _pairs_sharing_a_key(sets, outlines, keys, keys, threshold, slice_rows)
+    length = max(3, ceil(log(max(sets.n_rows, 1), HASH_BRANCHING)) - 1)
+    n_bands = 1 if threshold == 1 else ceil(log(miss_rate) / log(1 - threshold**length))
+
+    def search(sets: Measured) -> DataFrame:
+        bands = F.transform(_signature_parts(n_bands, length), lambda band: F.xxhash64(band)).alias("bands")
+        outlines = materialize(with_signatures(sets.rows, n_bands * length, seed).select(*_outline(), bands))
+        keys = "transform(bands, band -> (band, 0))"
+        return _pairs_sharing_a_key(sets, outlines, keys, keys, threshold, slice_rows)
+
+    return _searching_crowds_once(sets, search, slice_rows)
 
 
 def _later_copies(sets: DataFrame, firsts: DataFrame, k: int) -> DataFrame:

@@ -22,7 +22,7 @@ from wardlab.operators.graph import PatientGraph, aggregate_messages
 from wardlab.plans.ordering import number_rows, top_rows_per_group
 from wardlab.plans.parallel import constant_rows
 from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
-from wardlab.plans.storage import materialize, measure
+from wardlab.plans.storage import cached, materialize, measure
 
 RESTART = 0.15
 ITERATIONS = 100
@@ -101,18 +101,18 @@ def _walk_by_passes(
     subjects = materialize(
         graph.neighborhoods(F.col("concept_index").cast("int")).toDF("vertex_id", "kind", "neighbors")
     )
-    lists = subjects.select("neighbors")
     degrees, chances = sum_partitions(subjects, (sources, graph.concepts.n_rows), _first_step)
 
     # Each vector of levels counts twice: for the concepts at its own step, and for their subjects one step later.
     step_weights = _step_weights(restart, iterations)
     odd_and_even = np.stack([step_weights[1::2], step_weights[2::2]])
-    concept_levels, sent_levels = _sum_levels(
-        chances / degrees[:, None],
-        lambda levels: sum_partitions(lists, levels, _two_steps)[0] / degrees[:, None],
-        odd_and_even,
-        tolerance,
-    )
+    with cached(subjects.select("neighbors")) as lists:
+        concept_levels, sent_levels = _sum_levels(
+            chances / degrees[:, None],
+            lambda levels: sum_partitions(lists, levels, _two_steps)[0] / degrees[:, None],
+            odd_and_even,
+            tolerance,
+        )
 
     def score_subjects(levels: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
         at_start = batch["vertex_id"].to_numpy()[:, None] == sources

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -60,6 +62,15 @@ def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+@contextmanager
+def cached(stored: DataFrame) -> Iterator[DataFrame]:
+    """Keep materialized rows on the executors during a loop. A lost copy is read again from the checkpoint."""
+    try:
+        yield stored.persist()
+    finally:
+        stored.unpersist()
+
+
 @dataclass(frozen=True)
 class Measured:
     """Materialized rows whose size is known."""
