@@ -1,22 +1,16 @@
 """Every analysis accepts tables without rows, and none hides a plan that cannot scale."""
 
-import inspect
-
 import pytest
 
-from wardlab.queries import clustering, features, graph, mortality, phenotyping, signals, similarity
+from wardlab.analyze import ANALYSES
+from wardlab.queries import clustering, mortality, phenotyping, signals
 
 NEED_EXAMPLES = [
     mortality.mortality_prediction_job,
     mortality.mortality_learning_curves,
     mortality.mortality_count_classifier,
 ]
-QUERIES = [
-    function
-    for module in (phenotyping, features, clustering, graph, similarity, mortality, signals)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith(("_", "read_")) and function not in NEED_EXAMPLES
-]
+QUERIES = [query for query in ANALYSES.values() if query not in NEED_EXAMPLES]
 FIXED_ROW_COUNTS = {
     phenotyping.phenotype_funnel: 10,
     phenotyping.cohort_overlap: 15,

@@ -207,3 +207,8 @@ def test_the_command_line_passes_options_to_a_job(spark, delivery, tmp_path, cap
     main(["patient-similarity", delivery, str(tmp_path), "--patient", "2", "--top", "1", "--affinities", "nearest"])
     cells = [line.replace(" ", "").split("|")[1:5] for line in capsys.readouterr().out.splitlines()]
     assert ["jaccard", "1", "-3", "1.0"] in cells
+
+
+def test_the_command_line_stores_an_analysis(spark, awkward_dir, tmp_path):
+    main(["analyze", "diabetes_controls", awkward_dir, str(tmp_path)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/diabetes_controls"), [("control",)])

@@ -1,6 +1,6 @@
 """The command line: `python -m wardlab <command> ...`, or this file under `spark-submit`.
 
-Every batch job is a command whose arguments are those of its `run` function.
+Every job is a command whose arguments are those of its `run` function.
 """
 
 import argparse
@@ -8,6 +8,7 @@ import inspect
 from collections.abc import Sequence
 from types import ModuleType
 
+from wardlab import analyze
 from wardlab.jobs import (
     cohort_clustering,
     extract_validation,
@@ -37,6 +38,7 @@ COMMANDS = (
     visit_merge,
     seizure_classification,
     follow,
+    analyze,
 )
 PREVIEW_ROWS = 20
 

@@ -27,6 +27,7 @@ SLACK = 1e-9
 # More patients than this with one and the same set are a crowd.
 CROWD_SIZE = 16
 
+AFFORDABLE_BANDS = 256
 WINDOW_SIZE = 384
 
 # A cautious guess at how many times smaller a run of sorted patients gets with each further hash they share.
@@ -141,7 +142,8 @@ def similar_pairs(sets: Measured, threshold: float = 0.5, slice_rows: int = SLIC
     """Exactly the pairs `id1` < `id2` whose `similarity` reaches `threshold`.
 
     Two such sets must share one of their rarest concepts (Xiao et al., "Efficient similarity joins for near
-    duplicate detection"), so only those are joined on, and hub concepts hardly ever are.
+    duplicate detection"), so only those are joined on, and hub concepts hardly ever are. The similarity itself is
+    that of the whole sets.
     """
     _check_threshold(threshold)
 
@@ -156,17 +158,27 @@ def similar_pairs(sets: Measured, threshold: float = 0.5, slice_rows: int = SLIC
     return _searching_crowds_once(sets, search, slice_rows)
 
 
+def _tries_needed(hit_chance: float, miss_rate: float) -> int:
+    return 1 if hit_chance == 1 else ceil(log(miss_rate) / log(1 - hit_chance))
+
+
+def _banding(n_patients: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The number and length of bands. Longer bands keep a large population's strangers apart, but it takes more."""
+    length = max(3, ceil(log(max(n_patients, 1), HASH_BRANCHING)) - 1)
+    while length > 1 and _tries_needed(threshold**length, miss_rate) > AFFORDABLE_BANDS:
+        length -= 1
+    return _tries_needed(threshold**length, miss_rate), length
+
+
 def similar_pairs_approx(
     sets: Measured, threshold: float = 0.5, miss_rate: float = 0.03, seed: int = 0, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Nearly all pairs that reach `threshold`, found through bands of their MinHash signatures.
 
     A pair right on the threshold is missed with chance `miss_rate`, closer pairs ever more rarely, equal sets never.
-    Bands grow longer with the population, which keeps down the number of strangers that a patient meets in each.
     """
     _check_threshold(threshold)
-    length = max(3, ceil(log(max(sets.n_rows, 1), HASH_BRANCHING)) - 1)
-    n_bands = 1 if threshold == 1 else ceil(log(miss_rate) / log(1 - threshold**length))
+    n_bands, length = _banding(sets.n_rows, threshold, miss_rate)
 
     def search(sets: Measured) -> DataFrame:
         bands = F.transform(_signature_parts(n_bands, length), lambda band: F.xxhash64(band)).alias("bands")
@@ -201,7 +213,7 @@ def nearest_neighbors_approx(
     enough orders for a pair of similarity one half to be missed with about the chance `miss_rate`.
     """
     depth = 1 + log(max(sets.n_rows / (window_size * HASH_BRANCHING), 1), HASH_BRANCHING)
-    n_orders = 1 if sets.n_rows <= window_size else ceil(log(miss_rate) / log(1 - 0.5**depth))
+    n_orders = 1 if sets.n_rows <= window_size else _tries_needed(0.5**depth, miss_rate)
     n_hashes = ceil(depth) + 2
 
     # Of patients with one and the same set, only the first few can be anyone's nearest.
