@@ -44,3 +44,21 @@ def test_labelling_scans_each_table_once_and_only_the_times_of_orders(spark, awk
     phenotyping.phenotype_labels(spark, awkward_dir).explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
     assert len(scans) == 4 and ["order_date" in scan for scan in scans if "date" in scan] == [True]
+
+
+def test_the_members_of_a_hot_encounter_id_are_split_over_tasks(spark, empty_dir, as_if_large, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.shuffle.partitions": "64",
+        }
+    )
+    ids = spark.range(0, 60_000, 1, 8).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS encounter_id")
+    extract = ClinicExtract.from_parquet(spark, empty_dir)._replace(
+        encounters=ids.selectExpr("encounter_id", "string(id) AS member_id", "'' AS encounter_datetime"),
+        encounter_dx=ids.selectExpr("encounter_id", "if(id % 2 = 0, '250.00', '401') AS code"),
+    )
+    for result in (features.build_features(extract.records()), phenotype.extract_evidence(extract)):
+        assert len(result.toArrow()["patient_id"].unique()) == 60_000
+        assert "SortMergeJoin(skew=true)" in result._jdf.queryExecution().executedPlan().toString()

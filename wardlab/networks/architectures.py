@@ -101,7 +101,11 @@ MLP = Network(
     "samples",
     _feed_forward,
     lambda width: {
-        "norm1": (width,), "dense1": (512, width), "norm2": (512,), "dense2": (256, 512), "dense3": (5, 256)
+        "norm1": (width,),
+        "dense1": (512, width),
+        "norm2": (512,),
+        "dense2": (256, 512),
+        "dense3": (5, 256),
     },
     batch_size=32,
     learning_rate=0.002,
@@ -125,7 +129,10 @@ RNN = Network(
     "samples",
     _recurrent,
     lambda _: {
-        **_gru_shapes("gru1", 1, 32), **_gru_shapes("gru2", 32, 32), **_gru_shapes("gru3", 32, 32), "dense1": (5, 32)
+        **_gru_shapes("gru1", 1, 32),
+        **_gru_shapes("gru2", 32, 32),
+        **_gru_shapes("gru3", 32, 32),
+        "dense1": (5, 32),
     },
     batch_size=64,
     learning_rate=0.01,

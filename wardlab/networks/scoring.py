@@ -1,6 +1,6 @@
 """Applying a saved network to any number of rows: a map over partitions, with the weights broadcast."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,26 +24,36 @@ def log_probabilities(network: Network, weights: Weights, batch: pa.RecordBatch)
     return log_softmax(np.vstack([network.scores(Layers(weights), piece[network.input_column]) for piece in pieces]))
 
 
-def classify(rows: DataFrame, network: Network, weights: Weights, keep: Sequence[str]) -> DataFrame:
-    """The columns `keep`, the class `probabilities` in double precision, and the `predicted` class.
+def classify_with_each(rows: DataFrame, saved: Mapping[Network, Weights], keep: Sequence[str]) -> DataFrame:
+    """Per row and `network`: the columns `keep`, the `predicted` class and the `probabilities` in double precision.
 
-    If `label` is kept, the row's `loss` is added too. Works on streams.
+    If `label` is kept, the row's `loss` is added too. The rows are read once for all networks, and may be a stream.
     """
-
-    def score(weights: Weights, batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = from_matrix(log_probabilities(network, weights, batch))
-        return batch.select(list(keep)).append_column("log_probabilities", scores)
-
-    schema = StructType([*rows.select(*keep).schema, StructField("log_probabilities", ArrayType(DoubleType()))])
-    precise = {name: tensor.astype(np.float64) for name, tensor in weights.items()}
-    scored = apply_model(rows.select(*keep, network.input_column), precise, score, schema)
+    networks = list(saved)
+
+    def score(precise: tuple[Weights, ...], batch: pa.RecordBatch) -> pa.RecordBatch:
+        scored = batch.select(list(keep))
+        for network, weights in zip(networks, precise):
+            scored = scored.append_column(network.name, from_matrix(log_probabilities(network, weights, batch)))
+        return scored
+
+    names, inputs = [network.name for network in networks], {network.input_column for network in networks}
+    schema = StructType([*rows.select(*keep).schema, *(StructField(name, ArrayType(DoubleType())) for name in names)])
+    precise = tuple({name: tensor.astype(np.float64) for name, tensor in weights.items()} for weights in saved.values())
+    scored = apply_model(rows.select(*keep, *inputs), precise, score, schema)
     results = {
         "predicted": position_of_max(F.col("log_probabilities")),
         "probabilities": F.transform("log_probabilities", lambda value: F.exp(value)),
     }
     if "label" in keep:
         results["loss"] = F.expr("-log_probabilities[label]")
-    return scored.withColumns(results).drop("log_probabilities")
+    by_network = scored.unpivot(list(keep), names, "network", "log_probabilities")
+    return by_network.withColumns(results).drop("log_probabilities")
+
+
+def classify(rows: DataFrame, network: Network, weights: Weights, keep: Sequence[str]) -> DataFrame:
+    """`classify_with_each` for a single network."""
+    return classify_with_each(rows, {network: weights}, keep).drop("network")
 
 
 def score_mortality(sequences: DataFrame, weights: Weights, keep: Sequence[str]) -> DataFrame:

@@ -18,11 +18,6 @@ def _feature_value() -> Column:
     return F.expr("CASE WHEN domain = 'lab' THEN avg(lab_value) ELSE double(sum(n_records)) END AS feature_value")
 
 
-def _by_patient() -> list[Column]:
-    """Grouping keys for aggregates that sort. Spark compares the first 8 bytes quickly, and ids tend to share them."""
-    return [F.xxhash64("patient_id"), F.col("patient_id")]
-
-
 def summarize_patients(records: DataFrame) -> DataFrame:
     """Every patient with their record count per domain and the span of their known times."""
     counts = {"n_diagnoses": "dx", "n_labs": "lab", "n_orders": "med"}
@@ -64,9 +59,10 @@ def assemble_vectors(features: DataFrame, dictionary: Measured) -> DataFrame:
     records its patient has.
     """
     cell = F.when(F.col("feature_index").isNotNull(), F.struct("feature_index", "feature_value"))
+    # Gathering sorts by the key. Spark is quick if its first 8 bytes differ, which those of a hash do, unlike an id's.
     return (
         features.join(dictionary.lookup(*FEATURE_KEY, "feature_index"), FEATURE_KEY, "left")
-        .groupBy(*_by_patient())
+        .groupBy(F.xxhash64("patient_id"), "patient_id")
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
         .selectExpr(
             "patient_id",
@@ -94,9 +90,3 @@ def profile_by_label(features: DataFrame, labels: DataFrame) -> DataFrame:
         .join(label_sizes, "label")
         .selectExpr("label", *FEATURE_KEY, "n_patients", "n_patients / label_size AS prevalence", "mean_value")
     )
-
-
-def top_features(features: DataFrame) -> DataFrame:
-    """Each patient's greatest `feature` per `domain`; ties go to the first name."""
-    top = F.expr("min(struct(-feature_value AS rank, feature)).feature AS feature")
-    return features.groupBy(*_by_patient(), "domain").agg(top).select("patient_id", *FEATURE_KEY)

@@ -165,7 +165,7 @@ def pad_batches(sequences: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame
 def merge_stays(stored: DataFrame, visits: Measured) -> DataFrame:
     """The subjects whose `stays` the delivered visits change, with the merged stays and the `merge_action`.
 
-    A delivered stay replaces the stored one of the same id, so merging a delivery twice changes nothing.
+    A delivered stay replaces its subject's stored stay of the same id, so merging a delivery twice changes nothing.
     """
     touched = stored.join(visits.lookup(*SUBJECT_KEY), SUBJECT_KEY, "left_semi")
     old = touched.select(*SUBJECT_KEY, F.explode("stays").alias("old")).select("*", "old.hadm_id")

@@ -66,19 +66,8 @@ def streaming_kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     points = clustering.reduced_points(_space(spark, data_dir))
     start = clustering.random_start(points)
     start_center = literal_points(start.centers)[F.col("cluster_id")].alias("start_center")
-    return start.update(points.rows).describe(points.rows).select(
-        "cluster_id", start_center, "center", "weight", "n_patients"
-    )
-
-
-def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purity of grouping patients by their commonest code or drug: the baselines a clustering should beat."""
-    counts, labels = features.features_and_labels(ClinicExtract.from_parquet(spark, data_dir).records())
-    groups = features.top_features(counts.where("domain <> 'lab'")).selectExpr(
-        "if(domain = 'dx', 'top_diagnosis', 'top_drug') AS method", "patient_id", "feature AS cluster_id"
-    )
-    scores = clustering.purity(clustering.count_cells(groups, labels), ["top_diagnosis", "top_drug"])
-    return scores.withColumnRenamed("method", "clustering")
+    updated = start.update(points.rows).describe(points.rows)
+    return updated.select("cluster_id", start_center, "center", "weight", "n_patients")
 
 
 def cluster_phenotype_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.jobs.seizure_classification import describe_segments, train_on_segments
-from wardlab.networks.architectures import CNN, MLP, RNN, SIGNAL_NETWORKS, Network
-from wardlab.networks.scoring import classify
+from wardlab.networks.architectures import CNN, MLP, RNN, Network
+from wardlab.networks.scoring import classify, classify_with_each
 from wardlab.operators import metrics
-from wardlab.plans.parallel import spread, together, union_all
+from wardlab.plans.parallel import spread, together
 from wardlab.plans.storage import materialize, new_folder
 from wardlab.sources.signals import CLASS_NAMES, clean_signals, with_layouts
 from wardlab.sources.tables import read_table
@@ -25,22 +25,18 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segments(spark, data_dir).where("label IS NOT NULL")
 
 
-def _saved(spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(SIGNAL_NETWORKS)) -> dict[str, Weights]:
+def _saved(spark: SparkSession, data_dir: str, networks: Sequence[Network] = (MLP, CNN, RNN)) -> dict[Network, Weights]:
     tensors = read_table(spark, data_dir, "network_weights")
-    return dict(zip(names, together(spark, *(partial(load_weights, tensors, name) for name in names))))
+    return dict(zip(networks, together(spark, *(partial(load_weights, tensors, network.name) for network in networks))))
 
 
 def _scores(segments: DataFrame, data_dir: str, network: Network, keep: Sequence[str] = ("segment_id",)) -> DataFrame:
-    weights = _saved(segments.sparkSession, data_dir, [network.name])[network.name]
+    weights = _saved(segments.sparkSession, data_dir, [network])[network]
     return classify(spread(segments, "segment_id"), network, weights, keep)
 
 
-def _evaluate_all(labelled: DataFrame, saved: dict[str, Weights]) -> DataFrame:
-    segments = spread(labelled, "segment_id")
-    scored = union_all(
-        classify(segments, SIGNAL_NETWORKS[name], weights, ["split_name", "label"]).withColumn("network", F.lit(name))
-        for name, weights in saved.items()
-    )
+def _evaluate_all(labelled: DataFrame, saved: dict[Network, Weights]) -> DataFrame:
+    scored = classify_with_each(spread(labelled, "segment_id"), saved, ["split_name", "label"])
     return metrics.evaluate(scored, "network", "split_name")
 
 
@@ -84,11 +80,10 @@ def best_network_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFra
     labelled, saved = _labelled(spark, data_dir), _saved(spark, data_dir)
     validated = _evaluate_all(labelled.where("split_name = 'validation'"), saved)
     accuracies = dict(validated.select("network", "accuracy").collect())
-    best = max(saved, key=lambda name: accuracies.get(name, 0))
-    scored = classify(
-        spread(labelled.where("split_name = 'test'"), "segment_id"), SIGNAL_NETWORKS[best], saved[best], ["label"]
-    )
-    return _counting_segments(metrics.confusion_matrix(scored, CLASS_NAMES)).select(F.lit(best).alias("network"), "*")
+    best = max(saved, key=lambda network: accuracies.get(network.name, 0))
+    scored = classify(spread(labelled.where("split_name = 'test'"), "segment_id"), best, saved[best], ["label"])
+    matrix = _counting_segments(metrics.confusion_matrix(scored, CLASS_NAMES))
+    return matrix.select(F.lit(best.name).alias("network"), "*")
 
 
 def seizure_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:

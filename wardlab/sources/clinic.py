@@ -83,7 +83,8 @@ def clean_diagnostics(encounters: DataFrame, encounter_dx: DataFrame) -> DataFra
 def tally_diagnostics(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
     """`clean_diagnostics` with an encounter's repeats of a code folded into `n_records`.
 
-    Counting before the join keeps it linear even when one encounter id floods both tables.
+    Counting before the join keeps it linear even when one encounter id floods both tables. The counts are keyed
+    more finely than the join, so both sides reach it through a plain shuffle, which adaptive execution can split.
     """
     tallies = clean_codes(encounter_dx).groupBy("encounter_id", "code").agg(F.count("*").alias("n_records"))
     return clean_encounters(encounters).join(tallies, "encounter_id").drop("encounter_id")
