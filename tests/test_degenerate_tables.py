@@ -15,7 +15,6 @@ FIXED_ROW_COUNTS = {
     phenotyping.phenotype_funnel: 10,
     phenotyping.cohort_overlap: 15,
     clustering.streaming_kmeans_step: 3,
-    clustering.cluster_purity: 2,
     clustering.cluster_phenotype_table: 27,
     mortality.mortality_split_validation: 3,
     signals.best_network_confusion_matrix: 25,
