@@ -1,6 +1,7 @@
 """Working on the rows of a task in blocks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -81,3 +82,9 @@ def as_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
+
+
+def as_rows(rows: Iterator[tuple], schema: pa.Schema, batch_rows: int = 8192) -> Batches:
+    """Tuples as batches."""
+    while some := list(islice(rows, batch_rows)):
+        yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*some), schema)], schema)

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlab.llm.storage import stage
 from wardlab.plans.parallel import spread
 
 LAST_ID = 2**63 - 1
+COMPACT_KEY = ["id", "variant"]
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +44,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """`doc_key`, and all columns packed into the struct `row`, where their names cannot clash."""
     return docs.select(document_key().alias("doc_key"), F.struct("*").alias("row"))
+
+
+def compactly_keyed_texts(docs: DataFrame) -> DataFrame:
+    """Like `keyed_texts`, for steps that copy the key onto many rows, with `id` and `variant` in place of `doc_key`.
+
+    `variant` is the key's hash where rows share an id. Elsewhere it is 0, which compresses to nothing.
+    """
+    shared_ids = stage(docs.groupBy(id_order().alias("id")).count().where("count > 1"), "shared-ids")
+    variant = F.when(F.isnull("count"), 0).otherwise(F.col("doc_key.hash")).alias("variant")
+    texts = keyed_texts(docs).withColumn("id", F.col("doc_key.id"))
+    return texts.join(shared_ids, "id", "left").select("doc_id", "id", variant, "text")
