@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from wardlab.llm.decontamination import find_contamination
 from wardlab.llm.documents import read_benchmark, read_documents
 from wardlab.llm.exact_dedup import find_exact_copies
+from wardlab.llm.jaccard_join import find_near_copies
 from wardlab.llm.line_dedup import remove_repeated_lines
+from wardlab.llm.suffix_dedup import remove_repeated_passages
 from wardlab.llm.token_counts import TokenCountCache
 from wardlab.llm.tokenizer import TokenizerFile
 from wardlab.plans.storage import new_folder
@@ -15,6 +17,22 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
 
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes or more that occurred before."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, at a five-word similarity of 0.8 or more."""
+    return find_near_copies(read_documents(spark, data_dir))
+
+
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows the context.
 
