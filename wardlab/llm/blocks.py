@@ -1,12 +1,16 @@
 """Working on the rows of a task in blocks of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import islice
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 19
@@ -14,6 +18,17 @@ BLOCK_BYTES = 1 << 19
 Batches = Iterator[pa.RecordBatch]
 
 
+class Shared:
+    """A broadcast object of bounded size. Its class travels with it, so executors need not have this package."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Any:
+        return pickle.loads(self._pickled.value)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive pieces begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlab.llm.blocks import as_lists, as_struct, per_text, ranges, run_offsets
+from wardlab.llm.blocks import Shared, as_lists, as_struct, per_text, ranges, run_offsets
 from wardlab.llm.columns import covered_positions, or_empty, runs_of
 from wardlab.llm.documents import keyed_rows, keyed_texts, whole_text
 from wardlab.llm.storage import stage, stage_observing
@@ -95,7 +95,7 @@ def _item_fingerprints(benchmark: DataFrame, window_words: int, gram_words: int)
 
 
 def _document_fingerprints(docs: DataFrame, widths: list[int], gram_words: int, wanted: _Filter) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = Shared(docs.sparkSession, wanted)
 
     def compute(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)

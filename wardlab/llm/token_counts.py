@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.functions.batches import list_sizes
-from wardlab.llm.blocks import Batches, offsets_of, text_blocks
+from wardlab.llm.blocks import Batches, Shared, offsets_of, text_blocks
 from wardlab.llm.documents import whole_text
 from wardlab.llm.storage import WRITE_SETTINGS, settings, stage
 from wardlab.llm.tokenizer import TokenizerFile, encode_each, split_words
@@ -76,12 +76,12 @@ class TokenCountCache:
         return requests.join(known, "digest", "left").select("doc_id", "n_bytes", "n_tokens")
 
     def _append(self, missing: DataFrame) -> None:
-        file, by_word = self.spark.sparkContext.broadcast(self.tokenizer.content), self.tokenizer.encodes_by_word()
+        file, by_word = Shared(self.spark, self.tokenizer), self.tokenizer.encodes_by_word()
 
         def count(batches: Batches) -> Batches:
             counter = None
             for block in text_blocks(batches, COUNT_BYTES):
-                counter = counter or _Counter(TokenizerFile(file.value), by_word)
+                counter = counter or _Counter(file.value, by_word)
                 yield pa.record_batch({"digest": block["digest"], "n_tokens": counter.count(block["text"])})
 
         with settings(self.spark, WRITE_SETTINGS):
