@@ -1,20 +1,26 @@
 """Reports on a folder with `documents.parquet` and `benchmark.parquet`: one row per document, with digests for texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlab.llm import bpe
 from wardlab.llm.decontamination import find_contamination
 from wardlab.llm.documents import read_benchmark, read_documents
 from wardlab.llm.exact_dedup import find_exact_copies
 from wardlab.llm.jaccard_join import find_near_copies
+from wardlab.llm.language_id import fit_language_model, identify_languages
+from wardlab.llm.license_scan import scan_licenses
 from wardlab.llm.line_dedup import remove_repeated_lines
+from wardlab.llm.secret_scan import PATTERNS, TAGGED, fit_tagger_to_corpus, scan_secrets
 from wardlab.llm.suffix_dedup import remove_repeated_passages
 from wardlab.llm.token_counts import TokenCountCache
 from wardlab.llm.tokenizer import TokenizerFile
 from wardlab.plans.storage import new_folder
 
+ENCODING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+N_FOLDS = 5
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +34,23 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. The model never sees the fifth of the documents that is `held_out`.
+
+    A document without an id is in no fold: it is neither held out nor learned from.
+    """
+    docs, fold = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
+    model = fit_language_model(docs.where(fold != 0))
+    return identify_languages(docs, model).select(
+        "doc_id", fold.eqNullSafe(0).alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
+    return bpe.round_trip(read_documents(spark, data_dir), TokenizerFile.read(ENCODING_TOKENIZER)).drop("packed_ids")
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of links, at a five-word similarity of 0.8 or more."""
     return find_near_copies(read_documents(spark, data_dir))
@@ -44,6 +67,39 @@ def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = Non
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the fixed patterns find."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_documents(spark, data_dir)
+    return scan_secrets(docs, fit_tagger_to_corpus(docs)).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != TAGGED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence phrases, its labels from all templates, and the best coverage among those found."""
+    phrases = F.filter("findings", lambda finding: finding["is_phrase"])
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(phrases["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.zeroifnull(F.array_max("findings.coverage")).alias("score"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are copies of each other apart from white space, and which one of each group stays."""
     return find_exact_copies(read_documents(spark, data_dir))
