@@ -51,6 +51,18 @@ def as_if_large(configure, monkeypatch):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def with_cores(configure, monkeypatch):
+    """Makes the session look like that of a cluster of another size, with settings to match."""
+
+    def change(n_cores):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", n_cores)
+        batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        configure({"spark.sql.shuffle.partitions": str(n_cores), batch_rows: str(1000 // n_cores)})
+
+    return change
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

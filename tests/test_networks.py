@@ -15,6 +15,7 @@ from wardlab.plans.parallel import constant_rows
 from wardlab.queries import mortality, mortality_sql, signals, signals_sql
 from wardlab.sources.signals import CLASS_NAMES
 from wardlab.sources.tables import SPLITS
+from wardlab.sources.weights import read_weights, write_weights
 
 SCORING_QUERIES = {"mlp": signals.mlp_signal_scores, "cnn": signals.cnn_signal_scores, "rnn": signals.rnn_signal_scores}
 
@@ -109,10 +110,38 @@ def test_gradients_match_finite_differences(network, monkeypatch):
 
 
 @pytest.mark.parametrize("network", SIGNAL_NETWORKS.values(), ids=SIGNAL_NETWORKS)
-def test_input_scaling_folds_into_the_weights(network):
-    samples, weights = np.random.default_rng(0).normal(size=(2, 178)), network.fresh_weights(178, 0)
-    on_raw = network.scores(Layers(network.for_raw_inputs(weights, 80.0)), pa.array((80 * samples).tolist()))
-    np.testing.assert_allclose(on_raw, network.scores(Layers(weights), pa.array(samples.tolist())), atol=1e-4)
+@pytest.mark.parametrize("variance, scale", [(1.0, 80.0), (1e-6, 80.0), (1e-6, 0.01)])
+def test_input_scaling_folds_into_the_weights(network, variance, scale):
+    samples = np.random.default_rng(0).normal(scale=variance**0.5, size=(2, 178))
+    weights = {name: tensor.astype(float) for name, tensor in network.fresh_weights(178, 0).items()}
+    weights["norm1.var"] = np.full(178, variance)
+    on_raw = network.scores(Layers(network.for_raw_inputs(weights, scale)), pa.array((scale * samples).tolist()))
+    np.testing.assert_allclose(on_raw, network.scores(Layers(weights), pa.array(samples.tolist())), atol=1e-12)
+
+
+def test_a_stopped_write_leaves_the_earlier_model_loadable(spark, tmp_path):
+    for value in (1.0, 2.0):
+        write_weights(spark, str(tmp_path), "net", {"dense1.bias": np.array([value])})
+    (tmp_path / "1" / "_SUCCESS").unlink()
+    assert read_weights(spark, str(tmp_path), "net")["dense1.bias"] == [1.0]
+    write_weights(spark, str(tmp_path), "net", {"dense1.bias": np.array([3.0])})
+    assert read_weights(spark, str(tmp_path), "net")["dense1.bias"] == [3.0]
+
+
+@pytest.mark.parametrize("network", [MLP, CNN, RNN, VISIT], ids=lambda network: network.name)
+def test_neither_the_cluster_nor_test_rows_influence_the_model(spark, tmp_path, with_cores, network):
+    rng, width, runs = np.random.default_rng(0), 24, []
+    inputs = rng.integers(width, size=(600, 2, 3)) if network is VISIT else rng.normal(size=(600, width))
+    input_type = "array<array<int>>" if network is VISIT else "array<float>"
+    schema = f"example_id bigint, split_name string, label int, {network.input_column} {input_type}"
+    rows = [(number, SPLITS[number % 3], number % 2, values) for number, values in enumerate(inputs.tolist())]
+    for n_cores, own_rows in [(1, rows), (16, [row for row in reversed(rows) if row[1] != "test"])]:
+        with_cores(n_cores)
+        folder = f"{tmp_path}/{n_cores}"
+        trained = training.train(constant_rows(spark, schema, own_rows), 2, network, width, folder, n_epochs=2)
+        assert_rows(spark.read.parquet(f"{folder}/history"), rows_of(trained.history))
+        runs.append([trained.best_epoch, rows_of(trained.history), read_weights(spark, f"{folder}/model", network.name)])
+    np.testing.assert_equal(*runs)
 
 
 def test_training_fails_when_the_loss_is_no_number(spark, tmp_path):

@@ -16,7 +16,12 @@ ANALYSES = {
 
 
 def run(spark: SparkSession, analysis: str, data_dir: str, output_dir: str) -> DataFrame:
-    """Run the function of this name from `wardlab.queries`, and replace `<output_dir>/<analysis>` with its rows."""
+    """Run the function of this name from `wardlab.queries`, and replace `<output_dir>/<analysis>` with its rows.
+
+    What the analysis saves besides, such as a model, goes to `<output_dir>/<analysis>_files`.
+    """
     if analysis not in ANALYSES:
         raise ValueError(f"unknown analysis {analysis!r}; choose one of {', '.join(sorted(ANALYSES))}")
-    return store_table(ANALYSES[analysis](spark, data_dir), f"{output_dir}/{analysis}")
+    function, path = ANALYSES[analysis], f"{output_dir}/{analysis}"
+    options = {"output_dir": f"{path}_files"} if "output_dir" in inspect.signature(function).parameters else {}
+    return store_table(function(spark, data_dir, **options), path)

@@ -1,5 +1,7 @@
 """NumPy views of the array columns in one Arrow batch."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -66,3 +68,16 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
 def slices(batch: pa.RecordBatch, size: int) -> list[pa.RecordBatch]:
     """The batch in consecutive pieces of at most `size` rows."""
     return [batch.slice(start, size) for start in range(0, batch.num_rows, size)]
+
+
+def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly `size`, but for the last, however they were batched before."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (n_waiting := n_waiting + batch.num_rows) > size:
+            *full, rest = slices(pa.concat_batches(waiting), size)
+            yield from full
+            waiting, n_waiting = [rest], rest.num_rows
+    if n_waiting:
+        yield pa.concat_batches(waiting)

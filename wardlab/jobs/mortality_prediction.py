@@ -6,35 +6,31 @@ from pyspark.sql import functions as F
 from wardlab.jobs.mortality_etl import read_code_map, read_sequences
 from wardlab.jobs.mortality_submission import predict_test_split
 from wardlab.networks.architectures import VISIT
-from wardlab.networks.training import TrainingRun, require_examples, split_sizes, train
-from wardlab.plans.parallel import together
-from wardlab.sources.tables import store_table
+from wardlab.networks.training import TrainingRun, default_shards, require_examples, split_sizes, train
 from wardlab.sources.weights import read_weights
 
 EPOCHS = 3
 
 
 def train_on_sequences(
-    sequences: DataFrame, width: int, model_path: str, epochs: int = EPOCHS, seed: int = 0
+    sequences: DataFrame, width: int, output_dir: str, epochs: int = EPOCHS, seed: int = 0, shards: int = 0
 ) -> TrainingRun:
     """Train on the subjects labelled 0 or 1, whose feature ids lie below `width`."""
     examples = sequences.where("label IN (0, 1)").withColumnRenamed("subject_id", "example_id")
     sizes = examples.agg(*split_sizes()).first()
     require_examples(sizes)
-    return train(examples, sizes.n_train, VISIT, width, model_path, epochs, seed)
+    return train(examples, shards or default_shards(sizes.n_train), VISIT, width, output_dir, epochs, seed)
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, epochs: int = EPOCHS, seed: int = 0) -> DataFrame:
+def run(
+    spark: SparkSession, input_dir: str, output_dir: str, epochs: int = EPOCHS, seed: int = 0, shards: int = 0
+) -> DataFrame:
     """Train on the datasets that `mortality_etl` stored in `input_dir`.
 
     Replaces `model`, `history` and `predictions.csv` in `output_dir`, and returns the predictions of the epoch
     with the best validation accuracy.
     """
-    sequences, model_path = read_sequences(spark, input_dir), f"{output_dir}/model"
-    trained = train_on_sequences(sequences, read_code_map(spark, input_dir).count(), model_path, epochs, seed)
-    _, scored = together(
-        spark,
-        lambda: store_table(trained.history.coalesce(1), f"{output_dir}/history"),
-        lambda: predict_test_split(sequences, read_weights(spark, model_path, VISIT.name), output_dir),
-    )
+    sequences, width = read_sequences(spark, input_dir), read_code_map(spark, input_dir).count()
+    trained = train_on_sequences(sequences, width, output_dir, epochs, seed, shards)
+    scored = predict_test_split(sequences, read_weights(spark, f"{output_dir}/model", VISIT.name), output_dir)
     return scored.withColumn("best_epoch", F.lit(trained.best_epoch))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wardlab.functions.batches import SparseRows, list_sizes, to_matrix
-from wardlab.networks.layers import Layers
+from wardlab.networks.layers import NORM_EPSILON, Layers
 from wardlab.sources.weights import Weights
 
 Shapes = dict[str, tuple[int, ...]]
@@ -44,8 +44,13 @@ class Network:
     def for_raw_inputs(self, weights: Weights, scale: float) -> Weights:
         """Weights learned on inputs divided by `scale`, changed to give the same scores on undivided inputs."""
         first = next(iter(self.shapes(0)))
-        factors = {"mean": scale, "var": scale**2} if first.startswith("norm") else {"weight": 1 / scale}
-        return weights | {f"{first}.{role}": weights[f"{first}.{role}"] * factor for role, factor in factors.items()}
+        weight = weights[f"{first}.weight"].astype(float)
+        if not first.startswith("norm"):
+            return weights | {f"{first}.weight": weight / scale}
+        mean, var = (weights[f"{first}.{role}"].astype(float) for role in ("mean", "var"))
+        # The layer's epsilon does not grow with the inputs, which its weight has to make up for.
+        weight *= np.sqrt((var + NORM_EPSILON / scale**2) / (var + NORM_EPSILON))
+        return weights | {f"{first}.mean": mean * scale, f"{first}.var": var * scale**2, f"{first}.weight": weight}
 
 
 def _samples(layers: Layers, segments: pa.Array) -> np.ndarray:
@@ -55,18 +60,18 @@ def _samples(layers: Layers, segments: pa.Array) -> np.ndarray:
 
 def _feed_forward(layers: Layers, segments: pa.Array) -> np.ndarray:
     x = _samples(layers, segments)
-    x = layers.relu(layers.dense(layers.norm(x, "norm1"), "dense1"), dropout=0.25)
-    x = layers.relu(layers.dense(layers.norm(x, "norm2"), "dense2"), dropout=0.25)
+    x = layers.dropout(layers.relu(layers.dense(layers.norm(x, "norm1"), "dense1")), 0.25)
+    x = layers.dropout(layers.relu(layers.dense(layers.norm(x, "norm2"), "dense2")), 0.25)
     return layers.dense(x, "dense3")
 
 
 def _convolutional(layers: Layers, segments: pa.Array) -> np.ndarray:
     x = np.ascontiguousarray(_samples(layers, segments).T)[None]
     for name in ("conv1", "conv2"):
-        x = layers.relu(layers.conv_pool(x, name))
+        x = layers.dropout(layers.relu(layers.conv_pool(x, name)), 0.3)
     x = layers.flatten(x)
     for name in ("dense1", "dense2"):
-        x = layers.relu(layers.dense(x, name), dropout=0.3)
+        x = layers.dropout(layers.relu(layers.dense(x, name)), 0.3)
     return layers.dense(x, "dense3")
 
 
@@ -76,9 +81,9 @@ def _last_states(layers: Layers, x: np.ndarray, lengths: np.ndarray, *names: str
     time = np.arange(len(x)) - np.repeat(ends - lengths, lengths)
     packing = np.lexsort((-np.repeat(lengths, lengths), time))
     steps = [slice(*bounds) for bounds in pairwise([0, *np.cumsum(np.bincount(time)).tolist()])]
-    x = layers.take(x, packing)
-    for name in names:
-        x = layers.gru(x, steps, name)
+    x = layers.gru(layers.take(x, packing), steps, names[0])
+    for name in names[1:]:
+        x = layers.gru(layers.dropout(x, 0.4), steps, name)
     return layers.take(x, np.argsort(packing)[ends - 1])
 
 

@@ -29,12 +29,13 @@ class Layers:
             slope = self._way_back.pop()(slope, gradients)
         return gradients
 
-    def relu(self, x: np.ndarray, dropout: float = 0.0) -> np.ndarray:
+    def relu(self, x: np.ndarray) -> np.ndarray:
+        return self._record(np.maximum(x, 0), lambda slope, _: slope * (x > 0))
+
+    def dropout(self, x: np.ndarray, share: float) -> np.ndarray:
         if self.rng is None:
-            return np.maximum(x, 0)
-        gate = x > 0
-        if dropout:
-            gate = (gate & (self.rng.random(x.shape, np.float32) >= dropout)) * np.float32(1 / (1 - dropout))
+            return x
+        gate = (self.rng.random(x.shape, np.float32) >= share) * np.float32(1 / (1 - share))
         return self._record(x * gate, lambda slope, _: slope * gate)
 
     def tanh(self, x: np.ndarray) -> np.ndarray:

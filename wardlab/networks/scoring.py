@@ -56,8 +56,13 @@ def classify(rows: DataFrame, network: Network, weights: Weights, keep: Sequence
     return classify_with_each(rows, {network: weights}, keep).drop("network")
 
 
-def score_mortality(sequences: DataFrame, weights: Weights, keep: Sequence[str]) -> DataFrame:
-    """The columns `keep` and `mortality`, the probability of death. Ids beyond the network's width are ignored."""
+def classify_visits(sequences: DataFrame, weights: Weights, keep: Sequence[str]) -> DataFrame:
+    """`classify` for the mortality network. Ids beyond the network's width are ignored."""
     width = weights["dense1.weight"].shape[1]
     known = sequences.withColumn("visits", F.expr(f"transform(visits, ids -> filter(ids, id -> id < {width}))"))
-    return classify(known, VISIT, weights, keep).select(*keep, F.col("probabilities")[1].alias("mortality"))
+    return classify(known, VISIT, weights, keep)
+
+
+def score_mortality(sequences: DataFrame, weights: Weights, keep: Sequence[str]) -> DataFrame:
+    """The columns `keep` and `mortality`, the probability of death."""
+    return classify_visits(sequences, weights, keep).select(*keep, F.col("probabilities")[1].alias("mortality"))

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.functions.vectors import literal_points, position_of_min, squared_distances
-from wardlab.plans.parallel import constant_rows, task_count
+from wardlab.plans.parallel import constant_rows
 from wardlab.plans.storage import materialize_observing
 
 N_CLUSTERS = 3
 MAX_ITERATIONS = 20
 SEED = 6250
 START_WEIGHT = 0.5
+TASK_POINTS = 100_000
 
 # A running centre lighter than this share of the heaviest is dying; splitting moves the halves this far apart.
 DYING_SHARE = 1e-8
@@ -35,8 +36,8 @@ class PointSet:
 
     @classmethod
     def of(cls, points: DataFrame, expected_points: int) -> Self:
-        """Store points in a layout that depends on their ids alone, so that seeded methods repeat exactly."""
-        n_tasks = task_count(points.sparkSession, expected_points, fewest=20_000, most=1_000_000)
+        """Store points in a layout that follows from their ids and number, so that seeded methods repeat anywhere."""
+        n_tasks = expected_points // TASK_POINTS + 1
         laid_out = points.repartition(n_tasks, "patient_id").sortWithinPartitions("patient_id")
         rows, shape = materialize_observing(laid_out, n_points=F.count("*"), dimension=F.max(F.size("point")))
         return cls(rows, shape["n_points"], shape["dimension"] or 0)

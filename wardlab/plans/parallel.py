@@ -1,7 +1,8 @@
 """Keeping the cluster busy when inputs are compact or steps are independent."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -31,6 +32,22 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], None]]:
+    """Gives a function that starts a step once the step before it has succeeded. The block waits for the last."""
+    with ThreadPoolExecutor(1) as pool:
+        running = []
+
+        def submit(step: Callable[[], Any]) -> None:
+            if running:
+                running.pop().result()
+            running.append(pool.submit(inheritable_thread_target(spark)(step)))
+
+        yield submit
+        if running:
+            running.pop().result()
+
+
 def task_count(spark: SparkSession, n_units: int, fewest: int, most: int) -> int:
     """How many tasks to cut work into: one per core, as far as each gets between `fewest` and `most` units."""
     return max(1, min(spark.sparkContext.defaultParallelism, n_units // fewest), -(-n_units // most))

@@ -1,5 +1,6 @@
 """Intermediate results that outlive executors. They all go to the folder named by `spark.checkpoint.dir`."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -42,6 +43,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where an analysis saves what it makes besides its rows: the caller's folder, or else a new one that is logged."""
+    folder = chosen or new_folder(spark, "output")
+    logging.getLogger(__name__).info("saving to %s", folder)
+    return folder
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system the pattern names."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -49,6 +57,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or []]
 
 
+def write_version(writer: DataFrameWriter, folder: str, version: int) -> None:
+    """Write a numbered Parquet subfolder, replacing a partial one. It counts only once it is marked complete."""
+    writer = writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(f"{folder}/{version}")
+
+
+def complete_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers, ascending, under which `write_version` finished."""
+    names = (marker.split("/")[-2] for marker in matching_paths(spark, f"{folder}/*/_SUCCESS"))
+    return sorted(int(name) for name in names if name.isdecimal())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, into a reliable checkpoint. Partitions and row order are kept."""
     shared_folder(rows.sparkSession)

@@ -7,7 +7,7 @@ from wardlab.jobs.mortality_submission import predict_test_split, read_predictio
 from wardlab.networks.architectures import VISIT
 from wardlab.operators import visits
 from wardlab.operators.validation import check_splits
-from wardlab.plans.storage import materialize, new_folder
+from wardlab.plans.storage import materialize, output_folder
 from wardlab.sources.stays import StayExtract
 from wardlab.sources.tables import read_table
 from wardlab.sources.weights import load_weights
@@ -58,30 +58,30 @@ def patient_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.with_labels(visits.count_codes(admissions, diagnoses, visits.build_code_map(diagnoses)), outcomes)
 
 
-def mortality_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved network's probability of death for every test subject, as read back from the prediction file."""
     weights = load_weights(read_table(spark, data_dir, "network_weights"), VISIT.name)
-    output_dir = new_folder(spark, "submission")
+    output_dir = output_folder(spark, output_dir)
     predict_test_split(visits.build_sequences(visit_code_lists(spark, data_dir)), weights, output_dir)
     return read_predictions(spark, output_dir)
 
 
-def mortality_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sequences, train a fresh recurrent network on them, and score the test subjects."""
-    folder = new_folder(spark, "mortality")
+    folder = output_folder(spark, output_dir)
     mortality_etl.store_datasets(StayExtract.from_parquet(spark, data_dir), f"{folder}/datasets")
-    return mortality_prediction.run(spark, f"{folder}/datasets", f"{folder}/output")
+    return mortality_prediction.run(spark, f"{folder}/datasets", folder)
 
 
-def mortality_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_learning_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Loss and accuracy after each epoch of training the recurrent network, and which epochs were saved."""
     admissions, diagnoses, outcomes = StayExtract.from_parquet(spark, data_dir)
     code_map = visits.build_code_map(diagnoses)
     sequences = materialize(visits.labelled_sequences(admissions, diagnoses, outcomes, code_map))
-    trained = mortality_prediction.train_on_sequences(sequences, code_map.n_rows, new_folder(spark, "model"))
+    trained = mortality_prediction.train_on_sequences(sequences, code_map.n_rows, output_folder(spark, output_dir))
     return trained.history.withColumnRenamed("n_rows", "n_subjects")
 
 
-def mortality_count_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_count_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every subject's probability of death under a logistic model of their diagnosis and visit counts."""
-    return mortality_baseline.fit_and_score(StayExtract.from_parquet(spark, data_dir), new_folder(spark, "baseline"))
+    return mortality_baseline.fit_and_score(StayExtract.from_parquet(spark, data_dir), output_folder(spark, output_dir))

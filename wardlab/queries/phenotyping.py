@@ -9,7 +9,7 @@ from wardlab.jobs.extract_validation import quarantine
 from wardlab.operators import phenotype
 from wardlab.operators.diabetes_rules import TYPE1_DRUGS, TYPE2_DRUGS
 from wardlab.operators.features import summarize_patients
-from wardlab.plans.storage import new_folder
+from wardlab.plans.storage import output_folder
 from wardlab.sources import clinic
 from wardlab.sources.clinic import ClinicExtract
 from wardlab.sources.tables import read_table
@@ -36,9 +36,9 @@ def load_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     return clinic.clean_medications(read_table(spark, data_dir, "med_orders"))
 
 
-def clinic_extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts per table and fault. The faulty rows are set aside in a new folder inside the shared one."""
-    return quarantine(ClinicExtract.from_parquet(spark, data_dir), new_folder(spark, "validation"))
+def clinic_extract_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Row counts per table and fault. The faulty rows are set aside in `output_dir`."""
+    return quarantine(ClinicExtract.from_parquet(spark, data_dir), output_folder(spark, output_dir))
 
 
 def all_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from wardlab.networks.architectures import CNN, MLP, RNN, Network
 from wardlab.networks.scoring import classify, classify_with_each
 from wardlab.operators import metrics
 from wardlab.plans.parallel import spread, together
-from wardlab.plans.storage import materialize, new_folder
+from wardlab.plans.storage import materialize, output_folder
 from wardlab.sources.signals import CLASS_NAMES, clean_signals, with_layouts
 from wardlab.sources.tables import read_table
 from wardlab.sources.weights import Weights, load_weights
@@ -86,8 +86,8 @@ def best_network_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFra
     return matrix.select(F.lit(best.name).alias("network"), "*")
 
 
-def seizure_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def seizure_learning_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Loss and accuracy after each of 50 epochs of training the feed-forward network, and which epochs were saved."""
     labelled = materialize(_labelled(spark, data_dir).where("split_name <> 'test'"))
-    trained = train_on_segments(labelled, describe_segments(labelled), MLP, new_folder(spark, "model"))
+    trained = train_on_segments(labelled, describe_segments(labelled), MLP, output_folder(spark, output_dir))
     return _counting_segments(trained.history)

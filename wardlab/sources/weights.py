@@ -1,10 +1,14 @@
-"""Saved networks: a table with one row per tensor, named `<network>.<layer>.<role>`."""
+"""Saved networks: a table with one row per tensor, named `<network>.<layer>.<role>`.
+
+A model folder holds numbered versions of that table, so a stop during a write leaves the earlier model loadable.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlab.plans.storage import complete_versions, write_version
 from wardlab.sources.tables import schema_of
 
 Weights = dict[str, np.ndarray]
@@ -23,11 +27,14 @@ def load_weights(tensors: DataFrame, network: str) -> Weights:
 
 
 def read_weights(spark: SparkSession, path: str, network: str) -> Weights:
+    """The newest complete version in a model folder. `path` may also be a plain table of tensors."""
+    if versions := complete_versions(spark, path):
+        path = f"{path}/{versions[-1]}"
     return load_weights(spark.read.schema(schema_of("network_weights")).parquet(path), network)
 
 
 def write_weights(spark: SparkSession, path: str, network: str, weights: Weights) -> None:
-    """Save a network, replacing the one saved there before."""
+    """Save a network as the next version of a model folder, counting from 0."""
     table = pa.table(
         {
             "tensor_name": [f"{network}.{name}" for name in weights],
@@ -36,4 +43,4 @@ def write_weights(spark: SparkSession, path: str, network: str, weights: Weights
         }
     )
     writer = spark.createDataFrame(table).coalesce(1).write.option("parquet.enable.dictionary", False)
-    writer.mode("overwrite").parquet(path)
+    write_version(writer, path, max(complete_versions(spark, path), default=-1) + 1)
