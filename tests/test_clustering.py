@@ -2,17 +2,23 @@
 
 from collections import Counter
 from datetime import datetime
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, sql_rows
+from wardlab.functions.batches import to_matrix
 from wardlab.operators import clustering, kmeans, mixture, pca, scaling
 from wardlab.operators.features import as_ml_vectors
 from wardlab.plans.parallel import constant_rows
+from wardlab.plans.storage import materialize
 from wardlab.queries import clustering as queries
 from wardlab.queries import features_sql, phenotyping_sql
 from wardlab.queries.features import all_features
@@ -52,11 +58,7 @@ def points(spark, medium_dir):
     return column(queries.pca_projection(spark, medium_dir), "point")
 
 
-@pytest.mark.parametrize("max_covariance_width", [pca.MAX_COVARIANCE_WIDTH, 0])
-def test_components_are_exact_with_or_without_a_covariance_matrix(
-    spark, medium_dir, scaled, monkeypatch, max_covariance_width
-):
-    monkeypatch.setattr(pca, "MAX_COVARIANCE_WIDTH", max_covariance_width)
+def test_components_are_exact(spark, medium_dir, scaled):
     variances, components = components_of(queries.pca_components(spark, medium_dir))
     expected_variances, expected_components = brute_force.principal_components(scaled)
     np.testing.assert_allclose(variances, expected_variances, atol=1e-9)
@@ -83,13 +85,48 @@ def test_points_are_the_projected_vectors(points, scaled):
     assert_equal_up_to_signs(points, scaled @ brute_force.principal_components(scaled)[1])
 
 
-@pytest.mark.parametrize("min_gain", [0.0, 0.01])
-def test_few_features_give_as_many_components(spark, as_if_large, min_gain):
+@pytest.mark.parametrize("fit", [pca.fit_projection, partial(pca.fit_projection_approx, min_gain=0.01)])
+def test_few_features_give_as_many_components(spark, as_if_large, fit):
     rows = [(name, "lab", "constant", 0.1) for name in "abc"] + [("a", "dx", "x", 1.0), ("b", "med", "x", 1e9)]
     space = scaling.build_feature_space(constant_rows(spark, FEATURES_SCHEMA, rows))
-    projection = pca.fit_projection(space, min_gain=min_gain)
-    np.testing.assert_allclose(projection.variances, [1.5, 0.5, 0], atol=1e-12)
-    np.testing.assert_allclose(projection.components.T @ projection.components, np.eye(3), atol=1e-12)
+    variances, components = components_of(fit(space).loadings())
+    np.testing.assert_allclose(variances, [1.5, 0.5, 0], atol=1e-12)
+    np.testing.assert_allclose(components.T @ components, np.eye(3), atol=1e-12)
+
+
+def space_of(spark, patients, features, values):
+    names = {"patient_id": patients, "feature": features}
+    columns = {name: pc.utf8_lpad(pa.array(numbers).cast(pa.string()), 7, "0") for name, numbers in names.items()}
+    table = pa.table(columns | {"domain": pa.repeat("lab", len(values)), "feature_value": values})
+    return scaling.build_feature_space(materialize(spark.createDataFrame(table)))
+
+
+def fitted_arrays(projection):
+    table = projection.table.rows.select("feature_index", "loadings").toArrow().sort_by("feature_index")
+    return np.array(projection.table.rows.first().variances), to_matrix(table["loadings"])
+
+
+def test_five_thousand_features_with_close_eigenvalues_and_a_huge_offset(spark):
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(400, 5_000)) * (rng.random((400, 5_000)) < 0.05)
+    matrix[:, 0] = 1e7 + rng.normal(size=400)
+    variances, components = fitted_arrays(pca.fit_projection(space_of(spark, *matrix.nonzero(), matrix[matrix != 0])))
+    _, singular_values, directions = np.linalg.svd(brute_force.standardized(matrix), full_matrices=False)
+    assert singular_values[10] > 0.95 * singular_values[0]
+    np.testing.assert_allclose(variances, singular_values[:10] ** 2 / 399, atol=1e-8)
+    assert_equal_up_to_signs(components, directions[:10].T)
+
+
+def test_approximate_components_of_over_a_million_features(spark):
+    """Each feature has one patient, so the patients' own small Gram matrix is known and has the same eigenvalues."""
+    sizes = np.r_[np.arange(20, 30) * 1_000, np.full(400, 2_000)]
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    space = space_of(spark, owners, np.arange(len(owners)), np.ones(len(owners)))
+    variances, components = fitted_arrays(pca.fit_projection_approx(space, min_gain=0.02, k=3))
+    centring = np.eye(len(sizes)) - 1 / len(sizes)
+    exact = np.linalg.eigvalsh(centring * sizes @ centring)[-3:] * len(sizes) / (len(sizes) - 1)
+    assert len(components) > 1_000_000 and 0.95 <= variances.sum() / exact.sum() <= 1 + 1e-9
+    np.testing.assert_allclose(components.T @ components, np.eye(3), atol=1e-9)
 
 
 def test_one_patient_scales_to_zero_and_has_no_point(spark):
@@ -113,6 +150,8 @@ def test_new_patients_are_placed_by_the_earlier_patients_fit(spark, request, tab
     assert_rows(
         placed.select("patient_id", "point_norm"), zip(patients, np.linalg.norm(expected, axis=1)), tolerance=1e-8
     )
+    if tables == "medium_dir":
+        assert_equal_up_to_signs(column(placed, "point"), expected)
 
 
 def test_kmeans_assigns_the_nearest_centre_and_repeats(spark, medium_dir, points):
@@ -125,6 +164,15 @@ def test_kmeans_assigns_the_nearest_centre_and_repeats(spark, medium_dir, points
     assert_rows(queries.kmeans_clusters(spark, medium_dir), rows_of(clusters))
 
 
+def test_kmeans_gives_the_same_centres_on_any_cluster(spark, with_cores):
+    draws = F.array(*(F.xxhash64("id", F.lit(axis)) / 2.0**63 for axis in range(4)))
+    points, centers = spark.range(120_000).select(F.col("id").alias("patient_id"), draws.alias("point")), []
+    for n_cores in (1, 16):
+        with_cores(n_cores)
+        centers.append(kmeans.fit_kmeans(kmeans.PointSet.of(points.repartition(n_cores), 120_000), max_iterations=3))
+    np.testing.assert_allclose(*centers, rtol=1e-9)
+
+
 def test_the_mixture_fits_better_than_one_gaussian(spark, medium_dir, points):
     clusters = queries.gmm_clusters(spark, medium_dir)
     memberships, assigned = column(clusters, "memberships"), column(clusters, "cluster_id")

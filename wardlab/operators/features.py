@@ -52,8 +52,8 @@ def build_dictionary(features: DataFrame, *extras: Column) -> Measured:
     return replace(numbered, rows=numbered.rows.withColumn("feature_index", F.col("feature_index").cast("int")))
 
 
-def assemble_vectors(features: DataFrame, dictionary: Measured) -> DataFrame:
-    """One sparse vector per patient: `vector_size`, ascending `feature_indices` and their `feature_values`.
+def assemble_vectors(features: DataFrame, dictionary: Measured, *extras: Column) -> DataFrame:
+    """One sparse vector per patient: `vector_size`, ascending `feature_indices`, their `feature_values`, and `extras`.
 
     Features missing from the dictionary are ignored. A vector is never longer than the dictionary, however many
     records its patient has.
@@ -62,10 +62,10 @@ def assemble_vectors(features: DataFrame, dictionary: Measured) -> DataFrame:
     # Gathering sorts by the key. Spark is quick if its first 8 bytes differ, which those of a hash do, unlike an id's.
     return (
         features.join(dictionary.lookup(*FEATURE_KEY, "feature_index"), FEATURE_KEY, "left")
-        .groupBy(F.xxhash64("patient_id"), "patient_id")
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        .groupBy(F.xxhash64("patient_id").alias("hash"), "patient_id")
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"), *extras)
         .selectExpr(
-            "patient_id",
+            "* EXCEPT (hash, cells)",
             f"int({dictionary.n_rows}) AS vector_size",
             "cells.feature_index AS feature_indices",
             "cells.feature_value AS feature_values",

@@ -1,174 +1,227 @@
-"""Principal components of standardized patient vectors.
+"""Principal components of standardized patient vectors. Centring would make them dense, so it is done on their sums.
 
-Centring would make the vectors dense, so it happens inside each task and the stored data stays sparse. Narrow
-vocabularies need one pass, for the covariance matrix. Wide ones never form that matrix: each pass multiplies it
-with a few trial directions, and the best combination of all directions tried is kept (a block Krylov method).
+A fitted projection is a table with one row per feature, and is applied by a join. The exact fit takes one pass over
+the patients, and then the memory of one covariance matrix. The approximate fit needs no such matrix and keeps its
+directions in a table too, so it suits any number of features.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import from_matrix, slices, to_matrix
+from wardlab.functions.batches import from_matrix, list_sizes, to_matrix
 from wardlab.functions.vectors import literal_points
 from wardlab.operators.features import FEATURE_KEY, assemble_vectors
-from wardlab.operators.scaling import (
-    FeatureSpace,
-    Scaling,
-    build_feature_space,
-    dictionary_columns,
-    scaling_of,
-    sparse_vectors,
-)
+from wardlab.operators.scaling import FeatureSpace, build_feature_space, sparse_vectors
 from wardlab.plans.parallel import constant_rows
 from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
-from wardlab.plans.storage import Measured, cached, measure
+from wardlab.plans.storage import Measured, cached, materialize, measure
 
 N_COMPONENTS = 10
-MAX_COVARIANCE_WIDTH = 1024
-DENSE_ROWS = 2048
-MAX_PASSES = 300
-EXACT_RESIDUAL = 1e-10
 
-_FEATURE_SCHEMA = "domain string, feature string, feature_index int, feature_mean double, feature_std double"
+# A task multiplies about this many pairs of cells at a time.
+CELL_PAIRS = 1 << 22
 
+# The approximate fit carries this many directions for each one that is wanted.
+OVERSAMPLING = 3
 
-@dataclass(frozen=True)
-class Projection:
-    """A fitted reduction: the feature list, its scaling, and one column of `components` per direction."""
+_FEATURE_COLUMNS = [*FEATURE_KEY, "feature_index", "feature_mean", "feature_std"]
+_TABLE_SCHEMA = (
+    "domain string, feature string, feature_index int, feature_mean double, feature_std double, "
+    "loadings array<double>, variances array<double>"
+)
 
-    dictionary: Measured
-    scaling: Scaling
-    components: np.ndarray
-    variances: np.ndarray
 
-    def project_vectors(self, vectors: DataFrame) -> DataFrame:
-        """`patient_id` and `point` of sparse vectors built on this dictionary; no rows if nothing was fitted."""
-        schema = "patient_id string, point array<double>"
-        if not self.variances.size:
-            return constant_rows(vectors.sparkSession, schema)
+def _cells(vectors: DataFrame, *keep: str) -> DataFrame:
+    return vectors.select(*keep, F.inline(F.arrays_zip("feature_indices", "feature_values")).alias("feature_index", "x"))
 
-        def project(model: tuple[np.ndarray, np.ndarray], batch: pa.RecordBatch) -> pa.RecordBatch:
-            directions, origin = model
-            points = sparse_vectors(batch).times(directions) - origin
-            return pa.record_batch({"patient_id": batch["patient_id"], "point": from_matrix(points)})
 
-        mean, factor = self.scaling
-        directions = self.components * factor[:, None]
-        return apply_model(vectors, (directions, mean @ directions), project, schema)
+def _weighted_sums(weight: str, array: str, size: int) -> Column:
+    """The aggregate that adds up an array column, each row times its weight."""
+    return F.expr(f"array({', '.join(f'coalesce(sum({weight} * {array}[{i}]), 0D)' for i in range(size))})")
+
+
+def _place(vectors: DataFrame, directions: Measured, size: int, *keep: str) -> DataFrame:
+    """The columns `keep` and the `point` of each standardized vector along the `loadings` of a feature table."""
+    origin = directions.rows.agg(_weighted_sums("try_divide(feature_mean, feature_std)", "loadings", size)).first()[0]
+    # The cell of no feature keeps a vector whose features are all unknown.
+    padded = vectors.withColumn("feature_indices", F.array_append("feature_indices", -1))
+    return (
+        _cells(padded, *keep)
+        .join(directions.lookup("feature_index", "feature_std", "loadings"), "feature_index", "left")
+        .groupBy(*keep)
+        .agg(_weighted_sums("try_divide(x, feature_std)", "loadings", size).alias("point"))
+        .withColumn("point", F.zip_with("point", literal_points([origin])[0], lambda total, shift: total - shift))
+    )
 
-    def project(self, features: DataFrame) -> DataFrame:
-        """Place any patients in the fitted space. Features that the fit has not seen are ignored."""
-        return self.project_vectors(assemble_vectors(features, self.dictionary))
 
-    def _table(self) -> DataFrame:
-        def attach(components: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-            return batch.append_column("loadings", from_matrix(components[batch["feature_index"].to_numpy()]))
+@dataclass(frozen=True)
+class Projection:
+    """A fitted reduction: per feature its scaling and its `loadings`, beside the `variances` of the components."""
 
-        features = self.dictionary.rows.select(*FEATURE_KEY, "feature_index", "feature_mean", "feature_std")
-        table = apply_model(features, self.components, attach, f"{_FEATURE_SCHEMA}, loadings array<double>")
-        return table.withColumn("variances", literal_points([self.variances])[0])
+    table: Measured
+
+    def project_vectors(self, vectors: DataFrame, *keep: str) -> DataFrame:
+        """`patient_id`, `keep` and `point` of sparse vectors built on this table; no rows if nothing was fitted."""
+        if not self.table.n_rows:
+            return vectors.where("false").selectExpr("patient_id", *keep, "CAST(NULL AS array<double>) AS point")
+        return _place(vectors, self.table, len(self.table.rows.first().variances), "patient_id", *keep)
+
+    def project(self, features: DataFrame) -> DataFrame:
+        """Place any patients in the fitted space. Features that the fit has not seen only add to `n_unknown_features`."""
+        n_unknown = F.expr("int(count_if(feature_index IS NULL)) AS n_unknown_features")
+        return self.project_vectors(assemble_vectors(features, self.table, n_unknown), "n_unknown_features")
 
     def loadings(self) -> DataFrame:
         """One row per `component` and feature, with the `loading` and the `component_variance`."""
-        cells = self._table().select("*", F.posexplode("loadings").alias("component", "loading"))
+        cells = self.table.rows.select("*", F.posexplode("loadings").alias("component", "loading"))
         return cells.selectExpr("component", *FEATURE_KEY, "loading", "variances[component] AS component_variance")
 
     def save(self, path: str) -> None:
-        self._table().write.mode("overwrite").parquet(path)
+        self.table.rows.write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        schema = f"{_FEATURE_SCHEMA}, loadings array<double>, variances array<double>"
-        dictionary = measure(spark.read.schema(schema).parquet(path))
-        if not dictionary.n_rows:
-            return cls(dictionary, scaling_of(dictionary), np.empty((0, 0)), np.empty(0))
-        table = dictionary_columns(dictionary, "loadings", "variances")
-        variances = np.array(table["variances"][0].as_py())
-        return cls(dictionary, scaling_of(dictionary), to_matrix(table["loadings"]), variances)
-
-
-def _covariance(vectors: Measured, scaling: Scaling) -> np.ndarray:
-    def products(scaling: Scaling, batches: Batches) -> Iterator[Totals]:
-        mean, factor = scaling
-        for batch in batches:
-            for piece in slices(batch, DENSE_ROWS):
-                scaled = (sparse_vectors(piece).dense(len(mean)) - mean) * factor
-                yield (scaled.T @ scaled,)
+        return cls(measure(spark.read.schema(_TABLE_SCHEMA).parquet(path)))
 
-    return sum_partitions(vectors.rows, scaling, products)[0] / (vectors.n_rows - 1)
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Self:
+        return cls(Measured(constant_rows(spark, _TABLE_SCHEMA), 0, 0))
 
 
-def _covariance_times(vectors: Measured, scaling: Scaling, directions: np.ndarray) -> np.ndarray:
-    """The covariance matrix times `directions`, in one pass over the non-zero cells."""
+def _gram_cells(space: FeatureSpace) -> DataFrame:
+    """The summed `product` of every two features `low` <= `high` that some patient has together.
 
-    def products(model: tuple[np.ndarray, np.ndarray], batches: Batches) -> Iterator[Totals]:
-        scaled, origin = model
+    A feature that everyone has is centred first, since its mean may dwarf its deviation. There are no more of those
+    than the shortest vector has cells.
+    """
+    universal = space.dictionary.rows.where(F.col("n_patients") == space.vectors.n_rows)
+    means = universal.select("feature_index", "feature_mean").toArrow().sort_by("feature_index")
+    centred, shifts = means["feature_index"].to_numpy(), means["feature_mean"].to_numpy()
+
+    def multiply(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = sparse_vectors(batch)
+        values, cells = rows.values.copy(), np.arange(len(rows.columns))
+        values[np.isin(rows.columns, centred)] -= np.tile(shifts, len(rows))
+        features, columns = np.unique(rows.columns, return_inverse=True)
+        n_partners, by_column, products = np.cumsum(rows.sizes)[rows.rows] - cells, np.argsort(columns, stable=True), []
+        for low, own in enumerate(np.split(by_column, np.cumsum(np.bincount(columns))[:-1])):
+            counts = n_partners[own]
+            partners = np.repeat(own + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
+            sums = np.bincount(columns[partners], np.repeat(values[own], counts) * values[partners])
+            highs = np.flatnonzero(sums)
+            products.append((np.full(len(highs), low), highs, sums[highs]))
+        low, high, product = map(np.concatenate, zip(*products))
+        return pa.record_batch({"low": features[low], "high": features[high], "product": product})
+
+    def multiply_all(batches: Batches) -> Batches:
         for batch in batches:
-            rows = sparse_vectors(batch)
-            points = rows.times(scaled) - origin
-            yield rows.transposed_times(points, len(scaled)), points.sum(axis=0)
+            pieces = np.cumsum(list_sizes(batch["feature_indices"]).astype(np.int64) ** 2 // 2) // CELL_PAIRS
+            _, starts, sizes = np.unique(pieces, return_index=True, return_counts=True)
+            yield from (multiply(batch.slice(start, size)) for start, size in zip(starts, sizes))
 
-    mean, factor = scaling
-    scaled = directions * factor[:, None]
-    product, point_sum = sum_partitions(vectors.rows, (scaled, mean @ scaled), products)
-    return (product - np.outer(mean, point_sum)) * factor[:, None] / (vectors.n_rows - 1)
+    vectors = space.vectors.rows.select("feature_indices", "feature_values")
+    products = vectors.mapInArrow(multiply_all, "low long, high long, product double")
+    return products.groupBy("low", "high").agg(F.sum("product").alias("product"))
 
 
-def _largest_eigenpairs(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _descending_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of a matrix without negative eigenvalues, given by its lower triangle."""
     values, vectors = np.linalg.eigh(matrix)
-    return values[::-1][:k], vectors[:, ::-1][:, :k]
+    return np.maximum(values[::-1], 0), vectors[:, ::-1]
 
 
-def _search_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], width: int, k: int, min_gain: float, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` largest eigenpairs of a matrix known only through `multiply`.
+def fit_projection(space: FeatureSpace, k: int = N_COMPONENTS) -> Projection:
+    """Exactly the `k` directions of greatest variance, each pointing the way of its largest loading.
 
-    The search ends when they are exact, or when a pass adds less than the share `min_gain` to their sum.
+    There are none with fewer than two patients. The patients are reduced to a sparse table of products, from which
+    one task builds and decomposes the covariance matrix, in about 32 bytes per pair of features.
     """
-    block = min(3 * k, width)
-    trial = np.random.default_rng(seed).standard_normal((width, block))
-    basis = images = np.empty((width, 0))
-    captured = 0.0
-    for _ in range(MAX_PASSES):
-        fresh = np.linalg.qr(np.hstack([basis, trial])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
-        spans_everything = basis.shape[1] == width
-        values, mix = _largest_eigenpairs(basis.T @ images, 4 * block)
-        basis, images = basis @ mix, images @ mix
-        trial = (images - basis * values)[:, :block]
-        gain, captured = values[:k].sum() - captured, values[:k].sum()
-        exact = spans_everything or np.abs(trial[:, :k]).max() <= EXACT_RESIDUAL
-        if exact or (min_gain > 0 and gain < min_gain * captured):
-            return values[:k], basis[:, :k]
-    raise ArithmeticError(f"the principal components did not settle in {MAX_PASSES} passes")
-
-
-def fit_projection(space: FeatureSpace, k: int = N_COMPONENTS, min_gain: float = 0.0, seed: int = 0) -> Projection:
-    """Fit the `k` directions of greatest variance; none with fewer than two patients.
-
-    A positive `min_gain` asks for near-principal directions, refined until a pass over the data adds less than
-    that share of variance. Either way they are orthonormal, their variances are the true ones, and each points
-    the way of its largest loading.
+    n_patients = space.vectors.n_rows
+    if n_patients < 2:
+        return Projection.empty(space.vectors.rows.sparkSession)
+
+    def decompose(features: pa.Table, gram: pa.Table) -> pa.Table:
+        features = features.sort_by("feature_index")
+        mean, deviation, count = (features[name].to_numpy() for name in ("feature_mean", "feature_std", "n_patients"))
+        mean, factor = mean * (count < n_patients), (deviation > 0) / np.where(deviation > 0, deviation, 1)
+        covariance = np.outer(-n_patients * mean, mean)
+        covariance[gram["high"].to_numpy(), gram["low"].to_numpy()] += gram["product"].to_numpy()
+        covariance *= factor / (n_patients - 1)
+        covariance *= factor[:, None]
+        variances, components = (part[..., :k] for part in _descending_eigenpairs(covariance))
+        signs = np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(variances))])
+        table = features.select(_FEATURE_COLUMNS).append_column("loadings", from_matrix(components * signs))
+        return table.append_column("variances", from_matrix(np.tile(variances, (len(mean), 1))))
+
+    features, gram = (rows.withColumn("model", F.lit(0)) for rows in (space.dictionary.rows, _gram_cells(space)))
+    return Projection(
+        measure(features.groupBy("model").cogroup(gram.groupBy("model")).applyInArrow(decompose, _TABLE_SCHEMA))
+    )
+
+
+def _with_images(space: FeatureSpace, directions: Measured, size: int) -> DataFrame:
+    """The feature table with each row of `loadings` followed by that row of the covariance matrix times them."""
+    points = _place(space.vectors.rows, directions, size, "patient_id")
+    sums = (
+        _cells(space.vectors.rows.join(points, "patient_id"), "point")
+        .groupBy("feature_index")
+        .agg(_weighted_sums("x", "point", size).alias("sums"))
+    )
+    image = f"transform(sums, total -> coalesce(try_divide(total, feature_std), 0D) / {space.vectors.n_rows - 1})"
+    both = directions.rows.join(sums, "feature_index").withColumn("loadings", F.expr(f"concat(loadings, {image})"))
+    return materialize(both.select(*directions.rows.columns))
+
+
+def _inner_products(table: DataFrame) -> np.ndarray:
+    def products(_: tuple, batches: Batches) -> Iterator[Totals]:
+        return ((columns.T @ columns,) for columns in (to_matrix(batch["loadings"]) for batch in batches))
+
+    return sum_partitions(table.select("loadings"), (), products)[0]
+
+
+def _combined(table: DataFrame, mix: np.ndarray) -> DataFrame:
+    def multiply(mix: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.drop_columns("loadings").append_column("loadings", from_matrix(to_matrix(batch["loadings"]) @ mix))
+
+    return apply_model(table, mix, multiply, _TABLE_SCHEMA.removesuffix(", variances array<double>"))
+
+
+def fit_projection_approx(space: FeatureSpace, min_gain: float, k: int = N_COMPONENTS, seed: int = 0) -> Projection:
+    """`k` near-principal directions, by subspace iteration from random ones; none with fewer than two patients.
+
+    Passes go on until one adds less than the share `min_gain` of variance, and no more than the pass before it. The
+    directions are orthonormal, and their variances are the true ones.
     """
-    width, scaling = space.dictionary.n_rows, scaling_of(space.dictionary)
+    if min_gain <= 0:
+        raise ValueError(f"min_gain must be positive, not {min_gain}")
     if space.vectors.n_rows < 2:
-        return Projection(space.dictionary, scaling, np.empty((width, 0)), np.empty(0))
-    if min_gain == 0 and width <= MAX_COVARIANCE_WIDTH:
-        variances, components = _largest_eigenpairs(_covariance(space.vectors, scaling), k)
-    else:
-        with cached(space.vectors.rows):
-            variances, components = _search_eigenpairs(
-                lambda directions: _covariance_times(space.vectors, scaling, directions), width, k, min_gain, seed
-            )
-    signs = np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(variances))])
-    return Projection(space.dictionary, scaling, components * signs, np.maximum(variances, 0))
+        return Projection.empty(space.vectors.rows.sparkSession)
+    size = min(OVERSAMPLING * k, space.dictionary.n_rows)
+    draws = f"transform(sequence(1, {size}), i -> xxhash64(domain, feature, i, {seed}L) / pow(2, 63)) AS loadings"
+    directions, captured, last_gain = space.dictionary.rows.selectExpr(*_FEATURE_COLUMNS, draws), None, 0.0
+    with cached(space.vectors.rows):
+        while True:
+            table = _with_images(space, measure(directions), size)
+            products = _inner_products(table)
+            whitening = np.linalg.inv(np.linalg.cholesky(products[:size, :size])).T
+            variances, rotation = _descending_eigenpairs(whitening.T @ products[:size, size:] @ whitening)
+            best, total = whitening @ rotation, variances[:k].sum()
+            if captured is not None:
+                if (gain := total - captured) <= min(min_gain * total, last_gain):
+                    break
+                last_gain = gain
+            # A trace of the old directions keeps the new ones independent where the data has too few dimensions.
+            onward = np.vstack([1e-6 * max(variances[0], 1) * best, best])
+            directions = _combined(table, onward @ np.linalg.inv(np.linalg.cholesky(onward.T @ products @ onward)).T)
+            captured = total
+    fitted = _combined(table, np.pad(best[:, :k], ((0, size), (0, 0))))
+    return Projection(measure(fitted.withColumn("variances", literal_points([variances[:k]])[0])))
 
 
 def reduce_features(features: DataFrame, k: int = N_COMPONENTS) -> DataFrame:

@@ -12,9 +12,6 @@ from wardlab.operators.features import FEATURE_KEY, assemble_vectors, build_dict
 from wardlab.plans.passes import apply_model
 from wardlab.plans.storage import Measured, measure
 
-# A fitted model holds some numbers per feature in memory. ICD, LOINC and RxNorm together stay below this size.
-MAX_FEATURES = 1_000_000
-
 # A deviation this small beside the mean is floating-point noise in equal values.
 CONSTANT_TOLERANCE = 1e-13
 
@@ -63,16 +60,9 @@ def build_feature_space(features: DataFrame) -> FeatureSpace:
     return FeatureSpace(vectors, Measured(scaled, dictionary.n_rows, dictionary.n_bytes))
 
 
-def dictionary_columns(dictionary: Measured, *columns: str) -> pa.Table:
-    """Numeric columns of a dictionary in index order, as the arrays of a model."""
-    if dictionary.n_rows > MAX_FEATURES:
-        raise ValueError(f"{dictionary.n_rows} features are over the limit of {MAX_FEATURES}; use candidate lists")
-    return dictionary.rows.select("feature_index", *columns).toArrow().sort_by("feature_index")
-
-
 def scaling_of(dictionary: Measured) -> Scaling:
-    """The means, and the factors that give unit variance; the factor of a constant feature is 0."""
-    table = dictionary_columns(dictionary, "feature_mean", "feature_std")
+    """The means, and the factors that give unit variance (0 for a constant feature): as large as one dense row."""
+    table = dictionary.rows.select("feature_index", "feature_mean", "feature_std").toArrow().sort_by("feature_index")
     deviation = table["feature_std"].to_numpy()
     return table["feature_mean"].to_numpy(), np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from wardlab.functions.vectors import literal_points, norm
 from wardlab.operators import clustering, features, kmeans, mixture, pca
 from wardlab.operators.scaling import FeatureSpace, build_feature_space
-from wardlab.plans.storage import materialize, measure, new_folder
+from wardlab.plans.storage import materialize, measure, output_folder
 from wardlab.queries.features import all_features, read_candidates
 from wardlab.sources.clinic import ClinicExtract
 
 NEW_PATIENTS_FROM = datetime(2023, 1, 1, tzinfo=UTC)
 
 # Near-principal directions are refined until a pass adds less than this share of variance.
-APPROXIMATE_GAIN = 0.005
+APPROXIMATE_GAIN = 0.003
 
 
 def _space(spark: SparkSession, data_dir: str) -> FeatureSpace:
@@ -29,7 +29,7 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_components_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten near-principal directions, found in a few passes and without a covariance matrix."""
-    return pca.fit_projection(_space(spark, data_dir), min_gain=APPROXIMATE_GAIN).loadings()
+    return pca.fit_projection_approx(_space(spark, data_dir), APPROXIMATE_GAIN).loadings()
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +37,17 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca.reduce_features(materialize(all_features(spark, data_dir))).withColumn("point_norm", norm("point"))
 
 
-def project_new_patients(spark: SparkSession, data_dir: str, new_from: datetime = NEW_PATIENTS_FROM) -> DataFrame:
-    """Patients not seen before `new_from`, placed in a space that was fitted and saved on the earlier ones."""
+def project_new_patients(
+    spark: SparkSession, data_dir: str, new_from: datetime = NEW_PATIENTS_FROM, output_dir: str | None = None
+) -> DataFrame:
+    """Patients not seen before `new_from`, placed in a space fitted on the earlier ones and saved as `projection`."""
     records = ClinicExtract.from_parquet(spark, data_dir).records()
     dated = materialize(features.build_features(records, F.min("event_time").alias("first_time")))
     earlier = measure(dated.where(F.col("first_time") < new_from).select("patient_id").distinct()).lookup("patient_id")
-    path = new_folder(spark, "projection")
+    path = f"{output_folder(spark, output_dir)}/projection"
     pca.fit_projection(build_feature_space(dated.join(earlier, "patient_id", "left_semi"))).save(path)
     points = pca.Projection.load(spark, path).project(dated.join(earlier, "patient_id", "left_anti"))
-    return points.withColumn("point_norm", norm("point"))
+    return points.select("patient_id", "point", norm("point").alias("point_norm"))
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
