@@ -1,5 +1,6 @@
 """Random walks against plain iteration over every edge."""
 
+import numpy as np
 import pytest
 
 from tests import brute_force
@@ -18,13 +19,11 @@ def assert_scores(frame, sets, sources, **settings):
     assert found == pytest.approx(expected, rel=1e-10, abs=0)
 
 
-@pytest.mark.parametrize("max_carried_cells", [walks.MAX_CARRIED_CELLS, 0], ids=["passes", "joins"])
+@pytest.mark.parametrize("group_cells", [walks.GROUP_CELLS, 12], ids=["one group", "three groups"])
 @pytest.mark.parametrize("iterations", [0, 1, 4, 5])
-def test_linked_isolated_and_missing_sources(spark, iterations, max_carried_cells):
+def test_linked_isolated_and_missing_sources(spark, iterations, group_cells):
     sources = [1, 5, 7, 8, -1]
-    scores = walks.walk_scores(
-        graph_of(spark, SMALL, unlisted={7}), sources, 0.3, iterations, max_carried_cells=max_carried_cells
-    )
+    scores = walks.walk_scores(graph_of(spark, SMALL, unlisted={7}), sources, 0.3, iterations, group_cells=group_cells)
     assert_scores(scores, SMALL, sources, restart=0.3, iterations=iterations)
 
 
@@ -34,6 +33,27 @@ def test_skipped_passes_cost_no_accuracy(spark, as_if_large):
     assert_scores(walks.walk_scores(graph_of(spark, sets), sources), sets, sources)
 
 
+def test_twenty_sources_on_a_hundred_thousand_concepts(spark):
+    rng, n_subjects, n_concepts, sources = np.random.default_rng(0), 5_000, 100_000, list(range(20))
+    concepts = np.concatenate([np.arange(n_concepts), (3_000 * rng.random(50_000) ** 3).astype(int)])
+    subjects, concepts = np.unique([rng.integers(n_subjects, size=len(concepts)), concepts], axis=1)
+    sets = {subject: set() for subject in range(n_subjects)}
+    for subject, concept in zip(subjects.tolist(), concepts.tolist()):
+        sets[subject].add(f"{concept:06}")
+    senders, receivers = np.r_[subjects, concepts + n_subjects], np.r_[concepts + n_subjects, subjects]
+    degrees, expected = np.bincount(senders), np.eye(len(sources), n_subjects + n_concepts)
+    for source in sources:
+        for _ in range(100):
+            expected[source] = 0.85 * np.bincount(receivers, (expected[source] / degrees)[senders])
+            expected[source, source] += 0.15
+
+    wide = graph_of(spark, sets)
+    for tolerance, allowed in [(0, 1e-9 * expected), (1e-6, 1e-6 * degrees)]:
+        found = walks.walk_scores(wide, sources, tolerance=tolerance).drop("kind").toArrow()
+        scores = found.sort_by([("source_id", "ascending"), ("vertex_id", "ascending")])["score"].to_numpy()
+        assert (np.abs(scores.reshape(expected.shape) - expected) <= allowed).all()
+
+
 def test_tiny_scores_far_along_a_chain_stay_exact(spark):
     chain = {number: {f"{number:02}", f"{number + 1:02}"} for number in range(60)}
     assert_scores(walks.walk_scores(graph_of(spark, chain), [0]), chain, [0])

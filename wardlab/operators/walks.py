@@ -3,8 +3,8 @@
 After `T` iterations a vertex's score is a weighted sum, over `t` up to `T`, of the chance that a plain walk from
 the source stands on it after `t` steps. Such a walk stands on concepts after odd steps and on subjects after even
 ones. So only the chances of the concepts, a vocabulary-sized vector, need carrying: one pass over the subjects'
-neighbour lists moves them on by two steps and shuffles no link. A vocabulary too large for that is walked by
-joining scores to edges instead.
+neighbour lists moves them on by two steps and shuffles no link. Sources share their passes, in groups whose
+vectors together have a bounded size.
 
 The passes work on *levels*: a vertex's chance divided by its degree, which is what it sends along each edge. A step
 replaces every level by the mean of its neighbours' levels.
@@ -18,17 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlab.functions.batches import SparseRows, from_matrix
-from wardlab.operators.graph import PatientGraph, aggregate_messages
+from wardlab.operators.graph import PatientGraph
 from wardlab.plans.ordering import number_rows, top_rows_per_group
-from wardlab.plans.parallel import constant_rows
+from wardlab.plans.parallel import constant_rows, union_all
 from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
-from wardlab.plans.storage import cached, materialize, measure
+from wardlab.plans.storage import cached, materialize
 
 RESTART = 0.15
 ITERATIONS = 100
 
-# Concepts times sources up to which the concept vectors are broadcast.
-MAX_CARRIED_CELLS = 1 << 20
+# Concepts times sources of one group. It decides how many passes are shared, and nothing else.
+GROUP_CELLS = 1 << 20
 
 # Passes are skipped only if no score can be off by more than this share of the smallest positive one.
 RELATIVE_ERROR = 1e-11
@@ -95,24 +95,25 @@ def _sum_levels(
     return np.tensordot(weights, np.array(seen), axes=1)
 
 
-def _walk_by_passes(
-    graph: PatientGraph, sources: np.ndarray, restart: float, iterations: int, tolerance: float
+def _walk_group(
+    graph: PatientGraph, subjects: DataFrame, sources: np.ndarray, restart: float, iterations: int, tolerance: float
 ) -> DataFrame:
-    subjects = materialize(
-        graph.neighborhoods(F.col("concept_index").cast("int")).toDF("vertex_id", "kind", "neighbors")
-    )
-    degrees, chances = sum_partitions(subjects, (sources, graph.concepts.n_rows), _first_step)
+    """Every vertex with its `scores`, one for each source."""
+    # A spare concept without edges lets a graph that has no others take the same steps.
+    n_concepts = graph.concepts.n_rows + 1
+    nowhere = np.zeros(n_concepts), np.zeros((n_concepts, len(sources)))
+    degrees, chances = sum_partitions(subjects, (sources, n_concepts), _first_step) or nowhere
+    degrees = np.maximum(degrees, 1)
 
     # Each vector of levels counts twice: for the concepts at its own step, and for their subjects one step later.
     step_weights = _step_weights(restart, iterations)
     odd_and_even = np.stack([step_weights[1::2], step_weights[2::2]])
-    with cached(subjects.select("neighbors")) as lists:
-        concept_levels, sent_levels = _sum_levels(
-            chances / degrees[:, None],
-            lambda levels: sum_partitions(lists, levels, _two_steps)[0] / degrees[:, None],
-            odd_and_even,
-            tolerance,
-        )
+    concept_levels, sent_levels = _sum_levels(
+        chances / degrees[:, None],
+        lambda levels: sum_partitions(subjects.select("neighbors"), levels, _two_steps)[0] / degrees[:, None],
+        odd_and_even,
+        tolerance,
+    )
 
     def score_subjects(levels: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
         at_start = batch["vertex_id"].to_numpy()[:, None] == sources
@@ -129,33 +130,13 @@ def _walk_by_passes(
     )
 
 
-def _walk_by_joins(
-    graph: PatientGraph, sources: np.ndarray, restart: float, iterations: int, tolerance: float
-) -> DataFrame:
-    if tolerance > 0 and 0 < restart < 1:
-        iterations = min(iterations, int(np.ceil(np.log(tolerance) / np.log(1 - restart))))
-    edges = materialize(graph.edges().select("src", "dst"))
-    vertices = materialize(graph.vertices().select("vertex_id", "kind", "out_degree"))
-    starts = {f"walk{i}": f"double(vertex_id = {source})" for i, source in enumerate(sources)}
-    scores = vertices.selectExpr("*", *(f"{start} AS {walk}" for walk, start in starts.items()))
-    for _ in range(iterations):
-        shares = scores.selectExpr("vertex_id", *(f"try_divide({walk}, out_degree) AS {walk}" for walk in starts))
-        messages = measure(shares.where(" OR ".join(f"{walk} > 0" for walk in starts)))
-        scores = vertices.join(aggregate_messages(edges, messages), "vertex_id", "left").withColumns(
-            {walk: restart * F.expr(start) + (1 - restart) * F.zeroifnull(walk) for walk, start in starts.items()}
-        )
-        if not messages.n_rows:
-            break
-    return scores.select("vertex_id", "kind", F.array(*starts).alias("scores"))
-
-
 def walk_scores(
     graph: PatientGraph,
     sources: Sequence[int],
     restart: float = RESTART,
     iterations: int = ITERATIONS,
     tolerance: float = 0.0,
-    max_carried_cells: int = MAX_CARRIED_CELLS,
+    group_cells: int = GROUP_CELLS,
 ) -> DataFrame:
     """`source_id`, `vertex_id`, `kind` and `score` for every source and vertex.
 
@@ -167,13 +148,19 @@ def walk_scores(
         return constant_rows(graph.links.sparkSession, "source_id bigint, vertex_id bigint, kind string, score double")
     # An id among the concepts' is no subject; it is swapped for one that no vertex has.
     unused_id = graph.first_concept_id + graph.concepts.n_rows
-    starts = np.array([source if source < graph.first_concept_id else unused_id for source in sources])
-    walk = _walk_by_passes if 0 < graph.concepts.n_rows * len(sources) <= max_carried_cells else _walk_by_joins
-    scores = walk(graph, starts, restart, iterations, tolerance)
-    source_ids = F.expr(f"array({', '.join(f'{source}L' for source in sources)})")
-    return scores.select("vertex_id", "kind", F.posexplode("scores").alias("walk", "score")).select(
-        source_ids[F.col("walk")].alias("source_id"), "vertex_id", "kind", "score"
-    )
+    group_size, scored = max(1, group_cells // (graph.concepts.n_rows + 1)), []
+    neighborhoods = graph.neighborhoods(F.col("concept_index").cast("int")).toDF("vertex_id", "kind", "neighbors")
+    with cached(materialize(neighborhoods)) as subjects:
+        for first in range(0, len(sources), group_size):
+            group = sources[first : first + group_size]
+            starts = np.array([source if source < graph.first_concept_id else unused_id for source in group])
+            source_id = F.expr(f"array({', '.join(f'{source}L' for source in group)})[walk] AS source_id")
+            scored.append(
+                _walk_group(graph, subjects, starts, restart, iterations, tolerance)
+                .select("vertex_id", "kind", F.posexplode("scores").alias("walk", "score"))
+                .select(source_id, "vertex_id", "kind", "score")
+            )
+    return union_all(scored)
 
 
 def _significant(score: str, digits: int = 9) -> Column:
