@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlab.operators.graph import PatientGraph, bare_links
-from wardlab.operators.power_iteration import cluster_neighbors, cluster_sets
+from wardlab.operators.power_iteration import cluster_neighbors, cluster_sets, cluster_sets_approx
 from wardlab.operators.similarity import closest_by_overlap, patient_sets
 from wardlab.operators.similarity_search import nearest_neighbors_approx
 from wardlab.operators.walks import closest_by_walk, walk_scores
@@ -12,7 +12,11 @@ from wardlab.sources.graph import GraphExtract
 from wardlab.sources.tables import store_table
 
 DEFAULT_PATIENT = 9
-CLUSTERINGS = {"all": cluster_sets, "nearest": lambda sets: cluster_neighbors(nearest_neighbors_approx(sets))}
+CLUSTERINGS = {
+    "all": cluster_sets,
+    "estimated": cluster_sets_approx,
+    "nearest": lambda sets: cluster_neighbors(nearest_neighbors_approx(sets)),
+}
 
 
 def run(
@@ -25,7 +29,8 @@ def run(
 ) -> DataFrame:
     """Read the four graph CSV files and replace `clusters` in `output_dir`.
 
-    The clusters rest on the `affinities` of 'all' pairs or, for a large population, of each patient's 'nearest'.
+    The clusters rest on the `affinities` of 'all' pairs. A large population can have them 'estimated', or use only
+    those to each patient's 'nearest'; both take about linear time.
     Returns the `top` closest patients per `method`, each with `place`, `score` and their stored `cluster_id`.
     """
     if affinities not in CLUSTERINGS:

@@ -8,19 +8,23 @@ can land on one level by chance, it carries a few independent values through the
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlab.operators.graph import both_ways
 from wardlab.operators.kmeans import N_CLUSTERS, PointSet, assign_nearest, fit_kmeans
 from wardlab.operators.similarity import BLOCK_SIZE, Tile, map_tiles
-from wardlab.plans.storage import Measured, cached, materialize, materialize_observing
+from wardlab.operators.similarity_search import with_signatures
+from wardlab.plans.parallel import spread
+from wardlab.plans.storage import Measured, cached, materialize, materialize_observing, measure
 
 MAX_ITERATIONS = 100
+N_HASHES = 256
 VALUES = ("value1", "value2", "value3", "value4")
 
 # The change has settled when the factor by which the values' spread shrinks moves by less than this share.
@@ -39,16 +43,17 @@ def _stored(values: DataFrame) -> tuple[Measured, float]:
     means = {name: F.expr(f"sum(affinity * {name}) / sum(affinity)") for name in VALUES}
     mean_square = F.expr(f"sum(affinity * ({' + '.join(f'{name} * {name}' for name in VALUES)})) / sum(affinity)")
     rows, seen = materialize_observing(values, n=F.count("*"), mean_square=mean_square, **means)
-    spread = sqrt(max(seen["mean_square"] - sum(seen[name] ** 2 for name in VALUES), 0)) if seen["n"] else 0.0
-    if spread:
-        rows = rows.withColumns({name: (F.col(name) - seen[name]) / spread for name in VALUES})
-    return Measured(rows, seen["n"], seen["n"] * VALUE_ROW_BYTES), spread
+    deviation = sqrt(max(seen["mean_square"] - sum(seen[name] ** 2 for name in VALUES), 0)) if seen["n"] else 0.0
+    if deviation:
+        rows = rows.withColumns({name: (F.col(name) - seen[name]) / deviation for name in VALUES})
+    return Measured(rows, seen["n"], seen["n"] * VALUE_ROW_BYTES), deviation
 
 
-def _cluster(
-    patients: DataFrame, pull: Callable[[Measured], DataFrame], k: int, max_iterations: int, seed: int
-) -> DataFrame:
-    """`pull` gives rows of a patient, an `affinity` to some others, and those others' values times that affinity."""
+def _embed(patients: DataFrame, pull: Callable[[Measured], DataFrame], max_iterations: int, seed: int) -> Measured:
+    """The settled values, as a `point`, and the total `affinity` of everyone who has any.
+
+    `pull` gives rows of a patient, an `affinity` to some others, and those others' values times that affinity.
+    """
     draws = (f"double(xxhash64(patient_id, {seed}L, '{name}')) AS {name}" for name in VALUES)
     means = [F.expr(f"sum({name}) / sum(affinity) AS {name}") for name in VALUES]
     values, _ = _stored(patients.selectExpr("patient_id", "1D AS affinity", *draws))
@@ -62,8 +67,12 @@ def _cluster(
     # A hub and its followers can swap values at every step, which cancels out in the sum of the last two steps.
     last_two = earlier.rows.alias("earlier").join(values.rows.alias("last"), "patient_id")
     point = f"array({', '.join(f'earlier.{name} + {shrinkage}D * last.{name}' for name in VALUES)}) AS point"
-    points = PointSet.of(last_two.selectExpr("patient_id", point), values.n_rows)
-    return assign_nearest(points.rows, fit_kmeans(points, k, seed=seed)).select("patient_id", "cluster_id")
+    return replace(values, rows=last_two.selectExpr("patient_id", point, "last.affinity"))
+
+
+def _cluster(embedded: DataFrame, n_patients: int, k: int, seed: int, *keep: str | Column) -> DataFrame:
+    points = PointSet.of(embedded, n_patients)
+    return assign_nearest(points.rows, fit_kmeans(points, k, seed=seed)).select("patient_id", "cluster_id", *keep)
 
 
 def cluster_pairs(
@@ -85,7 +94,8 @@ def cluster_pairs(
         return valued.selectExpr("patient_id", "affinity", *(f"affinity * {name} AS {name}" for name in VALUES))
 
     with cached(affinities):
-        return _cluster(affinities.select("patient_id").distinct(), pull, k, max_iterations, seed)
+        embedded = _embed(affinities.select("patient_id").distinct(), pull, max_iterations, seed)
+    return _cluster(embedded.rows, embedded.n_rows, k, seed)
 
 
 def cluster_neighbors(neighbors: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
@@ -96,7 +106,8 @@ def cluster_neighbors(neighbors: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
 def _pull_within(tile: Tile) -> pa.Table:
     tables = []
     for own, other, matrix in tile.directions():
-        weighted = matrix @ np.column_stack([np.ones(other.num_rows), *(other[name] for name in VALUES)])
+        values = np.column_stack([np.ones(other.num_rows), *(other[name] for name in VALUES)])
+        weighted = matrix @ (values * other["copies"].to_numpy()[:, None])
         tables.append(pa.table([own["patient_id"], *weighted.T], names=["patient_id", "affinity", *VALUES]))
     return pa.concat_tables(tables)
 
@@ -110,15 +121,43 @@ def cluster_sets(
 ) -> DataFrame:
     """`cluster_pairs` on the Jaccard similarities of all pairs of `patient_sets`, without making a row of any pair.
 
-    Each tile of the similarity matrix is worked out in place and multiplied with its patients' values.
+    Patients with the same set start from the same values and keep them alike, so each distinct set is carried once,
+    under its first patient. Each tile of the similarity matrix is worked out in place and multiplied with the values.
     """
     schema = f"patient_id bigint, affinity double, {', '.join(f'{name} double' for name in VALUES)}"
+    by_set = sets.rows.where("size(concepts) > 0").groupBy("concepts")
+    distinct = materialize(by_set.agg(F.min("patient_id").alias("patient_id"), F.count("*").alias("copies")))
 
     def pull(values: Measured) -> DataFrame:
-        valued = sets.rows.join(values.lookup("patient_id", *VALUES), "patient_id")
-        return map_tiles(valued, values.n_rows, _pull_within, schema, block_size).where("affinity > 0")
+        valued = distinct.join(values.lookup("patient_id", *VALUES), "patient_id")
+        from_copies = valued.selectExpr("patient_id", *(f"(copies - 1) * {factor}" for factor in ("1D", *VALUES)))
+        return map_tiles(valued, values.n_rows, _pull_within, schema, block_size).union(from_copies).where("affinity > 0")
+
+    embedded = distinct.join(_embed(distinct, pull, max_iterations, seed).lookup("patient_id", "point"), "patient_id")
+    points = sets.rows.join(embedded.select("concepts", "point"), "concepts").select("patient_id", "point")
+    return _cluster(points, sets.n_rows, k, seed)
 
-    return _cluster(sets.rows, pull, k, max_iterations, seed)
+
+def cluster_sets_approx(
+    sets: Measured, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = 0, n_hashes: int = N_HASHES
+) -> DataFrame:
+    """`cluster_sets` in linear time, with each patient's estimated `total_similarity` to all others.
+
+    The similarity of two patients is the chance that a MinHash puts them in the same bucket. So a similarity-weighted
+    sum over all others is estimated by the sum over a patient's bucket mates, averaged over `n_hashes` hashes.
+    """
+    signed = materialize(with_signatures(spread(sets.rows, "patient_id"), n_hashes, seed).drop("concepts"))
+    summed, bucket = ("affinity", *VALUES), F.explode("signature").alias("bucket")
+
+    def pull(values: Measured) -> DataFrame:
+        members = signed.join(values.lookup("patient_id", F.lit(1.0).alias("affinity"), *VALUES), "patient_id")
+        members = members.select("patient_id", *summed, bucket)
+        buckets = members.groupBy("bucket").agg(*(F.sum(name).alias(f"all_{name}") for name in summed))
+        shared = members.join(measure(buckets.where("all_affinity > 1")).lookup("*"), "bucket")
+        return shared.selectExpr("patient_id", *(f"(all_{name} - {name}) / {n_hashes} AS {name}" for name in summed))
+
+    embedded = _embed(signed, pull, max_iterations, seed)
+    return _cluster(embedded.rows, embedded.n_rows, k, seed, F.col("affinity").alias("total_similarity"))
 
 
 def for_all_patients(patients: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ They take the rows of `patient_sets`. Every similarity they return is the true o
 
 from collections.abc import Callable
 from dataclasses import replace
+from itertools import chain
 from math import ceil, log
 
 import numpy as np
@@ -16,10 +17,10 @@ from wardlab.functions.batches import from_matrix, list_sizes, list_values
 from wardlab.functions.vectors import jaccard
 from wardlab.operators.similarity import NEIGHBORS_SCHEMA, Tile, rank_neighbors
 from wardlab.plans.joins import SLICE_ROWS, join_in_slices
-from wardlab.plans.ordering import number_rows, top_rows_per_group
+from wardlab.plans.ordering import number_rows
 from wardlab.plans.parallel import task_count
 from wardlab.plans.passes import apply_model
-from wardlab.plans.storage import Measured, materialize, materialize_observing, measure
+from wardlab.plans.storage import Measured, materialize, measure
 
 # Filters work with a threshold lower by this much, so that floating-point error never loses a pair on the limit.
 SLACK = 1e-9
@@ -27,11 +28,13 @@ SLACK = 1e-9
 # More patients than this with one and the same set are a crowd.
 CROWD_SIZE = 16
 
-AFFORDABLE_BANDS = 256
-WINDOW_SIZE = 384
+# The exact search pairs concepts within classes, and takes one class for about this many concepts to be shared.
+CLASS_SIZE = 32
 
-# A cautious guess at how many times smaller a run of sorted patients gets with each further hash they share.
-HASH_BRANCHING = 12
+BAND_LENGTH = 4
+N_ORDERINGS = 16
+ORDERING_HASHES = 6
+WINDOW_SIZE = 384
 
 
 def _scramble(numbers: np.ndarray) -> np.ndarray:
@@ -138,104 +141,128 @@ def _check_threshold(threshold: float) -> None:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
 
 
+def _class_count(n_shared: int) -> int:
+    """A power of two below the number of concepts that a set must share, or 0 if that number is 1."""
+    return 1 << (n_shared // CLASS_SIZE).bit_length() if n_shared > 1 else 0
+
+
+def _prefix_keys(hashes: np.ndarray, n_shared: int, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a set's hashed concepts, and how many concepts a partner that first meets it there cannot share.
+
+    Of the first `n_classes + 1` concepts that two sets share, two lie in the same class. Such pairs are the keys.
+    """
+    prefix = hashes[: len(hashes) - n_shared + n_classes + 1]
+    if not n_classes:
+        return prefix, np.arange(len(prefix))
+    classes = prefix % n_classes
+    order = np.argsort(classes, stable=True)
+    class_starts = np.searchsorted(classes[order], classes[order])
+    n_earlier = np.arange(len(prefix)) - class_starts
+    second = np.repeat(order, n_earlier)
+    first = order[np.repeat(class_starts + n_earlier - np.cumsum(n_earlier), n_earlier) + np.arange(len(second))]
+    return prefix[first] + prefix[second] + np.uint64(n_classes), second - n_classes
+
+
+def _with_prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
+    """The non-empty sets with their keys as a pair's `smaller` and `larger` side. The smaller sets the classes."""
+
+    def shared_as_smaller(size: int) -> int:
+        return ceil((2 * threshold / (1 + threshold) - SLACK) * size)
+
+    def as_smaller(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        n_shared = shared_as_smaller(len(hashes))
+        return [_prefix_keys(hashes, n_shared, _class_count(n_shared))]
+
+    def as_larger(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        n_shared = ceil((threshold - SLACK) * len(hashes))
+        by_partners = range(shared_as_smaller(n_shared), shared_as_smaller(len(hashes)) + 1)
+        return [_prefix_keys(hashes, n_shared, n_classes) for n_classes in set(map(_class_count, by_partners))]
+
+    def attach(_: tuple, batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes = _scramble(list_values(batch["concepts"]).view(np.uint64))
+        hashed_sets = np.split(hashes, np.cumsum(list_sizes(batch["concepts"]))[:-1])
+        for name, side in (("smaller", as_smaller), ("larger", as_larger)):
+            parts = [side(own) for own in hashed_sets]
+            keys, skipped = map(np.concatenate, zip(*chain.from_iterable(parts)))
+            offsets = np.cumsum([0, *(sum(len(some) for some, _ in own) for own in parts)], dtype=np.int32)
+            cells = pa.StructArray.from_arrays([keys.view(np.int64), skipped], ["key", "skipped"])
+            batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, cells))
+        return batch
+
+    keys = "array<struct<key bigint, skipped bigint>>"
+    schema = f"patient_id bigint, concepts array<bigint>, smaller {keys}, larger {keys}"
+    return apply_model(sets.where("size(concepts) > 0").select("patient_id", "concepts"), (), attach, schema)
+
+
 def similar_pairs(sets: Measured, threshold: float = 0.5, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Exactly the pairs `id1` < `id2` whose `similarity` reaches `threshold`.
 
-    Two such sets must share one of their rarest concepts (Xiao et al., "Efficient similarity joins for near
-    duplicate detection"), so only those are joined on, and hub concepts hardly ever are. The similarity itself is
-    that of the whole sets.
+    Two such sets must share two of their rarest concepts (Wang et al., "Local similarity search for unstructured
+    text"), so the join is on pairs of those, which stay rare even when every single concept has many patients. The
+    similarity itself is that of the whole sets.
     """
     _check_threshold(threshold)
 
-    def rarest(shared_share: float) -> str:
-        return f"transform(slice(concepts, 1, size - int(ceil({shared_share - SLACK}D * size)) + 1), (c, i) -> (c, i))"
-
     def search(sets: Measured) -> DataFrame:
-        outlines = sets.rows.select(*_outline(), "concepts")
-        smaller, larger = rarest(2 * threshold / (1 + threshold)), rarest(threshold)
-        return _pairs_sharing_a_key(sets, outlines, smaller, larger, threshold, slice_rows)
+        outlines = materialize(_with_prefix_keys(sets.rows, threshold).select(*_outline(), "smaller", "larger"))
+        return _pairs_sharing_a_key(sets, outlines, "smaller", "larger", threshold, slice_rows)
 
     return _searching_crowds_once(sets, search, slice_rows)
 
 
-def _tries_needed(hit_chance: float, miss_rate: float) -> int:
-    return 1 if hit_chance == 1 else ceil(log(miss_rate) / log(1 - hit_chance))
-
-
-def _banding(n_patients: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number and length of bands. Longer bands keep a large population's strangers apart, but it takes more."""
-    length = max(3, ceil(log(max(n_patients, 1), HASH_BRANCHING)) - 1)
-    while length > 1 and _tries_needed(threshold**length, miss_rate) > AFFORDABLE_BANDS:
-        length -= 1
-    return _tries_needed(threshold**length, miss_rate), length
-
-
 def similar_pairs_approx(
-    sets: Measured, threshold: float = 0.5, miss_rate: float = 0.03, seed: int = 0, slice_rows: int = SLICE_ROWS
+    sets: Measured,
+    threshold: float = 0.5,
+    miss_rate: float = 0.03,
+    band_length: int = BAND_LENGTH,
+    seed: int = 0,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Nearly all pairs that reach `threshold`, found through bands of their MinHash signatures.
 
     A pair right on the threshold is missed with chance `miss_rate`, closer pairs ever more rarely, equal sets never.
+    Each unit of `band_length` cuts the comparisons of strangers by the factor of their similarity, and takes
+    `1 / threshold` times as many bands; raise it by one for every tenfold growth beyond a million patients.
     """
     _check_threshold(threshold)
-    n_bands, length = _banding(sets.n_rows, threshold, miss_rate)
+    n_bands = 1 if threshold == 1 else ceil(log(miss_rate) / log(1 - threshold**band_length))
 
     def search(sets: Measured) -> DataFrame:
-        bands = F.transform(_signature_parts(n_bands, length), lambda band: F.xxhash64(band)).alias("bands")
-        outlines = materialize(with_signatures(sets.rows, n_bands * length, seed).select(*_outline(), bands))
+        bands = F.transform(_signature_parts(n_bands, band_length), lambda band: F.xxhash64(band)).alias("bands")
+        outlines = materialize(with_signatures(sets.rows, n_bands * band_length, seed).select(*_outline(), bands))
         keys = "transform(bands, band -> (band, 0))"
         return _pairs_sharing_a_key(sets, outlines, keys, keys, threshold, slice_rows)
 
     return _searching_crowds_once(sets, search, slice_rows)
 
 
-def _later_copies(sets: DataFrame, firsts: DataFrame, k: int) -> DataFrame:
-    """The neighbours of patients whose set more than `k` smaller ids have too: the `k` smallest of those."""
-    crowds = (
-        firsts.groupBy("concepts")
-        .agg(F.sort_array(F.collect_list("patient_id")).alias("first_ids"))
-        .where(F.size("first_ids") > k)
-    )
-    return (
-        sets.join(measure(crowds).lookup("*"), "concepts")
-        .where(F.col("patient_id") > F.array_max("first_ids"))
-        .selectExpr("patient_id", f"explode(slice(first_ids, 1, {k})) AS neighbor_id", "1D AS similarity")
-    )
-
-
 def nearest_neighbors_approx(
-    sets: Measured, k: int = 10, miss_rate: float = 0.03, seed: int = 0, window_size: int = WINDOW_SIZE
+    sets: Measured, k: int = 10, n_orderings: int = N_ORDERINGS, seed: int = 0, window_size: int = WINDOW_SIZE
 ) -> DataFrame:
     """Up to `k` close patients for every patient, in time nearly linear in their number.
 
-    Sorting by MinHash signature puts similar patients near each other. The patients are sorted by several
-    signatures, each order is cut into windows of `window_size`, and every window is searched exactly. There are
-    enough orders for a pair of similarity one half to be missed with about the chance `miss_rate`.
+    Sorting by MinHash signature puts similar patients near each other. The ids are sorted by `n_orderings`
+    signatures, each order is cut into windows of `window_size`, and every window is searched exactly. Time and
+    recall grow with both numbers; to keep the recall, double the orderings for every tenfold population.
     """
-    depth = 1 + log(max(sets.n_rows / (window_size * HASH_BRANCHING), 1), HASH_BRANCHING)
-    n_orders = 1 if sets.n_rows <= window_size else _tries_needed(0.5**depth, miss_rate)
-    n_hashes = ceil(depth) + 2
-
-    # Of patients with one and the same set, only the first few can be anyone's nearest.
-    copies = top_rows_per_group(sets.rows.where("size(concepts) > 0"), "concepts", ["patient_id"], k + 1)
-    firsts, seen = materialize_observing(copies, n_patients=F.count("*"), n_crowds=F.count_if(F.col("place") > k))
 
-    orders = with_signatures(firsts, n_orders * n_hashes, seed).select(
-        "patient_id", "concepts", F.posexplode(_signature_parts(n_orders, n_hashes)).alias("ordering", "sort_key")
-    )
-    placed = number_rows(orders, ["ordering", "sort_key", "patient_id"], "position")
-    window = F.expr(f"(position - ordering * {seen['n_patients']}L) div {window_size} AS window")
-
-    def search(members: pa.Table) -> pa.Table:
+    def search_window(members: pa.Table) -> pa.Table:
         members = members.sort_by("patient_id")
         return Tile(members, members).nearest(k)
 
-    candidates = (
-        placed.rows.select("ordering", window, "patient_id", "concepts")
-        .repartition(task_count(firsts.sparkSession, placed.n_rows, fewest=2_000, most=500_000), "ordering", "window")
-        .groupBy("ordering", "window")
-        .applyInArrow(search, NEIGHBORS_SCHEMA)
-    )
-    if seen["n_crowds"]:
-        candidates = candidates.union(_later_copies(sets.rows, firsts, k))
-    return rank_neighbors(candidates.repartition("patient_id").distinct(), k)
+    def search(firsts: DataFrame, n_patients: int) -> DataFrame:
+        parts = F.posexplode(_signature_parts(n_orderings, ORDERING_HASHES)).alias("ordering", "hashes")
+        orders = with_signatures(firsts, n_orderings * ORDERING_HASHES, seed).select("patient_id", parts)
+        bits = 63 // ORDERING_HASHES
+        sort_key = f"aggregate(hashes, 0L, (key, hash) -> shiftleft(key, {bits}) | (hash & {(1 << bits) - 1})) AS key"
+        placed = number_rows(orders.selectExpr("patient_id", "ordering", sort_key), ["ordering", "key", "patient_id"], "at")
+        windows = placed.rows.selectExpr("patient_id", "ordering", f"(at - ordering * {n_patients}L) div {window_size} AS window")
+        candidates = (
+            windows.join(sets.lookup("patient_id", "concepts"), "patient_id")
+            .repartition(task_count(firsts.sparkSession, placed.n_rows, fewest=2_000, most=500_000), "ordering", "window")
+            .groupBy("ordering", "window")
+            .applyInArrow(search_window, NEIGHBORS_SCHEMA)
+        )
+        return candidates.repartition("patient_id").distinct()
+
+    return rank_neighbors(sets, k, search)
