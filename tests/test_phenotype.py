@@ -1,10 +1,11 @@
 """The phenotype rules, on made-up patients who are named for what sets them apart."""
 
 from tests.comparison import assert_rows, rows_of
+from wardlab.operators import diabetes_rules as rules
 from wardlab.operators import features, phenotype
 from wardlab.queries import phenotyping
 from wardlab.queries.features import all_features, read_candidates
-from wardlab.sources.clinic import ClinicExtract
+from wardlab.sources.clinic import ClinicExtract, clean_diagnostics
 
 
 def test_each_case_rule(spark, awkward_dir):
@@ -62,3 +63,25 @@ def test_the_members_of_a_hot_encounter_id_are_split_over_tasks(spark, empty_dir
     for result in (features.build_features(extract.records()), phenotype.extract_evidence(extract)):
         assert len(result.toArrow()["patient_id"].unique()) == 60_000
         assert "SortMergeJoin(skew=true)" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_diagnoses_of_a_flooded_encounter_are_spread_over_tasks(spark):
+    encounters = spark.range(9_000).selectExpr("'E' AS encounter_id", "string(id) AS member_id", "'' AS encounter_datetime")
+    codes = spark.range(9_000).selectExpr("'E' AS encounter_id", "string(id % 300) AS code")
+    joined = clean_diagnostics(encounters, codes)
+    per_task = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(per_task) == 9_000**2 and max(per_task) < 0.4 * sum(per_task)
+
+
+def test_the_rule_lists_hold_the_clinical_criteria():
+    """The expected names are spelled out here, by drug class, apart from the library's lists."""
+    insulins = ["lantus", "insulin,ultralente", *(f"insulin {kind}" for kind in "reg nph lente aspart detemir glargine".split())]
+    sulfonylureas = """acetohexamide chlorpropamide diabinese diabinase diabanase tolazamide tolbutamide glipizide
+        glucotrol glyburide diabeta diabetamide glynase micronase glimepiride amaryl"""
+    others = """metformin repaglinide prandin nateglinide pioglitazone actos rosiglitazone avandia troglitazone
+        acarbose miglitol sitagliptin exenatide"""
+    pregnancy = ["648", *(f"648.{kind}{episode}" for kind in "08" for episode in "1234")]
+    glucose = ["790.2", "790.21", "790.22", "790.29", "791.5"]
+    assert set(rules.TYPE1_DRUGS) == set(insulins)
+    assert set(rules.TYPE2_DRUGS) == {*sulfonylureas.split(), "glucotrol xl", "glucatrol ", *others.split()}
+    assert set(rules.RELATED_CODES) == {*pregnancy, *glucose, "256.4", "277.7", "V77.1"}

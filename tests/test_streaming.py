@@ -66,6 +66,16 @@ def test_phenotype_labels_with_diagnoses_before_and_after_their_encounters(spark
     )
 
 
+def test_repeated_listings_of_an_encounter_add_no_matches(spark, tmp_path):
+    listings = [("E1", f"M{number % 2}", f"2020-01-{1 + number % 28:02}T00:00:00Z") for number in range(200)]
+    tables = {"encounters": listings, "encounter_dx": [("E1", "250.00")] * 50, "med_orders": [], "lab_results": []}
+    for table, rows in tables.items():
+        write_parquet(tmp_path / table / "0.parquet", table, rows)
+    labels = follow.run(spark, "phenotype-labels", str(tmp_path), f"{tmp_path}/output", state_partitions=2, salts=7)
+    assert_rows(labels, [("M0", 1), ("M1", 1)])
+    assert spark.read.parquet(f"{tmp_path}/output/diagnosis_evidence").count() == 2
+
+
 def test_every_segment_is_scored_exactly_once(spark, awkward_dir, tmp_path):
     model_path = f"{awkward_dir}/network_weights.parquet"
     totals = follow_in_halves(spark, tmp_path, "signal-evaluation", {"eeg_segments": 0}, model_path=model_path)

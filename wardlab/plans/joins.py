@@ -9,14 +9,16 @@ SLICE_ROWS = 4096
 
 
 def join_in_slices(
-    left: DataFrame, right: DataFrame, key: str, n_tasks: int, slice_rows: int = SLICE_ROWS
+    left: DataFrame, right: DataFrame, key: str, n_tasks: int | None = None, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Inner join on `key`, the only column name that the sides share.
 
     Adaptive execution splits a key by its bytes, but the work on it is the product of its two row counts. So a key
     with more than `slice_rows` rows on either side is salted into a grid: each side is cut into slices, and every
-    slice meets every slice of the other side in a cell of its own. Other keys are not copied.
+    slice meets every slice of the other side in a cell of its own. Other keys are not copied. The cells are dealt
+    to `n_tasks` tasks, by default the number of shuffle partitions.
     """
+    n_tasks = n_tasks or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     hot = measure(
         sides.groupBy(key)

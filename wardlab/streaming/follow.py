@@ -29,14 +29,18 @@ def run(
     state_partitions: int = 0,
     model_path: str = "",
     network: str = "mlp",
+    salts: int = phenotype_labels.ENCOUNTER_SALTS,
 ) -> DataFrame:
     """Follow lab-means, phenotype-labels, graph-links, cluster-centers or signal-evaluation (which needs a model).
 
     With an `interval` such as '5 minutes' it runs until stopped. Without one it catches up and returns the table.
+    phenotype-labels spreads each encounter id over `salts` tasks; the first start fixes that number for good.
     """
     if table not in STREAMS:
         raise ValueError(f"unknown table {table!r}; choose one of {', '.join(STREAMS)}")
     stream, options = STREAMS[table], {}
+    if stream is phenotype_labels:
+        options = {"salts": salts}
     if stream is cluster_centers:
         options = {"initial": RunningCenters.random(N_COMPONENTS)}
     if stream is signal_evaluation:

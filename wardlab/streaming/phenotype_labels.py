@@ -13,8 +13,8 @@ from wardlab.sources import clinic
 from wardlab.sources.upsert_table import UpsertTable
 from wardlab.streaming.runner import Inbox, Runner
 
-# The members listed under one encounter id are spread over this many state keys.
-ENCOUNTER_SALTS = 2
+# The members listed under one encounter id are spread over this many state keys. Each salt copies the flags.
+ENCOUNTER_SALTS = 4
 
 
 def table(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -29,7 +29,7 @@ def _diagnosis_evidence(encounters: DataFrame, encounter_dx: DataFrame, salts: i
     """
     own_salt = F.pmod(F.hash("patient_id"), F.lit(salts)).alias("salt")
     every_salt = F.expr(f"explode(sequence(0, {salts - 1})) AS salt")
-    members = clinic.clean_encounters(encounters).select("encounter_id", "patient_id", own_salt)
+    members = clinic.clean_encounters(encounters).select("encounter_id", "patient_id").distinct().select("*", own_salt)
     flags = phenotype.encounter_flags(clinic.clean_codes(encounter_dx))
     return members.join(flags.select("*", every_salt), ["encounter_id", "salt"]).drop("encounter_id", "salt")
 
