@@ -78,10 +78,10 @@ def test_signal_rows_without_ids_are_numbered_in_file_order(spark, configure, tm
     assert [(*row.samples, row.label + 1) for row in found if row.split_name == "test"] == lines
 
 
-def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], "key int, value int", snapshot_every=3)
+def test_upserts_replace_by_key_across_merges(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], "key int, value int", fan_in=2)
     expected, history = {}, []
-    for version in range(5):
+    for version in range(7):
         history.append(dict(expected))
         changes = {0: version, None: version, version + 1: -version}
         table.upsert(constant_rows(spark, table.schema, changes.items()), table.next_version())
@@ -89,6 +89,7 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
         assert_rows(table.read(), expected.items())
     for version, state in enumerate(history):
         assert_rows(table.read(before=version), state.items())
+    assert_rows(spark.read.parquet(f"{tmp_path}/merged/5").select("key"), zip([None, 0, 5, 6]))
 
 
 def test_an_unfinished_upsert_is_invisible_and_can_be_repeated(spark, tmp_path):

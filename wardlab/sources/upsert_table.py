@@ -1,8 +1,9 @@
 """Upserts on plain Parquet, at a cost that follows the size of the change and not that of the table.
 
-Each upsert is a numbered folder of changed rows, and a read takes every key's newest row. Now and then the whole
-table is written out as a snapshot, so that reads stay short. A folder counts only once Spark has marked it complete,
-and writing a number again replaces that folder, so an interrupted writer can simply repeat its last upsert.
+Each upsert is a numbered folder of changed rows, and a read takes every key's newest row. To keep reads short, every
+`fan_in` upserts are merged into one folder, every `fan_in` of those into one again, and so on; a row is thus rewritten
+a logarithmic number of times. A folder counts only once Spark has marked it complete, and writing a number again
+replaces that folder, so an interrupted writer can simply repeat its last upsert.
 """
 
 from collections.abc import Sequence
@@ -12,50 +13,54 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlab.plans.parallel import constant_rows, union_all
-from wardlab.plans.storage import matching_paths
+from wardlab.plans.storage import complete_versions, write_version
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table at `path` with one row per `key` and a single writer. Folders before the last snapshot may be expired."""
+    """A table at `path` with one row per `key` and a single writer. Folders that a merge covers may be expired."""
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: str
-    snapshot_every: int = 32
+    fan_in: int = 32
 
-    def _versions(self, part: str, before: int | None = None) -> list[int]:
-        versions = (
-            int(marker.split("/")[-2]) for marker in matching_paths(self.spark, f"{self.path}/{part}/*/_SUCCESS")
-        )
-        return sorted(version for version in versions if before is None or version < before)
+    def _versions(self, part: str) -> list[int]:
+        return complete_versions(self.spark, f"{self.path}/{part}")
 
-    def _write(self, rows: DataFrame, part: str, version: int) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{part}/{version}")
-
-    def _read(self, part: str, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{part}/{version}")
+    def _span(self, version: int) -> int:
+        """How many upserts, up to this one, are merged after it."""
+        span = 1
+        while (version + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
 
     def next_version(self) -> int:
-        return max(self._versions("changes") + self._versions("snapshots"), default=-1) + 1
+        return max(self._versions("changes") + self._versions("merged"), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace `rows`, at most one per key. The signature is that of a `foreachBatch` function."""
-        self._write(rows, "changes", version)
-        if (version + 1) % self.snapshot_every == 0 and version not in self._versions("snapshots"):
-            self._write(self.read(before=version + 1), "snapshots", version)
+        write_version(rows.write, f"{self.path}/changes", version)
+        if (span := self._span(version)) > 1 and version not in self._versions("merged"):
+            write_version(self._newest_rows(range(version + 1 - span, version + 1)).write, f"{self.path}/merged", version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
-        snapshot = max(self._versions("snapshots", before), default=-1)
-        base = self._read("snapshots", snapshot) if snapshot >= 0 else constant_rows(self.spark, self.schema)
-        later = [version for version in self._versions("changes", before) if version > snapshot]
+        return self._newest_rows(range(self.next_version() if before is None else before))
+
+    def _newest_rows(self, versions: range) -> DataFrame:
+        merged, covered_from, parts = set(self._versions("merged")), versions.stop, []
+        for version in sorted(merged.union(self._versions("changes")), reverse=True):
+            if versions.start <= version < covered_from:
+                part, span = ("merged", self._span(version)) if version in merged else ("changes", 1)
+                parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/{part}/{version}"))
+                covered_from = version + 1 - span
+        *later, base = parts or [constant_rows(self.spark, self.schema)]
         if not later:
             return base
-        changes = union_all(self._read("changes", version).withColumn("version", F.lit(version)) for version in later)
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        newest = changes.withColumn("age", age).where("age = 1").select(*base.columns)
+        changes = union_all(rows.withColumn("age", F.lit(age)) for age, rows in enumerate(later))
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy("age"))
+        newest = changes.withColumn("age", place).where("age = 1").select(*base.columns)
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         return newest.unionByName(base.join(changes, same_key, "left_anti"))
