@@ -3,29 +3,38 @@
 import csv
 from datetime import datetime
 
+import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.brute_force import SavedNetwork
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.tables import AWKWARD, wave_segments, write_csv_file, write_tables
 from wardlab.__main__ import main
 from wardlab.jobs import (
+    cohort_assignment,
     cohort_clustering,
+    cohort_fit,
     extract_validation,
     mortality_baseline,
     mortality_etl,
+    mortality_evaluation,
     mortality_prediction,
     mortality_submission,
     patient_graph,
     patient_similarity,
     phenotype_export,
     seizure_classification,
+    signal_scoring,
+    signal_training,
     visit_merge,
 )
 from wardlab.plans.parallel import constant_rows
 from wardlab.queries import clustering, features_sql, graph_sql, mortality_sql, phenotyping_sql, similarity_sql
 from wardlab.sources import clinic, graph, stays
-from wardlab.sources.tables import COLUMNS, SPLITS
+from wardlab.sources.signals import CLASS_NAMES
+from wardlab.sources.tables import COLUMNS, SAMPLE_COLUMNS, SPLITS
+from wardlab.sources.weights import read_weights
 
 
 def write_stays(folder, **tables):
@@ -46,6 +55,16 @@ def write_signals(folder, segments):
     return str(folder)
 
 
+def newest(model_folder):
+    return max(model_folder.iterdir(), key=lambda version: int(version.name))
+
+
+def write_labs(folder, labs):
+    for name, file in clinic.CSV_FILES.items():
+        write_csv_file(folder / file, COLUMNS[name], labs if name == "lab_results" else [])
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def delivery(tmp_path_factory):
     folder = tmp_path_factory.mktemp("delivery")
@@ -188,7 +207,7 @@ def test_signal_classifiers_learn_waves_and_score_with_the_saved_best_model(spar
     ).collect()
     output = tmp_path / network.lower()
     assert len(predictions) == 100 and sum(row.label == row.predicted for row in predictions) >= 80
-    saved, samples = SavedNetwork(output / "model", network.lower()), {row[0]: row[2:-1] for row in segments}
+    saved, samples = SavedNetwork(newest(output / "model"), network.lower()), {row[0]: row[2:-1] for row in segments}
     assert predictions[0].probabilities == pytest.approx(saved.probabilities(samples[predictions[0].segment_id]))
     history = spark.read.parquet(f"{output}/history").where("split_name = 'validation'").orderBy("epoch").collect()
     assert {row.best_epoch for row in predictions} == {max(history, key=lambda row: row.accuracy).epoch}
@@ -203,6 +222,79 @@ def test_signal_training_needs_a_known_network_and_validation_rows(spark, tmp_pa
         seizure_classification.run(spark, folder, folder, "mlp")
 
 
+def test_cohorts_are_fitted_in_one_run_and_assigned_in_another(spark, tmp_path):
+    rng, model_dir = np.random.default_rng(0), f"{tmp_path}/model"
+    fitted, new = rng.normal(size=(30, 4)).round(3), rng.normal(size=(5, 4)).round(3)
+
+    def labs(values, time):
+        return [(f"M{patient}", time, f"test {test}", value) for (patient, test), value in np.ndenumerate(values)]
+
+    early = [*labs(fitted, "2022-12-31T23:59:59Z"), *labs(100 * new, "2023-01-01T00:00:00Z"), *labs(new, "unknown")]
+    centers = rows_of(cohort_fit.run(spark, write_labs(tmp_path / "early", early), model_dir, before="2023-01-01"))
+    later = write_labs(tmp_path / "later", [*labs(new, ""), ("M0", "", "novel", 1), ("M5", "", "novel", 1)])
+    _, n_unknown, points, _, clusters, _ = zip(*rows_of(cohort_assignment.run(spark, later, model_dir, str(tmp_path))))
+    _, components = brute_force.principal_components(brute_force.standardized(fitted))
+    expected = brute_force.standardized(np.vstack([new, np.zeros(4)]), fitted) @ components
+    np.testing.assert_allclose(np.abs(points), np.abs(expected), atol=1e-9)
+    assert n_unknown == (1, 0, 0, 0, 0, 1)
+    assert list(clusters) == brute_force.nearest_center(np.array(points), np.array([*dict(centers).values()])).tolist()
+
+    cohort_fit.run(spark, write_labs(tmp_path / "few", labs(new[:2], "")), model_dir)
+    assert_rows(cohort_assignment.run(spark, later, model_dir, str(tmp_path)), [])
+
+
+def test_unlabelled_files_are_scored_whatever_their_column_order(spark, awkward_dir, tmp_path):
+    segments, header = [(row[0], *row[2:-1]) for row in wave_segments(3)], ("segment_id", *SAMPLE_COLUMNS)
+    write_csv_file(tmp_path / "in" / "ward 1%.csv", header, [*segments[:2], (99, None, "NaN", "-inf", *segments[0][4:])])
+    write_csv_file(tmp_path / "in" / "ward 2.csv", header[::-1], [segments[2][::-1]])
+    model = f"{awkward_dir}/network_weights.parquet"
+    chances = {segment: SavedNetwork(model, "cnn").probabilities(samples) for segment, *samples in segments}
+    expected = [("cnn", key, 0, np.argmax(own), CLASS_NAMES[np.argmax(own)], own) for key, own in chances.items()]
+    predictions = signal_scoring.run(spark, f"{tmp_path}/in", model, str(tmp_path), "CNN")
+    assert_rows(predictions, [*expected, ("cnn", 99, 3, None, None, None)], tolerance=1e-5)
+
+
+def test_resumed_training_equals_an_uninterrupted_run(spark, awkward_dir, tmp_path, with_cores):
+    segments, model = wave_segments(300), f"{awkward_dir}/network_weights.parquet"
+    folder = write_signals(tmp_path, segments)
+    whole = rows_of(signal_training.run(spark, folder, model, f"{tmp_path}/whole", "mlp", last_epoch=3))
+
+    with_cores(3)
+    signal_training.run(spark, folder, model, f"{tmp_path}/resumed", "mlp", last_epoch=2)
+    (tmp_path / "resumed/mlp/state/2/_SUCCESS").unlink()
+    finished = set(tmp_path.glob("resumed/mlp/*/1/*"))
+    assert rows_of(signal_training.run(spark, folder, model, f"{tmp_path}/resumed", "mlp", last_epoch=3)) == whole
+    assert finished <= set(tmp_path.glob("resumed/mlp/*/1/*"))
+    np.testing.assert_equal(*(read_weights(spark, f"{tmp_path}/{run}/mlp/model", "mlp") for run in ("whole", "resumed")))
+
+    best = SavedNetwork(newest(tmp_path / "resumed/mlp/model"), "mlp")
+    validated = [(row[-1] - 1, best.probabilities(row[2:-1])) for row in segments if row[1] == "validation"]
+    best_row = max((row for row in whole if row[1] == "validation"), key=lambda row: row[4])
+    assert best_row[0] > 0 and best_row[3:5] == pytest.approx(brute_force.loss_and_accuracy(validated), rel=1e-4)
+
+
+def test_diverging_training_keeps_its_history_so_far(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(signal_training, "LEARNING_RATE", float("inf"))
+    folder = write_signals(tmp_path, wave_segments(100))
+    with pytest.raises(FloatingPointError):
+        signal_training.run(spark, folder, f"{awkward_dir}/network_weights.parquet", folder, "mlp")
+    assert signal_training.read_history(spark, f"{folder}/mlp", 0).count() == 2
+
+
+def test_the_mortality_report(spark, medium_dir, tmp_path, as_if_large):
+    mortality_etl.store_datasets(stays.StayExtract.from_parquet(spark, medium_dir), str(tmp_path))
+    model, expected = f"{medium_dir}/network_weights.parquet", []
+    network, sequences = SavedNetwork(model, "visit"), sql_rows(mortality_sql.VISIT_SEQUENCES, medium_dir)
+    for split in SPLITS:
+        scored = [(row[2], network.probabilities(row[4])) for row in sequences if row[0] == split and row[2] in (0, 1)]
+        cells = np.bincount([2 * label + (chances[1] > 0.5) for label, chances in scored], minlength=4)
+        auc = brute_force.area_under_curve([round(chances[1], 9) for _, chances in scored], [row[0] for row in scored])
+        expected.append((split, len(scored), *cells, *brute_force.loss_and_accuracy(scored), auc))
+    assert_rows(mortality_evaluation.run(spark, str(tmp_path), model, str(tmp_path)), expected)
+    shares = spark.read.parquet(f"{tmp_path}/confusion_matrix").groupBy("split_name", "label").sum("share")
+    assert_rows(shares, [(split, label, 1.0) for split in SPLITS for label in (0, 1)])
+
+
 def test_the_command_line_passes_options_to_a_job(spark, delivery, tmp_path, capsys):
     main(["patient-similarity", delivery, str(tmp_path), "--patient", "2", "--top", "1", "--affinities", "nearest"])
     cells = [line.replace(" ", "").split("|")[1:5] for line in capsys.readouterr().out.splitlines()]
@@ -212,3 +304,9 @@ def test_the_command_line_passes_options_to_a_job(spark, delivery, tmp_path, cap
 def test_the_command_line_stores_an_analysis(spark, awkward_dir, tmp_path):
     main(["analyze", "diabetes_controls", awkward_dir, str(tmp_path)])
     assert_rows(spark.read.parquet(f"{tmp_path}/diabetes_controls"), [("control",)])
+
+
+def test_what_an_analysis_saves_lands_beside_its_rows(spark, awkward_dir, tmp_path):
+    main(["analyze", "mortality_submission", awkward_dir, str(tmp_path)])
+    written = mortality_submission.read_predictions(spark, f"{tmp_path}/mortality_submission_files")
+    assert_rows(spark.read.parquet(f"{tmp_path}/mortality_submission"), rows_of(written))

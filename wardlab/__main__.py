@@ -5,21 +5,27 @@ Every job is a command whose arguments are those of its `run` function.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from types import ModuleType
 
 from wardlab import analyze
 from wardlab.jobs import (
+    cohort_assignment,
     cohort_clustering,
+    cohort_fit,
     extract_validation,
     mortality_baseline,
     mortality_etl,
+    mortality_evaluation,
     mortality_prediction,
     mortality_submission,
     patient_graph,
     patient_similarity,
     phenotype_export,
     seizure_classification,
+    signal_scoring,
+    signal_training,
     visit_merge,
 )
 from wardlab.session import build_session
@@ -29,14 +35,19 @@ COMMANDS = (
     extract_validation,
     phenotype_export,
     cohort_clustering,
+    cohort_fit,
+    cohort_assignment,
     patient_graph,
     patient_similarity,
     mortality_etl,
     mortality_prediction,
     mortality_submission,
+    mortality_evaluation,
     mortality_baseline,
     visit_merge,
     seizure_classification,
+    signal_training,
+    signal_scoring,
     follow,
     analyze,
 )
@@ -68,6 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wardlab").setLevel(logging.INFO)
     spark, run = build_session(f"wardlab {arguments.pop('command')}"), arguments.pop("run")
     run(spark, **arguments).show(PREVIEW_ROWS)
 

@@ -4,6 +4,7 @@ import csv
 import re
 from collections.abc import Iterable, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +25,30 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
+def _header(spark: SparkSession, path: str | list[str]) -> list[str]:
     first = spark.read.text(path).where("trim(value) <> ''").first()
     if first is None:
         raise ValueError(f"{path} has no header line")
     return next(csv.reader([first.value]))
 
 
-def read_csv(spark: SparkSession, path: str, header: Sequence[str] | None = None) -> DataFrame:
-    """A header CSV file, or a folder of them, as text columns.
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files in and below a folder, grouped by their first line. Only the first block of each file is read."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    headers = (
+        lines.where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+        .select("_metadata.file_path", F.xxhash64("value").alias("line"), F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("line", "place").alias("header"))
+    )
+    groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
+    if not groups:
+        raise ValueError(f"{path} has no header line")
+    return sorted(sorted(map(unquote, group.files)) for group in groups)
+
+
+def read_csv(spark: SparkSession, path: str | list[str], header: Sequence[str] | None = None) -> DataFrame:
+    """A header CSV file, or a folder or list of them, as text columns.
 
     Lines with too few or too many fields are dropped, and empty fields are null. `header` declares the columns;
     without it they are taken from the first line. A file with another header fails the read.

@@ -1,5 +1,6 @@
 """Brain recordings: one-second segments of 178 samples, each of one of five classes."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlab.functions.text import evaluated_once
 from wardlab.plans.ordering import number_rows
 from wardlab.plans.parallel import together, union_all
-from wardlab.sources.delimited import pick_columns, read_csv
+from wardlab.sources.delimited import files_by_header, pick_columns, read_csv
 from wardlab.sources.tables import COLUMNS, SAMPLE_COLUMNS, SPLITS
 
 # The classes in label order: `y` in the files counts them from 1, `label` from 0.
@@ -19,21 +20,36 @@ def signal_file(folder: str, split: str) -> str:
     return f"{folder}/seizure_{split}.csv"
 
 
-def read_signal_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The three splits' CSV files (`X1` to `X178` and `y`, in any order) in the shape of `eeg_segments`.
+def _read_identified(spark: SparkSession, path: str | list[str], id_step: int = 1, first_id: int = 0) -> DataFrame:
+    """CSV lines with their `segment_id`. If there is no such column, they get ids that ascend in file order."""
+    lines = read_csv(spark, path)
+    if "segment_id" in map(str.lower, lines.columns):
+        return lines
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    numbered = number_rows(lines.withColumn("place", place), ["place"], "line").rows
+    return numbered.withColumn("segment_id", F.col("line") * id_step + first_id)
+
+
+def read_signal_files(spark: SparkSession, folder: str, splits: Sequence[str] = SPLITS) -> DataFrame:
+    """The splits' CSV files (`X1` to `X178` and `y`, in any order) in the shape of `eeg_segments`.
 
     If a file has no `segment_id` column, its rows get ids that ascend in file order and differ between splits.
     """
 
     def read(split: str) -> DataFrame:
-        lines = read_csv(spark, signal_file(folder, split))
-        if "segment_id" not in map(str.lower, lines.columns):
-            place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-            lines = number_rows(lines.withColumn("place", place), ["place"], "line").rows
-            lines = lines.withColumn("segment_id", F.col("line") * len(SPLITS) + SPLITS.index(split))
+        lines = _read_identified(spark, signal_file(folder, split), len(SPLITS), SPLITS.index(split))
         return pick_columns(lines.withColumn("split_name", F.lit(split)), COLUMNS["eeg_segments"])
 
-    return union_all(together(spark, *(partial(read, split) for split in SPLITS)))
+    return union_all(together(spark, *(partial(read, split) for split in splits)))
+
+
+def read_unlabelled_signals(spark: SparkSession, path: str) -> DataFrame:
+    """`segment_id` and the sample columns of a CSV file, or of all files in a folder, whatever their column orders."""
+    types = {name: COLUMNS["eeg_segments"][name] for name in ("segment_id", *SAMPLE_COLUMNS)}
+    layouts = files_by_header(spark, path)
+    return union_all(
+        pick_columns(_read_identified(spark, files, len(layouts), number), types) for number, files in enumerate(layouts)
+    )
 
 
 def clean_signals(eeg_segments: DataFrame) -> DataFrame:
