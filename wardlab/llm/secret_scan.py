@@ -35,7 +35,9 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 def _matches(text: str, kinds: Iterable[str]) -> Iterator[Span]:
     for kind in kinds:
         pattern, shortest = PATTERNS[kind]
-        yield from ((kind, *match.span(1)) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= shortest)
+        for match in re.finditer(pattern, text, re.ASCII):
+            if len(match[1]) >= shortest:
+                yield kind, *match.span(1)
 
 
 def _tagged(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple[int, int, int]]:
@@ -78,16 +80,15 @@ def fit_tagger(examples: Sequence[Example]) -> ChainModel:
 def fit_tagger_to_corpus(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int = 0) -> ChainModel:
     """Learn without annotations, from made-up credentials planted in at most `n_examples` excerpts of the corpus.
 
-    What the `assign` and `access` patterns find in an excerpt counts as secret too. An empty corpus gives a tagger
-    that has seen only the planted statements.
+    What the `assign` and `access` patterns find in an excerpt counts as secret too. If the corpus has too few
+    documents, or none, the remaining statements stand alone.
     """
     draw = F.xxhash64("doc_id", whole_text(), F.lit(seed))
     start = F.pmod(draw, F.greatest(F.char_length(whole_text()) - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     drawn = docs.select(draw.alias("draw"), F.substring(whole_text(), start, EXCERPT_CHARS).alias("excerpt"))
-    excerpts = [row.excerpt for row in drawn.orderBy("draw").limit(n_examples).collect()] or [""]
+    excerpts = [row.excerpt for row in drawn.orderBy("draw").limit(n_examples).collect()]
     maker, examples = ExampleMaker(seed), []
-    for number in range(n_examples):
-        excerpt = excerpts[number % len(excerpts)]
+    for excerpt in excerpts + [""] * (n_examples - len(excerpts)):
         if spans := [span[1:] for span in _matches(excerpt, ["assign", "access"])]:
             examples.append((excerpt, spans))
         examples.append(maker.around("" if spans else excerpt))
