@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wardlab.plans.parallel import constant_rows
@@ -49,6 +50,17 @@ def stored_rows(data_dir, table="documents", columns=("doc_id", "text")):
     return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def write_corpus(folder, rows, items=()):
+    """Store documents `(doc_id, text, lang)` and benchmark items `(item_id, text)` as the reports read them."""
+    tables = {
+        "documents": (rows, pa.struct({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})),
+        "benchmark": (items, pa.struct({"item_id": pa.int64(), "text": pa.string()})),
+    }
+    for name, (values, row_type) in tables.items():
+        pq.write_table(pa.Table.from_struct_array(pa.array(values, row_type)), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def in_corpus_order(rows):
     """The distinct documents by id, with null last."""
     return sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
@@ -74,4 +86,4 @@ def _frozen(value):
 def assert_bag(frame, expected):
     found, expected = Counter(map(_frozen, frame.collect())), Counter(map(_frozen, expected))
     differences = [[str(row)[:300] for row in bag][:3] for bag in (found - expected, expected - found)]
-    assert differences == [[], []]
+    assert found == expected, f"unexpected and missing rows: {differences}"

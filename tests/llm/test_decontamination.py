@@ -46,7 +46,8 @@ def test_texts_full_of_ties(spark, as_if_large, width, gram):
 
 def test_nine_shared_words_are_not_enough(spark):
     rows = [(1, prose("item", 9) + " end"), (1, prose("item", 10).upper().replace("É", "é").replace("Ö", "ö"))]
-    kept = drop_contaminated(documents(spark, [*rows, (None, None)]), documents(spark, [(7, prose("item", 30))], ITEM_SCHEMA))
+    benchmark = documents(spark, [(7, prose("item", 30))], ITEM_SCHEMA)
+    kept = drop_contaminated(documents(spark, [*rows, (None, None)]), benchmark)
     assert_bag(kept, [(*rows[0], *CLASHING_COLUMNS), (None, None, *CLASHING_COLUMNS)])
 
 

@@ -23,7 +23,8 @@ def examples(languages):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, [*examples("wxyz"), (1, None, "v"), (2, "12", "v"), (3, "a", None)], LABELLED))
+    useless = [(1, None, "v"), (2, "12", "v"), (3, "a", None)]
+    return fit_language_model(documents(spark, [*examples("wxyz"), *useless], LABELLED))
 
 
 @pytest.mark.parametrize(("n_languages", "distance"), [(2, 1), (4, 4), (5, 8), (12, 12), (60, 15)])

@@ -14,7 +14,7 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 def phrase_places(text):
     words = words_of(text)
-    found = ((start, PHRASES.get(" ".join(words[start : start + size]))) for start in range(len(words)) for size in (3, 4))
+    found = ((at, PHRASES.get(" ".join(words[at : at + size]))) for at in range(len(words)) for size in (3, 4))
     return sorted({(start, label) for start, label in found if label})
 
 

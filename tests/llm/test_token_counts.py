@@ -19,7 +19,7 @@ TRICKY_PIECES = [
 def by_library(file, rows):
     tokenizer = file.load()
     texts = [(doc_id, text or "") for doc_id, text in rows]
-    return [(doc_id, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for doc_id, text in texts]
+    return [(key, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for key, text in texts]
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)

@@ -98,7 +98,8 @@ def fit_chain(
         chances, moves = _expectations(_with_outside(model.scores(numbers)), ends - starts, model.transitions)
         errors = np.tile((truth - chances)[:, 1:].T, len(features))
         by_feature = np.stack([np.bincount(numbers.ravel(), error) for error in errors], axis=1)
-        for values, gradient, total in zip((model.weights, model.transitions), (by_feature, true_moves - moves), squares):
+        gradients = by_feature, true_moves - moves
+        for values, gradient, total in zip((model.weights, model.transitions), gradients, squares):
             gradient -= ridge * values
             total += gradient**2
             values += rate * gradient / np.sqrt(total)

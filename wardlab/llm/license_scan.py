@@ -25,11 +25,8 @@ MIN_MATCH_WORDS = 3
 MAX_GAP_WORDS = 10
 MIN_COVERAGE = 0.75
 
-_FINDINGS = pa.list_(
-    pa.struct(
-        {"label": pa.string(), "is_phrase": pa.bool_(), "start": pa.int64(), "end": pa.int64(), "coverage": pa.float64()}
-    )
-)
+_SPAN = {"start": pa.int64(), "end": pa.int64()}
+_FINDINGS = pa.list_(pa.struct({"label": pa.string(), "is_phrase": pa.bool_(), **_SPAN, "coverage": pa.float64()}))
 
 
 class Finding(NamedTuple):
@@ -77,7 +74,7 @@ class LicenseScanner:
         self.automaton = SuffixAutomaton([sequence.tolist() for sequence in np.split(tokens, words.offsets[1:-1])])
 
     def _stretches(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
-        """The text, start and tokens of each stretch that could hold a match: none spans a pair that no template has."""
+        """The text, start and tokens of each stretch of word pairs that templates have. No match leaves one."""
         tokens = np.asarray(pc.index_in(words.values(), self.vocabulary).fill_null(-1), np.int64)
         pairs = tokens[:-1] << 32 | tokens[1:]
         follows = np.zeros(len(tokens) + 1, bool)

@@ -1,4 +1,4 @@
-"""Reports on a folder with `documents.parquet` and `benchmark.parquet`: one row per document, with digests for texts."""
+"""Reports on a folder with `documents.parquet` and `benchmark.parquet`: a row per document, with digests for texts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -25,11 +25,11 @@ _SPAN = {"start": pa.int32(), "end": pa.int32()}
 _DOCUMENT = {"batch": pa.int32(), "id": pa.int64(), "variant": pa.int64()}
 _RUN = _DOCUMENT | {"start": pa.int32(), "n_windows": pa.int32()}
 _PIECE = pa.schema(_RUN | {"group": pa.int64(), "piece": pa.binary()})
-_SIZES = dict.fromkeys(["doc_id", "n_rows", "n_bytes"], pa.int64())
-_RESULT = pa.schema(_SIZES | {"removed": pa.list_(pa.struct(_SPAN)), "kept": pa.binary()})
+_ROWS = {"doc_id": pa.int64(), "n_rows": pa.int64()}
+_RESULT = pa.schema(_ROWS | {"n_bytes": pa.int64(), "removed": pa.list_(pa.struct(_SPAN)), "kept": pa.binary()})
 
 SUFFIX_SCHEMA = from_arrow_schema(pa.schema(_RUN | {"prefix": pa.binary()}))
-TEXT_SCHEMA = from_arrow_schema(pa.schema(_DOCUMENT | {"doc_id": pa.int64(), "n_rows": pa.int64(), "text": pa.binary()}))
+TEXT_SCHEMA = from_arrow_schema(pa.schema(_DOCUMENT | _ROWS | {"text": pa.binary()}))
 PIECE_SCHEMA = from_arrow_schema(_PIECE)
 REPEAT_SCHEMA = from_arrow_schema(pa.schema(_DOCUMENT | _SPAN))
 RESULT_SCHEMA = from_arrow_schema(_RESULT)

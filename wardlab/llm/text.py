@@ -93,8 +93,8 @@ class Texts:
 
     def spans(self, starts: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
         """The bytes of each span. Spans may overlap."""
-        data = self.data.tobytes()
-        return pa.array([data[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())], pa.binary())
+        data, ends = self.data.tobytes(), starts + sizes
+        return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 @dataclass(frozen=True)
