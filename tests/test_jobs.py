@@ -245,7 +245,8 @@ def test_cohorts_are_fitted_in_one_run_and_assigned_in_another(spark, tmp_path):
 
 def test_unlabelled_files_are_scored_whatever_their_column_order(spark, awkward_dir, tmp_path):
     segments, header = [(row[0], *row[2:-1]) for row in wave_segments(3)], ("segment_id", *SAMPLE_COLUMNS)
-    write_csv_file(tmp_path / "in" / "ward 1%.csv", header, [*segments[:2], (99, None, "NaN", "-inf", *segments[0][4:])])
+    faulty = (99, None, "NaN", "-inf", *segments[0][4:])
+    write_csv_file(tmp_path / "in" / "ward 1%.csv", header, [*segments[:2], faulty])
     write_csv_file(tmp_path / "in" / "ward 2.csv", header[::-1], [segments[2][::-1]])
     model = f"{awkward_dir}/network_weights.parquet"
     chances = {segment: SavedNetwork(model, "cnn").probabilities(samples) for segment, *samples in segments}
@@ -265,7 +266,8 @@ def test_resumed_training_equals_an_uninterrupted_run(spark, awkward_dir, tmp_pa
     finished = set(tmp_path.glob("resumed/mlp/*/1/*"))
     assert rows_of(signal_training.run(spark, folder, model, f"{tmp_path}/resumed", "mlp", last_epoch=3)) == whole
     assert finished <= set(tmp_path.glob("resumed/mlp/*/1/*"))
-    np.testing.assert_equal(*(read_weights(spark, f"{tmp_path}/{run}/mlp/model", "mlp") for run in ("whole", "resumed")))
+    best_models = (read_weights(spark, f"{tmp_path}/{run}/mlp/model", "mlp") for run in ("whole", "resumed"))
+    np.testing.assert_equal(*best_models)
 
     best = SavedNetwork(newest(tmp_path / "resumed/mlp/model"), "mlp")
     validated = [(row[-1] - 1, best.probabilities(row[2:-1])) for row in segments if row[1] == "validation"]

@@ -140,7 +140,8 @@ def test_neither_the_cluster_nor_test_rows_influence_the_model(spark, tmp_path,
         folder = f"{tmp_path}/{n_cores}"
         trained = training.train(constant_rows(spark, schema, own_rows), 2, network, width, folder, n_epochs=2)
         assert_rows(spark.read.parquet(f"{folder}/history"), rows_of(trained.history))
-        runs.append([trained.best_epoch, rows_of(trained.history), read_weights(spark, f"{folder}/model", network.name)])
+        weights = read_weights(spark, f"{folder}/model", network.name)
+        runs.append([trained.best_epoch, rows_of(trained.history), weights])
     np.testing.assert_equal(*runs)
 
 

@@ -1,5 +1,7 @@
 """The phenotype rules, on made-up patients who are named for what sets them apart."""
 
+from pyspark.sql import functions as F
+
 from tests.comparison import assert_rows, rows_of
 from wardlab.operators import diabetes_rules as rules
 from wardlab.operators import features, phenotype
@@ -66,16 +68,18 @@ def test_the_members_of_a_hot_encounter_id_are_split_over_tasks(spark, empty_dir
 
 
 def test_the_diagnoses_of_a_flooded_encounter_are_spread_over_tasks(spark):
-    encounters = spark.range(9_000).selectExpr("'E' AS encounter_id", "string(id) AS member_id", "'' AS encounter_datetime")
-    codes = spark.range(9_000).selectExpr("'E' AS encounter_id", "string(id % 300) AS code")
+    flood = spark.range(9_000)
+    encounters = flood.selectExpr("'E' AS encounter_id", "string(id) AS member_id", "'' AS encounter_datetime")
+    codes = flood.selectExpr("'E' AS encounter_id", "string(id % 300) AS code")
     joined = clean_diagnostics(encounters, codes)
-    per_task = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    per_task = [n_rows for _, n_rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 9_000**2 and max(per_task) < 0.4 * sum(per_task)
 
 
 def test_the_rule_lists_hold_the_clinical_criteria():
     """The expected names are spelled out here, by drug class, apart from the library's lists."""
-    insulins = ["lantus", "insulin,ultralente", *(f"insulin {kind}" for kind in "reg nph lente aspart detemir glargine".split())]
+    kinds = ["reg", "nph", "lente", "aspart", "detemir", "glargine"]
+    insulins = [*(f"insulin {kind}" for kind in kinds), "insulin,ultralente", "lantus"]
     sulfonylureas = """acetohexamide chlorpropamide diabinese diabinase diabanase tolazamide tolbutamide glipizide
         glucotrol glyburide diabeta diabetamide glynase micronase glimepiride amaryl"""
     others = """metformin repaglinide prandin nateglinide pioglitazone actos rosiglitazone avandia troglitazone

@@ -27,7 +27,7 @@ def load(spark: SparkSession, model_dir: str) -> tuple[Projection, np.ndarray]:
 
 
 def run(spark: SparkSession, input_dir: str, model_dir: str, before: str = "") -> DataFrame:
-    """Read the four clinic CSV files, add a version of `projection` and `centers` to `model_dir`, and return the latter.
+    """Read the four clinic CSV files, add a version of `projection` and `centers` to `model_dir`; return the latter.
 
     With `before`, an ISO time that is in UTC unless it says otherwise, only records known to be earlier are used.
     Fewer than three patients give no centres.

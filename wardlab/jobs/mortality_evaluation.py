@@ -20,10 +20,8 @@ RANKED_DECIMALS = 9
 
 def _confusion_matrices(figures: DataFrame) -> DataFrame:
     """Each split's four cells, with their `share` of the label's subjects."""
-    cells = ", ".join(
-        f"{label}, {predicted}, {name}, try_divide({name}, {' + '.join(key for key in CELLS if CELLS[key][0] == label)})"
-        for name, (label, predicted) in CELLS.items()
-    )
+    totals = "true_negatives + false_positives", "false_negatives + true_positives"
+    cells = ", ".join(f"{y}, {guess}, {name}, try_divide({name}, {totals[y]})" for name, (y, guess) in CELLS.items())
     return figures.selectExpr("split_name", f"stack({len(CELLS)}, {cells}) AS (label, predicted, n_subjects, share)")
 
 
@@ -39,7 +37,7 @@ def run(spark: SparkSession, input_dir: str, model_path: str, output_dir: str) -
     decided = {"predicted": (mortality > 0.5).cast("int"), "score": F.round(mortality, RANKED_DECIMALS)}
     scored = materialize(scored.withColumns(decided).drop("probabilities"))
 
-    counts = (F.expr(f"count_if(label = {cell[0]} AND predicted = {cell[1]}) AS {name}") for name, cell in CELLS.items())
+    counts = (F.expr(f"count_if(label = {y} AND predicted = {guess}) AS {name}") for name, (y, guess) in CELLS.items())
     figures = scored.groupBy("split_name").agg(F.count("*").alias("n_subjects"), *counts, *loss_and_accuracy())
     figures = store_table(figures.join(area_under_curve(scored, "split_name"), "split_name"), f"{output_dir}/metrics")
     store_table(_confusion_matrices(figures), f"{output_dir}/confusion_matrix")

@@ -38,7 +38,8 @@ _TABLE_SCHEMA = (
 
 
 def _cells(vectors: DataFrame, *keep: str) -> DataFrame:
-    return vectors.select(*keep, F.inline(F.arrays_zip("feature_indices", "feature_values")).alias("feature_index", "x"))
+    cells = F.arrays_zip("feature_indices", "feature_values")
+    return vectors.select(*keep, F.inline(cells).alias("feature_index", "x"))
 
 
 def _weighted_sums(weight: str, array: str, size: int) -> Column:
@@ -73,7 +74,7 @@ class Projection:
         return _place(vectors, self.table, len(self.table.rows.first().variances), "patient_id", *keep)
 
     def project(self, features: DataFrame) -> DataFrame:
-        """Place any patients in the fitted space. Features that the fit has not seen only add to `n_unknown_features`."""
+        """Place any patients in the fitted space. Features new to the fit only add to `n_unknown_features`."""
         n_unknown = F.expr("int(count_if(feature_index IS NULL)) AS n_unknown_features")
         return self.project_vectors(assemble_vectors(features, self.table, n_unknown), "n_unknown_features")
 

@@ -131,7 +131,8 @@ def cluster_sets(
     def pull(values: Measured) -> DataFrame:
         valued = distinct.join(values.lookup("patient_id", *VALUES), "patient_id")
         from_copies = valued.selectExpr("patient_id", *(f"(copies - 1) * {factor}" for factor in ("1D", *VALUES)))
-        return map_tiles(valued, values.n_rows, _pull_within, schema, block_size).union(from_copies).where("affinity > 0")
+        from_others = map_tiles(valued, values.n_rows, _pull_within, schema, block_size)
+        return from_others.union(from_copies).where("affinity > 0")
 
     embedded = distinct.join(_embed(distinct, pull, max_iterations, seed).lookup("patient_id", "point"), "patient_id")
     points = sets.rows.join(embedded.select("concepts", "point"), "concepts").select("patient_id", "point")

@@ -255,11 +255,14 @@ def nearest_neighbors_approx(
         orders = with_signatures(firsts, n_orderings * ORDERING_HASHES, seed).select("patient_id", parts)
         bits = 63 // ORDERING_HASHES
         sort_key = f"aggregate(hashes, 0L, (key, hash) -> shiftleft(key, {bits}) | (hash & {(1 << bits) - 1})) AS key"
-        placed = number_rows(orders.selectExpr("patient_id", "ordering", sort_key), ["ordering", "key", "patient_id"], "at")
-        windows = placed.rows.selectExpr("patient_id", "ordering", f"(at - ordering * {n_patients}L) div {window_size} AS window")
+        keyed = orders.selectExpr("patient_id", "ordering", sort_key)
+        placed = number_rows(keyed, ["ordering", "key", "patient_id"], "position")
+        window = f"(position - ordering * {n_patients}L) div {window_size} AS window"
+        n_tasks = task_count(firsts.sparkSession, placed.n_rows, fewest=2_000, most=500_000)
         candidates = (
-            windows.join(sets.lookup("patient_id", "concepts"), "patient_id")
-            .repartition(task_count(firsts.sparkSession, placed.n_rows, fewest=2_000, most=500_000), "ordering", "window")
+            placed.rows.selectExpr("patient_id", "ordering", window)
+            .join(sets.lookup("patient_id", "concepts"), "patient_id")
+            .repartition(n_tasks, "ordering", "window")
             .groupBy("ordering", "window")
             .applyInArrow(search_window, NEIGHBORS_SCHEMA)
         )

@@ -37,7 +37,7 @@ def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     lines = spark.read.option("recursiveFileLookup", True).text(path)
     headers = (
         lines.where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-        .select("_metadata.file_path", F.xxhash64("value").alias("line"), F.monotonically_increasing_id().alias("place"))
+        .selectExpr("_metadata.file_path", "xxhash64(value) AS line", "monotonically_increasing_id() AS place")
         .groupBy("file_path")
         .agg(F.min_by("line", "place").alias("header"))
     )

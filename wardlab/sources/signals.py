@@ -47,9 +47,8 @@ def read_unlabelled_signals(spark: SparkSession, path: str) -> DataFrame:
     """`segment_id` and the sample columns of a CSV file, or of all files in a folder, whatever their column orders."""
     types = {name: COLUMNS["eeg_segments"][name] for name in ("segment_id", *SAMPLE_COLUMNS)}
     layouts = files_by_header(spark, path)
-    return union_all(
-        pick_columns(_read_identified(spark, files, len(layouts), number), types) for number, files in enumerate(layouts)
-    )
+    lines = (_read_identified(spark, files, len(layouts), number) for number, files in enumerate(layouts))
+    return union_all(pick_columns(own, types) for own in lines)
 
 
 def clean_signals(eeg_segments: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ class UpsertTable:
         """Insert or replace `rows`, at most one per key. The signature is that of a `foreachBatch` function."""
         write_version(rows.write, f"{self.path}/changes", version)
         if (span := self._span(version)) > 1 and version not in self._versions("merged"):
-            write_version(self._newest_rows(range(version + 1 - span, version + 1)).write, f"{self.path}/merged", version)
+            merged = self._newest_rows(range(version + 1 - span, version + 1))
+            write_version(merged.write, f"{self.path}/merged", version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
