@@ -29,6 +29,7 @@ KINDS = (*PATTERNS, TAGGED)
 
 Span = tuple[str, int, int]
 
+_RANDOM_LOOKING = re.compile("[A-Za-z][0-9]+[A-Za-z]")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -80,19 +81,15 @@ def fit_tagger(examples: Sequence[Example]) -> ChainModel:
 def fit_tagger_to_corpus(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int = 0) -> ChainModel:
     """Learn without annotations, from made-up credentials planted in at most `n_examples` excerpts of the corpus.
 
-    What the `assign` and `access` patterns find in an excerpt counts as secret too. If the corpus has too few
-    documents, or none, the remaining statements stand alone.
+    The rest of an excerpt is taken to be harmless, so one that may hold a real secret is not used. Where excerpts
+    are lacking, the planted statements stand alone.
     """
     draw = F.xxhash64("doc_id", whole_text(), F.lit(seed))
     start = F.pmod(draw, F.greatest(F.char_length(whole_text()) - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     drawn = docs.select(draw.alias("draw"), F.substring(whole_text(), start, EXCERPT_CHARS).alias("excerpt"))
     excerpts = [row.excerpt for row in drawn.orderBy("draw").limit(n_examples).collect()]
-    maker, examples = ExampleMaker(seed), []
-    for excerpt in excerpts + [""] * (n_examples - len(excerpts)):
-        if spans := [span[1:] for span in _matches(excerpt, ["assign", "access"])]:
-            examples.append((excerpt, spans))
-        examples.append(maker.around("" if spans else excerpt))
-    return fit_tagger(examples)
+    harmless = [text for text in excerpts if not (_RANDOM_LOOKING.search(text) or any(_matches(text, ["assign"])))]
+    return fit_tagger([*map(ExampleMaker(seed).around, harmless + [""] * (n_examples - len(harmless)))])
 
 
 def scan_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
