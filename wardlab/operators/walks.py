@@ -87,10 +87,13 @@ def _sum_levels(
     seen = [first]
     while len(seen) < weights.shape[1]:
         seen.append(advance(seen[-1]))
-        sums, errors = zip(*(_forecast(levels, weights) for levels in np.moveaxis(np.array(seen), 2, 0)))
-        reached = seen[-1].T > 0
-        floors = (total[:, mask].min(initial=np.inf) for total, mask in zip(sums, reached))
-        if all(error <= max(tolerance, RELATIVE_ERROR * floor) for error, floor in zip(errors, floors)):
+        sums = []
+        for source in range(first.shape[1]):
+            total, error = _forecast(np.array([levels[:, source] for levels in seen]), weights)
+            if not error <= max(tolerance, RELATIVE_ERROR * total[:, seen[-1][:, source] > 0].min(initial=np.inf)):
+                break
+            sums.append(total)
+        else:
             return np.maximum(np.stack(sums, axis=2), 0)
     return np.tensordot(weights, np.array(seen), axes=1)
 
