@@ -4,6 +4,7 @@ import math
 from datetime import UTC, datetime
 
 import duckdb
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlab.sources.tables import COLUMNS
 
@@ -56,5 +57,5 @@ def sql_rows(statement, data_dir):
 
 def assert_matches_sql(frame, statement, data_dir):
     expected = _run_sql(statement, data_dir)
-    assert frame.columns == expected.column_names
+    assert frame.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_rows(frame, _table_rows(expected))
