@@ -7,6 +7,7 @@ and Raniszewski, 2015); each stands for the run of consecutive windows that chos
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -15,7 +16,16 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlab.llm.blocks import Batches, as_rows, bounded_slices, ranges, run_offsets, text_blocks, whole_groups
+from wardlab.llm.blocks import (
+    Batches,
+    as_rows,
+    bounded_slices,
+    offsets_of,
+    ranges,
+    run_offsets,
+    text_blocks,
+    whole_groups,
+)
 from wardlab.llm.documents import COMPACT_KEY
 from wardlab.llm.text import PADDING, Texts, gram_hashes, window_minima
 
@@ -28,21 +38,41 @@ _PIECE = pa.schema(_RUN | {"group": pa.int64(), "piece": pa.binary()})
 _ROWS = {"doc_id": pa.int64(), "n_rows": pa.int64()}
 _RESULT = pa.schema(_ROWS | {"n_bytes": pa.int64(), "removed": pa.list_(pa.struct(_SPAN)), "kept": pa.binary()})
 
-SUFFIX_SCHEMA = from_arrow_schema(pa.schema(_RUN | {"prefix": pa.binary()}))
+SUFFIX_SCHEMA = from_arrow_schema(pa.schema(_RUN | {"repeated": pa.bool_(), "prefix": pa.binary()}))
 TEXT_SCHEMA = from_arrow_schema(pa.schema(_DOCUMENT | _ROWS | {"text": pa.binary()}))
 PIECE_SCHEMA = from_arrow_schema(_PIECE)
 REPEAT_SCHEMA = from_arrow_schema(pa.schema(_DOCUMENT | _SPAN))
 RESULT_SCHEMA = from_arrow_schema(_RESULT)
 
 STRIDE_BYTES = 1 << 17
-SORTED_WINDOWS = 1 << 13
-REMEMBERED = 1 << 18
+SORTED_WINDOWS = 1 << 15
+REMEMBERED = 1 << 17
+
+
+def _documents(rows: pa.RecordBatch) -> list[tuple]:
+    return list(zip(*(rows[name].to_pylist() for name in DOCUMENT)))
 
 
 def _with_documents(rows: pa.RecordBatch, owners: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: rows[name].take(owners) for name in DOCUMENT} | columns)
 
 
+class _PieceMemory:
+    """The pieces that a task has met lately, each with its earliest place."""
+
+    def __init__(self):
+        self.earliest: dict[bytes, tuple] = {}
+
+    def repeats(self, piece: bytes, place: tuple) -> bool:
+        """Note a piece, and tell whether it is known from an earlier place."""
+        if len(self.earliest) > REMEMBERED:
+            self.earliest.clear()
+        if self.earliest.get(piece, place) < place:
+            return True
+        self.earliest[piece] = place
+        return False
+
+
 @dataclass(frozen=True)
 class SuffixSampling:
     """The lengths of windows and seeds, in bytes."""
@@ -71,27 +101,36 @@ class SuffixSampling:
         """Documents as the unsorted entries of their sparse suffix array.
 
         An entry's `prefix` is its seed. Two equal seeds are enough to show a tie, so those that a task meets again
-        get a serial number appended, which spreads a very frequent seed over all shards.
+        get a serial number appended, which spreads a very frequent seed over all shards. Runs whose piece the task
+        has met at an earlier place need no search. They are joined, numbered too, and marked as `repeated`.
         """
-        met: dict[bytes, int] = {}
+        memory, met, serial = _PieceMemory(), {}, count()
 
-        def prefix(seed: bytes) -> bytes:
-            met[seed] = times = met.get(seed, 0) + 1
-            return seed if times <= 2 else seed + times.to_bytes(4)
+        def prefix(seed: bytes, repeated: bool) -> bytes:
+            met[seed] = times = met.get(seed, 0) + (not repeated)
+            return seed + next(serial).to_bytes(5) if repeated or times > 2 else seed
 
         for block in text_blocks(batches):
-            texts = Texts.of(block["text"])
+            texts, documents = Texts.of(block["text"]), _documents(block)
+            data = texts.data.tobytes()
             for starts, n_windows, positions in self._runs(texts):
                 if len(met) > REMEMBERED:
                     met.clear()
-                seeds = texts.data[positions[:, None] + np.arange(self.seed_length)].view(f"V{self.seed_length}")
-                owners = texts.owners(starts)
+                owners, ends = texts.owners(starts), starts + n_windows + self.min_length - 1
+                offsets = starts - texts.starts[owners]
+                runs = zip(owners.tolist(), offsets.tolist(), starts.tolist(), ends.tolist())
+                known = (memory.repeats(data[start:end], (documents[owner], at)) for owner, at, start, end in runs)
+                repeated = np.fromiter(known, bool, len(starts))
+                edges = run_offsets(owners, np.where(repeated, -1, starts))
+                firsts = edges[:-1]
+                seeds = (data[position : position + self.seed_length] for position in positions[firsts].tolist())
                 yield _with_documents(
                     block,
-                    owners,
-                    start=(starts - texts.starts[owners]).astype(np.int32),
-                    n_windows=n_windows.astype(np.int32),
-                    prefix=pa.array(map(prefix, seeds.ravel().tolist()), pa.binary()),
+                    owners[firsts],
+                    start=offsets[firsts].astype(np.int32),
+                    n_windows=np.diff(offsets_of(n_windows)[edges]).astype(np.int32),
+                    repeated=repeated[firsts],
+                    prefix=pa.array([*map(prefix, seeds, repeated[firsts].tolist())], pa.binary()),
                 )
 
     def cut_pieces(self, batches: Batches, newest_batch: int) -> Batches:
@@ -100,15 +139,14 @@ class SuffixSampling:
         The group is that of the seed, but a crowded seed's pieces are dealt out window by window. A piece that the
         task has already seen at an earlier place is known to repeat, and travels without its text.
         """
-        earliest: dict[bytes, tuple] = {}
+        memory = _PieceMemory()
 
         def cut(document: tuple, text: bytes, start: int, n_windows: int, group: int, crowded: bool) -> Iterator[tuple]:
             piece, place = text[start : start + n_windows + self.min_length - 1], (*document, start)
-            if earliest.setdefault(piece, place) < place:
+            if memory.repeats(piece, place):
                 if document[0] == newest_batch:
                     yield *place, n_windows, hash(place), None
                 return
-            earliest[piece] = place
             if crowded:
                 for window in range(start, start + n_windows):
                     yield from cut(document, text, window, 1, crc32(text[window : window + self.min_length]), False)
@@ -117,17 +155,14 @@ class SuffixSampling:
 
         def pieces() -> Iterator[tuple]:
             for block in text_blocks(batches):
-                documents = list(zip(*(block[name].to_pylist() for name in DOCUMENT)))
-                texts = block["text"].to_pylist()
+                documents, texts = _documents(block), block["text"].to_pylist()
                 ties = [pc.list_parent_indices(block["ties"]), *block["ties"].flatten().flatten()]
                 for owner, *tie in zip(*(np.asarray(column).tolist() for column in ties)):
-                    if len(earliest) > REMEMBERED:
-                        earliest.clear()
                     yield from cut(documents[owner], texts[owner], *tie)
 
         return as_rows(pieces(), _PIECE)
 
-    def _repeated_windows(self, pieces: pa.Array, n_windows: np.ndarray) -> np.ndarray:
+    def _later_equals(self, pieces: pa.Array, n_windows: np.ndarray) -> np.ndarray:
         """Which windows equal an earlier one: its neighbour, once all suffixes are stably sorted to full depth."""
         repeated = np.zeros(n_windows.sum(), bool)
         if len(repeated):
@@ -139,16 +174,24 @@ class SuffixSampling:
             repeated[np.asarray(order[1:].filter(pc.equal(in_order[1:], in_order[:-1])))] = True
         return repeated
 
+    def _repeated_windows(self, pieces: pa.RecordBatch) -> np.ndarray:
+        """Which windows of some whole groups repeat. Only pieces that differ from others of their group are sorted."""
+        n_windows, groups = np.asarray(pieces["n_windows"]), run_offsets(np.asarray(pieces["group"]))
+        numbers = np.asarray(pc.dictionary_encode(pieces["piece"]).indices.fill_null(-1))
+        is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+        has_rivals = np.repeat(np.add.reduceat(is_first, groups[:-1], dtype=int) > 1, np.diff(groups))
+        is_open, repeated = is_first & has_rivals, np.repeat(~is_first, n_windows)
+        repeated[is_open.repeat(n_windows)] = self._later_equals(pieces["piece"].filter(is_open), n_windows[is_open])
+        return repeated
+
     def find_repeats(self, batches: Batches) -> Batches:
         """Pieces, sorted by group and place, as the byte ranges that their repeated windows cover."""
         for rows, offsets in whole_groups(batches, "group"):
             group_windows = np.add.reduceat(np.asarray(rows["n_windows"]), offsets[:-1])
             for groups in bounded_slices(group_windows, SORTED_WINDOWS):
                 pieces = rows[offsets[groups.start] : offsets[groups.stop]]
-                n_windows, is_open = np.asarray(pieces["n_windows"]), np.asarray(pieces["piece"].is_valid())
+                n_windows, repeated = np.asarray(pieces["n_windows"]), self._repeated_windows(pieces)
                 owners = np.repeat(np.arange(len(n_windows)), n_windows)
-                repeated = np.ones(len(owners), bool)
-                repeated[is_open[owners]] = self._repeated_windows(pieces["piece"].drop_null(), n_windows[is_open])
                 starts, runs = ranges(np.asarray(pieces["start"]), n_windows), run_offsets(owners, repeated)
                 first, last = (edge[repeated[runs[:-1]]] for edge in (runs[:-1], runs[1:] - 1))
                 ends = starts[last] + self.min_length

@@ -99,7 +99,8 @@ class SuffixIndex:
             entries = texts.mapInArrow(self.sampling.sample, SUFFIX_SCHEMA)
             tables.write(new, _SUFFIXES, self._sharded(entries, _SUFFIXES))
             ties = self._merge_scan(tables.read(levels, _SUFFIXES), batch)
-            repeats = self._compare_in_full(ties, tables.read(levels, _TEXTS), batch)
+            found = self._compare_in_full(ties, tables.read(levels, _TEXTS), batch)
+            repeats = self._gather(found, tables.read([new], _SUFFIXES))
             levels = tables.merge_equal_sizes(levels)
         manifest = {"sampling": asdict(self.sampling), "n_shards": self.n_shards, "levels": [*map(asdict, levels)]}
         commit_manifest(self.spark, self.folder, batch + 1, manifest)
@@ -127,12 +128,13 @@ class SuffixIndex:
         is_numbered = F.octet_length("prefix") > seed_length
         is_tied = (F.count("*").over(neighbours) > 1) & (F.max("batch").over(neighbours) == batch)
         tied = stage(suffixes.where(~is_numbered).withColumn("tied", is_tied).where("tied").drop("tied"), "tied-seeds")
-        numbered = suffixes.where(is_numbered).withColumn("prefix", F.substring("prefix", 1, seed_length))
+        numbered = suffixes.where(is_numbered & ~F.col("repeated"))
+        numbered = numbered.withColumn("prefix", F.substring("prefix", 1, seed_length))
         ties = tied.unionByName(numbered.join(tied.select("prefix").distinct(), "prefix", "semi"))
         return stage(ties.withColumn("group", F.hash("prefix").cast("long")).drop("prefix"), "tied-suffixes")
 
     def _compare_in_full(self, ties: DataFrame, texts: DataFrame, batch: int) -> DataFrame:
-        """For each document of this batch that has any, the sorted byte ranges of its repeated windows."""
+        """The byte ranges in this batch that are covered by repeated windows of the tied entries."""
         crowds = ties.groupBy("group").count().where(F.col("count") > CROWD_SIZE)
         tie = F.struct("start", "n_windows", "group", F.isnotnull("count").alias("crowded"))
         by_document = (
@@ -140,7 +142,7 @@ class SuffixIndex:
             .groupBy(*DOCUMENT)
             .agg(F.sort_array(F.collect_list(tie)).alias("ties"))
         )
-        repeats = (
+        return (
             texts.join(by_document.hint("shuffle_hash"), DOCUMENT)
             .mapInArrow(partial(self.sampling.cut_pieces, newest_batch=batch), PIECE_SCHEMA)
             .repartition(self.n_shards, "group")
@@ -148,6 +150,11 @@ class SuffixIndex:
             .mapInArrow(self.sampling.find_repeats, REPEAT_SCHEMA)
             .where(F.col("batch") == batch)
         )
+
+    def _gather(self, found: DataFrame, suffixes: DataFrame) -> DataFrame:
+        """For each document that has any, its sorted `repeats`: those found, and those that its entries knew of."""
+        end = F.col("start") + F.col("n_windows") + (self.sampling.min_length - 1)
+        repeats = found.unionByName(suffixes.where("repeated").select(*DOCUMENT, "start", end.alias("end")))
         sorted_ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
         return stage(self._sharded(repeats, _TEXTS).groupBy(*DOCUMENT).agg(sorted_ranges), "repeats")
 
