@@ -22,7 +22,7 @@ from wardlab.operators.graph import PatientGraph
 from wardlab.plans.ordering import number_rows, top_rows_per_group
 from wardlab.plans.parallel import constant_rows, union_all
 from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
-from wardlab.plans.storage import cached, materialize
+from wardlab.plans.storage import cached, materialize_observing
 
 RESTART = 0.15
 ITERATIONS = 100
@@ -104,8 +104,7 @@ def _walk_group(
     """Every vertex with its `scores`, one for each source."""
     # A spare concept without edges lets a graph that has no others take the same steps.
     n_concepts = graph.concepts.n_rows + 1
-    nowhere = np.zeros(n_concepts), np.zeros((n_concepts, len(sources)))
-    degrees, chances = sum_partitions(subjects, (sources, n_concepts), _first_step) or nowhere
+    degrees, chances = sum_partitions(subjects, (sources, n_concepts), _first_step)
     degrees = np.maximum(degrees, 1)
 
     # Each vector of levels counts twice: for the concepts at its own step, and for their subjects one step later.
@@ -147,13 +146,14 @@ def walk_scores(
     edges and gives the source `restart`. A source that is no subject leaves all its scores 0. A positive
     `tolerance` saves passes by letting a score be off by that much per edge of its vertex.
     """
-    if not sources:
+    neighborhoods = graph.neighborhoods(F.col("concept_index").cast("int")).toDF("vertex_id", "kind", "neighbors")
+    subjects, seen = materialize_observing(neighborhoods, n_subjects=F.count("*"))
+    if not (sources and seen["n_subjects"]):
         return constant_rows(graph.links.sparkSession, "source_id bigint, vertex_id bigint, kind string, score double")
     # An id among the concepts' is no subject; it is swapped for one that no vertex has.
     unused_id = graph.first_concept_id + graph.concepts.n_rows
     group_size, scored = max(1, group_cells // (graph.concepts.n_rows + 1)), []
-    neighborhoods = graph.neighborhoods(F.col("concept_index").cast("int")).toDF("vertex_id", "kind", "neighbors")
-    with cached(materialize(neighborhoods)) as subjects:
+    with cached(subjects):
         for first in range(0, len(sources), group_size):
             group = sources[first : first + group_size]
             starts = np.array([source if source < graph.first_concept_id else unused_id for source in group])
