@@ -2,10 +2,11 @@
 
 Each distinct word is encoded once. Its ids return to its positions by a join that is split by frequency: the commonest
 words, up to a fixed size, are broadcast, so that no hot word is ever a shuffle key; all others are joined by shuffle.
+The table of pieces is as small as the vocabulary. It is broadcast, and joined with the ids inside each task.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,19 +14,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlab.functions.batches import list_sizes, list_values
-from wardlab.llm.blocks import Batches, Shared, as_lists, offsets_of, per_text, text_blocks
+from wardlab.llm.blocks import Batches, Shared, as_lists, bounded_slices, offsets_of, per_text, text_blocks
+from wardlab.llm.columns import or_empty
 from wardlab.llm.documents import COMPACT_KEY, compactly_keyed_texts, whole_text
 from wardlab.llm.storage import stage
 from wardlab.llm.text import cut_bytes
 from wardlab.llm.tokenizer import TokenizerFile, encode_each, split_words
-from wardlab.plans.parallel import constant_rows
 
 COMMON_WORD_BYTES = 16 << 20
 SPLIT_BYTES = 4 << 20
+JOINED_IDS = 1 << 18
 
 _SIZE_BYTES = 4
 
@@ -105,12 +106,8 @@ def _decompress(texts: pa.Array) -> pa.Array:
     return pa.array([codec.decompress(text[_SIZE_BYTES:], int.from_bytes(text[:_SIZE_BYTES]), True) for text in pieces])
 
 
-def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """Encode whole texts as the `tokenizers` library does without added special tokens, truncation or padding.
-
-    Returns one row per input row: `doc_id`, `ids`, and the same as `packed_ids`, in little-endian unsigned 32-bit
-    integers. A null or empty text has no ids. Rows with null or repeated ids each get the ids of their own text.
-    """
+def _prepare_encoding(docs: DataFrame, tokenizer: TokenizerFile) -> tuple[DataFrame, Callable[[Batches], Batches]]:
+    """The texts beside the ids of their rare words, and the task function that makes the rows of `encode` of them."""
     table, texts = build_word_table(docs, tokenizer), compactly_keyed_texts(docs)
     common_words = _CommonWords.of(table)
     common = Shared(docs.sparkSession, common_words)
@@ -137,7 +134,17 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     # The texts are most of the last shuffle, and take a third less room this way than under Spark's default codec.
     compressed = texts.withColumn("text", per_text(_compress, "binary")(F.col("text")))
     joined = compressed.join(rare, COMPACT_KEY, "left").select(F.col("doc_id").cast("long"), "text", "rare")
-    return joined.mapInArrow(assemble_all, "doc_id long, ids array<int>, packed_ids binary")
+    return joined, assemble_all
+
+
+def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """Encode whole texts as the `tokenizers` library does without added special tokens, truncation or padding.
+
+    Returns one row per input row: `doc_id`, `ids`, and the same as `packed_ids`, in little-endian unsigned 32-bit
+    integers. A null or empty text has no ids. Rows with null or repeated ids each get the ids of their own text.
+    """
+    joined, assemble = _prepare_encoding(docs, tokenizer)
+    return joined.mapInArrow(assemble, "doc_id long, ids array<int>, packed_ids binary")
 
 
 def _pieces(tokenizer: TokenizerFile) -> tuple[bytes, dict[int, bytes]]:
@@ -157,22 +164,23 @@ def _pieces(tokenizer: TokenizerFile) -> tuple[bytes, dict[int, bytes]]:
     }
 
 
-def _regroup(batches: Batches) -> Iterator[tuple[pa.StructArray, list[bytes]]]:
-    """Concatenate consecutive pieces. A piece that comes with a `row` begins that row's text."""
-    open_row, parts = None, []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["row"].is_valid())
-        stretches = as_lists(batch["piece"].fill_null(b""), np.diff(firsts, prepend=0, append=batch.num_rows))
-        rest, *begun = pc.binary_join(stretches, b"").to_pylist()
-        parts.append(rest)
-        if begun:
-            rows = batch["row"].take(firsts)
-            if open_row is not None:
-                rows, begun = pa.concat_arrays([open_row, rows]), [b"".join(parts), *begun]
-            yield rows[:-1], begun[:-1]
-            open_row, parts = rows[-1:], begun[-1:]
-    if open_row is not None:
-        yield open_row, [b"".join(parts)]
+class _PieceTable:
+    """The `id` and `piece` of every token. A piece starts with the decoder's separator."""
+
+    def __init__(self, tokenizer: TokenizerFile):
+        self.separator, pieces = _pieces(tokenizer)
+        columns = {"id": pa.array(list(pieces), pa.int32()), "piece": [self.separator + own for own in pieces.values()]}
+        self.rows = pa.table(columns)
+
+    def _join(self, id_lists: pa.ListArray) -> list[bytes]:
+        ids = id_lists.flatten()
+        tokens = pa.table({"id": ids, "position": np.arange(len(ids))}).join(self.rows, "id", use_threads=False)
+        pieces = tokens["piece"].take(np.argsort(tokens["position"], stable=True)).fill_null(b"").combine_chunks()
+        return pc.binary_join(as_lists(pieces, list_sizes(id_lists)), b"").to_pylist()
+
+    def decode(self, id_lists: pa.ListArray) -> list[str]:
+        blocks = (self._join(id_lists[rows]) for rows in bounded_slices(list_sizes(id_lists), JOINED_IDS))
+        return [text[len(self.separator) :].decode(errors="replace") for texts in blocks for text in texts]
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -180,29 +188,28 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
     Null and unknown ids are skipped, and a null list gives the empty text. A column named `decoded` is overwritten.
     """
-    separator, pieces = _pieces(tokenizer)
-    rows = ((number, separator + piece) for number, piece in pieces.items())
-    vocabulary = constant_rows(encoded.sparkSession, "id int, piece binary", rows)
-
-    others = F.struct(F.lit(None).cast("string").alias("decoded"), *encoded.drop("ids", "decoded"))
-    tokens = encoded.select(others.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    tokens = tokens.select(F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"), "id")
-    # The vocabulary is bounded by the tokenizer file. A broadcast join leaves the tokens in place and in order.
-    in_pieces = tokens.join(F.broadcast(vocabulary), "id", "left").drop("id")
+    pieces = Shared(encoded.sparkSession, _PieceTable(tokenizer))
 
-    def join_pieces(batches: Batches) -> Batches:
-        for carried, texts in _regroup(batches):
-            decoded = pa.array([text[len(separator) :].decode(errors="replace") for text in texts], pa.string())
-            yield pa.record_batch([*carried.flatten()[1:], decoded], schema.names)
+    @F.arrow_udf("string")
+    def decoded(id_lists: pa.Array) -> pa.Array:
+        return pa.array(pieces.value.decode(id_lists), pa.string())
 
-    decoded_field, *fields = in_pieces.schema["row"].dataType
-    schema = StructType([*fields, decoded_field])
-    return in_pieces.mapInArrow(join_pieces, schema)
+    return encoded.withColumn("decoded", decoded(or_empty("ids").cast("array<int>"))).drop("ids")
 
 
 def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """`encode` and `decode`: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and `packed_ids` of each row."""
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("packed_ids", 256)}
-    return decode(encode(docs, tokenizer).withColumns(digests), tokenizer).select(
-        "doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"), "packed_ids"
+    """`encode` and `decode` in one step: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and `packed_ids`."""
+    joined, assemble = _prepare_encoding(docs, tokenizer)
+    pieces = Shared(docs.sparkSession, _PieceTable(tokenizer))
+
+    def there_and_back(batches: Batches) -> Batches:
+        for batch in assemble(batches):
+            yield batch.drop_columns("ids").append_column("decoded", pa.array(pieces.value.decode(batch["ids"])))
+
+    return joined.mapInArrow(there_and_back, "doc_id long, packed_ids binary, decoded string").select(
+        "doc_id",
+        F.expr("octet_length(packed_ids) div 4 AS n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
     )
