@@ -112,9 +112,10 @@ def _tile_members(sets: DataFrame) -> DataFrame:
     bands = sets.select("set_id", "n_shingles", F.posexplode("signature").alias(*_BUCKET))
     n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
     buckets = bands.groupBy(*_BUCKET).agg(F.count("*").alias("n"), n_blocks.cast("int").alias("n_blocks"))
+    # Once staged, both sides reach the join through a plain shuffle, whose hot keys adaptive execution can split.
     return (
         bands.drop("n_shingles")
-        .join(buckets.where("n > 1").drop("n"), _BUCKET)
+        .join(stage(buckets.where("n > 1").drop("n"), "shared-buckets"), _BUCKET)
         .join(sets.drop("digest", "doc_id"), "set_id")
         .withColumn("block", F.pmod(F.hash("set_id"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))

@@ -48,8 +48,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     windows = stage(texts.select("doc_key", F.inline(_windows(window_lines))), "line-windows")
     place = F.struct("doc_key", F.col("numbers")[0].alias("line"))
     repeated = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Once staged, both sides reach the join through a plain shuffle, whose hot keys adaptive execution can split.
     removals = (
-        windows.join(repeated, "digest")
+        windows.join(stage(repeated, "repeated-windows"), "digest")
         .where(place != F.col("first"))
         .groupBy("doc_key")
         .agg(covered_positions(F.col("numbers")).alias("covered"))
