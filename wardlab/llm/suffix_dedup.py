@@ -178,7 +178,10 @@ class _LevelTables:
         return table
 
     def write(self, level: Level, part: _Part, rows: DataFrame) -> None:
-        rows.write.insertInto(self._table(level, part))
+        # The writer's own sort leads with the bucket, which is the same in all rows and makes it slow unless they are
+        # already in order. A planned write would drop the sort that sees to that.
+        with settings(self.spark, {"spark.sql.optimizer.plannedWrite.enabled": "false"}):
+            rows.sortWithinPartitions(*part.key).write.insertInto(self._table(level, part))
 
     def read(self, levels: list[Level], part: _Part) -> DataFrame:
         return union_all(self.spark.table(self._table(level, part)) for level in levels)
