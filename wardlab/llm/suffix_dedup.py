@@ -44,25 +44,29 @@ _SCAN_SETTINGS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false
 
 @dataclass(frozen=True)
 class _Part:
-    """One of the two tables of a level, bucketed and sorted by `key`."""
+    """One of the two tables of a level, bucketed and sorted by `key`. Later batches need only the `searched` rows."""
 
     name: str
     schema: StructType
     key: tuple[str, ...]
+    searched: str
 
 
-_TEXTS = _Part("texts", TEXT_SCHEMA, (*DOCUMENT,))
-_SUFFIXES = _Part("suffixes", SUFFIX_SCHEMA, ("prefix",))
+_TEXTS = _Part("texts", TEXT_SCHEMA, (*DOCUMENT,), "octet_length(text) > 0")
+_SUFFIXES = _Part("suffixes", SUFFIX_SCHEMA, ("prefix",), "NOT repeated")
 
 
 @dataclass(frozen=True)
 class Level:
+    """The subfolder `name` holds `n_batches` consecutive batches."""
+
     name: str
+    first_batch: int
     n_batches: int
 
     @classmethod
-    def new(cls, n_batches: int) -> "Level":
-        return cls(f"level_{uuid.uuid4().hex}", n_batches)
+    def new(cls, first_batch: int, n_batches: int) -> "Level":
+        return cls(f"level_{uuid.uuid4().hex}", first_batch, n_batches)
 
 
 class SuffixIndex:
@@ -91,16 +95,17 @@ class SuffixIndex:
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch, and return it as `remove_repeated_passages` does. All earlier batches come before it."""
-        batch, new = sum(level.n_batches for level in self.levels), Level.new(1)
+        batch = sum(level.n_batches for level in self.levels)
+        new = Level.new(batch, 1)
         levels = [*self.levels, new]
         with self._catalogued() as tables:
             tables.write(new, _TEXTS, self._sharded(_distinct_documents(docs, batch), _TEXTS))
-            texts = tables.read([new], _TEXTS)
+            texts = tables.read(new, _TEXTS)
             entries = texts.mapInArrow(self.sampling.sample, SUFFIX_SCHEMA)
             tables.write(new, _SUFFIXES, self._sharded(entries, _SUFFIXES))
-            ties = self._merge_scan(tables.read(levels, _SUFFIXES), batch)
-            found = self._compare_in_full(ties, tables.read(levels, _TEXTS), batch)
-            repeats = self._gather(found, tables.read([new], _SUFFIXES))
+            ties = self._merge_scan([tables.searched(level, _SUFFIXES) for level in levels])
+            found = self._compare_in_full(ties, {level: tables.searched(level, _TEXTS) for level in levels}, batch)
+            repeats = self._gather(found, tables.read(new, _SUFFIXES))
             levels = tables.merge_equal_sizes(levels)
         manifest = {"sampling": asdict(self.sampling), "n_shards": self.n_shards, "levels": [*map(asdict, levels)]}
         commit_manifest(self.spark, self.folder, batch + 1, manifest)
@@ -122,28 +127,35 @@ class SuffixIndex:
     def _sharded(self, rows: DataFrame, part: _Part) -> DataFrame:
         return rows.repartition(self.n_shards, *part.key)
 
-    def _merge_scan(self, suffixes: DataFrame, batch: int) -> DataFrame:
-        """The entries of all levels whose seed occurs in this batch and at least once more."""
-        seed_length, neighbours = self.sampling.seed_length, Window.partitionBy("prefix")
-        is_numbered = F.octet_length("prefix") > seed_length
-        is_tied = (F.count("*").over(neighbours) > 1) & (F.max("batch").over(neighbours) == batch)
-        tied = stage(suffixes.where(~is_numbered).withColumn("tied", is_tied).where("tied").drop("tied"), "tied-seeds")
-        numbered = suffixes.where(is_numbered & ~F.col("repeated"))
-        numbered = numbered.withColumn("prefix", F.substring("prefix", 1, seed_length))
-        ties = tied.unionByName(numbered.join(tied.select("prefix").distinct(), "prefix", "semi"))
+    def _merge_scan(self, arrays: list[DataFrame]) -> DataFrame:
+        """The entries of all suffix arrays whose seed occurs in the last array and at least once more."""
+        is_numbered = F.octet_length("prefix") > self.sampling.seed_length
+        *older, new = (array.where(~is_numbered) for array in arrays)
+        met = union_all([new.limit(0), *(array.join(new.hint("merge"), "prefix", "semi") for array in older)])
+        met = stage(met, "met-seeds")
+        known = met.select("prefix", F.lit(True).alias("known")).distinct()
+        is_tied = F.col("known") | (F.count("*").over(Window.partitionBy("prefix")) > 1)
+        tied = new.join(known.hint("merge"), "prefix", "left").withColumn("known", is_tied).where("known")
+        tied = stage(tied.drop("known"), "tied-seeds")
+
+        seed = F.substring("prefix", 1, self.sampling.seed_length)
+        numbered = union_all(array.where(is_numbered).withColumn("prefix", seed) for array in arrays)
+        ties = union_all([tied, met, numbered.join(tied, "prefix", "semi")])
         return stage(ties.withColumn("group", F.hash("prefix").cast("long")).drop("prefix"), "tied-suffixes")
 
-    def _compare_in_full(self, ties: DataFrame, texts: DataFrame, batch: int) -> DataFrame:
+    def _compare_in_full(self, ties: DataFrame, texts: dict[Level, DataFrame], batch: int) -> DataFrame:
         """The byte ranges in this batch that are covered by repeated windows of the tied entries."""
-        crowds = ties.groupBy("group").count().where(F.col("count") > CROWD_SIZE)
+        crowds = stage(ties.groupBy("group").count().where(F.col("count") > CROWD_SIZE), "crowded-seeds")
         tie = F.struct("start", "n_windows", "group", F.isnotnull("count").alias("crowded"))
-        by_document = (
-            self._sharded(ties.join(stage(crowds, "crowded-seeds"), "group", "left"), _TEXTS)
-            .groupBy(*DOCUMENT)
-            .agg(F.sort_array(F.collect_list(tie)).alias("ties"))
-        )
+
+        def with_ties(level: Level) -> DataFrame:
+            own = ties.where(F.col("batch").between(level.first_batch, level.first_batch + level.n_batches - 1))
+            by_document = self._sharded(own.join(crowds, "group", "left"), _TEXTS).groupBy(*DOCUMENT)
+            lists = by_document.agg(F.sort_array(F.collect_list(tie)).alias("ties"))
+            return texts[level].join(lists.hint("shuffle_hash"), DOCUMENT)
+
         return (
-            texts.join(by_document.hint("shuffle_hash"), DOCUMENT)
+            union_all(map(with_ties, texts))
             .mapInArrow(partial(self.sampling.cut_pieces, newest_batch=batch), PIECE_SCHEMA)
             .repartition(self.n_shards, "group")
             .sortWithinPartitions("group", *DOCUMENT, "start")
@@ -183,8 +195,11 @@ class _LevelTables:
         with settings(self.spark, {"spark.sql.optimizer.plannedWrite.enabled": "false"}):
             rows.sortWithinPartitions(*part.key).write.insertInto(self._table(level, part))
 
-    def read(self, levels: list[Level], part: _Part) -> DataFrame:
-        return union_all(self.spark.table(self._table(level, part)) for level in levels)
+    def read(self, level: Level, part: _Part) -> DataFrame:
+        return self.spark.table(self._table(level, part))
+
+    def searched(self, level: Level, part: _Part) -> DataFrame:
+        return self.read(level, part).where(part.searched)
 
     def merge_equal_sizes(self, levels: list[Level]) -> list[Level]:
         """The levels after the last has absorbed each predecessor of its own size, in a single multi-way merge."""
@@ -193,9 +208,9 @@ class _LevelTables:
             first, n_batches = first - 1, 2 * n_batches
         if first == len(levels) - 1:
             return levels
-        merged = Level.new(n_batches)
+        merged = Level.new(levels[first].first_batch, n_batches)
         for part in (_TEXTS, _SUFFIXES):
-            self.write(merged, part, self.read(levels[first:], part))
+            self.write(merged, part, union_all(self.searched(level, part) for level in levels[first:]))
         return [*levels[:first], merged]
 
     def close(self) -> None:
