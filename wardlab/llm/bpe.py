@@ -25,7 +25,7 @@ from wardlab.llm.text import cut_bytes
 from wardlab.llm.tokenizer import TokenizerFile, encode_each, split_words
 
 COMMON_WORD_BYTES = 16 << 20
-SPLIT_BYTES = 4 << 20
+SPLIT_BYTES = 2 << 20
 JOINED_IDS = 1 << 18
 
 _SIZE_BYTES = 4
@@ -127,7 +127,7 @@ def _prepare_encoding(docs: DataFrame, tokenizer: TokenizerFile) -> tuple[DataFr
     def assemble_all(batches: Batches) -> Batches:
         plain = (
             block.drop_columns("text").append_column("text", _decompress(block["text"]))
-            for block in text_blocks(batches, SPLIT_BYTES // 4)
+            for block in text_blocks(batches, SPLIT_BYTES // 3)
         )
         return map(assemble, text_blocks(plain, SPLIT_BYTES))
 

@@ -12,6 +12,7 @@ from wardlab.plans.storage import matching_paths, new_folder
 
 WRITE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Once a table is written, nothing reads the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
