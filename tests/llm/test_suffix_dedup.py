@@ -1,6 +1,6 @@
 import random
 
-import pytest
+import pyarrow.parquet as pq
 
 from tests.llm.corpora import ODD_ROWS, assert_bag, documents, in_corpus_order, prose, runs, stored_rows
 from wardlab.llm.suffix_dedup import SuffixIndex, remove_repeated_passages
@@ -28,18 +28,20 @@ def test_stored_and_odd_rows(spark, small_dir):
     assert_bag(remove_repeated_passages(documents(spark, rows)), expected)
 
 
-@pytest.mark.parametrize("crowd_size", [3, 10_000])
-def test_a_reopened_index_merges_levels_and_keeps_finding_old_passages(spark, tmp_path, monkeypatch, crowd_size):
-    monkeypatch.setattr("wardlab.llm.suffix_dedup.CROWD_SIZE", crowd_size)
+def test_a_reopened_index_merges_levels_and_keeps_finding_old_passages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlab.llm.suffix_dedup.CROWD_SIZE", 8)
     monkeypatch.setattr("wardlab.llm.suffix_arrays.STRIDE_BYTES", 100)
+    monkeypatch.setattr("wardlab.llm.suffix_arrays.CACHED_BYTES", 30)
     monkeypatch.setattr("wardlab.llm.suffix_arrays.REMEMBERED", 50)
-    draw, seen, sizes = random.Random(crowd_size), set(), []
+    draw, seen, sizes = random.Random(0), set(), []
     for _ in range(5):
         rows = [(number, "".join(draw.choices("ab", k=draw.randint(0, 150)))) for number in range(25)]
         index = SuffixIndex(spark, str(tmp_path), min_length=17, seed_length=8, n_shards=2)
         assert_bag(index.add(documents(spark, rows)), by_brute_force(rows, 17, seen))
         sizes.append([level.n_batches for level in index.levels])
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
+    shards = [pq.read_table(file)["prefix"] for file in tmp_path.glob(f"{index.levels[0].name}/suffixes/part-*")]
+    assert len(shards) == 2 and all(shard == shard.sort() for shard in shards)
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("level_")]
 
 

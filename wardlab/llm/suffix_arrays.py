@@ -27,7 +27,7 @@ from wardlab.llm.blocks import (
     whole_groups,
 )
 from wardlab.llm.documents import COMPACT_KEY
-from wardlab.llm.text import PADDING, Texts, gram_hashes, window_minima
+from wardlab.llm.text import PADDING, Texts, cut_bytes, gram_hashes, mix, window_minima
 
 DOCUMENT = ["batch", *COMPACT_KEY]
 
@@ -44,7 +44,9 @@ PIECE_SCHEMA = from_arrow_schema(_PIECE)
 REPEAT_SCHEMA = from_arrow_schema(pa.schema(_DOCUMENT | _SPAN))
 RESULT_SCHEMA = from_arrow_schema(_RESULT)
 
-STRIDE_BYTES = 1 << 17
+STRIDE_BYTES = 1 << 19
+CACHED_BYTES = 1 << 14
+SEED_SLOTS = 1 << 23
 SORTED_WINDOWS = 1 << 15
 REMEMBERED = 1 << 17
 
@@ -57,6 +59,24 @@ def _with_documents(rows: pa.RecordBatch, owners: np.ndarray, **columns: pa.Arra
     return pa.record_batch({name: rows[name].take(owners) for name in DOCUMENT} | columns)
 
 
+class _SeedFilter:
+    """Picks the few seeds that are worth a closer look. Its mistakes, either way, only cost time."""
+
+    def __init__(self):
+        self.taken, self.n_seeds = np.zeros(SEED_SLOTS, bool), 0
+
+    def may_recur(self, octets: np.ndarray) -> np.ndarray:
+        """Note some seeds, one per row, and tell which share a hash slot with each other or with a recent one."""
+        if (n_seeds := self.n_seeds + len(octets)) > SEED_SLOTS // 8:
+            self.taken[:], n_seeds = False, len(octets)
+        slots = mix(octets.sum(axis=1)) % SEED_SLOTS
+        in_order = np.sort(slots)
+        self.taken[in_order[1:][in_order[1:] == in_order[:-1]]] = True
+        familiar = self.taken[slots]
+        self.taken[slots], self.n_seeds = True, n_seeds
+        return familiar
+
+
 class _PieceMemory:
     """The pieces that a task has met lately, each with its earliest place."""
 
@@ -84,6 +104,14 @@ class SuffixSampling:
         if self.seed_length % 8 or not 0 < self.seed_length <= self.min_length:
             raise ValueError("seed_length must be a positive multiple of 8, and at most min_length")
 
+    def _seeds(self, octets: np.ndarray) -> np.ndarray:
+        """The seed's position for every window, worked out in stretches that fit the processor's cache."""
+        width, seeds = self.min_length - self.seed_length + 1, [np.zeros(0, np.int64)]
+        for base in range(0, len(octets), CACHED_BYTES):
+            stretch = octets[base : base + CACHED_BYTES + self.min_length - 8].copy()
+            seeds.append(base + window_minima(gram_hashes(stretch, self.seed_length // 8, step=8), width))
+        return np.concatenate(seeds)
+
     def _runs(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Stride by stride: the start, the number of windows and the seed's position of each run."""
         n_windows = np.maximum(texts.sizes - self.min_length + 1, 0)
@@ -91,9 +119,7 @@ class SuffixSampling:
         starts_window = np.repeat(np.tile([True, False], len(n_windows)), stretches)
         for base in range(0, len(starts_window), STRIDE_BYTES):
             starts = np.flatnonzero(starts_window[base : base + STRIDE_BYTES])
-            octets = texts.octets()[base : base + STRIDE_BYTES + self.min_length].copy()
-            hashes = gram_hashes(octets, self.seed_length // 8, step=8)
-            seeds = window_minima(hashes, self.min_length - self.seed_length + 1)[starts]
+            seeds = self._seeds(texts.octets()[base : base + STRIDE_BYTES + self.min_length])[starts]
             runs = run_offsets(seeds)
             yield base + starts[runs[:-1]], np.diff(runs), base + seeds[runs[:-1]]
 
@@ -104,33 +130,36 @@ class SuffixSampling:
         get a serial number appended, which spreads a very frequent seed over all shards. Runs whose piece the task
         has met at an earlier place need no search. They are joined, numbered too, and marked as `repeated`.
         """
-        memory, met, serial = _PieceMemory(), {}, count()
+        seed_filter, memory, met, serial = _SeedFilter(), _PieceMemory(), {}, count()
 
-        def prefix(seed: bytes, repeated: bool) -> bytes:
+        def number(seed: bytes, repeated: bool) -> bytes:
+            if len(met) > REMEMBERED:
+                met.clear()
             met[seed] = times = met.get(seed, 0) + (not repeated)
-            return seed + next(serial).to_bytes(5) if repeated or times > 2 else seed
+            return next(serial).to_bytes(5) if repeated or times > 2 else b""
 
         for block in text_blocks(batches):
             texts, documents = Texts.of(block["text"]), _documents(block)
             data = texts.data.tobytes()
             for starts, n_windows, positions in self._runs(texts):
-                if len(met) > REMEMBERED:
-                    met.clear()
+                octets = texts.octets()[positions[:, None] + np.arange(0, self.seed_length, 8)]
+                seeds = cut_bytes(octets.ravel(), np.arange(len(starts) + 1) * self.seed_length).cast(pa.binary())
+                familiar = seed_filter.may_recur(octets)
                 owners, ends = texts.owners(starts), starts + n_windows + self.min_length - 1
-                offsets = starts - texts.starts[owners]
-                runs = zip(owners.tolist(), offsets.tolist(), starts.tolist(), ends.tolist())
-                known = (memory.repeats(data[start:end], (documents[owner], at)) for owner, at, start, end in runs)
-                repeated = np.fromiter(known, bool, len(starts))
+                offsets, repeated = starts - texts.starts[owners], np.zeros(len(starts), bool)
+                runs = zip(*(column[familiar].tolist() for column in (owners, offsets, starts, ends)))
+                known = [memory.repeats(data[start:end], (documents[owner], at)) for owner, at, start, end in runs]
+                repeated[familiar] = known
+                numbers = pa.array([b"", *map(number, np.asarray(seeds.filter(familiar)), known)], pa.binary())
+                prefixes = pc.binary_join_element_wise(seeds, numbers.take(np.cumsum(familiar) * familiar), b"")
                 edges = run_offsets(owners, np.where(repeated, -1, starts))
-                firsts = edges[:-1]
-                seeds = (data[position : position + self.seed_length] for position in positions[firsts].tolist())
                 yield _with_documents(
                     block,
-                    owners[firsts],
-                    start=offsets[firsts].astype(np.int32),
+                    owners[edges[:-1]],
+                    start=offsets[edges[:-1]].astype(np.int32),
                     n_windows=np.diff(offsets_of(n_windows)[edges]).astype(np.int32),
-                    repeated=repeated[firsts],
-                    prefix=pa.array([*map(prefix, seeds, repeated[firsts].tolist())], pa.binary()),
+                    repeated=repeated[edges[:-1]],
+                    prefix=prefixes.take(edges[:-1]),
                 )
 
     def cut_pieces(self, batches: Batches, newest_batch: int) -> Batches:
