@@ -39,7 +39,11 @@ SEED_LENGTH = 24
 # The windows of a seed that occurs more often than this are compared in many tasks. The result is the same.
 CROWD_SIZE = 4096
 
-_SCAN_SETTINGS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+# Levels are read shard by shard, and in their stored order without another sort.
+_SCAN_SETTINGS = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 @dataclass(frozen=True)
