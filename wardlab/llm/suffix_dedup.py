@@ -144,8 +144,8 @@ class SuffixIndex:
 
         seed = F.substring("prefix", 1, self.sampling.seed_length)
         numbered = union_all(array.where(is_numbered).withColumn("prefix", seed) for array in arrays)
-        ties = union_all([tied, met, numbered.join(tied, "prefix", "semi")])
-        return stage(ties.withColumn("group", F.hash("prefix").cast("long")).drop("prefix"), "tied-suffixes")
+        ties = union_all([tied, met, stage(numbered.join(tied, "prefix", "semi"), "tied-numbered")])
+        return ties.withColumn("group", F.hash("prefix").cast("long"))
 
     def _compare_in_full(self, ties: DataFrame, texts: dict[Level, DataFrame], batch: int) -> DataFrame:
         """The byte ranges in this batch that are covered by repeated windows of the tied entries."""
