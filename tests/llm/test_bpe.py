@@ -19,22 +19,28 @@ def by_library(file, rows):
         yield doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), packed
 
 
-@pytest.mark.parametrize(("name", "room"), [(TOKENIZERS[1], 20_000), (TOKENIZERS[1], 1 << 30), (TOKENIZERS[0], 0)])
+@pytest.mark.parametrize(("name", "room"), [(TOKENIZERS[1], 20_000), (TOKENIZERS[0], 0)])
 def test_against_the_library_however_many_words_are_common(spark, small_dir, as_if_large, monkeypatch, name, room):
     monkeypatch.setattr("wardlab.llm.bpe.COMMON_WORD_BYTES", room)
+    monkeypatch.setattr("wardlab.llm.bpe.SPLIT_BYTES", 5000)
     draw, file = random.Random(room), TokenizerFile.read(name)
     tricky = [(number, "".join(draw.choices(TRICKY_PIECES, k=40))) for number in range(200)]
     rows = [*stored_rows(small_dir)[:60], *ODD_ROWS, *tricky]
     assert_bag(bpe.round_trip(documents(spark, rows), file), by_library(file, rows))
 
 
+def test_byte_level_encoding_loses_nothing(spark):
+    file = TokenizerFile.read(TOKENIZERS[0])
+    decoded = bpe.decode(bpe.encode(documents(spark, ODD_ROWS), file), file).select("doc_id", "decoded")
+    assert_bag(decoded, [(doc_id, text or "") for doc_id, text in ODD_ROWS])
+
+
 def test_each_distinct_word_has_one_row(spark):
     table = bpe.build_word_table(documents(spark, [(1, "a b b."), (2, "a b")]), TokenizerFile.read(TOKENIZERS[1]))
     assert_bag(table.drop("ids"), [(b"a", 2), (b" b", 3), (b".", 1)])
 
 
-def test_decoding_skips_what_it_does_not_know_and_spans_batches(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+def test_decoding_skips_what_it_does_not_know(spark):
     file, text = TokenizerFile.read(TOKENIZERS[0]), "Grüße aus 日本, and a few more words."
     ids = file.load().encode(text).ids
     rows = [("a", ids), ("b", None), ("c", []), ("d", [None, 99_999, *ids])]

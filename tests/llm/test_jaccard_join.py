@@ -42,8 +42,11 @@ def test_stored_and_odd_rows(spark, small_dir):
     assert_bag(find_near_copies(documents(spark, rows)), expected)
 
 
-def test_a_large_group_and_a_chain_across_many_tiles(spark, as_if_large, monkeypatch):
+def test_a_large_group_and_a_chain_across_many_tiles(spark, as_if_large, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     monkeypatch.setattr("wardlab.llm.jaccard_join.BLOCK_SETS", 16)
+    monkeypatch.setattr("wardlab.llm.jaccard_join.BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr("wardlab.llm.minhash.COMPARED_SHINGLES", 64)
     group = [(number, edited(number, prose("group", 100), number % 4)) for number in range(200)]
     chain = [(500 - step, " ".join(prose("chain", 400).split()[8 * step : 8 * step + 100])) for step in range(30)]
     assert_bag(find_near_copies(documents(spark, group + chain)), by_brute_force(group + chain))

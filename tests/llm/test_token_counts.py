@@ -33,7 +33,9 @@ def test_cutting_into_words_never_changes_the_ids(name):
     assert joined == encode_each(file.load(), texts).to_pylist()
 
 
-def test_against_the_library(spark, small_dir, tmp_path, as_if_large):
+def test_against_the_library(spark, small_dir, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("wardlab.llm.token_counts.COUNT_BYTES", 5000)
+    monkeypatch.setattr("wardlab.llm.token_counts.REMEMBERED_BYTES", 30_000)
     file, rows = TokenizerFile.read(TOKENIZERS[0]), [*stored_rows(small_dir), *ODD_ROWS, (1, "a <|endoftext|> b")]
     assert_bag(TokenCountCache(spark, str(tmp_path), file).count_tokens(documents(spark, rows)), by_library(file, rows))
 

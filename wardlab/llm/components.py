@@ -33,7 +33,7 @@ def _contract(batches: Batches) -> Batches:
 def connected_components(edges: DataFrame, n_edges: int) -> DataFrame:
     """Turn edges (`node`, `root`) into stars: each node with the least node of its component, which has no row.
 
-    In a round, every task contracts its share of the edges, and then each edge skips to its root's own root. The
+    In each step, every task contracts its share of the edges, and then each edge skips to its root's own root. The
     number of edges never grows, and path lengths shrink geometrically.
     """
     while True:
