@@ -1,6 +1,7 @@
 """Every analysis accepts tables without rows, and none hides a plan that cannot scale."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from wardlab.analyze import ANALYSES
 from wardlab.queries import clustering, mortality, phenotyping, signals
@@ -23,9 +24,16 @@ FIXED_ROW_COUNTS = {
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables(spark, empty_dir, query):
+def test_empty_tables(spark, empty_dir, query, monkeypatch):
+    stored, checkpoint = [], DataFrame.checkpoint
+
+    def noting_checkpoint(rows):
+        stored.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", noting_checkpoint)
     result = query(spark, empty_dir)
-    plan = result._jdf.queryExecution().sparkPlan().toString()
+    plan = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in [*stored, result])
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
     assert len(result.collect()) == FIXED_ROW_COUNTS.get(query, 0)
 
