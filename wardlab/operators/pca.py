@@ -66,12 +66,13 @@ class Projection:
     """A fitted reduction: per feature its scaling and its `loadings`, beside the `variances` of the components."""
 
     table: Measured
+    n_components: int
 
     def project_vectors(self, vectors: DataFrame, *keep: str) -> DataFrame:
         """`patient_id`, `keep` and `point` of sparse vectors built on this table; no rows if nothing was fitted."""
-        if not self.table.n_rows:
+        if not self.n_components:
             return vectors.where("false").selectExpr("patient_id", *keep, "CAST(NULL AS array<double>) AS point")
-        return _place(vectors, self.table, len(self.table.rows.first().variances), "patient_id", *keep)
+        return _place(vectors, self.table, self.n_components, "patient_id", *keep)
 
     def project(self, features: DataFrame) -> DataFrame:
         """Place any patients in the fitted space. Features new to the fit only add to `n_unknown_features`."""
@@ -88,11 +89,12 @@ class Projection:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(measure(spark.read.schema(_TABLE_SCHEMA).parquet(path)))
+        table = measure(spark.read.schema(_TABLE_SCHEMA).parquet(path))
+        return cls(table, len(table.rows.first().variances) if table.n_rows else 0)
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Self:
-        return cls(Measured(constant_rows(spark, _TABLE_SCHEMA), 0, 0))
+        return cls(Measured(constant_rows(spark, _TABLE_SCHEMA), 0, 0), 0)
 
 
 def _gram_cells(space: FeatureSpace) -> DataFrame:
@@ -161,9 +163,8 @@ def fit_projection(space: FeatureSpace, k: int = N_COMPONENTS) -> Projection:
         return table.append_column("variances", from_matrix(np.tile(variances, (len(mean), 1))))
 
     features, gram = (rows.withColumn("model", F.lit(0)) for rows in (space.dictionary.rows, _gram_cells(space)))
-    return Projection(
-        measure(features.groupBy("model").cogroup(gram.groupBy("model")).applyInArrow(decompose, _TABLE_SCHEMA))
-    )
+    table = measure(features.groupBy("model").cogroup(gram.groupBy("model")).applyInArrow(decompose, _TABLE_SCHEMA))
+    return Projection(table, min(k, table.n_rows))
 
 
 def _with_images(space: FeatureSpace, directions: Measured, size: int) -> DataFrame:
@@ -222,7 +223,7 @@ def fit_projection_approx(space: FeatureSpace, min_gain: float, k: int = N_COMPO
             directions = _combined(table, onward @ np.linalg.inv(np.linalg.cholesky(onward.T @ products @ onward)).T)
             captured = total
     fitted = _combined(table, np.pad(best[:, :k], ((0, size), (0, 0))))
-    return Projection(measure(fitted.withColumn("variances", literal_points([variances[:k]])[0])))
+    return Projection(measure(fitted.withColumn("variances", literal_points([variances[:k]])[0])), min(k, size))
 
 
 def reduce_features(features: DataFrame, k: int = N_COMPONENTS) -> DataFrame:
