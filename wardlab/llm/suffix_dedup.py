@@ -245,6 +245,8 @@ def remove_repeated_passages(
     bytes, which may break off inside a character. A null text is empty. A null id comes last, texts under one id
     are ordered by hash, and a repeated row is the same document and gets the same result.
     """
+    if n_batches < 1:
+        raise ValueError("n_batches must be at least 1")
     spark = docs.sparkSession
     index = SuffixIndex(spark, new_folder(spark, "suffix-index"), min_length, seed_length)
     shares = [number / n_batches for number in range(1, n_batches + 1)]
