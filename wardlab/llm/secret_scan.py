@@ -87,7 +87,9 @@ def fit_tagger_to_corpus(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: in
     draw = F.xxhash64("doc_id", whole_text(), F.lit(seed))
     start = F.pmod(draw, F.greatest(F.char_length(whole_text()) - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     drawn = docs.select(draw.alias("draw"), F.substring(whole_text(), start, EXCERPT_CHARS).alias("excerpt"))
-    excerpts = [row.excerpt for row in drawn.orderBy("draw").limit(n_examples).collect()]
+    # Without thinning, every partition would send a full sample of its own.
+    thinned = drawn.where((F.col("draw") / 2.0**64 + 0.5) * docs.count() < 2 * n_examples + 30)
+    excerpts = [row.excerpt for row in thinned.orderBy("draw").limit(n_examples).collect()]
     harmless = [text for text in excerpts if not (_RANDOM_LOOKING.search(text) or any(_matches(text, ["assign"])))]
     return fit_tagger([*map(ExampleMaker(seed).around, harmless + [""] * (n_examples - len(harmless)))])
 
