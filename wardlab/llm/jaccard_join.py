@@ -22,6 +22,7 @@ from wardlab.llm.components import connected_components, spanning_stars
 from wardlab.llm.documents import keyed_rows, keyed_texts
 from wardlab.llm.minhash import BayesianMinHash, intersection_sizes, shingle_sets
 from wardlab.llm.storage import shuffle_width, stage, stage_observing
+from wardlab.plans.storage import measure
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -139,7 +140,10 @@ def _classify(docs: DataFrame, threshold: float, shingle_words: int, tolerance:
 
     members = _tile_members(sets)
     candidates = stage(_by_tile(members).mapInArrow(comparison.keep_candidates, members.schema), "candidates")
-    with_texts = candidates.join(texts.drop("doc_id").dropDuplicates(["doc_key"]), "doc_key").drop("doc_key")
+    # If the wanted keys are few enough to broadcast, Spark filters the texts before it shuffles them.
+    wanted = measure(candidates.select("doc_key").distinct()).lookup("doc_key")
+    wanted_texts = texts.groupBy("doc_key").agg(F.first("text").alias("text")).join(wanted, "doc_key", "semi")
+    with_texts = candidates.join(wanted_texts, "doc_key").drop("doc_key")
     verified = _by_tile(with_texts).mapInArrow(comparison.verify, "node long, root long, n_links long")
     links, n_edges = stage_observing(verified, "links", F.count("*"))
 
