@@ -1,6 +1,7 @@
 """Every analysis accepts tables without rows, and none hides a plan that cannot scale."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from wardlab.analyze import ANALYSES
@@ -25,13 +26,18 @@ FIXED_ROW_COUNTS = {
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables(spark, empty_dir, query, monkeypatch):
-    stored, checkpoint = [], DataFrame.checkpoint
+    stored, checkpoint, write = [], DataFrame.checkpoint, DataFrameWriter.parquet
 
     def noting_checkpoint(rows):
         stored.append(rows)
         return checkpoint(rows)
 
+    def noting_write(writer, path):
+        stored.append(writer._df)
+        write(writer, path)
+
     monkeypatch.setattr(DataFrame, "checkpoint", noting_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
     result = query(spark, empty_dir)
     plan = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in [*stored, result])
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))

@@ -101,3 +101,9 @@ def test_a_task_that_is_lost_halfway_and_run_again_counts_once(spark, configure)
     measured = storage.measure(spark.range(0, 1000, 1, 4).mapInArrow(failing_once, "id long"))
     assert measured.n_rows == measured.rows.count() == 1000
     assert passes.sum_partitions(measured.rows, (), count_rows) == (1000,)
+
+
+def test_a_read_of_stored_columns_fetches_only_those_it_needs(spark):
+    stored = storage.store_columns(spark.range(5).selectExpr("id", "repeat('x', int(id)) AS wide"), "columns")
+    assert_rows(stored, [(number, "x" * number) for number in range(5)])
+    assert "ReadSchema: struct<id:bigint>" in stored.select("id")._jdf.queryExecution().executedPlan().toString()

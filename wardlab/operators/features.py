@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlab.functions.vectors import sparse_ml_vector
 from wardlab.operators import phenotype
 from wardlab.plans.ordering import number_rows
-from wardlab.plans.storage import Measured, materialize
+from wardlab.plans.storage import Measured, materialize, store_columns
 
 FEATURE_KEY = ["domain", "feature"]
 FEATURE_COLUMNS = ["patient_id", *FEATURE_KEY, "feature_value"]
@@ -35,7 +35,7 @@ def build_features(records: DataFrame, *extras: Column) -> DataFrame:
 
 def features_and_labels(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The features and the phenotype labels of the same patients, from a single scan of the records."""
-    both = materialize(build_features(phenotype.with_evidence(records), *phenotype.merged_evidence()))
+    both = store_columns(build_features(phenotype.with_evidence(records), *phenotype.merged_evidence()), "features")
     return both.select(*FEATURE_COLUMNS), phenotype.label_patients(phenotype.merge_evidence(both))
 
 

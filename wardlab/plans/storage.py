@@ -75,6 +75,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_columns(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once, now, into a Parquet table, so that each later read fetches only the columns it needs."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, also returning aggregates that are gathered during the same pass."""
     observation = Observation()
@@ -84,7 +91,7 @@ def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame
 
 @contextmanager
 def cached(stored: DataFrame) -> Iterator[DataFrame]:
-    """Keep materialized rows on the executors during a loop. A lost copy is read again from the checkpoint."""
+    """Keep rows on the executors during a loop. A lost copy is rebuilt from the stored rows that they come from."""
     try:
         yield stored.persist()
     finally:
