@@ -34,7 +34,7 @@ def test_against_sql(spark, medium_dir, query):
     assert found.schema.types == expected.schema.types and found.to_pylist() == expected.to_pylist()
 
 
-def test_suffix_dedup(spark, small_dir):
+def test_repeated_passages(spark, small_dir):
     cleaned = test_suffix_dedup.by_brute_force(stored_rows(small_dir))
     expected = [(doc_id, size, size - len(kept), len(spans), sha256(kept)) for doc_id, size, spans, kept in cleaned]
     assert_bag(queries.suffix_dedup(spark, small_dir), expected)
