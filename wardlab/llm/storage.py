@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from wardlab.plans.storage import matching_paths, new_folder
+from wardlab.plans.storage import matching_paths, store_columns
 
 WRITE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -37,11 +37,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a Parquet table under `spark.checkpoint.dir`, and return them as read from there."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    with settings(spark, WRITE_SETTINGS):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with settings(rows.sparkSession, WRITE_SETTINGS):
+        return store_columns(rows, purpose)
 
 
 def stage_observing(rows: DataFrame, purpose: str, metric: Column) -> tuple[DataFrame, Any]:
