@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 
 from tests.llm.corpora import ODD_ROWS, assert_bag, documents, in_corpus_order, prose, runs, stored_rows
 from wardlab.llm.suffix_dedup import SuffixIndex, remove_repeated_passages
+from wardlab.llm.suffix_pages import PAGE_SCHEMA, merge_arrays
 
 
 def by_brute_force(rows, length=100, seen=None):
@@ -33,6 +34,8 @@ def test_a_reopened_index_merges_levels_and_keeps_finding_old_passages(spark, tm
     monkeypatch.setattr("wardlab.llm.suffix_arrays.STRIDE_BYTES", 100)
     monkeypatch.setattr("wardlab.llm.suffix_arrays.CACHED_BYTES", 30)
     monkeypatch.setattr("wardlab.llm.suffix_arrays.REMEMBERED", 50)
+    monkeypatch.setattr("wardlab.llm.suffix_pages.PAGE_ENTRIES", 7)
+    monkeypatch.setattr("wardlab.llm.suffix_pages.MERGED_PAGES", 2)
     draw, seen, sizes = random.Random(0), set(), []
     for _ in range(5):
         rows = [(number, "".join(draw.choices("ab", k=draw.randint(0, 150)))) for number in range(25)]
@@ -40,10 +43,19 @@ def test_a_reopened_index_merges_levels_and_keeps_finding_old_passages(spark, tm
         assert_bag(index.add(documents(spark, rows)), by_brute_force(rows, 17, seen))
         sizes.append([level.n_batches for level in index.levels])
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
-    shards = [pq.read_table(file)["prefix"] for file in tmp_path.glob(f"{index.levels[0].name}/suffixes/part-*")]
+    shards = [pq.read_table(file)["prefix"] for file in tmp_path.glob(f"{index.levels[0].name}/suffix_pages/part-*")]
     assert len(shards) == 2 and all(shard == shard.sort() for shard in shards)
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("level_")]
 
 
+def test_levels_meet_without_a_shuffle(spark, tmp_path):
+    index = SuffixIndex(spark, str(tmp_path), n_shards=2)
+    index.add(documents(spark, [(1, prose("level", 100))]))
+    with index._catalogued() as tables:
+        merged = tables.pages(index.levels * 2).mapInArrow(merge_arrays, PAGE_SCHEMA)
+        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+        assert merged.rdd.getNumPartitions() == 2
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

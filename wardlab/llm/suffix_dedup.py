@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,7 @@ from wardlab.llm.suffix_arrays import (
     SuffixSampling,
     remove_repeats,
 )
+from wardlab.llm.suffix_pages import PAGE_SCHEMA, as_pages, merge_arrays, scan_arrays
 from wardlab.plans.parallel import union_all
 from wardlab.plans.storage import new_folder
 
@@ -39,25 +40,24 @@ SEED_LENGTH = 24
 # The windows of a seed that occurs more often than this are compared in many tasks. The result is the same.
 CROWD_SIZE = 4096
 
-# Levels are read shard by shard, and in their stored order without another sort.
+# Levels are read shard by shard, and few rows at a time, since a row is a whole text or page.
 _SCAN_SETTINGS = {
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 
 @dataclass(frozen=True)
 class _Part:
-    """One of the two tables of a level, bucketed and sorted by `key`. Later batches need only the `searched` rows."""
+    """One of the two tables of a level, bucketed and sorted by `key`."""
 
     name: str
     schema: StructType
     key: tuple[str, ...]
-    searched: str
 
 
-_TEXTS = _Part("texts", TEXT_SCHEMA, (*DOCUMENT,), "octet_length(text) > 0")
-_SUFFIXES = _Part("suffixes", SUFFIX_SCHEMA, ("prefix",), "NOT repeated")
+_TEXTS = _Part("texts", TEXT_SCHEMA, (*DOCUMENT,))
+_SUFFIXES = _Part("suffix_pages", PAGE_SCHEMA, ("prefix",))
 
 
 @dataclass(frozen=True)
@@ -105,11 +105,11 @@ class SuffixIndex:
         with self._catalogued() as tables:
             tables.write(new, _TEXTS, self._sharded(_distinct_documents(docs, batch), _TEXTS))
             texts = tables.read(new, _TEXTS)
-            entries = texts.mapInArrow(self.sampling.sample, SUFFIX_SCHEMA)
-            tables.write(new, _SUFFIXES, self._sharded(entries, _SUFFIXES))
-            ties = self._merge_scan([tables.searched(level, _SUFFIXES) for level in levels])
-            found = self._compare_in_full(ties, {level: tables.searched(level, _TEXTS) for level in levels}, batch)
-            repeats = self._gather(found, tables.read(new, _SUFFIXES))
+            entries = self._sharded(texts.mapInArrow(self.sampling.sample, SUFFIX_SCHEMA), _SUFFIXES)
+            tables.write(new, _SUFFIXES, entries.sortWithinPartitions("prefix").mapInArrow(as_pages, PAGE_SCHEMA))
+            ties, known = self._merge_scan(tables.pages(levels), batch)
+            found = self._compare_in_full(ties, {level: tables.texts(level) for level in levels}, batch)
+            repeats = self._gather(found, known)
             levels = tables.merge_equal_sizes(levels)
         manifest = {"sampling": asdict(self.sampling), "n_shards": self.n_shards, "levels": [*map(asdict, levels)]}
         commit_manifest(self.spark, self.folder, batch + 1, manifest)
@@ -131,21 +131,15 @@ class SuffixIndex:
     def _sharded(self, rows: DataFrame, part: _Part) -> DataFrame:
         return rows.repartition(self.n_shards, *part.key)
 
-    def _merge_scan(self, arrays: list[DataFrame]) -> DataFrame:
-        """The entries of all suffix arrays whose seed occurs in the last array and at least once more."""
+    def _merge_scan(self, pages: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The entries whose seed occurs in this batch and at least once more; and its entries known to repeat."""
+        scan = partial(scan_arrays, newest_batch=batch, seed_length=self.sampling.seed_length)
+        scanned = stage(pages.mapInArrow(scan, SUFFIX_SCHEMA), "tied-seeds")
         is_numbered = F.octet_length("prefix") > self.sampling.seed_length
-        *older, new = (array.where(~is_numbered) for array in arrays)
-        met = union_all([new.limit(0), *(array.join(new.hint("merge"), "prefix", "semi") for array in older)])
-        met = stage(met, "met-seeds")
-        known = met.select("prefix", F.lit(True).alias("known")).distinct()
-        is_tied = F.col("known") | (F.count("*").over(Window.partitionBy("prefix")) > 1)
-        tied = new.join(known.hint("merge"), "prefix", "left").withColumn("known", is_tied).where("known")
-        tied = stage(tied.drop("known"), "tied-seeds")
-
-        seed = F.substring("prefix", 1, self.sampling.seed_length)
-        numbered = union_all(array.where(is_numbered).withColumn("prefix", seed) for array in arrays)
-        ties = union_all([tied, met, stage(numbered.join(tied, "prefix", "semi"), "tied-numbered")])
-        return ties.withColumn("group", F.hash("prefix").cast("long"))
+        tied, seed = scanned.where(~is_numbered), F.substring("prefix", 1, self.sampling.seed_length)
+        numbered = scanned.where(is_numbered & ~F.col("repeated")).withColumn("prefix", seed)
+        ties = tied.unionByName(stage(numbered.join(tied, "prefix", "semi"), "tied-numbered"))
+        return ties.withColumn("group", F.hash("prefix").cast("long")), scanned.where("repeated")
 
     def _compare_in_full(self, ties: DataFrame, texts: dict[Level, DataFrame], batch: int) -> DataFrame:
         """The byte ranges in this batch that are covered by repeated windows of the tied entries."""
@@ -167,10 +161,10 @@ class SuffixIndex:
             .where(F.col("batch") == batch)
         )
 
-    def _gather(self, found: DataFrame, suffixes: DataFrame) -> DataFrame:
+    def _gather(self, found: DataFrame, known: DataFrame) -> DataFrame:
         """For each document that has any, its sorted `repeats`: those found, and those that its entries knew of."""
         end = F.col("start") + F.col("n_windows") + (self.sampling.min_length - 1)
-        repeats = found.unionByName(suffixes.where("repeated").select(*DOCUMENT, "start", end.alias("end")))
+        repeats = found.unionByName(known.select(*DOCUMENT, "start", end.alias("end")))
         sorted_ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
         return stage(self._sharded(repeats, _TEXTS).groupBy(*DOCUMENT).agg(sorted_ranges), "repeats")
 
@@ -194,16 +188,20 @@ class _LevelTables:
         return table
 
     def write(self, level: Level, part: _Part, rows: DataFrame) -> None:
-        # The writer's own sort leads with the bucket, which is the same in all rows and makes it slow unless they are
-        # already in order. A planned write would drop the sort that sees to that.
-        with settings(self.spark, {"spark.sql.optimizer.plannedWrite.enabled": "false"}):
-            rows.sortWithinPartitions(*part.key).write.insertInto(self._table(level, part))
+        rows.write.insertInto(self._table(level, part))
 
     def read(self, level: Level, part: _Part) -> DataFrame:
         return self.spark.table(self._table(level, part))
 
-    def searched(self, level: Level, part: _Part) -> DataFrame:
-        return self.read(level, part).where(part.searched)
+    def texts(self, level: Level) -> DataFrame:
+        """The texts that a later batch can match."""
+        return self.read(level, _TEXTS).where("octet_length(text) > 0")
+
+    def pages(self, levels: list[Level]) -> DataFrame:
+        """The pages of these suffix arrays, in order within each shard. Spark sees that they need no shuffle."""
+        # The filter turns each scan into rows. A union of columnar scans claims to keep shards together, but does not.
+        pages = union_all(self.read(level, _SUFFIXES).where("octet_length(prefixes) > 0") for level in levels)
+        return pages.repartition(self.n_shards, "prefix").sortWithinPartitions("prefix")
 
     def merge_equal_sizes(self, levels: list[Level]) -> list[Level]:
         """The levels after the last has absorbed each predecessor of its own size, in a single multi-way merge."""
@@ -213,8 +211,8 @@ class _LevelTables:
         if first == len(levels) - 1:
             return levels
         merged = Level.new(levels[first].first_batch, n_batches)
-        for part in (_TEXTS, _SUFFIXES):
-            self.write(merged, part, union_all(self.searched(level, part) for level in levels[first:]))
+        self.write(merged, _TEXTS, union_all(map(self.texts, levels[first:])))
+        self.write(merged, _SUFFIXES, self.pages(levels[first:]).mapInArrow(merge_arrays, PAGE_SCHEMA))
         return [*levels[:first], merged]
 
     def close(self) -> None:
