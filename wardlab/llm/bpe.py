@@ -142,6 +142,7 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
     Returns one row per input row: `doc_id`, `ids`, and the same as `packed_ids`, in little-endian unsigned 32-bit
     integers. A null or empty text has no ids. Rows with null or repeated ids each get the ids of their own text.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     joined, assemble = _prepare_encoding(docs, tokenizer)
     return joined.mapInArrow(assemble, "doc_id long, ids array<int>, packed_ids binary")

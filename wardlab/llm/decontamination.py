@@ -158,6 +158,7 @@ def find_contamination(
     Returns one row per input row: `doc_id`, `n_words`, `n_hit`, `spans` (maximal runs `(start, end)` of hit words,
     counted from 0), `item_ids` (distinct, sorted as strings) and `contaminated`. A null text has no words, and a
     null `item_id` is reported as the empty string. Rows with null or repeated ids are each judged by their own text.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     documents, hits = _match(docs, benchmark, window_words, gram_words)
     positions = or_empty("positions")

@@ -189,6 +189,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
     Returns one row per input row: `doc_id`, `keep_id` (the id of the row that stays), `group_size`, `kept` and
     `text_sha256`, the digest of the text without white space.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     return _judge(docs.select("doc_id", "text")).drop("row")
 

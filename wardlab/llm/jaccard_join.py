@@ -179,6 +179,7 @@ def find_near_copies(
     rows, copies included) and `kept`, which marks the first document of each class. A text of fewer than
     `shingle_words` words is one shingle; a null or wordless text is linked to nothing. A null id comes last, texts
     under one id are ordered by hash, and repeated rows are linked to each other and get the same result.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     return _classify(docs, threshold, shingle_words, tolerance).drop("doc_key")
 

@@ -164,6 +164,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     A text is ambiguous if its best language leads the second by less than `min_lead` in probability. Only the text
     is looked at, so ids may be null or repeated. A null text, a text without a letter, and any text under a model
     that had no examples gets `und` with score 0.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _prediction(docs, model, min_lead).alias("found")).select(
         "doc_id", "found.lang_pred", "found.score", "found.ambiguous"

@@ -123,6 +123,7 @@ def scan_licenses(
     and the share of the template's words that were found there. Every occurrence of a phrase is a finding, and so is
     a notice with at least `min_coverage`. A null or empty text has no words and no findings. Only the text is looked
     at, so ids may be null or repeated.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = Shared(docs.sparkSession, LicenseScanner(templates, min_coverage))
     scan = per_text(

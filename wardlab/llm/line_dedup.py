@@ -41,6 +41,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     Returns one row per input row: `doc_id`, the remaining `text`, `n_lines`, `n_removed` and `removed`, the maximal
     runs `(start, end)` of removed lines, counted from 0. A null or empty text has no lines. A null id comes last,
     texts under one id are ordered by hash, and a repeated row is the same document and gets the same result.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if window_lines < 1:
         raise ValueError("window_lines must be at least 1")

@@ -100,6 +100,7 @@ def scan_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
     Positions are code points, and the end is exclusive. Each of `PATTERNS` contributes its leftmost non-overlapping
     matches that are long enough; a span of the tagger is added as `tagged` unless a pattern has the very same. A null
     or empty text has no spans. Only the text is looked at, so ids may be null or repeated.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = Shared(docs.sparkSession, tagger)
     scan = per_text(

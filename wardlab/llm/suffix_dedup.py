@@ -242,6 +242,7 @@ def remove_repeated_passages(
     Returns one row per input row: `doc_id`, `n_bytes`, `removed` (maximal byte ranges `(start, end)`) and the `kept`
     bytes, which may break off inside a character. A null text is empty. A null id comes last, texts under one id
     are ordered by hash, and a repeated row is the same document and gets the same result.
+    A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if n_batches < 1:
         raise ValueError("n_batches must be at least 1")

@@ -63,6 +63,7 @@ class TokenCountCache:
         The content is the text, with null as empty, after `normalise` if that is given. No special tokens are added
         and nothing is truncated. Only distinct contents that the cache lacks are encoded, and their counts appended
         to it. Ids play no part, so they may be null or repeated.
+        A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
         """
         content = F.coalesce(normalise(whole_text()), F.lit("")) if normalise else whole_text()
         contents = docs.select("doc_id", content.alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
