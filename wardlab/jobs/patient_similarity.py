@@ -30,7 +30,7 @@ def run(
     """Read the four graph CSV files and replace `clusters` in `output_dir`.
 
     The clusters rest on the `affinities` of 'all' pairs. A large population can have them 'estimated', or use only
-    those to each patient's 'nearest'; both take about linear time.
+    those to each patient's 'nearest'; neither compares all pairs.
     Returns the `top` closest patients per `method`, each with `place`, `score` and their stored `cluster_id`.
     """
     if affinities not in CLUSTERINGS:

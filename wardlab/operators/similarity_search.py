@@ -237,20 +237,26 @@ def similar_pairs_approx(
 
 
 def nearest_neighbors_approx(
-    sets: Measured, k: int = 10, n_orderings: int = N_ORDERINGS, seed: int = 0, window_size: int = WINDOW_SIZE
+    sets: Measured,
+    k: int = 10,
+    n_orderings: int = N_ORDERINGS,
+    seed: int = 0,
+    window_size: int = WINDOW_SIZE,
+    threshold: float = 0.5,
 ) -> DataFrame:
-    """Up to `k` close patients for every patient, in time nearly linear in their number.
+    """Up to `k` close patients for every patient. Of the true `k` nearest, none that reaches `threshold` is missed.
 
-    Sorting by MinHash signature puts similar patients near each other. The ids are sorted by `n_orderings`
-    signatures, each order is cut into windows of `window_size`, and every window is searched exactly. Time and
-    recall grow with both numbers; to keep the recall, double the orderings for every tenfold population.
+    Those come from `similar_pairs`, which is exact in a population of any size. The places left are filled with
+    weaker neighbours: the ids are sorted by `n_orderings` MinHash signatures, each order is cut into windows of
+    `window_size`, and every window is searched exactly. Those places may go to a near miss, more often in a larger
+    population and less often as either number grows.
     """
 
     def search_window(members: pa.Table) -> pa.Table:
         members = members.sort_by("patient_id")
         return Tile(members, members).nearest(k)
 
-    def search(firsts: DataFrame, n_patients: int) -> DataFrame:
+    def weaker_neighbors(firsts: DataFrame, n_patients: int) -> DataFrame:
         parts = F.posexplode(_signature_parts(n_orderings, ORDERING_HASHES)).alias("ordering", "hashes")
         orders = with_signatures(firsts, n_orderings * ORDERING_HASHES, seed).select("patient_id", parts)
         bits = 63 // ORDERING_HASHES
@@ -266,6 +272,11 @@ def nearest_neighbors_approx(
             .groupBy("ordering", "window")
             .applyInArrow(search_window, NEIGHBORS_SCHEMA)
         )
-        return candidates.repartition("patient_id").distinct()
+        return candidates.where(F.col("similarity") < threshold).repartition("patient_id").distinct()
+
+    def search(firsts: DataFrame, n_patients: int) -> DataFrame:
+        pairs = similar_pairs(replace(sets, rows=firsts, n_rows=n_patients), threshold)
+        close = pairs.selectExpr("stack(2, id1, id2, id2, id1) AS (patient_id, neighbor_id)", "similarity")
+        return close.union(weaker_neighbors(firsts, n_patients))
 
     return rank_neighbors(sets, k, search)
