@@ -117,6 +117,19 @@ def test_five_thousand_features_with_close_eigenvalues_and_a_huge_offset(spark):
     assert_equal_up_to_signs(components, directions[:10].T)
 
 
+def test_exact_components_of_features_whose_covariance_matrix_would_take_40_gb(spark):
+    """Each feature has one patient, so the components follow from a small matrix of the groups of like patients."""
+    sizes, counts = np.r_[np.arange(10, 20) * 10, 2], np.r_[np.ones(10, int), 35_000]
+    owners = np.repeat(np.arange(counts.sum()), np.repeat(sizes, counts))
+    space = space_of(spark, owners, np.arange(len(owners)), np.ones(len(owners)))
+    variances, components = fitted_arrays(pca.fit_projection(space))
+    lengths = np.sqrt(sizes * counts)
+    values, vectors = np.linalg.eigh((np.diag(sizes * counts.sum()) - np.outer(lengths, lengths)) / (counts.sum() - 1))
+    np.testing.assert_allclose(variances, values[:0:-1], atol=1e-9)
+    assert_equal_up_to_signs(components, np.repeat(vectors[:, :0:-1] / lengths[:, None], sizes * counts, axis=0))
+    assert (components.max(axis=0) > -components.min(axis=0)).all()
+
+
 def test_approximate_components_of_over_a_million_features(spark):
     """Each feature has one patient, so the patients' own small Gram matrix is known and has the same eigenvalues."""
     sizes = np.r_[np.arange(20, 30) * 1_000, np.full(400, 2_000)]

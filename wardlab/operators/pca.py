@@ -1,8 +1,9 @@
 """Principal components of standardized patient vectors. Centring would make them dense, so it is done on their sums.
 
 A fitted projection is a table with one row per feature, and is applied by a join. The exact fit takes one pass over
-the patients, and then the memory of one covariance matrix. The approximate fit needs no such matrix and keeps its
-directions in a table too, so it suits any number of features.
+the patients, and then several over a sparse table of the features' products. The approximate fit passes over the
+patients instead, so it also suits very long vectors. Both keep their directions in a table, and neither builds the
+covariance matrix.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import from_matrix, list_sizes, to_matrix
+from wardlab.functions.batches import SparseRows, from_matrix, list_sizes, to_matrix
 from wardlab.functions.vectors import literal_points
 from wardlab.operators.features import FEATURE_KEY, assemble_vectors
 from wardlab.operators.scaling import FeatureSpace, build_feature_space, sparse_vectors
-from wardlab.plans.parallel import constant_rows
+from wardlab.plans.parallel import constant_rows, task_count, union_all
 from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
 from wardlab.plans.storage import Measured, cached, materialize, measure
 
@@ -27,14 +28,27 @@ N_COMPONENTS = 10
 # A task multiplies about this many pairs of cells at a time.
 CELL_PAIRS = 1 << 22
 
-# The approximate fit carries this many directions for each one that is wanted.
+# A fit carries this many directions for each one that is wanted.
 OVERSAMPLING = 3
 
+# The table of products is multiplied in stripes of this many features.
+STRIPE_SIZE = 256
+
+# The exact fit starts from as many directions as fill this many cells. If they span all features, no search is left.
+START_CELLS = 1 << 20
+
+# An exact component's residual is at most this share of the greatest variance.
+TOLERANCE = 1e-11
+
+# Unit directions count as dependent if they combine to a squared length below this.
+DEPENDENCE = 1e-6
+
 _FEATURE_COLUMNS = [*FEATURE_KEY, "feature_index", "feature_mean", "feature_std"]
 _TABLE_SCHEMA = (
     "domain string, feature string, feature_index int, feature_mean double, feature_std double, "
     "loadings array<double>, variances array<double>"
 )
+_STRIPES_SCHEMA = "feature_index int, stripe bigint, offsets array<smallint>, products array<double>"
 
 
 def _cells(vectors: DataFrame, *keep: str) -> DataFrame:
@@ -97,8 +111,18 @@ class Projection:
         return cls(Measured(constant_rows(spark, _TABLE_SCHEMA), 0, 0), 0)
 
 
-def _gram_cells(space: FeatureSpace) -> DataFrame:
-    """The summed `product` of every two features `low` <= `high` that some patient has together.
+def _in_stripes(features: np.ndarray, partners: np.ndarray, products: np.ndarray) -> pa.RecordBatch:
+    """Cells that ascend by feature and partner, as one row per feature and stripe of partners."""
+    stripes, offsets = np.divmod(partners, STRIPE_SIZE)
+    starts = np.flatnonzero(np.diff(features, prepend=-1) | np.diff(stripes, prepend=-1))
+    bounds = np.append(starts, len(features)).astype(np.int32)
+    lists = {"offsets": offsets.astype(np.int16), "products": products}
+    keys = {"feature_index": features[starts].astype(np.int32), "stripe": stripes[starts]}
+    return pa.record_batch(keys | {name: pa.ListArray.from_arrays(bounds, cells) for name, cells in lists.items()})
+
+
+def _gram_stripes(space: FeatureSpace) -> DataFrame:
+    """Per feature and `stripe` of features, the `offsets` of those that occur with it, and their summed `products`.
 
     A feature that everyone has is centred first, since its mean may dwarf its deviation. There are no more of those
     than the shortest vector has cells.
@@ -120,7 +144,7 @@ def _gram_cells(space: FeatureSpace) -> DataFrame:
             highs = np.flatnonzero(sums)
             products.append((np.full(len(highs), low), highs, sums[highs]))
         low, high, product = map(np.concatenate, zip(*products))
-        return pa.record_batch({"low": features[low], "high": features[high], "product": product})
+        return _in_stripes(features[low], features[high], product)
 
     def multiply_all(batches: Batches) -> Batches:
         for batch in batches:
@@ -128,9 +152,20 @@ def _gram_cells(space: FeatureSpace) -> DataFrame:
             _, starts, sizes = np.unique(pieces, return_index=True, return_counts=True)
             yield from (multiply(batch.slice(start, size)) for start, size in zip(starts, sizes))
 
-    vectors = space.vectors.rows.select("feature_indices", "feature_values")
-    products = vectors.mapInArrow(multiply_all, "low long, high long, product double")
-    return products.groupBy("low", "high").agg(F.sum("product").alias("product"))
+    def add_and_mirror(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high = (stripe.as_py() * STRIPE_SIZE for stripe in key)
+        tile = np.zeros((STRIPE_SIZE, STRIPE_SIZE))
+        for batch in batches:
+            cells = SparseRows(batch["offsets"], batch["products"])
+            np.add.at(tile, (batch["feature_index"].to_numpy()[cells.rows] - low, cells.columns), cells.values)
+        sides = [(low, low, tile + np.triu(tile, 1).T)] if low == high else [(low, high, tile), (high, low, tile.T)]
+        for own, other, sums in sides:
+            rows, columns = sums.nonzero()
+            yield _in_stripes(own + rows, other + columns, sums[rows, columns])
+
+    halves = space.vectors.rows.select("feature_indices", "feature_values").mapInArrow(multiply_all, _STRIPES_SCHEMA)
+    tiles = halves.withColumn("own_stripe", F.expr(f"feature_index div {STRIPE_SIZE}")).groupBy("own_stripe", "stripe")
+    return materialize(tiles.applyInArrow(add_and_mirror, _STRIPES_SCHEMA))
 
 
 def _descending_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,34 +174,6 @@ def _descending_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(values[::-1], 0), vectors[:, ::-1]
 
 
-def fit_projection(space: FeatureSpace, k: int = N_COMPONENTS) -> Projection:
-    """Exactly the `k` directions of greatest variance, each pointing the way of its largest loading.
-
-    There are none with fewer than two patients. The patients are reduced to a sparse table of products, from which
-    one task builds and decomposes the covariance matrix, in about 32 bytes per pair of features.
-    """
-    n_patients = space.vectors.n_rows
-    if n_patients < 2:
-        return Projection.empty(space.vectors.rows.sparkSession)
-
-    def decompose(features: pa.Table, gram: pa.Table) -> pa.Table:
-        features = features.sort_by("feature_index")
-        mean, deviation, count = (features[name].to_numpy() for name in ("feature_mean", "feature_std", "n_patients"))
-        mean, factor = mean * (count < n_patients), (deviation > 0) / np.where(deviation > 0, deviation, 1)
-        covariance = np.outer(-n_patients * mean, mean)
-        covariance[gram["high"].to_numpy(), gram["low"].to_numpy()] += gram["product"].to_numpy()
-        covariance *= factor / (n_patients - 1)
-        covariance *= factor[:, None]
-        variances, components = (part[..., :k] for part in _descending_eigenpairs(covariance))
-        signs = np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(variances))])
-        table = features.select(_FEATURE_COLUMNS).append_column("loadings", from_matrix(components * signs))
-        return table.append_column("variances", from_matrix(np.tile(variances, (len(mean), 1))))
-
-    features, gram = (rows.withColumn("model", F.lit(0)) for rows in (space.dictionary.rows, _gram_cells(space)))
-    table = measure(features.groupBy("model").cogroup(gram.groupBy("model")).applyInArrow(decompose, _TABLE_SCHEMA))
-    return Projection(table, min(k, table.n_rows))
-
-
 def _with_images(space: FeatureSpace, directions: Measured, size: int) -> DataFrame:
     """The feature table with each row of `loadings` followed by that row of the covariance matrix times them."""
     points = _place(space.vectors.rows, directions, size, "patient_id")
@@ -191,7 +198,92 @@ def _combined(table: DataFrame, mix: np.ndarray) -> DataFrame:
     def multiply(mix: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.drop_columns("loadings").append_column("loadings", from_matrix(to_matrix(batch["loadings"]) @ mix))
 
-    return apply_model(table, mix, multiply, _TABLE_SCHEMA.removesuffix(", variances array<double>"))
+    return apply_model(table, mix, multiply, table.schema.toNullable())
+
+
+def _with_gram_images(space: FeatureSpace, stripes: DataFrame, directions: Measured, size: int) -> DataFrame:
+    """The feature table with each row of `loadings` followed by that row of the stripes times them, and by a shift.
+
+    The stripes are standardized on the way; less the outer product of the shifts, they are the covariance matrix.
+    """
+
+    def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        image = np.zeros((STRIPE_SIZE, size))
+        for batch in batches:
+            image += SparseRows(batch["offsets"], batch["products"]).dense(STRIPE_SIZE).T @ to_matrix(batch["loadings"])
+        features = key[0].as_py() * STRIPE_SIZE + np.arange(STRIPE_SIZE, dtype=np.int32)
+        yield pa.record_batch({"feature_index": features, "image": from_matrix(image)})
+
+    spark, n, n_features = stripes.sparkSession, space.vectors.n_rows, space.dictionary.n_rows
+    weights = F.expr("transform(loadings, x -> coalesce(try_divide(x, feature_std), 0D)) AS loadings")
+    images = (
+        stripes.join(directions.lookup("feature_index", weights), "feature_index")
+        .groupBy("stripe")
+        .applyInArrow(multiply, "feature_index int, image array<double>")
+    )
+    n_tasks = task_count(spark, n_features * size, fewest=START_CELLS, most=START_CELLS)
+    # A second join would square Spark's size estimate in every pass, until computing that number stalls the planner.
+    both = union_all([directions.rows, images]).repartition(n_tasks, "feature_index")
+    merged = (F.first(name, ignorenulls=True).alias(name) for name in both.columns if name != "feature_index")
+    table = both.groupBy("feature_index").agg(*merged).where("loadings IS NOT NULL")
+    shift = f"if(n_patients < {n} AND feature_std > 0, feature_mean / feature_std * sqrt({n} / {n - 1}), 0D)"
+    scaled = f"transform(image, total -> coalesce(try_divide(total, feature_std), 0D) / {n - 1})"
+    columns = F.expr(f"concat(loadings, coalesce({scaled}, array_repeat(0D, {size})), array({shift}))")
+    return materialize(table.withColumn("loadings", columns).drop("image"))
+
+
+def _whitening(overlaps: np.ndarray) -> np.ndarray:
+    """The mix that makes directions with these inner products orthonormal, without the dependent ones."""
+    lengths = np.sqrt(overlaps.diagonal())
+    factors = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)[:, None]
+    values, vectors = _descending_eigenpairs(factors * overlaps * factors.T)
+    return factors * vectors[:, values > DEPENDENCE] / np.sqrt(values[values > DEPENDENCE])
+
+
+def _oriented(table: DataFrame, k: int) -> DataFrame:
+    """The first `k` directions, each pointing the way of its largest loading; ties go to the first feature."""
+    signs = (f"signum(max_by(loadings[{i}], (round(abs(loadings[{i}]), 9), -feature_index)))" for i in range(k))
+    ways = literal_points([table.selectExpr(f"array({', '.join(signs)})").first()[0]])[0]
+    loadings = F.zip_with(F.slice("loadings", 1, k), ways, lambda loading, way: loading * way)
+    return table.select(*_FEATURE_COLUMNS, loadings.alias("loadings"))
+
+
+def fit_projection(space: FeatureSpace, k: int = N_COMPONENTS) -> Projection:
+    """Exactly the `k` directions of greatest variance, each pointing the way of its largest loading.
+
+    There are none with fewer than two patients. The patients are reduced to a sparse table of products. Each pass
+    multiplies it with a block of directions, their residuals and their last steps, and takes the best directions that
+    these span (Knyazev's LOBPCG). Passes go on until all `k` residuals meet `TOLERANCE`, however many that takes.
+    """
+    if space.vectors.n_rows < 2:
+        return Projection.empty(space.vectors.rows.sparkSession)
+    n_features = space.dictionary.n_rows
+    k, block = min(k, n_features), min(OVERSAMPLING * k, n_features)
+    size, variances = min(max(block, START_CELLS // n_features), n_features), None
+    # A dominant diagonal keeps the random directions independent.
+    draw = f"xxhash64(domain, feature, i) / pow(2, 63) + if(i = feature_index, {2 * size}, 0)"
+    draws = f"transform(sequence(0, {size - 1}), i -> {draw}) AS loadings"
+    directions = space.dictionary.rows.selectExpr(*_FEATURE_COLUMNS, "n_patients", draws)
+    stripes = _gram_stripes(space)
+    while True:
+        table = _with_gram_images(space, stripes, measure(directions), size)
+        products = _inner_products(table)
+        if not np.isfinite(products).all():
+            raise ValueError("principal components need finite feature values")
+        overlaps, shifts = products[:size, :size], products[:size, -1]
+        # Taking the shifts away leaves rounding errors in proportion to their squares, which no pass can remove.
+        noise = 100 * np.finfo(float).eps * products[-1, -1]
+        if variances is not None and overlaps.diagonal()[-block:][:k].max() <= (TOLERANCE * variances[0] + noise) ** 2:
+            break
+        whitening = _whitening(overlaps)
+        covariances = products[:size, size:-1] - np.outer(shifts, shifts)
+        values, rotation = _descending_eigenpairs(whitening.T @ covariances @ whitening)
+        variances, (best, rest) = values[:block], np.hsplit(whitening @ rotation, [block])
+        steps = rest @ np.linalg.qr(rest.T @ overlaps[:, :block]).Q
+        residuals = np.vstack([-best * variances, best, -shifts @ best])
+        onward = np.hstack([np.pad(np.hstack([best, steps]), ((0, size + 1), (0, 0))), residuals])
+        directions, size = _combined(table, onward), onward.shape[1]
+    return Projection(measure(_oriented(table, k).withColumn("variances", literal_points([variances[:k]])[0])), k)
 
 
 def fit_projection_approx(space: FeatureSpace, min_gain: float, k: int = N_COMPONENTS, seed: int = 0) -> Projection:
