@@ -18,6 +18,10 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def whole_text() -> Column:
     """The column `text`, with null as the empty string."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

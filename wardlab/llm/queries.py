@@ -1,17 +1,20 @@
-"""Reports on a folder with `documents.parquet` and `benchmark.parquet`: a row per document, with digests for texts."""
+"""Reports on a folder with the Parquet tables `documents`, `benchmark` and `embeddings`, with digests for texts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.llm import bpe
+from wardlab.llm.centroids import cluster_embeddings
 from wardlab.llm.decontamination import find_contamination
-from wardlab.llm.documents import read_benchmark, read_documents
+from wardlab.llm.documents import read_benchmark, read_documents, read_embeddings
 from wardlab.llm.exact_dedup import find_exact_copies
+from wardlab.llm.importance import fit_importance, rank_by_importance
 from wardlab.llm.jaccard_join import find_near_copies
 from wardlab.llm.language_id import fit_language_model, identify_languages
 from wardlab.llm.license_scan import scan_licenses
 from wardlab.llm.line_dedup import remove_repeated_lines
 from wardlab.llm.secret_scan import PATTERNS, TAGGED, fit_tagger_to_corpus, scan_secrets
+from wardlab.llm.simhash import find_simhash_copies
 from wardlab.llm.suffix_dedup import remove_repeated_passages
 from wardlab.llm.token_counts import TokenCountCache
 from wardlab.llm.tokenizer import TokenizerFile
@@ -126,3 +129,27 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group of fingerprints that two bits or fewer link."""
+    groups = find_simhash_copies(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is in the quarter that is drawn."""
+    docs = read_documents(spark, data_dir)
+    ranked = rank_by_importance(docs, fit_importance(docs, read_benchmark(spark, data_dir)))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete embedding's cluster among eight, its squared distance, the inertias and its centroid's digest."""
+    clustering = cluster_embeddings(read_embeddings(spark, data_dir))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    inertia = F.lit(clustering.inertia).cast("long").alias("inertia")
+    clusters = F.broadcast(clustering.clusters.select("cluster", "cluster_inertia", inertia, digest))
+    return clustering.assignments.join(clusters, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256", "n_measured"
+    )
