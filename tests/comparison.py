@@ -60,3 +60,20 @@ def assert_matches_sql(frame, statement, data_dir):
     # The statements give instants as UTC times without a zone.
     assert frame.schema.simpleString().replace("_ntz", "") == from_arrow_schema(expected.schema).simpleString()
     assert_rows(frame, _table_rows(expected))
+
+
+def shuffled_columns(frame):
+    """Compute a DataFrame, and return the names of all columns that it shuffled or broadcast, caches aside."""
+    frame.collect()
+    names, waiting = set(), [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if (kind := node.nodeName()) in ("Exchange", "BroadcastExchange"):
+            names |= set(node.schema().fieldNames())
+        if kind == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(place) for place in range(node.children().size())]
+    return names

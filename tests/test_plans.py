@@ -4,14 +4,16 @@ from itertools import accumulate
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, shuffled_columns
 from wardlab.plans import ordering, passes, storage
-from wardlab.plans.joins import join_in_slices
+from wardlab.plans.joins import join_in_slices, join_with_repeats
 from wardlab.plans.parallel import constant_rows, together
+from wardlab.plans.resident import part_by_hash, resident, routes, values_at
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -65,6 +67,37 @@ def test_a_sliced_join_equals_the_plain_one(spark, slice_rows):
     assert_rows(join_in_slices(left, right, "key", 4, slice_rows), rows_of(left.join(right, "key")))
 
 
+@pytest.mark.parametrize("slice_rows", [5, 16, 1000])
+def test_a_join_on_multiplicities_equals_the_plain_one(spark, as_if_large, slice_rows):
+    left = spark.range(120).selectExpr("if(id < 70, 0, nullif(id % 9, 3)) AS key", "if(id < 50, NULL, id div 3) AS a")
+    right = spark.range(90).selectExpr("if(id < 60, id % 2, nullif(id % 12, 3)) AS key", "if(id < 45, 7, id) AS b")
+    assert_rows(join_with_repeats(left, right, "key", 4, slice_rows), rows_of(left.join(right, "key")))
+
+
+def test_one_row_that_floods_both_sides_is_spread_over_all_tasks(spark):
+    left, right = (spark.range(n).selectExpr("'E1' AS key", f"'same' AS side{n}") for n in (3001, 2003))
+    joined = join_with_repeats(left, right, "key", n_tasks=8, slice_rows=64)
+    by_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3001 * 2003 and len(by_task) == 8 and max(by_task) < 1.5 * min(by_task)
+
+
+def test_resident_rows_stay_put_and_outlive_their_cache(spark, as_if_large):
+    def add_up(own, visitors):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a machine")
+        return pa.table({"id": own["id"], "total": values_at(own["key"], visitors, "key", ["value"])[0] + own["heavy"]})
+
+    stored = storage.materialize(spark.range(100).selectExpr("id", "id % 7 AS key", "double(id) AS heavy"))
+    values = spark.range(5).selectExpr("id AS key", "1000D * id AS value")
+    expected = [(number, number + 1000.0 * (number % 7) * (number % 7 < 5)) for number in range(100)]
+    with resident(stored.select("*", part_by_hash("id", 3)), 3) as parts:
+        with routes(parts.rows.select("key", "part").distinct(), "key") as send:
+            met = parts.meet(send(values), add_up, "id long, total double")
+            assert shuffled_columns(met) == {"key", "value", "part"}
+            assert_rows(met, expected)
+    assert_rows(met.select("*"), expected)
+
+
 def test_partition_sums_meet_in_a_tree(spark):
     def report(factor, batches):
         for batch in batches:

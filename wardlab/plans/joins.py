@@ -1,26 +1,24 @@
 """Many-to-many joins whose hot keys are cut into pieces of bounded work."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlab.plans.storage import measure
+from wardlab.plans.storage import Measured, measure
 
 SLICE_ROWS = 4096
 
+# The copies of a row are dealt out in lots, of which about this many fill a slice.
+LOTS_PER_SLICE = 8
 
-def join_in_slices(
-    left: DataFrame, right: DataFrame, key: str, n_tasks: int | None = None, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
-    """Inner join on `key`, the only column name that the sides share.
+_CELL = ["left_slice", "right_slice"]
+_GRID = ["left_slices", "right_slices"]
+_OTHER = {"left": "right", "right": "left"}
 
-    Adaptive execution splits a key by its bytes, but the work on it is the product of its two row counts. So a key
-    with more than `slice_rows` rows on either side is salted into a grid: each side is cut into slices, and every
-    slice meets every slice of the other side in a cell of its own. Other keys are not copied. The cells are dealt
-    to `n_tasks` tasks, by default the number of shuffle partitions.
-    """
-    n_tasks = n_tasks or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def _hot_keys(left: DataFrame, right: DataFrame, key: str, slice_rows: int) -> Measured:
+    """The keys on both sides that have more than `slice_rows` rows on either, with each side's number of slices."""
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    hot = measure(
+    return measure(
         sides.groupBy(key)
         .agg(
             F.expr(f"int(ceil(count_if(is_left) / {slice_rows})) AS left_slices"),
@@ -28,17 +26,67 @@ def join_in_slices(
         )
         .where("least(left_slices, right_slices) > 0 AND greatest(left_slices, right_slices) > 1")
     )
+
+
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str], n_tasks: int) -> DataFrame:
+    return left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys), keys)
+
+
+def _cells(side: str, draw: Column) -> list[Column]:
+    """A row's own slice, which `draw` chooses, and a generator of all slices of the other side."""
+    return [
+        F.pmod(draw, F.coalesce(f"{side}_slices", F.lit(1))).cast("int").alias(f"{side}_slice"),
+        F.expr(f"explode(sequence(0, coalesce({_OTHER[side]}_slices, 1) - 1)) AS {_OTHER[side]}_slice"),
+    ]
+
+
+def _default_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def join_in_slices(
+    left: DataFrame, right: DataFrame, key: str, n_tasks: int | None = None, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Inner join on `key`, the only column name that the sides share. For rows that repeat, see `join_with_repeats`.
+
+    Adaptive execution splits a key by its bytes, but the work on it is the product of its two row counts. So a key
+    with more than `slice_rows` rows on either side is salted into a grid: each side is cut into slices, and every
+    slice meets every slice of the other side in a cell of its own. Other keys are not copied. The cells are dealt
+    to `n_tasks` tasks, by default the number of shuffle partitions.
+    """
+    n_tasks, hot = n_tasks or _default_tasks(left), _hot_keys(left, right, key, slice_rows)
     if not hot.n_rows:
-        return left.repartition(n_tasks, key).join(right.repartition(n_tasks, key), key)
+        return _plain_join(left, right, [key], n_tasks)
 
-    cell = [key, "left_slice", "right_slice"]
+    def in_cells(rows: DataFrame, side: str) -> DataFrame:
+        return rows.join(hot.lookup("*"), key, "left").select(*rows.columns, *_cells(side, F.hash(*rows.columns)))
 
-    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_slice = F.pmod(F.hash(*rows.columns), F.coalesce(f"{own}_slices", F.lit(1)))
-        other_slice = F.expr(f"explode(sequence(0, coalesce({other}_slices, 1) - 1))")
-        salted = rows.join(hot.lookup("*"), key, "left").select(
-            *rows.columns, own_slice.alias(f"{own}_slice"), other_slice.alias(f"{other}_slice")
-        )
-        return salted.repartition(n_tasks, *cell)
+    return _plain_join(in_cells(left, "left"), in_cells(right, "right"), [key, *_CELL], n_tasks).drop(*_CELL)
+
+
+def join_with_repeats(
+    left: DataFrame, right: DataFrame, key: str, n_tasks: int | None = None, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """`join_in_slices` for sides whose hot rows may be identical, and which no hash can therefore tell apart.
+
+    The rows of hot keys are counted before they are shuffled. Each count is cut into lots, the lots are dealt to the
+    slices in turn, and the cells join lots, not rows. Only then are the repeats made, so that a cell gives about
+    `slice_rows` squared rows however they repeat. Rows of other keys take a plain join.
+    """
+    n_tasks, hot = n_tasks or _default_tasks(left), _hot_keys(left, right, key, slice_rows)
+    if not hot.n_rows:
+        return _plain_join(left, right, [key], n_tasks)
+    lot_size = max(slice_rows // LOTS_PER_SLICE, 1)
+
+    def lots_in_cells(rows: DataFrame, side: str) -> DataFrame:
+        counted = rows.join(hot.lookup("*"), key).groupBy(*rows.columns, *_GRID).agg(F.count("*").alias("_copies"))
+        lots = counted.withColumn("_lot", F.expr(f"explode(sequence(0, (_copies - 1) div {lot_size}))"))
+        copies = F.expr(f"least({lot_size}, _copies - _lot * {lot_size}) AS {side}_copies")
+        cells = _cells(side, F.hash(*rows.columns) + F.col("_lot"))
+        return lots.repartition(n_tasks, *rows.columns, "_lot").select(*rows.columns, copies, *cells)
 
-    return in_cells(left, "left", "right").join(in_cells(right, "right", "left"), cell).drop(*cell[1:])
+    cold = _plain_join(*(rows.join(hot.lookup(key), key, "left_anti") for rows in (left, right)), [key], n_tasks)
+    repeated = _plain_join(lots_in_cells(left, "left"), lots_in_cells(right, "right"), [key, *_CELL], n_tasks)
+    for side in _OTHER:
+        repeated = repeated.withColumn(f"{side}_copy", F.expr(f"explode(sequence(1, {side}_copies))"))
+    return cold.union(repeated.select(*cold.columns))

@@ -43,29 +43,50 @@ def _add_stored(partials: pa.Table) -> Totals | None:
     return _add(pickle.loads(cell.as_buffer()) for cell in partials.sort_by("slot")["totals"])
 
 
+def pack_totals(totals: Totals) -> bytes:
+    return pickle.dumps(totals, pickle.HIGHEST_PROTOCOL)
+
+
 def _stored(slot: int, totals: Totals) -> pa.RecordBatch:
-    return pa.record_batch({"slot": [slot], "totals": [pickle.dumps(totals, pickle.HIGHEST_PROTOCOL)]})
+    return pa.record_batch({"slot": [slot], "totals": [pack_totals(totals)]})
+
+
+def map_with_model(rows: DataFrame, model: Any, run: Callable[[Any, Batches], Batches], schema: Any) -> DataFrame:
+    """Replace the non-empty Arrow batches of each partition by `run(model, batches)`. Nothing is shuffled."""
+    shared = _share(rows.sparkSession, model)
+    return rows.mapInArrow(lambda batches: run(shared.value, (batch for batch in batches if batch.num_rows)), schema)
 
 
 def apply_model(
     rows: DataFrame, model: Any, compute: Callable[[Any, pa.RecordBatch], pa.RecordBatch], schema: Any
 ) -> DataFrame:
     """Replace every Arrow batch of `rows` by `compute(model, batch)`. Nothing is shuffled."""
-    shared = _share(rows.sparkSession, model)
+    return map_with_model(rows, model, lambda own, batches: (compute(own, batch) for batch in batches), schema)
 
-    def run(batches: Batches) -> Batches:
-        return (compute(shared.value, batch) for batch in batches if batch.num_rows)
 
-    return rows.mapInArrow(run, schema)
+def sum_in_tree(partials: DataFrame, n_slots: int, fan_in: int = FAN_IN) -> Totals | None:
+    """Add up rows of packed `totals`, each with its own `slot` below `n_slots`; None if there are none.
+
+    They meet at most `fan_in` at a time and always in the same order, so no process holds many of them and a rerun
+    gives the same digits.
+    """
+
+    def branch(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_stored(key[0].as_py(), _add_stored(partials))])
+
+    while n_slots > fan_in:
+        n_slots = -(-n_slots // fan_in)
+        parents = partials.withColumn("parent", F.expr(f"slot div {fan_in}")).repartition(n_slots, "parent")
+        partials = parents.groupBy("parent").applyInArrow(branch, _PARTIAL_SCHEMA)
+    return _add_stored(partials.toArrow())
 
 
 def sum_partitions(
     rows: DataFrame, model: Any, report: Callable[[Any, Batches], Iterable[Totals]], fan_in: int = FAN_IN
 ) -> Totals | None:
-    """Add up the array tuples that `report(model, batches)` yields in each partition; None if it yields none.
+    """`sum_in_tree` of the array tuples that `report(model, batches)` yields in each partition of stored `rows`.
 
-    `rows` should be materialized. Partial sums meet in a tree, at most `fan_in` at a time (fewer for a large model)
-    and always in the same order, so no process holds many of them and a rerun gives the same digits.
+    For a large model, fewer than `fan_in` partial sums meet at a time.
     """
     shared = _share(rows.sparkSession, model)
     fan_in = max(2, min(fan_in, MAX_MODEL_BYTES // max(_n_bytes(model), 1)))
@@ -75,15 +96,7 @@ def sum_partitions(
         if totals is not None:
             yield _stored(TaskContext.get().partitionId(), totals)
 
-    def branch(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_stored(key[0].as_py(), _add_stored(partials))])
-
-    partials, n_slots = rows.mapInArrow(leaf, _PARTIAL_SCHEMA), rows.rdd.getNumPartitions()
-    while n_slots > fan_in:
-        n_slots = -(-n_slots // fan_in)
-        parents = partials.withColumn("parent", F.expr(f"slot div {fan_in}")).repartition(n_slots, "parent")
-        partials = parents.groupBy("parent").applyInArrow(branch, _PARTIAL_SCHEMA)
     try:
-        return _add_stored(partials.toArrow())
+        return sum_in_tree(rows.mapInArrow(leaf, _PARTIAL_SCHEMA), rows.rdd.getNumPartitions(), fan_in)
     finally:
         shared.destroy()

@@ -116,7 +116,7 @@ def _size_of(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes in a row, a little on the high side."""
     if isinstance(data_type, StructType):
         return " + ".join(["8L", *(_size_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
-    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType | BooleanType):
         return f"24L + 8L * coalesce(array_size({value}), 0)"
     if isinstance(data_type, ArrayType):
         element_size = _size_of("element", data_type.elementType)
@@ -128,10 +128,28 @@ def _size_of(value: str, data_type: DataType) -> str:
     raise TypeError(f"cannot measure values of type {data_type.simpleString()}")
 
 
+def _size_metrics(rows: DataFrame) -> dict[str, Column]:
+    row_size = " + ".join(["16L", *(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)])
+    return {"n_rows": F.expr("count(1)"), "n_bytes": F.expr(f"coalesce(sum({row_size}), 0)")}
+
+
+def measure_observing(rows: DataFrame, **metrics: Column) -> tuple[Measured, dict[str, Any]]:
+    """Materialize rows, and take their size and any further aggregates on the way."""
+    stored, seen = materialize_observing(rows, **_size_metrics(rows), **metrics)
+    return Measured(stored, seen["n_rows"], seen["n_bytes"]), seen
+
+
 def measure(rows: DataFrame) -> Measured:
     """Materialize rows and take their size on the way."""
-    row_size = " + ".join(["16L", *(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)])
-    stored, size = materialize_observing(
-        rows, n_rows=F.expr("count(1)"), n_bytes=F.expr(f"coalesce(sum({row_size}), 0)")
-    )
-    return Measured(stored, size["n_rows"], size["n_bytes"])
+    return measure_observing(rows)[0]
+
+
+def measure_columns(rows: DataFrame, purpose: str, **metrics: Column) -> tuple[Measured, dict[str, Any]]:
+    """`measure_observing` into a Parquet table, for the state of a loop that joins it with itself.
+
+    A checkpoint hands on its plan's size estimate. Each join multiplies that, until computing it stalls the planner.
+    """
+    observation, metrics = Observation(), _size_metrics(rows) | metrics
+    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    stored, seen = store_columns(observed, purpose), observation.get
+    return Measured(stored, seen["n_rows"], seen["n_bytes"]), seen

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.functions.text import evaluated_once, is_finite, is_present, parse_instant, parse_leading_number
-from wardlab.plans.joins import join_in_slices
+from wardlab.plans.joins import join_with_repeats
 from wardlab.plans.parallel import together, union_all
 from wardlab.sources.delimited import pick_columns, read_csv
 from wardlab.sources.tables import COLUMNS, read_table
@@ -77,7 +77,7 @@ def clean_codes(encounter_dx: DataFrame) -> DataFrame:
 
 def clean_diagnostics(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
     """One row per diagnosis and listing of its encounter: `patient_id`, `event_time`, `code`."""
-    joined = join_in_slices(clean_encounters(encounters), clean_codes(encounter_dx), "encounter_id")
+    joined = join_with_repeats(clean_encounters(encounters), clean_codes(encounter_dx), "encounter_id")
     return joined.select("patient_id", "event_time", "code")
 
 
