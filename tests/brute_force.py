@@ -147,3 +147,24 @@ def loss_and_accuracy(scored):
     """Of (label, probabilities) pairs."""
     losses, hits = zip(*((-np.log(chances[label]), np.argmax(chances) == label) for label, chances in scored))
     return float(np.mean(losses)), 100 * float(np.mean(hits))
+
+
+def nearest_of_some(sets, patients, k):
+    """The (patient, neighbour) pairs of these patients' `k` nearest, for sets of concept numbers."""
+    ids, sizes = np.array(list(sets)), np.array([len(own) for own in sets.values()])
+    owners, concepts = np.repeat(np.arange(len(ids)), sizes), np.array([c for own in sets.values() for c in own])
+    holders, pairs = np.split(owners[np.argsort(concepts)], np.cumsum(np.bincount(concepts))), set()
+    for patient in patients:
+        shared = np.bincount(np.concatenate([holders[concept] for concept in sets[patient]]), minlength=len(ids))
+        values = shared / (sizes + len(sets[patient]) - shared) * (ids != patient)
+        best = np.flatnonzero((values > 0) & (values >= np.partition(values, -k)[-k]))
+        pairs |= {(patient, other) for _, other in sorted(zip(-values[best], ids[best].tolist()))[:k]}
+    return pairs
+
+
+def visit_risks(network, visits):
+    """The probability of death after each of one subject's visits."""
+    width = network.tensor("dense1.weight").shape[1]
+    counts = (np.bincount(np.array(ids, int), minlength=width)[:width] for ids in visits)
+    states = network.gru("gru1", [np.tanh(network.dense("dense1", own)) for own in counts])
+    return [1 / (1 + np.exp(-np.diff(network.dense("dense2", np.tanh(state)))[0])) for state in states]

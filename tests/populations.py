@@ -1,9 +1,11 @@
 """Made-up populations for the graph tests, as sets of concept names by subject id."""
 
 import numpy as np
+import pyarrow as pa
 
 from wardlab.operators.graph import PatientGraph
 from wardlab.plans.parallel import constant_rows
+from wardlab.plans.storage import measure
 
 
 def graph_of(spark, sets, unlisted=()):
@@ -23,3 +25,27 @@ def mixed_population(n_ordinary=150, n_copies=40, seed=5):
     sets += [{"hub", "c1", "c2"}] * n_copies + [{"hub", "c1", "c2", "c3"}] * (n_copies // 2)
     sets += [{f"c{number}" for number in range(200)}, {"alone"}, set(), set()]
     return dict(zip((rng.permutation(len(sets)) * 50_000_000 - 100).tolist(), sets))
+
+
+def sets_of(spark, sets):
+    """The rows of `patient_sets`, straight from sets of concept numbers."""
+    concepts = pa.array([sorted(own) for own in sets.values()], pa.list_(pa.int64()))
+    rows = spark.createDataFrame(pa.table({"patient_id": pa.array(list(sets), pa.int64()), "concepts": concepts}))
+    return measure(rows.repartition(min(len(sets) // 1000 + 1, 8), "patient_id"))
+
+
+def multiplied(links, n_copies):
+    """Several populations like that of these (subject, kind, name) links, with concepts numbered from the rarest.
+
+    Each further copy swaps concepts of like frequency. So the vocabulary stays fixed and the copies are strangers, and
+    ever more of a patient's nearest are so by chance, which is the hard case for a search.
+    """
+    subjects = np.unique([link[0] for link in links], return_inverse=True)[1]
+    _, names, uses = np.unique([f"{link[1]} {link[2]}" for link in links], return_inverse=True, return_counts=True)
+    ranks, rng, sets = np.argsort(np.argsort(-uses, stable=True))[names], np.random.default_rng(0), {}
+    for copy in range(n_copies):
+        classes = np.log2(np.arange(len(uses)) + 4).astype(int)
+        swapped = np.lexsort((rng.random(len(uses)) * bool(copy), classes))
+        for subject, concept in zip((subjects * n_copies + copy).tolist(), (len(uses) - swapped[ranks]).tolist()):
+            sets.setdefault(subject, set()).add(concept)
+    return sets

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlab.operators.graph import PatientGraph, bare_links
+from wardlab.operators.neighbor_descent import nearest_neighbors_approx
 from wardlab.operators.power_iteration import cluster_neighbors, cluster_sets, cluster_sets_approx
 from wardlab.operators.similarity import closest_by_overlap, patient_sets
-from wardlab.operators.similarity_search import nearest_neighbors_approx
 from wardlab.operators.walks import closest_by_walk, walk_scores
 from wardlab.plans.parallel import together
 from wardlab.sources.graph import GraphExtract

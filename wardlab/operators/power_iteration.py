@@ -9,18 +9,22 @@ can land on one level by chance, it carries a few independent values through the
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlab.functions.batches import list_sizes, list_values
 from wardlab.operators.graph import both_ways
 from wardlab.operators.kmeans import N_CLUSTERS, PointSet, assign_nearest, fit_kmeans
-from wardlab.operators.similarity import BLOCK_SIZE, Tile, map_tiles
+from wardlab.operators.similarity import BLOCK_SIZE, PanelGrid
 from wardlab.operators.similarity_search import with_signatures
-from wardlab.plans.parallel import spread
+from wardlab.plans.parallel import spread, task_count, union_all
+from wardlab.plans.resident import Resident, part_by_hash, resident, routes, values_at
 from wardlab.plans.storage import Measured, cached, materialize, materialize_observing, measure
 
 MAX_ITERATIONS = 100
@@ -33,6 +37,14 @@ SETTLED = 0.01
 # A row of an id, a total affinity and the values has a fixed size.
 VALUE_ROW_BYTES = 32 + 8 * len(VALUES)
 
+# A part holds signatures with this many hashes in all.
+PART_HASHES = 1 << 22
+
+_SUMMED = ("affinity", *VALUES)
+_PATIENT_SUMS, _BUCKET_SUMS = (
+    ", ".join([f"{key} bigint", *(f"{name} double" for name in _SUMMED)]) for key in ("patient_id", "bucket")
+)
+
 
 def _stored(values: DataFrame) -> tuple[Measured, float]:
     """The values materialized, centred and divided by their common spread, and that spread.
@@ -103,13 +115,32 @@ def cluster_neighbors(neighbors: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
     return cluster_pairs(neighbors.selectExpr("patient_id AS id1", "neighbor_id AS id2", "similarity"), k)
 
 
-def _pull_within(tile: Tile) -> pa.Table:
-    tables = []
-    for own, other, matrix in tile.directions():
-        values = np.column_stack([np.ones(other.num_rows), *(other[name] for name in VALUES)])
-        weighted = matrix @ (values * other["copies"].to_numpy()[:, None])
-        tables.append(pa.table([own["patient_id"], *weighted.T], names=["patient_id", "affinity", *VALUES]))
-    return pa.concat_tables(tables)
+def _sums_table(key: str, keys: pa.Array | np.ndarray, sums: np.ndarray) -> pa.Table:
+    """The keys whose row of `sums` has any affinity, with that row."""
+    return pa.table([keys, *sums.T], names=[key, *_SUMMED]).filter(sums[:, 0] > 0)
+
+
+def _sent(values: Measured) -> DataFrame:
+    return values.rows.select("patient_id", F.lit(1.0).alias("affinity"), *VALUES)
+
+
+def pull_over_tiles(panels: Resident, grid: PanelGrid, values: Measured) -> DataFrame:
+    """Per part and patient, the similarity-weighted sums over the others there. The sets stay where they are."""
+
+    def multiply(members: pa.Table, visitors: pa.Table) -> pa.Table:
+        ids = np.unique(members["patient_id"].to_numpy())
+        sent = values_at(pa.array(ids), visitors, "patient_id", _SUMMED).T
+        sums = np.zeros_like(sent)
+        for tile in grid.tiles(members):
+            for own, other, matrix in tile.directions():
+                rows, columns = (np.searchsorted(ids, side["patient_id"].to_numpy()) for side in (own, other))
+                copies = other["copies"].to_numpy()[:, None]
+                sums[rows] += matrix @ (copies * sent[columns])
+                if own is other:
+                    sums[rows] += (copies - 1) * sent[rows]
+        return _sums_table("patient_id", ids, sums)
+
+    return panels.meet(grid.deal(_sent(values)).drop("panel", "low", "high"), multiply, _PATIENT_SUMS)
 
 
 def cluster_sets(
@@ -122,23 +153,47 @@ def cluster_sets(
     """`cluster_pairs` on the Jaccard similarities of all pairs of `patient_sets`, without making a row of any pair.
 
     Patients with the same set start from the same values and keep them alike, so each distinct set is carried once,
-    under its first patient. Each tile of the similarity matrix is worked out in place and multiplied with the values.
+    under its first patient. The sets are laid out once, in pairs of panels. A round sends them the values, and each
+    tile of the similarity matrix is worked out in place and multiplied with those.
     """
-    schema = f"patient_id bigint, affinity double, {', '.join(f'{name} double' for name in VALUES)}"
     by_set = sets.rows.where("size(concepts) > 0").groupBy("concepts")
-    distinct = materialize(by_set.agg(F.min("patient_id").alias("patient_id"), F.count("*").alias("copies")))
-
-    def pull(values: Measured) -> DataFrame:
-        valued = distinct.join(values.lookup("patient_id", *VALUES), "patient_id")
-        from_copies = valued.selectExpr("patient_id", *(f"(copies - 1) * {factor}" for factor in ("1D", *VALUES)))
-        from_others = map_tiles(valued, values.n_rows, _pull_within, schema, block_size)
-        return from_others.union(from_copies).where("affinity > 0")
-
-    embedded = distinct.join(_embed(distinct, pull, max_iterations, seed).lookup("patient_id", "point"), "patient_id")
+    distinct = measure(by_set.agg(F.min("patient_id").alias("patient_id"), F.count("*").alias("copies")))
+    grid = PanelGrid.of(distinct, block_size)
+    with resident(grid.deal(distinct.rows), grid.n_parts) as panels:
+        settled = _embed(distinct.rows, partial(pull_over_tiles, panels, grid), max_iterations, seed)
+    embedded = distinct.rows.join(settled.lookup("patient_id", "point"), "patient_id")
     points = sets.rows.join(embedded.select("concepts", "point"), "concepts").select("patient_id", "point")
     return _cluster(points, sets.n_rows, k, seed)
 
 
+def _sum_into_buckets(members: pa.Table, visitors: pa.Table) -> pa.Table:
+    buckets, sizes = pc.dictionary_encode(list_values(members["signature"])), list_sizes(members["signature"])
+    sent, codes = values_at(members["patient_id"], visitors, "patient_id", _SUMMED), buckets.indices.to_numpy()
+    sums = np.column_stack([np.bincount(codes, np.repeat(column, sizes)) for column in sent])
+    return _sums_table("bucket", buckets.dictionary, sums)
+
+
+def _sum_over_bucket_mates(members: pa.Table, visitors: pa.Table) -> pa.Table:
+    buckets = pc.dictionary_encode(list_values(members["signature"]))
+    codes = buckets.indices.to_numpy().reshape(len(members), -1)
+    totals = values_at(buckets.dictionary, visitors, "bucket", _SUMMED)
+    n_shared = (totals[0] > 0)[codes].sum(axis=1)
+    own = values_at(members["patient_id"], visitors, "patient_id", _SUMMED)
+    sums = np.column_stack([column[codes].sum(axis=1) for column in totals]) - (n_shared * own).T
+    return _sums_table("patient_id", members["patient_id"], sums / codes.shape[1])
+
+
+def pull_over_buckets(signatures: Resident, send: Callable[[DataFrame], DataFrame], values: Measured) -> DataFrame:
+    """Per patient, the mean over all hashes of the sums over their bucket mates. The signatures stay where they are.
+
+    Each part sums its patients' values per bucket, and `send` returns the totals of shared buckets to their parts.
+    """
+    own = _sent(values).select("*", part_by_hash("patient_id", signatures.n_parts))
+    partial_sums = signatures.meet(own, _sum_into_buckets, _BUCKET_SUMS)
+    totals = materialize(partial_sums.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _SUMMED)))
+    return signatures.meet(union_all([own, send(totals)]), _sum_over_bucket_mates, _PATIENT_SUMS)
+
+
 def cluster_sets_approx(
     sets: Measured, k: int = N_CLUSTERS, max_iterations: int = MAX_ITERATIONS, seed: int = 0, n_hashes: int = N_HASHES
 ) -> DataFrame:
@@ -147,17 +202,13 @@ def cluster_sets_approx(
     The similarity of two patients is the chance that a MinHash puts them in the same bucket. So a similarity-weighted
     sum over all others is estimated by the sum over a patient's bucket mates, averaged over `n_hashes` hashes.
     """
-    signed = materialize(with_signatures(spread(sets.rows, "patient_id"), n_hashes, seed).drop("concepts"))
-    summed, bucket = ("affinity", *VALUES), F.explode("signature").alias("bucket")
-
-    def pull(values: Measured) -> DataFrame:
-        members = signed.join(values.lookup("patient_id", F.lit(1.0).alias("affinity"), *VALUES), "patient_id")
-        members = members.select("patient_id", *summed, bucket)
-        buckets = members.groupBy("bucket").agg(*(F.sum(name).alias(f"all_{name}") for name in summed))
-        shared = members.join(measure(buckets.where("all_affinity > 1")).lookup("*"), "bucket")
-        return shared.selectExpr("patient_id", *(f"(all_{name} - {name}) / {n_hashes} AS {name}" for name in summed))
-
-    embedded = _embed(signed, pull, max_iterations, seed)
+    n_parts = task_count(sets.rows.sparkSession, sets.n_rows * n_hashes, PART_HASHES // 16, PART_HASHES)
+    signed = with_signatures(spread(sets.rows, "patient_id"), n_hashes, seed)
+    with resident(signed.select("patient_id", "signature", part_by_hash("patient_id", n_parts)), n_parts) as signatures:
+        uses = signatures.rows.select("part", F.explode("signature").alias("bucket")).groupBy("bucket", "part").count()
+        shared = uses.withColumn("count", F.sum("count").over(Window.partitionBy("bucket"))).where("count > 1")
+        with routes(shared, "bucket") as send:
+            embedded = _embed(signatures.rows, partial(pull_over_buckets, signatures, send), max_iterations, seed)
     return _cluster(embedded.rows, embedded.n_rows, k, seed, F.col("affinity").alias("total_similarity"))
 
 

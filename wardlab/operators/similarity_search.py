@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlab.functions.batches import from_matrix, list_sizes, list_values
 from wardlab.functions.vectors import jaccard
-from wardlab.operators.similarity import NEIGHBORS_SCHEMA, Tile, rank_neighbors
 from wardlab.plans.joins import SLICE_ROWS, join_in_slices
-from wardlab.plans.ordering import number_rows
 from wardlab.plans.parallel import task_count
 from wardlab.plans.passes import apply_model
 from wardlab.plans.storage import Measured, materialize, measure
@@ -32,9 +30,6 @@ CROWD_SIZE = 16
 CLASS_SIZE = 32
 
 BAND_LENGTH = 4
-N_ORDERINGS = 16
-ORDERING_HASHES = 6
-WINDOW_SIZE = 384
 
 
 def _scramble(numbers: np.ndarray) -> np.ndarray:
@@ -59,7 +54,7 @@ def with_signatures(sets: DataFrame, n_hashes: int, seed: int) -> DataFrame:
     return apply_model(filled, salts, sign, "patient_id bigint, concepts array<bigint>, signature array<bigint>")
 
 
-def _signature_parts(n_parts: int, length: int) -> Column:
+def signature_parts(n_parts: int, length: int) -> Column:
     return F.expr(f"transform(sequence(0, {n_parts - 1}), part -> slice(signature, part * {length} + 1, {length}))")
 
 
@@ -85,20 +80,25 @@ def _pairs_sharing_a_key(
 
     The keys of a pair's smaller and larger set are given as SQL for an array of (key, concepts skipped before it).
     Pairs are ruled out inside the join, from their outlines and those skips, so that nearly all that are shuffled
-    on and checked against the whole sets are results.
+    on and checked against the whole sets are results. If the outlines have a `bar`, so are pairs that beat neither.
     """
+    bar_columns = [name for name in ("bar", "bar_id") if name in outlines.columns]
 
     def side(suffix: str, keys: str) -> DataFrame:
-        columns = (f"{name} AS {name}_{suffix}" for name in ("id", "size", "low_bits", "high_bits"))
+        columns = (f"{name} AS {name}_{suffix}" for name in ("id", "size", "low_bits", "high_bits", *bar_columns))
         return outlines.selectExpr(*columns, f"inline({keys}) AS (key, skipped_{suffix})")
 
     needed = f"{(threshold - SLACK) / (1 + threshold)}D * (size_a + size_b)"
     flipped = "bit_count(low_bits_a ^ low_bits_b) + bit_count(high_bits_a ^ high_bits_b)"
+    most_shared = f"least(size_a, (size_a + size_b - ({flipped})) div 2)"
+    ceiling = f"{most_shared} / (size_a + size_b - {most_shared})"
+    beats = "{0} > bar_{1} OR ({0} = bar_{1} AND id_{2} < bar_id_{1})"
     candidates = (
         join_in_slices(side("b", larger_keys), side("a", smaller_keys), "key", _join_tasks(sets), slice_rows)
         .where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
         .where(f"least(size_a - skipped_a, size_b - skipped_b) >= {needed}")
         .where(f"{flipped} <= size_a + size_b - 2 * {needed}")
+        .where(" OR ".join(beats.format(ceiling, *sides) for sides in ("ab", "ba")) if bar_columns else "true")
         .selectExpr("least(id_a, id_b) AS id1", "greatest(id_a, id_b) AS id2")
         .distinct()
     )
@@ -190,8 +190,8 @@ def _with_prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
         return batch
 
     keys = "array<struct<key bigint, skipped bigint>>"
-    schema = f"patient_id bigint, concepts array<bigint>, smaller {keys}, larger {keys}"
-    return apply_model(sets.where("size(concepts) > 0").select("patient_id", "concepts"), (), attach, schema)
+    schema = f"{sets.schema.toNullable().toDDL()}, smaller {keys}, larger {keys}"
+    return apply_model(sets.where("size(concepts) > 0"), (), attach, schema)
 
 
 def similar_pairs(sets: Measured, threshold: float = 0.5, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -210,6 +210,18 @@ def similar_pairs(sets: Measured, threshold: float = 0.5, slice_rows: int = SLIC
     return _searching_crowds_once(sets, search, slice_rows)
 
 
+def pairs_over_bars(sets: Measured, threshold: float) -> DataFrame:
+    """Those `similar_pairs` that beat either patient's `bar`, or tie with it under an id below their `bar_id`.
+
+    A few others come along. But near copies who already know their nearest are told apart inside the join, by their
+    outlines, so most pairs among them never become rows. Crowds of equal sets should have been thinned before.
+    """
+    _check_threshold(threshold)
+    keyed = _with_prefix_keys(sets.rows, threshold)
+    outlines = materialize(keyed.select(*_outline(), "bar", "bar_id", "smaller", "larger"))
+    return _pairs_sharing_a_key(sets, outlines, "smaller", "larger", threshold, SLICE_ROWS)
+
+
 def similar_pairs_approx(
     sets: Measured,
     threshold: float = 0.5,
@@ -228,55 +240,9 @@ def similar_pairs_approx(
     n_bands = 1 if threshold == 1 else ceil(log(miss_rate) / log(1 - threshold**band_length))
 
     def search(sets: Measured) -> DataFrame:
-        bands = F.transform(_signature_parts(n_bands, band_length), lambda band: F.xxhash64(band)).alias("bands")
+        bands = F.transform(signature_parts(n_bands, band_length), lambda band: F.xxhash64(band)).alias("bands")
         outlines = materialize(with_signatures(sets.rows, n_bands * band_length, seed).select(*_outline(), bands))
         keys = "transform(bands, band -> (band, 0))"
         return _pairs_sharing_a_key(sets, outlines, keys, keys, threshold, slice_rows)
 
     return _searching_crowds_once(sets, search, slice_rows)
-
-
-def nearest_neighbors_approx(
-    sets: Measured,
-    k: int = 10,
-    n_orderings: int = N_ORDERINGS,
-    seed: int = 0,
-    window_size: int = WINDOW_SIZE,
-    threshold: float = 0.5,
-) -> DataFrame:
-    """Up to `k` close patients for every patient. Of the true `k` nearest, none that reaches `threshold` is missed.
-
-    Those come from `similar_pairs`, which is exact in a population of any size. The places left are filled with
-    weaker neighbours: the ids are sorted by `n_orderings` MinHash signatures, each order is cut into windows of
-    `window_size`, and every window is searched exactly. Those places may go to a near miss, more often in a larger
-    population and less often as either number grows.
-    """
-
-    def search_window(members: pa.Table) -> pa.Table:
-        members = members.sort_by("patient_id")
-        return Tile(members, members).nearest(k)
-
-    def weaker_neighbors(firsts: DataFrame, n_patients: int) -> DataFrame:
-        parts = F.posexplode(_signature_parts(n_orderings, ORDERING_HASHES)).alias("ordering", "hashes")
-        orders = with_signatures(firsts, n_orderings * ORDERING_HASHES, seed).select("patient_id", parts)
-        bits = 63 // ORDERING_HASHES
-        sort_key = f"aggregate(hashes, 0L, (key, hash) -> shiftleft(key, {bits}) | (hash & {(1 << bits) - 1})) AS key"
-        keyed = orders.selectExpr("patient_id", "ordering", sort_key)
-        placed = number_rows(keyed, ["ordering", "key", "patient_id"], "position")
-        window = f"(position - ordering * {n_patients}L) div {window_size} AS window"
-        n_tasks = task_count(firsts.sparkSession, placed.n_rows, fewest=2_000, most=500_000)
-        candidates = (
-            placed.rows.selectExpr("patient_id", "ordering", window)
-            .join(sets.lookup("patient_id", "concepts"), "patient_id")
-            .repartition(n_tasks, "ordering", "window")
-            .groupBy("ordering", "window")
-            .applyInArrow(search_window, NEIGHBORS_SCHEMA)
-        )
-        return candidates.where(F.col("similarity") < threshold).repartition("patient_id").distinct()
-
-    def search(firsts: DataFrame, n_patients: int) -> DataFrame:
-        pairs = similar_pairs(replace(sets, rows=firsts, n_rows=n_patients), threshold)
-        close = pairs.selectExpr("stack(2, id1, id2, id2, id1) AS (patient_id, neighbor_id)", "similarity")
-        return close.union(weaker_neighbors(firsts, n_patients))
-
-    return rank_neighbors(sets, k, search)
