@@ -13,9 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.comparison import assert_rows, rows_of, sql_rows
+from tests.comparison import assert_rows, rows_of, shuffled_columns, sql_rows
 from wardlab.functions.batches import to_matrix
-from wardlab.operators import clustering, kmeans, mixture, pca, scaling
+from wardlab.operators import clustering, covariance, kmeans, mixture, pca, scaling
 from wardlab.operators.features import as_ml_vectors
 from wardlab.plans.parallel import constant_rows
 from wardlab.plans.storage import materialize
@@ -117,6 +117,34 @@ def test_five_thousand_features_with_close_eigenvalues_and_a_huge_offset(spark):
     assert_equal_up_to_signs(components, directions[:10].T)
 
 
+def test_a_pass_over_a_grid_of_parts_moves_no_product(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(covariance, "PART_STRIPES", 2)
+    rng = np.random.default_rng(0)
+    matrix, directions = rng.normal(size=(60, 700)) * (rng.random((60, 700)) < 0.3), rng.normal(size=(3, 256, 2))
+    space = space_of(spark, *matrix.nonzero(), matrix[matrix != 0])
+    blocks = covariance.feature_blocks(space, lambda stripe, block: np.hstack([block, directions[stripe]]))
+    with covariance.resident_covariance(space) as resident:
+        imaged = resident.with_images(materialize(blocks))
+        assert resident.side == 2 and shuffled_columns(imaged) == {"stripe", "cells", "part"}
+        found = np.vstack([block for _, block in covariance.read_blocks(imaged.toArrow().sort_by("stripe"))])[:700]
+    shifts, own, images = found[:, covariance.SHIFT], found[:, -4:-2], found[:, -2:]
+    expected = np.cov(brute_force.standardized(matrix).T) @ own
+    np.testing.assert_allclose(images - np.outer(shifts, shifts @ own), expected, atol=1e-10)
+
+
+@pytest.mark.parametrize("n_features", [4, 40])
+def test_residuals_that_stall_widen_the_block(spark, monkeypatch, n_features):
+    for name, value in {"START_CELLS": 1, "OVERSAMPLING": 1, "PATIENCE": 1, "PROGRESS": 1e-9}.items():
+        monkeypatch.setattr(pca, name, value)
+    fresh, remixed = [], pca._remixed
+    monkeypatch.setattr(pca, "_remixed", lambda *given: fresh.append(given[2]) or remixed(*given))
+    matrix = np.random.default_rng(0).normal(size=(50, n_features))
+    variances, components = fitted_arrays(pca.fit_projection(space_of(spark, *matrix.nonzero(), matrix.ravel()), k=1))
+    expected_variances, expected_components = brute_force.principal_components(brute_force.standardized(matrix), k=1)
+    assert any(fresh) and variances == pytest.approx(expected_variances, abs=1e-9)
+    assert_equal_up_to_signs(components, expected_components)
+
+
 def test_exact_components_of_features_whose_covariance_matrix_would_take_40_gb(spark):
     """Each feature has one patient, so the components follow from a small matrix of the groups of like patients."""
     sizes, counts = np.r_[np.arange(10, 20) * 10, 2], np.r_[np.ones(10, int), 35_000]

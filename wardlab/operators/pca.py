@@ -1,13 +1,15 @@
 """Principal components of standardized patient vectors. Centring would make them dense, so it is done on their sums.
 
 A fitted projection is a table with one row per feature, and is applied by a join. The exact fit takes one pass over
-the patients, and then several over a sparse table of the features' products. The approximate fit passes over the
-patients instead, so it also suits very long vectors. Both keep their directions in a table, and neither builds the
-covariance matrix.
+the patients, and then several over a cached, sparse table of the features' products. The approximate fit passes over
+the patients instead, so it also suits very long vectors. Both keep their directions in a table, and neither builds a
+covariance matrix larger than `START_CELLS`.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from math import sqrt
 from typing import Self
 
 import numpy as np
@@ -15,31 +17,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import SparseRows, from_matrix, list_sizes, to_matrix
+from wardlab.functions.batches import from_matrix, to_matrix
 from wardlab.functions.vectors import literal_points
+from wardlab.operators.covariance import (
+    DIRECTIONS,
+    IS_FEATURE,
+    SHIFT,
+    STRIPE_SIZE,
+    feature_blocks,
+    map_blocks,
+    read_blocks,
+    resident_covariance,
+)
 from wardlab.operators.features import FEATURE_KEY, assemble_vectors
-from wardlab.operators.scaling import FeatureSpace, build_feature_space, sparse_vectors
-from wardlab.plans.parallel import constant_rows, task_count, union_all
-from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
-from wardlab.plans.storage import Measured, cached, materialize, measure
+from wardlab.operators.scaling import FeatureSpace, build_feature_space
+from wardlab.plans.parallel import constant_rows
+from wardlab.plans.passes import Batches, Totals, apply_model, map_with_model, sum_partitions
+from wardlab.plans.storage import Measured, cached, materialize, measure, measure_observing
 
 N_COMPONENTS = 10
 
-# A task multiplies about this many pairs of cells at a time.
-CELL_PAIRS = 1 << 22
-
 # A fit carries this many directions for each one that is wanted.
 OVERSAMPLING = 3
 
-# The table of products is multiplied in stripes of this many features.
-STRIPE_SIZE = 256
-
 # The exact fit starts from as many directions as fill this many cells. If they span all features, no search is left.
 START_CELLS = 1 << 20
 
 # An exact component's residual is at most this share of the greatest variance.
 TOLERANCE = 1e-11
 
+# The residuals have stalled if this many passes do not bring them down to this share.
+PATIENCE, PROGRESS = 25, 0.5
+
 # Unit directions count as dependent if they combine to a squared length below this.
 DEPENDENCE = 1e-6
 
@@ -48,7 +57,6 @@ _TABLE_SCHEMA = (
     "domain string, feature string, feature_index int, feature_mean double, feature_std double, "
     "loadings array<double>, variances array<double>"
 )
-_STRIPES_SCHEMA = "feature_index int, stripe bigint, offsets array<smallint>, products array<double>"
 
 
 def _cells(vectors: DataFrame, *keep: str) -> DataFrame:
@@ -111,63 +119,6 @@ class Projection:
         return cls(Measured(constant_rows(spark, _TABLE_SCHEMA), 0, 0), 0)
 
 
-def _in_stripes(features: np.ndarray, partners: np.ndarray, products: np.ndarray) -> pa.RecordBatch:
-    """Cells that ascend by feature and partner, as one row per feature and stripe of partners."""
-    stripes, offsets = np.divmod(partners, STRIPE_SIZE)
-    starts = np.flatnonzero(np.diff(features, prepend=-1) | np.diff(stripes, prepend=-1))
-    bounds = np.append(starts, len(features)).astype(np.int32)
-    lists = {"offsets": offsets.astype(np.int16), "products": products}
-    keys = {"feature_index": features[starts].astype(np.int32), "stripe": stripes[starts]}
-    return pa.record_batch(keys | {name: pa.ListArray.from_arrays(bounds, cells) for name, cells in lists.items()})
-
-
-def _gram_stripes(space: FeatureSpace) -> DataFrame:
-    """Per feature and `stripe` of features, the `offsets` of those that occur with it, and their summed `products`.
-
-    A feature that everyone has is centred first, since its mean may dwarf its deviation. There are no more of those
-    than the shortest vector has cells.
-    """
-    universal = space.dictionary.rows.where(F.col("n_patients") == space.vectors.n_rows)
-    means = universal.select("feature_index", "feature_mean").toArrow().sort_by("feature_index")
-    centred, shifts = means["feature_index"].to_numpy(), means["feature_mean"].to_numpy()
-
-    def multiply(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = sparse_vectors(batch)
-        values, cells = rows.values.copy(), np.arange(len(rows.columns))
-        values[np.isin(rows.columns, centred)] -= np.tile(shifts, len(rows))
-        features, columns = np.unique(rows.columns, return_inverse=True)
-        n_partners, by_column, products = np.cumsum(rows.sizes)[rows.rows] - cells, np.argsort(columns, stable=True), []
-        for low, own in enumerate(np.split(by_column, np.cumsum(np.bincount(columns))[:-1])):
-            counts = n_partners[own]
-            partners = np.repeat(own + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
-            sums = np.bincount(columns[partners], np.repeat(values[own], counts) * values[partners])
-            highs = np.flatnonzero(sums)
-            products.append((np.full(len(highs), low), highs, sums[highs]))
-        low, high, product = map(np.concatenate, zip(*products))
-        return _in_stripes(features[low], features[high], product)
-
-    def multiply_all(batches: Batches) -> Batches:
-        for batch in batches:
-            pieces = np.cumsum(list_sizes(batch["feature_indices"]).astype(np.int64) ** 2 // 2) // CELL_PAIRS
-            _, starts, sizes = np.unique(pieces, return_index=True, return_counts=True)
-            yield from (multiply(batch.slice(start, size)) for start, size in zip(starts, sizes))
-
-    def add_and_mirror(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        low, high = (stripe.as_py() * STRIPE_SIZE for stripe in key)
-        tile = np.zeros((STRIPE_SIZE, STRIPE_SIZE))
-        for batch in batches:
-            cells = SparseRows(batch["offsets"], batch["products"])
-            np.add.at(tile, (batch["feature_index"].to_numpy()[cells.rows] - low, cells.columns), cells.values)
-        sides = [(low, low, tile + np.triu(tile, 1).T)] if low == high else [(low, high, tile), (high, low, tile.T)]
-        for own, other, sums in sides:
-            rows, columns = sums.nonzero()
-            yield _in_stripes(own + rows, other + columns, sums[rows, columns])
-
-    halves = space.vectors.rows.select("feature_indices", "feature_values").mapInArrow(multiply_all, _STRIPES_SCHEMA)
-    tiles = halves.withColumn("own_stripe", F.expr(f"feature_index div {STRIPE_SIZE}")).groupBy("own_stripe", "stripe")
-    return materialize(tiles.applyInArrow(add_and_mirror, _STRIPES_SCHEMA))
-
-
 def _descending_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of a matrix without negative eigenvalues, given by its lower triangle."""
     values, vectors = np.linalg.eigh(matrix)
@@ -201,37 +152,6 @@ def _combined(table: DataFrame, mix: np.ndarray) -> DataFrame:
     return apply_model(table, mix, multiply, table.schema.toNullable())
 
 
-def _with_gram_images(space: FeatureSpace, stripes: DataFrame, directions: Measured, size: int) -> DataFrame:
-    """The feature table with each row of `loadings` followed by that row of the stripes times them, and by a shift.
-
-    The stripes are standardized on the way; less the outer product of the shifts, they are the covariance matrix.
-    """
-
-    def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        image = np.zeros((STRIPE_SIZE, size))
-        for batch in batches:
-            image += SparseRows(batch["offsets"], batch["products"]).dense(STRIPE_SIZE).T @ to_matrix(batch["loadings"])
-        features = key[0].as_py() * STRIPE_SIZE + np.arange(STRIPE_SIZE, dtype=np.int32)
-        yield pa.record_batch({"feature_index": features, "image": from_matrix(image)})
-
-    spark, n, n_features = stripes.sparkSession, space.vectors.n_rows, space.dictionary.n_rows
-    weights = F.expr("transform(loadings, x -> coalesce(try_divide(x, feature_std), 0D)) AS loadings")
-    images = (
-        stripes.join(directions.lookup("feature_index", weights), "feature_index")
-        .groupBy("stripe")
-        .applyInArrow(multiply, "feature_index int, image array<double>")
-    )
-    n_tasks = task_count(spark, n_features * size, fewest=START_CELLS, most=START_CELLS)
-    # A second join would square Spark's size estimate in every pass, until computing that number stalls the planner.
-    both = union_all([directions.rows, images]).repartition(n_tasks, "feature_index")
-    merged = (F.first(name, ignorenulls=True).alias(name) for name in both.columns if name != "feature_index")
-    table = both.groupBy("feature_index").agg(*merged).where("loadings IS NOT NULL")
-    shift = f"if(n_patients < {n} AND feature_std > 0, feature_mean / feature_std * sqrt({n} / {n - 1}), 0D)"
-    scaled = f"transform(image, total -> coalesce(try_divide(total, feature_std), 0D) / {n - 1})"
-    columns = F.expr(f"concat(loadings, coalesce({scaled}, array_repeat(0D, {size})), array({shift}))")
-    return materialize(table.withColumn("loadings", columns).drop("image"))
-
-
 def _whitening(overlaps: np.ndarray) -> np.ndarray:
     """The mix that makes directions with these inner products orthonormal, without the dependent ones."""
     lengths = np.sqrt(overlaps.diagonal())
@@ -240,50 +160,87 @@ def _whitening(overlaps: np.ndarray) -> np.ndarray:
     return factors * vectors[:, values > DEPENDENCE] / np.sqrt(values[values > DEPENDENCE])
 
 
-def _oriented(table: DataFrame, k: int) -> DataFrame:
-    """The first `k` directions, each pointing the way of its largest loading; ties go to the first feature."""
-    signs = (f"signum(max_by(loadings[{i}], (round(abs(loadings[{i}]), 9), -feature_index)))" for i in range(k))
-    ways = literal_points([table.selectExpr(f"array({', '.join(signs)})").first()[0]])[0]
-    loadings = F.zip_with(F.slice("loadings", 1, k), ways, lambda loading, way: loading * way)
-    return table.select(*_FEATURE_COLUMNS, loadings.alias("loadings"))
+def _with_fresh(stripe: int, block: np.ndarray, n_fresh: int, n_features: int) -> np.ndarray:
+    """The block with `n_fresh` more directions: the features' own axes if there are that many, and else random."""
+    if n_fresh == n_features:
+        return np.hstack([block, np.eye(STRIPE_SIZE, n_features, stripe * STRIPE_SIZE)])
+    draws = np.random.default_rng([stripe, n_fresh]).standard_normal((STRIPE_SIZE, n_fresh))
+    return np.hstack([block, draws * block[:, [IS_FEATURE]]])
+
+
+def _remixed(blocks: DataFrame, mix: np.ndarray, n_fresh: int, n_features: int) -> DataFrame:
+    """Blocks whose directions are `mix` of their shift, directions and images, followed by fresh ones."""
+
+    def change(mix: np.ndarray, stripe: int, block: np.ndarray) -> np.ndarray:
+        return _with_fresh(stripe, np.hstack([block[:, :DIRECTIONS], block[:, SHIFT:] @ mix]), n_fresh, n_features)
+
+    return map_blocks(blocks, mix, change)
+
+
+def _block_products(size: np.ndarray, batches: Batches) -> Iterator[Totals]:
+    """The inner products of the shift and the directions with themselves and with the images."""
+    for batch in batches:
+        yield from ((block[:, SHIFT : DIRECTIONS + size].T @ block[:, SHIFT:],) for _, block in read_blocks(batch))
+
+
+def _leading_directions(space: FeatureSpace, k: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Stored blocks, the mix of their directions that gives the first `k` components, and the variances of those."""
+    n_features = space.dictionary.n_rows
+    width = min(OVERSAMPLING * k, n_features)
+    size = min(max(width, START_CELLS // n_features), n_features)
+    blocks, residuals = feature_blocks(space, partial(_with_fresh, n_fresh=size, n_features=n_features)), None
+    with resident_covariance(space) as covariance:
+        while True:
+            stored = materialize(covariance.with_images(blocks))
+            (products,) = sum_partitions(stored, size, _block_products)
+            if not np.isfinite(products).all():
+                raise ValueError("principal components need finite feature values")
+            shifts, overlaps, images = products[1:, 0], products[1:, 1 : size + 1], products[1:, size + 1 :]
+            whitening = _whitening(overlaps)
+            values, rotation = _descending_eigenpairs(whitening.T @ (images - np.outer(shifts, shifts)) @ whitening)
+            best, rest = np.hsplit(whitening @ rotation, [width])
+            residuals = [] if residuals is None else [*residuals, sqrt(overlaps.diagonal()[-width:][:k].max())]
+            # Taking the shifts away leaves rounding errors in proportion to their squares, which no pass can remove.
+            allowed = TOLERANCE * values[0] + 100 * np.finfo(float).eps * products[0, 0]
+            if len(values) == n_features or (residuals and residuals[-1] <= allowed):
+                return stored, best[:, :k], values[:k]
+
+            if len(residuals) > PATIENCE and min(residuals[-PATIENCE:]) > PROGRESS * min(residuals[:-PATIENCE]):
+                n_fresh, kept = (width, best) if 4 * width < n_features else (n_features, best[:, :0])
+                mix, width, residuals = np.pad(kept, ((1, size), (0, 0))), min(2 * width, n_features), None
+            else:
+                steps = rest @ np.linalg.qr(rest.T @ overlaps[:, :width]).Q
+                misfits = np.vstack([-shifts @ best, -best * values[:width], best])
+                mix, n_fresh = np.hstack([np.pad(np.hstack([best, steps]), ((1, size), (0, 0))), misfits]), 0
+            blocks, size = _remixed(stored, mix, n_fresh, n_features), mix.shape[1] + n_fresh
+
+
+def _loading_rows(mix: np.ndarray, batches: Batches) -> Batches:
+    for batch in batches:
+        for stripe, block in read_blocks(batch):
+            offsets = np.flatnonzero(block[:, IS_FEATURE]).astype(np.int32)
+            loadings = from_matrix(block[offsets, DIRECTIONS : DIRECTIONS + len(mix)] @ mix)
+            yield pa.record_batch({"feature_index": stripe * STRIPE_SIZE + offsets, "loadings": loadings})
 
 
 def fit_projection(space: FeatureSpace, k: int = N_COMPONENTS) -> Projection:
-    """Exactly the `k` directions of greatest variance, each pointing the way of its largest loading.
+    """Exactly the `k` directions of greatest variance, each pointing the way of its first largest loading.
 
-    There are none with fewer than two patients. The patients are reduced to a sparse table of products. Each pass
-    multiplies it with a block of directions, their residuals and their last steps, and takes the best directions that
-    these span (Knyazev's LOBPCG). Passes go on until all `k` residuals meet `TOLERANCE`, however many that takes.
+    There are none with fewer than two patients. Each pass multiplies the covariance with a block of directions, their
+    residuals and their last steps, and takes the best directions that these span (Knyazev's LOBPCG). Passes go on until
+    they span all features or all `k` residuals meet `TOLERANCE`. If the residuals stall, the block is made wider.
     """
-    if space.vectors.n_rows < 2:
+    if space.vectors.n_rows < 2 or not space.dictionary.n_rows:
         return Projection.empty(space.vectors.rows.sparkSession)
-    n_features = space.dictionary.n_rows
-    k, block = min(k, n_features), min(OVERSAMPLING * k, n_features)
-    size, variances = min(max(block, START_CELLS // n_features), n_features), None
-    # A dominant diagonal keeps the random directions independent.
-    draw = f"xxhash64(domain, feature, i) / pow(2, 63) + if(i = feature_index, {2 * size}, 0)"
-    draws = f"transform(sequence(0, {size - 1}), i -> {draw}) AS loadings"
-    directions = space.dictionary.rows.selectExpr(*_FEATURE_COLUMNS, "n_patients", draws)
-    stripes = _gram_stripes(space)
-    while True:
-        table = _with_gram_images(space, stripes, measure(directions), size)
-        products = _inner_products(table)
-        if not np.isfinite(products).all():
-            raise ValueError("principal components need finite feature values")
-        overlaps, shifts = products[:size, :size], products[:size, -1]
-        # Taking the shifts away leaves rounding errors in proportion to their squares, which no pass can remove.
-        noise = 100 * np.finfo(float).eps * products[-1, -1]
-        if variances is not None and overlaps.diagonal()[-block:][:k].max() <= (TOLERANCE * variances[0] + noise) ** 2:
-            break
-        whitening = _whitening(overlaps)
-        covariances = products[:size, size:-1] - np.outer(shifts, shifts)
-        values, rotation = _descending_eigenpairs(whitening.T @ covariances @ whitening)
-        variances, (best, rest) = values[:block], np.hsplit(whitening @ rotation, [block])
-        steps = rest @ np.linalg.qr(rest.T @ overlaps[:, :block]).Q
-        residuals = np.vstack([-best * variances, best, -shifts @ best])
-        onward = np.hstack([np.pad(np.hstack([best, steps]), ((0, size + 1), (0, 0))), residuals])
-        directions, size = _combined(table, onward), onward.shape[1]
-    return Projection(measure(_oriented(table, k).withColumn("variances", literal_points([variances[:k]])[0])), k)
+    k = min(k, space.dictionary.n_rows)
+    blocks, mix, variances = _leading_directions(space, k)
+    loadings = map_with_model(blocks, mix, _loading_rows, "feature_index int, loadings array<double>")
+    sign = "signum(max_by(loadings[{0}], (round(abs(loadings[{0}]), 9), -feature_index)))"
+    described = loadings.join(space.dictionary.lookup("*"), "feature_index").drop("n_patients")
+    table, seen = measure_observing(described, **{f"sign{i}": F.expr(sign.format(i)) for i in range(k)})
+    signs, variances = (literal_points([values])[0] for values in ([seen[f"sign{i}"] for i in range(k)], variances))
+    oriented = {"loadings": F.zip_with("loadings", signs, lambda loading, way: loading * way), "variances": variances}
+    return Projection(replace(table, rows=table.rows.withColumns(oriented)), k)
 
 
 def fit_projection_approx(space: FeatureSpace, min_gain: float, k: int = N_COMPONENTS, seed: int = 0) -> Projection:
