@@ -6,24 +6,37 @@ from pyspark.sql import functions as F
 from wardlab.jobs.mortality_etl import read_code_map, read_sequences
 from wardlab.jobs.mortality_submission import predict_test_split
 from wardlab.networks.architectures import VISIT
-from wardlab.networks.training import TrainingRun, default_shards, require_examples, split_sizes, train
+from wardlab.networks.training import LOCAL_STEPS, TrainingRun, default_shards, require_examples, split_sizes, train
 from wardlab.sources.weights import read_weights
 
 EPOCHS = 3
 
 
 def train_on_sequences(
-    sequences: DataFrame, width: int, output_dir: str, epochs: int = EPOCHS, seed: int = 0, shards: int = 0
+    sequences: DataFrame,
+    width: int,
+    output_dir: str,
+    epochs: int = EPOCHS,
+    seed: int = 0,
+    shards: int = 0,
+    local_steps: int = LOCAL_STEPS,
 ) -> TrainingRun:
     """Train on the subjects labelled 0 or 1, whose feature ids lie below `width`."""
     examples = sequences.where("label IN (0, 1)").withColumnRenamed("subject_id", "example_id")
     sizes = examples.agg(*split_sizes()).first()
     require_examples(sizes)
-    return train(examples, shards or default_shards(sizes.n_train), VISIT, width, output_dir, epochs, seed)
+    n_shards = shards or default_shards(sizes.n_train)
+    return train(examples, n_shards, VISIT, width, output_dir, epochs, seed, local_steps=local_steps)
 
 
 def run(
-    spark: SparkSession, input_dir: str, output_dir: str, epochs: int = EPOCHS, seed: int = 0, shards: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    epochs: int = EPOCHS,
+    seed: int = 0,
+    shards: int = 0,
+    local_steps: int = LOCAL_STEPS,
 ) -> DataFrame:
     """Train on the datasets that `mortality_etl` stored in `input_dir`.
 
@@ -31,6 +44,6 @@ def run(
     with the best validation accuracy.
     """
     sequences, width = read_sequences(spark, input_dir), read_code_map(spark, input_dir).count()
-    trained = train_on_sequences(sequences, width, output_dir, epochs, seed, shards)
+    trained = train_on_sequences(sequences, width, output_dir, epochs, seed, shards, local_steps)
     scored = predict_test_split(sequences, read_weights(spark, f"{output_dir}/model", VISIT.name), output_dir)
     return scored.withColumn("best_epoch", F.lit(trained.best_epoch))

@@ -75,12 +75,16 @@ def _convolutional(layers: Layers, segments: pa.Array) -> np.ndarray:
     return layers.dense(x, "dense3")
 
 
+def _packed_by_time(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """For sequences that lie one after the other: their rows by step, longest first, and where each step's rows are."""
+    time = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    steps = [slice(*bounds) for bounds in pairwise([0, *np.cumsum(np.bincount(time)).tolist()])]
+    return np.lexsort((-np.repeat(lengths, lengths), time)), steps
+
+
 def _last_states(layers: Layers, x: np.ndarray, lengths: np.ndarray, *names: str) -> np.ndarray:
     """Run stacked recurrent layers over sequences that lie one after the other in `x`; return each one's last state."""
-    ends = np.cumsum(lengths)
-    time = np.arange(len(x)) - np.repeat(ends - lengths, lengths)
-    packing = np.lexsort((-np.repeat(lengths, lengths), time))
-    steps = [slice(*bounds) for bounds in pairwise([0, *np.cumsum(np.bincount(time)).tolist()])]
+    ends, (packing, steps) = np.cumsum(lengths), _packed_by_time(lengths)
     x = layers.gru(layers.take(x, packing), steps, names[0])
     for name in names[1:]:
         x = layers.gru(layers.dropout(x, 0.4), steps, name)
@@ -97,6 +101,15 @@ def _visit_recurrent(layers: Layers, sequences: pa.Array) -> np.ndarray:
     return layers.dense(layers.tanh(_last_states(layers, x, list_sizes(sequences), "gru1")), "dense2")
 
 
+def visit_trajectories(
+    layers: Layers, counts: SparseRows, lengths: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mortality network's state and class scores after every visit, for runs of visits that begin at `starts`."""
+    (packing, steps), x = _packed_by_time(lengths), layers.tanh(layers.dense(counts, "dense1"))
+    states = layers.gru(x[packing], steps, "gru1", starts[np.argsort(-lengths, stable=True)])[np.argsort(packing)]
+    return states, layers.dense(layers.tanh(states), "dense2")
+
+
 def _gru_shapes(name: str, n_in: int, size: int) -> Shapes:
     return {f"{name}.input": (3 * size, n_in), f"{name}.state": (3 * size, size)}
 

@@ -11,14 +11,14 @@ NORM_MOMENTUM = 0.1
 
 
 class Layers:
-    """Applies named weights to a batch. Given a random generator it trains: it drops out and can go `backward`."""
+    """Applies named weights to a batch. In `training` it can go `backward`; a random generator also brings dropout."""
 
-    def __init__(self, weights: dict[str, np.ndarray], rng: np.random.Generator | None = None):
-        self.weights, self.rng = weights, rng
+    def __init__(self, weights: dict[str, np.ndarray], rng: np.random.Generator | None = None, training: bool = False):
+        self.weights, self.rng, self.training = weights, rng, training or rng is not None
         self._way_back: list[Callable[[np.ndarray, dict], np.ndarray | None]] = []
 
     def _record(self, output: np.ndarray, step_back: Callable[[np.ndarray, dict], np.ndarray | None]) -> np.ndarray:
-        if self.rng is not None:
+        if self.training:
             self._way_back.append(step_back)
         return output
 
@@ -53,17 +53,24 @@ class Layers:
         return self._record((x.times(weight.T) if sparse else x @ weight.T) + self.weights[f"{name}.bias"], step_back)
 
     def norm(self, x: np.ndarray, name: str) -> np.ndarray:
-        """Standardize by the stored mean and variance, which training moves towards those of its batches."""
+        """Standardize by the stored mean and variance, or in training by the batch's own if it has several rows.
+
+        Gradients then flow through both, and the stored ones move towards the batch's mean and sample variance.
+        """
         mean, var, weight, bias = (self.weights[f"{name}.{role}"] for role in ("mean", "var", "weight", "bias"))
-        if self.rng is not None:
-            mean += NORM_MOMENTUM * (x.mean(axis=0) - mean)
-            var += NORM_MOMENTUM * (np.square(x - mean).mean(axis=0) - var)
-        deviation = np.sqrt(var + NORM_EPSILON)
-        standard = (x - mean) / deviation
+        by_batch = self.training and len(x) > 1
+        center, spread = (x.mean(axis=0), x.var(axis=0)) if by_batch else (mean, var)
+        if by_batch:
+            mean += NORM_MOMENTUM * (center - mean)
+            var += NORM_MOMENTUM * (spread * (len(x) / (len(x) - 1)) - var)
+        deviation = np.sqrt(spread + NORM_EPSILON)
+        standard = (x - center) / deviation
 
         def step_back(slope: np.ndarray, gradients: dict) -> np.ndarray:
-            gradients[f"{name}.weight"], gradients[f"{name}.bias"] = (slope * standard).sum(axis=0), slope.sum(axis=0)
-            return slope * (weight / deviation)
+            by_weight, by_bias = (slope * standard).sum(axis=0), slope.sum(axis=0)
+            gradients[f"{name}.weight"], gradients[f"{name}.bias"] = by_weight, by_bias
+            through_batch = (by_bias + standard * by_weight) / len(x) if by_batch else 0
+            return (slope - through_batch) * (weight / deviation)
 
         return self._record(standard * weight + bias, step_back)
 
@@ -101,17 +108,18 @@ class Layers:
 
         return self._record(x[rows], step_back)
 
-    def gru(self, x: np.ndarray, steps: list[slice], name: str) -> np.ndarray:
+    def gru(self, x: np.ndarray, steps: list[slice], name: str, start: np.ndarray | None = None) -> np.ndarray:
         """The states of a gated recurrent layer over sequences packed by time, longest first, without padding.
 
-        `x[steps[t]]` holds step `t` of every sequence that is still running.
+        `x[steps[t]]` holds step `t` of every sequence that still runs. Each begins at its row of `start`, or at 0.
         """
         names = [f"{name}.{side}.{role}" for side in ("input", "state") for role in ("weight", "bias")]
         w_in, b_in, w_state, b_state = (self.weights[key] for key in names)
         size, width = w_state.shape[1], steps[0].stop
         # Within a step there is one column per sequence, which makes each gate one contiguous block.
         b_in, b_state = (np.repeat(bias[:, None], width, axis=1) for bias in (b_in, b_state))
-        state, states, trace = np.zeros((size, width), x.dtype), np.empty((len(x), size), x.dtype), []
+        state = np.zeros((size, width), x.dtype) if start is None else start.T
+        states, trace = np.empty((len(x), size), x.dtype), []
         for step in steps:
             n = step.stop - step.start
             from_input = (w_in.dot(x[step].T) + b_in[:, :n]).reshape(3, size, n)
@@ -119,7 +127,7 @@ class Layers:
             reset, update = 0.5 + 0.5 * np.tanh(0.5 * (from_input[:2] + from_state[:2]))
             recalled = reset * from_state[2]
             candidate = np.tanh(from_input[2] + recalled)
-            if self.rng is not None:
+            if self.training:
                 trace.append((step, state[:, :n], reset, update, recalled, candidate))
             state = candidate + update * (state[:, :n] - candidate)
             states[step] = state.T
