@@ -19,6 +19,7 @@ from wardlab.jobs import (
     mortality_etl,
     mortality_evaluation,
     mortality_prediction,
+    mortality_risk,
     mortality_submission,
     patient_graph,
     patient_similarity,
@@ -26,6 +27,7 @@ from wardlab.jobs import (
     seizure_classification,
     signal_scoring,
     signal_training,
+    signal_training_progress,
     visit_merge,
 )
 from wardlab.session import build_session
@@ -42,11 +44,13 @@ COMMANDS = (
     mortality_etl,
     mortality_prediction,
     mortality_submission,
+    mortality_risk,
     mortality_evaluation,
     mortality_baseline,
     visit_merge,
     seizure_classification,
     signal_training,
+    signal_training_progress,
     signal_scoring,
     follow,
     analyze,

@@ -112,10 +112,20 @@ def labelled_sequences(
     return with_labels(build_sequences(code_visits(admissions, diagnoses, code_map)), outcomes)
 
 
+def counted_visits(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured) -> DataFrame:
+    """The admissions with a coded diagnosis, and their `counts`: each known `feature_id` with its `n_codes`."""
+    return _stay_counts(diagnoses, code_map).join(admissions.where("subject_id IS NOT NULL"), STAY_KEY)
+
+
+def visit_order() -> list[Column]:
+    """A subject's visits go by admission time, unknown times last, and then by stay id."""
+    return [F.asc_nulls_last("admittime"), F.asc("hadm_id")]
+
+
 def visit_matrix(admissions: DataFrame, diagnoses: DataFrame, code_map: Measured) -> DataFrame:
     """The non-zero cells of each subject's matrix of visits by features: `visit_index`, `feature_id`, `n_codes`."""
-    visits = _stay_counts(diagnoses, code_map).join(admissions.where("subject_id IS NOT NULL"), STAY_KEY)
-    indexed = number_rows(visits, [F.asc_nulls_last("admittime"), "hadm_id"], "visit_index", within=SUBJECT_KEY).rows
+    visits = counted_visits(admissions, diagnoses, code_map)
+    indexed = number_rows(visits, visit_order(), "visit_index", within=SUBJECT_KEY).rows
     return indexed.selectExpr(*SUBJECT_COLUMNS, "int(visit_index) AS visit_index", "inline(counts)")
 
 

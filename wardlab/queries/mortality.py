@@ -1,15 +1,18 @@
 """Visit sequences of hospital stays, and the mortality models built on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlab.jobs import mortality_baseline, mortality_etl, mortality_prediction
-from wardlab.jobs.mortality_submission import predict_test_split, read_predictions
+from wardlab.jobs.mortality_submission import read_predictions, write_predictions
 from wardlab.networks.architectures import VISIT
+from wardlab.networks.visit_risk import risk_after_each_visit
 from wardlab.operators import visits
 from wardlab.operators.validation import check_splits
 from wardlab.plans.storage import materialize, output_folder
 from wardlab.sources.stays import StayExtract
-from wardlab.sources.tables import read_table
+from wardlab.sources.tables import SPLITS, read_table
 from wardlab.sources.weights import load_weights
 
 
@@ -58,11 +61,22 @@ def patient_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.with_labels(visits.count_codes(admissions, diagnoses, visits.build_code_map(diagnoses)), outcomes)
 
 
+def _risks(spark: SparkSession, data_dir: str, splits: Sequence[str] = SPLITS) -> DataFrame:
+    admissions, diagnoses, _ = StayExtract.from_parquet(spark, data_dir)
+    counted = visits.counted_visits(admissions, diagnoses, visits.build_code_map(diagnoses))
+    weights = load_weights(read_table(spark, data_dir, "network_weights"), VISIT.name)
+    return risk_after_each_visit(materialize(counted.where(counted["split_name"].isin(*splits))), weights)
+
+
+def mortality_risk_by_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved network's probability of death after each of a subject's visits, from that visit and those before."""
+    return _risks(spark, data_dir).drop("is_latest")
+
+
 def mortality_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved network's probability of death for every test subject, as read back from the prediction file."""
-    weights = load_weights(read_table(spark, data_dir, "network_weights"), VISIT.name)
     output_dir = output_folder(spark, output_dir)
-    predict_test_split(visits.build_sequences(visit_code_lists(spark, data_dir)), weights, output_dir)
+    write_predictions(materialize(_risks(spark, data_dir, ["test"]).where("is_latest")), output_dir)
     return read_predictions(spark, output_dir)
 
 

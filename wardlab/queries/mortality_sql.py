@@ -27,6 +27,7 @@ matrix AS (
 CODE_MAP = f"{STAY_TABLES} FROM code_map"
 VISIT_CODE_LISTS = f"{STAY_TABLES} FROM stays"
 VISIT_SEQUENCES = f"{STAY_TABLES} FROM sequences"
+ORDERED_VISITS = f"{STAY_TABLES} SELECT split_name, subject_id, visit_index, hadm_id, feature_ids FROM indexed"
 VISIT_MATRIX = f"{STAY_TABLES} FROM matrix"
 
 CATEGORY_COVERAGE = f"""{STAY_TABLES}

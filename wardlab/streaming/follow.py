@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlab.networks.architectures import signal_network
+from wardlab.jobs.mortality_etl import read_code_map
+from wardlab.networks.architectures import VISIT, signal_network
 from wardlab.operators.kmeans import RunningCenters
 from wardlab.operators.pca import N_COMPONENTS
+from wardlab.plans.storage import measure
 from wardlab.sources.weights import read_weights
-from wardlab.streaming import cluster_centers, graph_links, lab_means, phenotype_labels, signal_evaluation
+from wardlab.streaming import (
+    cluster_centers,
+    graph_links,
+    lab_means,
+    mortality_risk,
+    phenotype_labels,
+    signal_evaluation,
+)
 from wardlab.streaming.runner import Inbox, Runner
 
 STREAMS = {
@@ -15,6 +24,7 @@ STREAMS = {
     "graph-links": graph_links,
     "cluster-centers": cluster_centers,
     "signal-evaluation": signal_evaluation,
+    "mortality-risk": mortality_risk,
 }
 
 
@@ -30,11 +40,13 @@ def run(
     model_path: str = "",
     network: str = "mlp",
     salts: int = phenotype_labels.ENCOUNTER_SALTS,
+    datasets_dir: str = "",
 ) -> DataFrame:
-    """Follow lab-means, phenotype-labels, graph-links, cluster-centers or signal-evaluation (which needs a model).
+    """Follow lab-means, phenotype-labels, graph-links, cluster-centers, signal-evaluation or mortality-risk.
 
     With an `interval` such as '5 minutes' it runs until stopped. Without one it catches up and returns the table.
     phenotype-labels spreads each encounter id over `salts` tasks; the first start fixes that number for good.
+    The last two need the `model_path` of a saved network, and mortality-risk the `datasets_dir` with its code map.
     """
     if table not in STREAMS:
         raise ValueError(f"unknown table {table!r}; choose one of {', '.join(STREAMS)}")
@@ -48,6 +60,11 @@ def run(
             raise ValueError("signal-evaluation needs the model_path of a saved network")
         architecture = signal_network(network)
         options = {"network": architecture, "weights": read_weights(spark, model_path, architecture.name)}
+    if stream is mortality_risk:
+        if not (model_path and datasets_dir):
+            raise ValueError("mortality-risk needs the model_path of a saved network and the datasets_dir of its codes")
+        weights = read_weights(spark, model_path, VISIT.name)
+        options = {"weights": weights, "code_map": measure(read_code_map(spark, datasets_dir))}
     inbox, runner = Inbox(inbox_dir, file_format, max_files), Runner(output_dir, interval, state_partitions)
     stream.start(spark, inbox, runner, **options)
     if interval:
