@@ -6,7 +6,7 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, sql_rows
 from tests.populations import graph_of, mixed_population
-from wardlab.operators import walks
+from wardlab.operators import sharded_walks, walks
 from wardlab.queries import graph, graph_sql
 
 SMALL = {1: {"a"}, 2: {"a", "b", "c", "d"}, 3: {"b"}, 4: {"b"}, 5: set(), 6: {"apart"}, 7: {"c", "d"}}
@@ -33,6 +33,30 @@ def test_skipped_passes_cost_no_accuracy(spark, as_if_large):
     assert_scores(walks.walk_scores(graph_of(spark, sets), sources), sets, sources)
 
 
+@pytest.fixture
+def sharded(monkeypatch):
+    """Makes every vocabulary too large to broadcast, and fails any pass that would bring a vector to the driver."""
+    monkeypatch.setattr(walks, "MAX_BROADCAST_CONCEPTS", 0)
+    monkeypatch.delattr(walks, "sum_partitions")
+
+
+@pytest.mark.parametrize("iterations", [0, 5])
+def test_sharded_levels_give_the_same_scores(spark, sharded, as_if_large, monkeypatch, iterations):
+    monkeypatch.setattr(sharded_walks, "PART_BYTES", 4096)
+    monkeypatch.setattr(sharded_walks, "GROUP_WALKS", 3)
+    sources = [1, 5, 8, 7, -1]
+    scores = walks.walk_scores(graph_of(spark, SMALL, unlisted={7}), sources, 0.3, iterations)
+    assert_scores(scores, SMALL, sources, restart=0.3, iterations=iterations)
+
+
+def test_sharded_passes_end_early_at_no_cost_in_accuracy(spark, sharded, monkeypatch):
+    sets, passes, two_steps = mixed_population(), [], sharded_walks._WalkGroup.two_steps
+    monkeypatch.setattr(sharded_walks._WalkGroup, "two_steps", lambda *given: passes.append(1) or two_steps(*given))
+    sources = list(sets)[::100]
+    assert_scores(walks.walk_scores(graph_of(spark, sets), sources, restart=0.5), sets, sources, restart=0.5)
+    assert len(passes) < 20
+
+
 def test_twenty_sources_on_a_hundred_thousand_concepts(spark):
     rng, n_subjects, n_concepts, sources = np.random.default_rng(0), 5_000, 100_000, list(range(20))
     concepts = np.concatenate([np.arange(n_concepts), (3_000 * rng.random(50_000) ** 3).astype(int)])

@@ -4,7 +4,7 @@ After `T` iterations a vertex's score is a weighted sum, over `t` up to `T`, of
 the source stands on it after `t` steps. Such a walk stands on concepts after odd steps and on subjects after even
 ones. So only the chances of the concepts, a vocabulary-sized vector, need carrying: one pass over the subjects'
 neighbour lists moves them on by two steps and shuffles no link. Sources share their passes, in groups whose
-vectors together have a bounded size.
+vectors together have a bounded size. A vocabulary too large to broadcast takes the same steps in `sharded_walks`.
 
 The passes work on *levels*: a vertex's chance divided by its degree, which is what it sends along each edge. A step
 replaces every level by the mean of its neighbours' levels.
@@ -19,31 +19,21 @@ from pyspark.sql import functions as F
 
 from wardlab.functions.batches import SparseRows, from_matrix
 from wardlab.operators.graph import PatientGraph
+from wardlab.operators.sharded_walks import ITERATIONS, RELATIVE_ERROR, RESTART, step_weights, walk_from
 from wardlab.plans.ordering import number_rows, top_rows_per_group
 from wardlab.plans.parallel import constant_rows, union_all
 from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
 from wardlab.plans.storage import cached, materialize_observing
 
-RESTART = 0.15
-ITERATIONS = 100
+# Vectors of up to this many concepts are broadcast. The driver then keeps those of all passes of one group.
+MAX_BROADCAST_CONCEPTS = 1 << 17
 
 # Concepts times sources of one group. It decides how many passes are shared, and nothing else.
 GROUP_CELLS = 1 << 20
 
-# Passes are skipped only if no score can be off by more than this share of the smallest positive one.
-RELATIVE_ERROR = 1e-11
-
 _SCORES_SCHEMA = "vertex_id bigint, kind string, scores array<double>"
 
 
-def _step_weights(restart: float, iterations: int) -> np.ndarray:
-    """The share of the final scores that comes from walks of 0, 1, 2... steps, padded to end on an even step."""
-    weights = np.zeros(1 + 2 * max(1, (iterations + 1) // 2))
-    weights[:iterations] = restart * (1 - restart) ** np.arange(iterations)
-    weights[iterations] = (1 - restart) ** iterations
-    return weights
-
-
 def _subject_means(levels: np.ndarray, neighbors: SparseRows) -> np.ndarray:
     return neighbors.times(levels) / np.maximum(neighbors.sizes, 1)[:, None]
 
@@ -108,8 +98,8 @@ def _walk_group(
     degrees = np.maximum(degrees, 1)
 
     # Each vector of levels counts twice: for the concepts at its own step, and for their subjects one step later.
-    step_weights = _step_weights(restart, iterations)
-    odd_and_even = np.stack([step_weights[1::2], step_weights[2::2]])
+    weights = step_weights(restart, iterations)
+    odd_and_even = np.stack([weights[1::2], weights[2::2]])
     concept_levels, sent_levels = _sum_levels(
         chances / degrees[:, None],
         lambda levels: sum_partitions(subjects.select("neighbors"), levels, _two_steps)[0] / degrees[:, None],
@@ -119,7 +109,7 @@ def _walk_group(
 
     def score_subjects(levels: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
         at_start = batch["vertex_id"].to_numpy()[:, None] == sources
-        scores = SparseRows(batch["neighbors"]).times(levels) + step_weights[0] * at_start
+        scores = SparseRows(batch["neighbors"]).times(levels) + weights[0] * at_start
         return batch.select(["vertex_id", "kind"]).append_column("scores", from_matrix(scores))
 
     def score_concepts(scores: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -132,6 +122,11 @@ def _walk_group(
     )
 
 
+def _by_source(scores: DataFrame, sources: Sequence[int]) -> DataFrame:
+    source_id = f"array({', '.join(f'{source}L' for source in sources)})[walk] AS source_id"
+    return scores.selectExpr(source_id, "vertex_id", "kind", "score")
+
+
 def walk_scores(
     graph: PatientGraph,
     sources: Sequence[int],
@@ -146,6 +141,11 @@ def walk_scores(
     edges and gives the source `restart`. A source that is no subject leaves all its scores 0. A positive
     `tolerance` saves passes by letting a score be off by that much per edge of its vertex.
     """
+    if sources and graph.concepts.n_rows > MAX_BROADCAST_CONCEPTS:
+        starts = ((walk, source, 1.0) for walk, source in enumerate(sources))
+        restarts = constant_rows(graph.links.sparkSession, "walk int, subject_id bigint, share double", starts)
+        return _by_source(walk_from(graph, restarts, len(sources), restart, iterations, tolerance), sources)
+
     neighborhoods = graph.neighborhoods(F.col("concept_index").cast("int")).toDF("vertex_id", "kind", "neighbors")
     subjects, seen = materialize_observing(neighborhoods, n_subjects=F.count("*"))
     if not (sources and seen["n_subjects"]):
@@ -157,12 +157,8 @@ def walk_scores(
         for first in range(0, len(sources), group_size):
             group = sources[first : first + group_size]
             starts = np.array([source if source < graph.first_concept_id else unused_id for source in group])
-            source_id = F.expr(f"array({', '.join(f'{source}L' for source in group)})[walk] AS source_id")
-            scored.append(
-                _walk_group(graph, subjects, starts, restart, iterations, tolerance)
-                .select("vertex_id", "kind", F.posexplode("scores").alias("walk", "score"))
-                .select(source_id, "vertex_id", "kind", "score")
-            )
+            scores = _walk_group(graph, subjects, starts, restart, iterations, tolerance)
+            scored.append(_by_source(scores.select("*", F.posexplode("scores").alias("walk", "score")), group))
     return union_all(scored)
 
 

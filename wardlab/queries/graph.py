@@ -12,6 +12,7 @@ from wardlab.operators.graph import (
     degree_weighted_sums,
     latest_links,
 )
+from wardlab.operators.sharded_walks import walk_from_cohort
 from wardlab.sources.graph import clean_events, clean_patients
 from wardlab.sources.tables import read_table
 
@@ -87,3 +88,9 @@ def random_walk_many_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten closest patients of each of the twenty patients with the most links. All walks share their passes."""
     graph = read_graph(spark, data_dir)
     return walks.closest_by_walk(walks.walk_scores(graph, walks.busiest_patients(graph, N_BUSIEST)))
+
+
+def random_walk_from_deceased(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's score in a walk that restarts at any deceased patient, to rank codes and the living by them."""
+    graph = read_graph(spark, data_dir)
+    return walk_from_cohort(graph, graph.patients.where("dod <> ''"))

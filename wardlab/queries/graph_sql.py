@@ -85,3 +85,15 @@ _BUSIEST = "SELECT vertex_id FROM degrees WHERE kind = 'patient' ORDER BY out_de
 WALK_SCORES = f"{_walk_tables('SELECT 9::bigint')} SELECT vertex_id, kind, score FROM scores"
 CLOSEST_BY_WALK = f"{_walk_tables('SELECT 9::bigint')} SELECT place, patient_id, score FROM closest"
 CLOSEST_TO_BUSIEST = f"{_walk_tables(_BUSIEST)} FROM closest"
+
+WALK_FROM_DECEASED = f"""{GRAPH_TABLES},
+shares AS MATERIALIZED (SELECT patient_id AS vertex_id, 1 / count(*) OVER () AS share FROM patients WHERE dod <> ''),
+walk(iteration, vertex_id, score) AS (
+    SELECT 0, vertex_id, share FROM shares
+    UNION ALL
+    SELECT iteration + 1, dst, sum(part) FROM (
+        SELECT iteration, dst, 0.85 * score * chance AS part FROM walk JOIN transitions ON src = vertex_id
+        UNION ALL SELECT iteration, vertex_id, 0.15 * share FROM walk JOIN shares USING (vertex_id))
+    WHERE iteration < 100 GROUP BY iteration, dst)
+SELECT vertex_id, kind, coalesce(score, 0) AS score
+FROM vertices LEFT JOIN (FROM walk WHERE iteration = 100) USING (vertex_id)"""
