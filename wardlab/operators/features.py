@@ -52,27 +52,32 @@ def build_dictionary(features: DataFrame, *extras: Column) -> Measured:
     return replace(numbered, rows=numbered.rows.withColumn("feature_index", F.col("feature_index").cast("int")))
 
 
-def assemble_vectors(features: DataFrame, dictionary: Measured, *extras: Column) -> DataFrame:
-    """One sparse vector per patient: `vector_size`, ascending `feature_indices`, their `feature_values`, and `extras`.
-
-    Features missing from the dictionary are ignored. A vector is never longer than the dictionary, however many
-    records its patient has.
-    """
+def gather_vectors(indexed: DataFrame, vector_size: int, *extras: Column) -> DataFrame:
+    """`assemble_vectors` for features that already have their `feature_index`, null if they are to be ignored."""
     cell = F.when(F.col("feature_index").isNotNull(), F.struct("feature_index", "feature_value"))
     # Gathering sorts by the key. Spark is quick if its first 8 bytes differ, which those of a hash do, unlike an id's.
     return (
-        features.join(dictionary.lookup(*FEATURE_KEY, "feature_index"), FEATURE_KEY, "left")
-        .groupBy(F.xxhash64("patient_id").alias("hash"), "patient_id")
+        indexed.groupBy(F.xxhash64("patient_id").alias("hash"), "patient_id")
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"), *extras)
         .selectExpr(
             "* EXCEPT (hash, cells)",
-            f"int({dictionary.n_rows}) AS vector_size",
+            f"int({vector_size}) AS vector_size",
             "cells.feature_index AS feature_indices",
             "cells.feature_value AS feature_values",
         )
     )
 
 
+def assemble_vectors(features: DataFrame, dictionary: Measured, *extras: Column) -> DataFrame:
+    """One sparse vector per patient: `vector_size`, ascending `feature_indices`, their `feature_values`, and `extras`.
+
+    Features missing from the dictionary are ignored. A vector is never longer than the dictionary, however many
+    records its patient has.
+    """
+    indexed = features.join(dictionary.lookup(*FEATURE_KEY, "feature_index"), FEATURE_KEY, "left")
+    return gather_vectors(indexed, dictionary.n_rows, *extras)
+
+
 def as_ml_vectors(vectors: DataFrame) -> DataFrame:
     """Assembled vectors as `patient_id` and `features`, the sparse vector column that Spark ML estimators take."""
     vector = sparse_ml_vector(F.col("vector_size"), F.col("feature_indices"), F.col("feature_values"))

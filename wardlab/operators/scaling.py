@@ -1,6 +1,6 @@
 """Standardization of sparse patient vectors. An absent feature counts as 0, yet no zero is ever stored."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,12 @@ def scaling_stats(features: DataFrame) -> DataFrame:
     )
 
 
+def scaled_dictionary(features: DataFrame) -> Measured:
+    """The dictionary of `build_feature_space`, without assembling vectors. `features` is read twice: materialize it."""
+    dictionary, population = build_dictionary(features, *_present_moments()), features.select("patient_id").distinct()
+    return replace(dictionary, rows=_with_population_moments(dictionary.rows, population.count()))
+
+
 def build_feature_space(features: DataFrame) -> FeatureSpace:
     """Index, assemble and measure long-form features. `features` is read twice: materialize it."""
     dictionary = build_dictionary(features, *_present_moments())

@@ -2,12 +2,16 @@
 
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.functions.vectors import literal_points, norm
+from wardlab.ml.stages import cohort_pipeline
 from wardlab.operators import clustering, features, kmeans, mixture, pca
 from wardlab.operators.scaling import FeatureSpace, build_feature_space
+from wardlab.plans.parallel import constant_rows
 from wardlab.plans.storage import materialize, measure, output_folder
 from wardlab.queries.features import all_features, read_candidates
 from wardlab.sources.clinic import ClinicExtract
@@ -57,6 +61,20 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("patient_id", "cluster_id", "center", "sq_distance")
 
 
+def pipeline_model_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every patient's point and k-means cluster under a Spark ML `PipelineModel` that is saved and reloaded.
+
+    Each run saves a new `pipeline-<time>`. With fewer patients than clusters nothing is fitted, and there are no rows.
+    """
+    rows = materialize(all_features(spark, data_dir))
+    if len(rows.select("patient_id").distinct().take(kmeans.N_CLUSTERS)) < kmeans.N_CLUSTERS:
+        return constant_rows(spark, "patient_id string, point array<double>, cluster_id int")
+    path = f"{output_folder(spark, output_dir)}/pipeline-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    cohort_pipeline().fit(rows).save(path)
+    assigned = PipelineModel.load(path).transform(rows)
+    return assigned.select("patient_id", vector_to_array("point").alias("point"), "cluster_id")
+
+
 def gmm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's memberships in a mixture of three Gaussians."""
     points = clustering.reduced_points(_space(spark, data_dir))
