@@ -55,3 +55,18 @@ def test_empty_tables(spark):
     item, row = [(1, "a b")], [(2, "a b")]
     assert find_contamination(documents(spark, []), documents(spark, item, ITEM_SCHEMA)).collect() == []
     assert_bag(find_contamination(documents(spark, row), documents(spark, [], ITEM_SCHEMA)), by_brute_force(row, []))
+
+
+def test_a_million_repeated_words_against_an_item_of_the_same(spark):
+    rows = [(1, "0 " * 10**6 + "end"), (2, "start " + "0, 1, " * 10**5), (3, "0 " * 9 + "x " + "0 " * 10 + "x 0")]
+    items = [(7, "0 " * 2000), (8, "1 0 " * 1000)]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEM_SCHEMA))
+    assert_bag(found, by_brute_force(rows, items))
+
+
+def test_an_instruction_that_thousands_of_items_and_documents_share(spark, as_if_large):
+    items = [(number, f"q{number} {prose('instruction', 11)} a{number}") for number in range(2000)]
+    rows = [(number, f"d{number} {prose('instruction', 9 + number % 3)} e{number}") for number in range(2000)]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEM_SCHEMA))
+    expected = [(*row[:4], ",".join(row[4])) for row in by_brute_force(rows, items)]
+    assert_bag(found.selectExpr(*found.columns[:4], "array_join(item_ids, ',')"), expected)

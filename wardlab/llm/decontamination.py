@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Every window of words is represented by the least hash among its k-grams. Equal windows choose the same k-gram, so
-joining the fingerprints of documents and items misses no shared window. Each hit is then extended word by word,
-which makes the result exact.
+joining the fingerprints of documents and items misses no shared window. Each hit is then extended to the whole
+windows around its k-gram, and their words are compared, which makes the result exact.
 """
 
 from collections.abc import Callable
@@ -25,7 +25,7 @@ GRAM_WORDS = 6
 # The filter of benchmark fingerprints has this many 64-bit cells, however large the benchmark is.
 FILTER_CELLS = 1 << 20
 
-_FINGERPRINTS = "array<struct<fingerprint long, width int, position int, lead int, context string>>"
+_FINGERPRINTS = "array<struct<fingerprint long, width int, positions array<int>, lead int, context string>>"
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,8 @@ def _winnow(
 ) -> pa.ListArray:
     """Each text's fingerprints, for the number of windows that it has of every width.
 
-    A fingerprint's `context` holds all words of the windows around its k-gram; `lead` of them come before it.
+    A fingerprint's `context` holds all words of the windows around its k-gram; `lead` of them come before it. A text
+    has each context once, with all `positions` of its k-gram in ascending order.
     """
     hashes, owners, found = words.hashes(), [], []
     for width, counts in n_windows.items():
@@ -68,14 +69,19 @@ def _winnow(
         owner = words.owners(chosen)
         first = np.maximum(chosen + gram - width, words.offsets[owner])
         last = np.minimum(chosen + width, words.offsets[owner + 1]) - 1
-        owners.append(owner)
+        spans = words.texts.spans(words.starts[first], words.ends[last] - words.starts[first])
+        contexts, leads = np.asarray(spans.dictionary_encode().indices), chosen - first
+        order = np.lexsort((leads, contexts, owner))
+        bounds = run_offsets(owner[order], contexts[order], leads[order])
+        distinct = order[bounds[:-1]]
+        owners.append(owner[distinct])
         found.append(
             as_struct(
-                fingerprint=grams[chosen].view(np.int64),
-                width=np.full(len(chosen), width, np.int32),
-                position=(chosen - words.offsets[owner]).astype(np.int32),
-                lead=(chosen - first).astype(np.int32),
-                context=words.texts.spans(words.starts[first], words.ends[last] - words.starts[first]).cast("string"),
+                fingerprint=grams[chosen[distinct]].view(np.int64),
+                width=np.full(len(distinct), width, np.int32),
+                positions=as_lists((chosen - words.offsets[owner])[order].astype(np.int32), np.diff(bounds)),
+                lead=leads[distinct].astype(np.int32),
+                context=spans.take(distinct).cast("string"),
             )
         )
     owner = np.concatenate(owners)
@@ -106,32 +112,31 @@ def _document_fingerprints(docs: DataFrame, widths: list[int], gram_words: int,
     return keyed_texts(docs).withColumn("winnowed", winnowed).select("doc_id", "doc_key", "winnowed.*")
 
 
-def _agreeing_words(left: Column, right: Column) -> Column:
-    """The length of the common prefix of two word arrays."""
-    same = F.zip_with(left, right, lambda one, other: F.coalesce(one == other, F.lit(False)))
-    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+def _windows(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint extended to every `window` in its context, which begins `reach` words before the k-gram."""
+    words = fingerprints.withColumn("context", F.split("context", " +"))
+    window = "struct(lead - first AS reach, array_join(slice(context, first + 1, width), ' ') AS window)"
+    windows = f"inline(transform(sequence(0, size(context) - width), first -> {window}))"
+    return words.selectExpr("* EXCEPT (context, lead)", windows)
 
 
-def _extend_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document with a shared window: the `positions` of its hit words, and the `item_ids`."""
-
-    def around(side: str) -> tuple[Column, Column]:
-        words = F.split("context", " +")
-        before, onward = F.slice(words, 1, F.col("lead")), F.slice(words, F.col("lead") + 1, F.col("width"))
-        return F.reverse(before).alias(f"{side}_before"), onward.alias(f"{side}_onward")
+def _extend_hits(documents: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Per document with a shared window: the `positions` of its hit words, and the `item_ids`.
 
+    Both joins find at most one row of the benchmark for a row of a document, however often either repeats a passage.
+    """
     key = ["fingerprint", "width"]
-    in_documents = documents.select("doc_key", F.inline("fingerprints"))
+    hits = documents.select("doc_key", F.inline("fingerprints")).join(item_windows.select(key).distinct(), key, "semi")
+    # An occurrence is cut short where the next one begins, so that no word is listed twice.
+    covered = """flatten(transform(positions, (position, place) -> sequence(
+        position - reach, least(position + width, get(positions, place + 1)) - reach - 1)))"""
     return (
-        in_documents.select(*key, "doc_key", "position", *around("doc"))
-        .join(items.select(*key, "item_id", *around("item")), key)
-        .withColumn("start", F.col("position") - _agreeing_words(F.col("doc_before"), F.col("item_before")))
-        .withColumn("end", F.col("position") + _agreeing_words(F.col("doc_onward"), F.col("item_onward")))
-        .where(F.col("end") - F.col("start") >= F.col("width"))
+        _windows(hits)
+        .join(item_windows, [*key, "window"])
         .groupBy("doc_key")
         .agg(
-            covered_positions(F.sequence("start", F.col("end") - 1)).alias("positions"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            covered_positions(F.expr(covered)).alias("positions"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
     )
 
@@ -139,12 +144,12 @@ def _extend_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
 def _match(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> tuple[DataFrame, DataFrame]:
     if min(window_words, gram_words) < 1:
         raise ValueError("window_words and gram_words must be at least 1")
-    items, widths = stage_observing(
-        _item_fingerprints(benchmark, window_words, gram_words), "item-fingerprints", F.collect_set("width")
-    )
-    winnowed = _document_fingerprints(docs, sorted({window_words, *widths}), gram_words, _Filter.of(items))
+    windows = _windows(_item_fingerprints(benchmark, window_words, gram_words))
+    distinct = windows.groupBy("fingerprint", "width", "window").agg(F.collect_set("item_id").alias("item_ids"))
+    item_windows, widths = stage_observing(distinct, "item-windows", F.collect_set("width"))
+    winnowed = _document_fingerprints(docs, sorted({window_words, *widths}), gram_words, _Filter.of(item_windows))
     documents = stage(winnowed, "document-fingerprints")
-    return documents, _extend_hits(documents, items)
+    return documents, _extend_hits(documents, item_windows)
 
 
 def find_contamination(
