@@ -1,15 +1,17 @@
 import random
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, assert_bag, documents, prose, stored_rows, words_of
-from wardlab.llm.license_scan import MIN_COVERAGE, LicenseScanner, scan_licenses
-from wardlab.llm.license_templates import NOTICES, TEMPLATES
+from wardlab.llm.license_scan import MAX_GAP_WORDS, MIN_COVERAGE, LicenseScanner, _chain, scan_licenses
+from wardlab.llm.license_templates import NAMES, NOTICES, TEMPLATES
 from wardlab.llm.suffix_automaton import SuffixAutomaton
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+SCANNER = LicenseScanner(TEMPLATES, MIN_COVERAGE)
 
 
 def phrase_places(text):
@@ -19,7 +21,7 @@ def phrase_places(text):
 
 
 def notices_in(text):
-    findings = LicenseScanner(TEMPLATES, MIN_COVERAGE).scan(pa.array([text])).field("findings")[0].as_py()
+    findings = SCANNER.scan(pa.array([text])).field("findings")[0].as_py()
     return [(one["label"], one["start"], one["end"], one["coverage"]) for one in findings if not one["is_phrase"]]
 
 
@@ -39,7 +41,7 @@ def test_maximal_matches_against_brute_force(seed):
     assert len(automaton.moves) <= 2 * sum(map(len, sequences))
 
 
-@pytest.mark.parametrize("notice", NOTICES, ids=lambda notice: notice.label)
+@pytest.mark.parametrize("notice", NOTICES + NAMES[::5], ids=lambda notice: notice.label)
 def test_each_notice_is_told_from_its_relatives(notice):
     size = len(words_of(notice.text))
     expected = [(notice.label, start, start + size, 1.0) for start in (7, 7 + size)]
@@ -49,11 +51,54 @@ def test_each_notice_is_told_from_its_relatives(notice):
 def test_matches_are_chained_across_edits_but_not_across_distance_or_disorder():
     words = words_of(NOTICES[0].text)
     edited = [*words[:20], "or", "firmware", *words[20:40], "give", *words[42:]]
-    assert notices_in(" ".join(edited)) == [("mit", 0, len(edited), (len(words) - 2) / len(words))]
+    n_missing, n_foreign = 2, 3
+    assert notices_in(" ".join(edited)) == [("mit", 0, len(edited), (len(words) - n_missing - n_foreign) / len(words))]
     assert notices_in(" ".join([*words[:35], prose(0, 50), *words[35:]])) == []
     assert notices_in(" ".join(words[35:] + words[:35])) == []
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("licensed under a Creative Commons Attribution 4.0 International License", ["cc-by"]),
+        ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ["cc-by-sa"]),
+        ("licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", ["cc-by-nd"]),
+        ("licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License", ["cc-by-nc"]),
+        ("a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License", ["cc-by-nc-nd"]),
+        ("licensed under a Creative Commons Attribution-Unheard-Of 4.0 International License", []),
+        ("licensed under the GNU General Public License", ["gpl"]),
+        ("licensed under the GNU Affero General Public License", ["agpl"]),
+        ("licensed under the GNU Lesser General Public License", ["lgpl"]),
+        ("// SPDX-License-Identifier: AGPL-3.0-or-later", ["agpl"]),
+        ("# SPDX-License-Identifier: Apache-2.0", ["apache-2"]),
+        ("SPDX-License-Identifier: CC-BY-ND-4.0", ["cc-by-nd"]),
+        ("SPDX-License-Identifier: BUSL-1.1", []),
+    ],
+)
+def test_a_name_gets_its_own_label_or_none(text, labels):
+    assert [label for label, *_ in notices_in(text)] == labels
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_chaining_against_all_sequences_of_matches(seed):
+    draw = random.Random(seed)
+    matches = sorted({(draw.randrange(40), draw.randrange(24), draw.randint(3, 7)) for _ in range(10)})
+
+    def worth(chain):
+        covered = set(range(chain[0][0], chain[0][0] + chain[0][2]))
+        for (start, own_start, size), (later, own_later, later_size) in pairwise(chain):
+            pairs = zip(range(later, later + later_size), range(own_later, own_later + later_size))
+            fresh = {at for at, own_at in pairs if at >= start + size and own_at >= own_start + size}
+            if not fresh or max(later - start, own_later - own_start) - size > MAX_GAP_WORDS:
+                return -1
+            covered |= fresh
+        return len(covered) - len(set(range(min(covered), max(covered))) - covered)
+
+    for place, chain in enumerate(_chain(matches, template_size=30)):
+        options = [(*before, matches[place]) for n in range(place + 1) for before in combinations(matches[:place], n)]
+        assert (chain.worth, chain.start) == max((worth(option), option[0][0]) for option in options)
+
+
 def test_phrases_against_brute_force(spark, small_dir):
     edges = ["CC-BY-NC cc by nc", "under the", "MIT License", NOTICES[1].text, "apache license version 20 écc by nc"]
     rows = [*stored_rows(small_dir), *ODD_ROWS, *enumerate(edges, 5000)]

@@ -38,14 +38,16 @@ class Finding(NamedTuple):
 
 
 class _Chain(NamedTuple):
-    n_covered: int
+    """`worth` counts the template words that a chain covers, less the other words that the text has in between."""
+
+    worth: int
     start: int
     end: int
     template_end: int
 
 
 def _chain(matches: list[tuple[int, int, int]], template_size: int) -> Iterator[_Chain]:
-    """For each match `(start, template start, length)`, the chain ending in it that covers most template words."""
+    """For each match `(start, template start, length)`, the chain of greatest worth that ends in it."""
     recent: list[_Chain] = []
     for start, template_start, length in sorted(matches):
         recent = [chain for chain in recent if start - chain.end <= MAX_GAP_WORDS]
@@ -53,7 +55,8 @@ def _chain(matches: list[tuple[int, int, int]], template_size: int) -> Iterator[
         for chain in recent:
             overlap = max(chain.end - start, chain.template_end - template_start, 0)
             if overlap < length and template_start - chain.template_end <= MAX_GAP_WORDS:
-                options.append((chain.n_covered + length - overlap, chain.start))
+                n_inserted = start + overlap - chain.end
+                options.append((chain.worth + length - overlap - n_inserted, chain.start))
         best = _Chain(*max(options), start + length, template_start + length)
         if best.template_end < template_size:
             recent.append(best)
@@ -87,17 +90,18 @@ class LicenseScanner:
             yield row, start - int(words.offsets[row]), tokens[start:end].tolist()
 
     def _findings(self, matches: dict[int, list[tuple[int, int, int]]]) -> list[Finding]:
-        """Every whole phrase; and of the notices that overlap, the one with most covered less missing words."""
+        """Every whole phrase; and of the names and notices that overlap, the one whose worth most exceeds its lack."""
         found, notices, taken = [], [], set()
         for number, own in matches.items():
             template, size = self.templates[number], self.sizes[number]
+            whole = [_Chain(size, at, at + size, size) for at, _, length in own if length == size]
             if template.is_phrase:
-                found += [Finding(template.label, True, at, at + size, 1.0) for at, _, length in own if length == size]
+                found += [Finding(template.label, True, chain.start, chain.end, 1.0) for chain in whole]
                 continue
-            for chain in _chain(own, size):
-                if (coverage := chain.n_covered / size) >= self.min_coverage:
+            for chain in whole if template.is_name else _chain(own, size):
+                if (coverage := chain.worth / size) >= self.min_coverage:
                     finding = Finding(template.label, False, chain.start, chain.end, coverage)
-                    notices.append((size - 2 * chain.n_covered, finding))
+                    notices.append((size - 2 * chain.worth, finding))
         for _, notice in sorted(notices):
             if taken.isdisjoint(range(notice.start, notice.end)):
                 taken.update(range(notice.start, notice.end))
@@ -120,9 +124,10 @@ def scan_licenses(
     """One row per input row: `doc_id`, `n_words`, `findings` in text order, and their distinct sorted `labels`.
 
     A finding is `(label, is_phrase, start, end, coverage)`: a span of words, counted from 0 and with an exclusive end,
-    and the share of the template's words that were found there. Every occurrence of a phrase is a finding, and so is
-    a notice with at least `min_coverage`. A null or empty text has no words and no findings. Only the text is looked
-    at, so ids may be null or repeated.
+    and the share of the template's words that were found there, less one word for each that is foreign to it. Every
+    occurrence of a phrase is a finding, and so is a whole name or a notice with at least `min_coverage`; of equally
+    good ones that overlap, the first label in the alphabet wins. A null or empty text has no words and no findings.
+    Only the text is looked at, so ids may be null or repeated.
     A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = Shared(docs.sparkSession, LicenseScanner(templates, min_coverage))

@@ -1,15 +1,22 @@
 """The licence wordings that a scan looks for by default."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
 class Template:
-    """A wording and its label. A phrase counts only if it occurs whole; any other text may have been edited."""
+    """A wording and its label.
+
+    A phrase counts wherever it occurs whole. So does a name, in which one word more would mean another licence, unless
+    a better finding overlaps it. Any other text may have been edited.
+    """
 
     label: str
     text: str
     is_phrase: bool = False
+    is_name: bool = False
 
 
 # Short phrases that name a licence.
@@ -19,6 +26,9 @@ PHRASES = (
     Template("cc-by-nc", "CC BY-NC", is_phrase=True),
 )
 
+# The labels of the GNU licences, by the word that marks them.
+GNU_KINDS = {"": "gpl", "Lesser": "lgpl", "Library": "lgpl", "Affero": "agpl"}
+
 # The standard notices and opening grants of common licences.
 NOTICES = (
     Template(
@@ -49,27 +59,55 @@ NOTICES = (
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at""",
     ),
-    Template(
-        "gpl",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation""",
-    ),
-    Template(
-        "lgpl",
-        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
-        General Public License as published by the Free Software Foundation""",
-    ),
-    Template(
-        "agpl",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
-        General Public License as published by the Free Software Foundation""",
+    *(
+        Template(
+            label,
+            f"""is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} General
+            Public License as published by the Free Software Foundation""",
+        )
+        for kind, label in GNU_KINDS.items()
     ),
-    Template("gpl", "licensed under the GNU General Public License"),
     Template("unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    Template("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    Template("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     Template("all-rights-reserved", "All rights reserved."),
 )
 
-TEMPLATES = PHRASES + NOTICES
+# The spellings of the Creative Commons conditions, and what each adds to a label.
+COMMERCE_TERMS = {"": "", "NonCommercial": "-nc", "Non-Commercial": "-nc"}
+ADAPTATION_TERMS = {
+    "": "",
+    "ShareAlike": "-sa",
+    "Share-Alike": "-sa",
+    "NoDerivatives": "-nd",
+    "No-Derivatives": "-nd",
+    "NoDerivs": "-nd",
+    "No Derivative Works": "-nd",
+}
+
+# The labels of common SPDX identifiers, which are given as far as it takes to tell them apart.
+SPDX_LABELS = {
+    "MIT": "mit",
+    "Apache-2.0": "apache-2",
+    "BSD": "bsd",
+    "ISC": "isc",
+    "MPL-2.0": "mpl-2",
+    "GPL": "gpl",
+    "LGPL": "lgpl",
+    "AGPL": "agpl",
+    "Unlicense": "unlicense",
+    "CC0": "cc0",
+}
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    for kind, label in GNU_KINDS.items():
+        yield label, f"under the GNU {kind} General Public License"
+    for identifier, label in SPDX_LABELS.items():
+        yield label, f"SPDX-License-Identifier: {identifier}"
+    for commerce, adaptation, version in product(COMMERCE_TERMS, ADAPTATION_TERMS, ("2.0", "2.5", "3.0", "4.0")):
+        label = f"cc-by{COMMERCE_TERMS[commerce]}{ADAPTATION_TERMS[adaptation]}"
+        yield label, f"Creative Commons Attribution {commerce} {adaptation} {version}"
+        yield label, f"SPDX-License-Identifier: {label}-{version}"
+
+
+NAMES = tuple(Template(label, text, is_name=True) for label, text in dict.fromkeys(_names()))
+TEMPLATES = PHRASES + NOTICES + NAMES
