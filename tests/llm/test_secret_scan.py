@@ -2,12 +2,14 @@
 
 import re
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows
+from tests.llm.secret_files import annotated_files
 from wardlab.llm.crf import ChainModel, _expectations, viterbi
 from wardlab.llm.secret_examples import ExampleMaker
 from wardlab.llm.secret_scan import find_secrets, fit_tagger_to_corpus, scan_secrets
@@ -77,6 +79,24 @@ def test_the_tagger_adds_what_the_patterns_miss_and_spares_prose(tagger, medium_
     assert sum(kind == "tagged" for spans in corpus for kind, _, _ in spans) <= 2
 
 
+def test_precision_and_recall_on_hand_written_files(tagger):
+    """A secret counts as found, and a span as right, if the two overlap in most of the secret or of the span."""
+    files, is_found, is_right = annotated_files(), [], []
+    for (_, secrets), spans in zip(files, find_secrets(pa.array([text for text, _ in files]), tagger)):
+        secret_places, found_places = ({at for *_, a, b in own for at in range(a, b)} for own in (secrets, spans))
+        is_found += [np.mean([at in found_places for at in range(*secret)]) > 0.5 for secret in secrets]
+        tagged = [range(start, end) for kind, start, end in spans if kind == "tagged"]
+        is_right += [np.mean([at in secret_places for at in span]) > 0.5 for span in tagged]
+    assert len(is_right) >= 20 and np.mean(is_found) >= 0.9 and np.mean(is_right) >= 0.9
+
+
+def test_source_code_is_spared(tagger):
+    sources = [path.read_text("utf-8") for path in sorted(Path(re.__file__).parents[1].glob("*.py"))]
+    spans = find_secrets(pa.array(sources), tagger)
+    n_lines, n_tagged = "".join(sources).count("\n"), sum(kind == "tagged" for own in spans for kind, _, _ in own)
+    assert n_lines > 100_000 and n_tagged <= n_lines / 5000
+
+
 def test_pattern_spans_stay(spark, small_dir, tagger):
     edges = [
         "é😀 API_KEY' :  'abcdef0123456789ab' xAKIA01234567890123 AKIA0123456789012 toKen=abcdefghijkl",

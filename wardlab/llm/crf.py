@@ -11,6 +11,11 @@ from wardlab.llm.blocks import ranges, true_runs
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 
+STRETCH_TOKENS = 16
+
+# The score of a span that has no beginning.
+_FORBIDDEN = -30.0
+
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> list[int]:
     """The tags with the highest total of token `scores` and `transitions[previous, next]`."""
@@ -84,8 +89,13 @@ def fit_chain(
     rate: float = 0.5,
     ridge: float = 0.3,
 ) -> ChainModel:
-    """Maximise the penalised likelihood of `tags` by AdaGrad. The layout is that of `ChainModel.tag`."""
-    starts, ends = true_runs(is_token)
+    """Maximise the penalised likelihood of `tags` by AdaGrad. The layout is that of `ChainModel.tag`.
+
+    Long sequences are learned from in stretches, which run side by side. These meet between two outside tokens.
+    """
+    is_outside, is_first = is_token & (tags == OUTSIDE), is_token & ~np.append(False, is_token[:-1])
+    is_first[STRETCH_TOKENS::STRETCH_TOKENS] |= (is_outside[1:] & is_outside[:-1])[STRETCH_TOKENS - 1 :: STRETCH_TOKENS]
+    lengths = np.diff(np.flatnonzero(is_first[is_token]), append=is_token.sum())
     used, numbers = np.unique(np.stack(features)[:, is_token], return_inverse=True)
     truth, path = np.eye(len(TAGS))[tags[is_token]], np.pad(tags * is_token, 1)
     is_move = np.append(is_token, False) | np.append(False, is_token)
@@ -93,9 +103,10 @@ def fit_chain(
     np.add.at(true_moves, (path[:-1][is_move], path[1:][is_move]), 1)
 
     model = ChainModel(np.zeros((len(used), 2)), np.zeros_like(true_moves))
+    model.transitions[OUTSIDE, INSIDE] = _FORBIDDEN
     squares = np.ones_like(model.weights), np.ones_like(true_moves)
     for _ in range(n_steps):
-        chances, moves = _expectations(_with_outside(model.scores(numbers)), ends - starts, model.transitions)
+        chances, moves = _expectations(_with_outside(model.scores(numbers)), lengths, model.transitions)
         errors = np.tile((truth - chances)[:, 1:].T, len(features))
         by_feature = np.stack([np.bincount(numbers.ravel(), error) for error in errors], axis=1)
         gradients = by_feature, true_moves - moves

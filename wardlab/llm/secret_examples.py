@@ -3,6 +3,7 @@
 import random
 import string
 import uuid
+from functools import partial
 
 Example = tuple[str, list[tuple[int, int]]]
 
@@ -14,19 +15,68 @@ SECRET_NAMES = (
 PLAIN_NAMES = "id name host user path version commit checksum hash sha256 etag request_id file class timeout".split()
 
 # How settings and credentials are written down.
-ASSIGNMENTS = ('{name} = "{value}"', "{name}={value}", "{name}: {value}", '"{name}": "{value}",', "{name} = '{value}'")
-MENTIONS = ("the {name} is {value}", "--{name} {value}", "{name} {value}", "export {name}={value}")
-HEADERS = ("Authorization: Bearer {value}", "Authorization: Basic {value}", "postgres://admin:{value}@db.example.org")
+ASSIGNMENTS = (
+    '{name} = "{value}"',
+    "{name} = '{value}'",
+    "{name} = {value}",
+    "{name}={value}",
+    "{name}: {value}",
+    '"{name}": "{value}",',
+    "'{name}' => '{value}',",
+    "{word}({name}='{value}')",
+    '{word}.{name}("{value}");',
+    "<{name}>{value}</{name}>",
+    "{word}{marks}{name}{marks}{value}{marks}",
+)
+MENTIONS = ("the {name} is {value} {word}", "--{name} {value}", "{name} {value}", "export {name}={value}")
+HEADERS = (
+    "Authorization: Bearer {value}",
+    "Authorization: Basic {value}",
+    "{word}://{word}:{value}@{word}.example.org",
+    "{word} -u {word} -p{value} {word}",
+)
+
+# Harmless lines in the manner of common programming languages, and words that those reserve.
+CODE_LINES = (
+    "{keyword} {word}({word}, {word}={operand}):",
+    "{word} = {operand}",
+    "{word}.{word} = {operand} {sign} {operand};",
+    "{keyword} {operand} {sign} {operand}:",
+    "{keyword} ({operand} {sign} {operand}) {{",
+    "{keyword} {word} {keyword} {operand}",
+    "# {word} {keyword} {word} {word}.",
+    "# {word} #{number}, {plain}! {word} *{word}* {number}{word} \\{word}{number}",
+    "{word}: {operand},",
+    "{{'{word}': {operand}}}",
+    '{word}("{word}: %s" % {operand})',
+    "{word} -p {word} --{word} ${word} -p{word}",
+    "http://{word}:{number}/{word}?{word}={number}&{word}={word}",
+)
+OPERANDS = "{word} {word}.{word} {word}[{number}] {word}({word}) {word}['{word}'] {number} {plain} '' None".split()
+KEYWORDS = "def if for in not return import from class var const let function while and or is the new int self".split()
+SIGNS = "== != + - * / % < >= && | += =".split()
+
+# The kinds of armoured blocks, and whether they are secret.
+ARMOURED = {"RSA PRIVATE KEY": True, "PRIVATE KEY": True, "PUBLIC KEY": False, "CERTIFICATE": False}
 
 # Published prefixes of access tokens. They mark a secret wherever they stand.
 TOKEN_PREFIXES = ("ghp_", "glpat-", "sk_live_", "xoxb-", "AIza", "npm_")
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
+_BASE64 = _ALPHANUMERIC + "+/"
 _HEX = string.digits + "abcdef"
 
 
+def _joined(parts: list[Example], separator: str) -> Example:
+    offset, spans = 0, []
+    for part, own_spans in parts:
+        spans += [(offset + start, offset + end) for start, end in own_spans]
+        offset += len(part) + len(separator)
+    return separator.join(part for part, _ in parts), spans
+
+
 class ExampleMaker:
-    """Plants statements in excerpts of a corpus, which teach the tagger what ordinary text looks like there."""
+    """Makes up files, and plants statements in texts of a corpus, which teach what ordinary text looks like there."""
 
     def __init__(self, seed: int):
         self.draw = random.Random(seed)
@@ -43,12 +93,25 @@ class ExampleMaker:
             ]
         )
 
+    def _base64(self, shortest: int) -> str:
+        return self._drawn(_BASE64, shortest, 60) + self._drawn("=", 0, 2)
+
+    def _digest(self) -> str:
+        identifier = str(uuid.UUID(int=self.draw.getrandbits(128)))
+        return self.draw.choice([self._drawn(_HEX, 7, 64), identifier, self._base64(11), self._chosen_password()])
+
+    def _chosen_password(self) -> str:
+        words = [self._drawn(string.ascii_lowercase, 4, 7) for _ in range(self.draw.randint(1, 2))]
+        joined = self.draw.choice(["", "", "-", "_", "3", "0"]).join(map(self.draw.choice([str, str.title]), words))
+        return joined + self._drawn(string.digits, 1, 4)
+
     def _unmarked_secret(self) -> str:
         return self.draw.choice(
             [
                 self._drawn(_HEX, 24, 64),
                 self._drawn(_ALPHANUMERIC, 10, 48),
-                self._drawn(_ALPHANUMERIC + "+/", 20, 60) + self._drawn("=", 0, 2),
+                self._base64(20),
+                self._chosen_password(),
                 self._drawn("!#$%&*", 1, 1).join(self._drawn(_ALPHANUMERIC, 5, 9) + digit for digit in "47"),
             ]
         )
@@ -59,9 +122,12 @@ class ExampleMaker:
             [
                 self._drawn(string.ascii_lowercase, 2, 24),
                 self._drawn(string.ascii_uppercase, 2, 24),
-                self._drawn(string.digits, 1, 19),
+                self._drawn(string.digits, 1, 19) + self._drawn("LUfs", 0, 1),
+                "0x" + self.draw.choice([str.lower, str.upper])(self._drawn(_HEX, 2, 16)),
                 ".".join(self._drawn(string.digits, 1, 3) for _ in range(4)),
                 "-".join(self._drawn(string.digits, 2, 4) for _ in range(self.draw.randint(2, 3))),
+                self._drawn(string.ascii_uppercase, 2, 5) + self._drawn(string.digits, 1, 4) + self._drawn("ABC", 0, 3),
+                "/".join(self._word() for _ in range(3)),
                 words[0] + words[1].title() + words[2].title(),
                 "${" + "_".join(words).upper() + "}",
                 "https://example.org/" + "/".join(words),
@@ -69,32 +135,61 @@ class ExampleMaker:
             ]
         )
 
+    def _word(self) -> str:
+        """An identifier, at times one that names a credential without being one."""
+        known = self.draw.choice(SECRET_NAMES + PLAIN_NAMES)
+        own = self.draw.choice([self._drawn(string.ascii_lowercase, 1, 10), known])
+        other, bits = self._drawn(string.ascii_lowercase, 2, 8), self.draw.choice(["2", "8", "32", "64", "256"])
+        compounds = [f"{other}_{own}", other + own.title(), f"{other}_{own}".upper(), own.title(), other + bits + own]
+        return own if self.draw.random() < 0.6 else self.draw.choice(compounds)
+
+    def _filled(self, form: str, **given: str) -> str:
+        makers = {
+            "word": self._word,
+            "number": lambda: self._drawn(string.digits, 1, 4),
+            "keyword": lambda: self.draw.choice(KEYWORDS),
+            "marks": lambda: self.draw.choice(["", "'", '"']).join(["", self._drawn("[](),:=>  ", 1, 3), ""]),
+            "plain": self._plain_value,
+            "sign": lambda: self.draw.choice(SIGNS),
+            "operand": lambda: self._filled(self.draw.choice(OPERANDS)),
+        }
+        pieces = string.Formatter().parse(form)
+        return "".join(text + (given.get(field) or makers[field]() if field else "") for text, field, _, _ in pieces)
+
     def _statement(self, forms: tuple[str, ...]) -> Example:
-        digest = self.draw.choice([self._drawn(_HEX, 7, 64), str(uuid.UUID(int=self.draw.getrandbits(128)))])
-        choices, names, value, is_secret = self.draw.choice(
+        choices, names, make_value, is_secret = self.draw.choice(
             [
-                (forms + HEADERS, SECRET_NAMES, self._unmarked_secret(), True),
-                (forms + HEADERS, SECRET_NAMES, self._unmarked_secret(), True),
-                (forms + ("{value}",) * len(forms), SECRET_NAMES + PLAIN_NAMES, self._marked_secret(), True),
-                (forms + ("{value}",) * 3, SECRET_NAMES + PLAIN_NAMES, self._plain_value(), False),
-                (forms + ("{value}",) * 3, PLAIN_NAMES, digest, False),
+                (forms + HEADERS, SECRET_NAMES, self._unmarked_secret, True),
+                (forms + HEADERS, SECRET_NAMES, self._unmarked_secret, True),
+                (forms + ("{value}",) * len(forms), SECRET_NAMES + PLAIN_NAMES, self._marked_secret, True),
+                (forms + ("{value}",) * 3, SECRET_NAMES + PLAIN_NAMES, self._plain_value, False),
+                (forms + ("{value}",) * 3, PLAIN_NAMES, self._digest, False),
             ]
         )
-        name = self.draw.choice([str.lower, str.upper])(self.draw.choice(names))
-        before, after = self.draw.choice(choices).replace("{name}", name).split("{value}")
+        name, value = self.draw.choice([str.lower, str.upper])(self.draw.choice(names)), make_value()
+        before, after = (self._filled(part, name=name) for part in self.draw.choice(choices).split("{value}"))
         return before + value + after, [(len(before), len(before) + len(value))] * is_secret
 
-    def around(self, excerpt: str) -> Example:
-        """The excerpt with one statement inside, or at times a few lines of configuration, and the secrets' spans."""
-        if self.draw.random() < 0.2:
-            separator, parts = "\n", [self._statement(ASSIGNMENTS) for _ in range(self.draw.randint(1, 4))]
-        else:
-            words = excerpt.split(" ")
-            cut = self.draw.randint(0, len(words))
-            statement = self._statement(ASSIGNMENTS + MENTIONS)
-            separator, parts = " ", [(" ".join(words[:cut]), []), statement, (" ".join(words[cut:]), [])]
-        text, spans = "", []
-        for part, own_spans in parts:
-            spans += [(len(text) + start, len(text) + end) for start, end in own_spans]
-            text += part + separator
-        return text, spans
+    def _armoured_block(self) -> Example:
+        kind, width = self.draw.choice(list(ARMOURED)), self.draw.choice([64, 70, 76])
+        lines = [self._drawn(_BASE64, width, width) for _ in range(self.draw.randint(1, 6))]
+        head, body = f"-----BEGIN {kind}-----\n", "\n".join([*lines, self._base64(4)])
+        return f"{head}{body}\n-----END {kind}-----", [(len(head), len(head + body))] * ARMOURED[kind]
+
+    def _code_line(self) -> Example:
+        form = self.draw.choice(CODE_LINES)
+        return self._filled(form.replace(" {sign} ", self.draw.choice([" {sign} ", "{sign}"]))), []
+
+    def file(self) -> Example:
+        """A few lines of source code, configuration or notes, and the spans of the secrets in them."""
+        setting, note = (partial(self._statement, forms) for forms in (ASSIGNMENTS, MENTIONS))
+        weights = self.draw.choice([(16, 3, 1, 0.3), (1, 16, 1, 1), (0, 3, 16, 1)])
+        makers = self.draw.choices([self._code_line, setting, note, self._armoured_block], weights, k=5)
+        return _joined([make() for make in makers], " " if weights[0] == 0 and self.draw.random() < 0.5 else "\n")
+
+    def around(self, text: str) -> Example:
+        """The whole text with a statement inside for every sixty words or so, and the secrets' spans."""
+        parts: list[Example] = [(word, []) for word in text.split(" ")]
+        for _ in range(len(parts) // 60 + 1):
+            parts.insert(self.draw.randint(0, len(parts)), self._statement(ASSIGNMENTS + MENTIONS))
+        return _joined(parts, " ")

@@ -13,16 +13,20 @@ REACH = 4
 
 # A template is a property of a token, and the distance of that token from the one to be tagged.
 TEMPLATES = (
+    ("section", 0),
+    ("classes", 0),
     ("shape", 0),
     ("shape_in_file", 0),
     ("prefix", 0),
+    ("between", 0),
+    ("after_cue", 0),
+    ("classes_by_cue", 0),
     ("shape", -1),
     ("shape", 1),
-    ("word", -3),
+    ("opening", -2),
     ("word", -2),
     ("word", -1),
     ("word", 1),
-    ("ending", -4),
     ("ending", -3),
     ("ending", -2),
 )
@@ -31,6 +35,10 @@ N_FEATURES = len(TEMPLATES) << TEMPLATE_BITS
 # A file looks like configuration if at least this share of its tokens are assignment signs, or end a line.
 CONFIGURATION_SHARE = 0.12
 
+# How the names of credentials end, and how many tokens later they still count as a cue.
+CUE_ENDINGS = (b"word", b"sswd", b"pwd", b"pass", b"rase", b"cret", b"oken", b"key", b"tial", b"auth", b"arer", b"asic")
+CUE_REACH = 6
+
 _LOWER, _UPPER, _DIGIT, _SYMBOL, _NOT_ASCII, _NOT_HEX = (1 << bit for bit in range(6))
 _LENGTH_CLASSES = np.searchsorted([1, 2, 4, 7, 11, 15, 19, 27, 35, 47, 63], np.arange(65)).astype(np.int32)
 
@@ -79,6 +87,41 @@ def _file_kinds(texts: Texts, n_tokens: np.ndarray) -> np.ndarray:
     return is_frequent((texts.data == ord("=")) | (texts.data == ord(":"))) + 2 * is_frequent(texts.data == ord("\n"))
 
 
+def _token_edges(texts: Texts, kinds: np.ndarray) -> np.ndarray:
+    """Where runs of one kind begin, and where the option `-p` ends, to which a password may be attached."""
+    dashes = np.flatnonzero(texts.data[:-1] == ord("-"))
+    options = dashes[(texts.data[dashes - 1] == SPACE) & (texts.data[dashes + 1] == ord("p"))]
+    marked = kinds.copy()
+    marked[options] = marked[options + 1] = ord("-")
+    return run_offsets(marked)
+
+
+def _latest(marks: np.ndarray) -> np.ndarray:
+    """For each place, the last marked one up to it, or -1."""
+    return np.maximum.accumulate(np.where(marks, np.arange(len(marks)), -1))
+
+
+def _in_private_key(words: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """Whether a token follows the word 'private' in an armoured block, as those of PEM files and OpenPGP are."""
+    begins, ends, private = (words == int.from_bytes(word, "little") for word in (b"-----beg", b"-----end", b"private"))
+    return (_latest(private) > _latest(begins)) & (_latest(begins) >= _latest(ends | is_first))
+
+
+def _cue_distances(lowered: Texts, starts: np.ndarray, ends: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """How far back in its line a token has a credential's name, `-p` or the user of a URL; 0 if none is in reach."""
+    names_user = (lowered.heads(starts, 2) == int.from_bytes(b"//")) & (lowered.data[ends] == ord(":"))
+    is_cue = names_user | (lowered.heads(starts, ends - starts) == int.from_bytes(b"-p", "little"))
+    for size in {len(ending) for ending in CUE_ENDINGS}:
+        endings = [int.from_bytes(ending, "little") for ending in CUE_ENDINGS if len(ending) == size]
+        tails = np.maximum(starts, ends - size)
+        is_cue |= np.isin(lowered.heads(tails, ends - tails), np.array(endings, np.uint64))
+    opens_line = np.append(is_first, False)
+    opens_line[np.searchsorted(starts, np.flatnonzero(lowered.data == ord("\n")))] = True
+    cues = np.append(-1, _latest(is_cue))[:-1]
+    distances = np.arange(len(starts)) - cues
+    return distances * ((cues >= _latest(opens_line[:-1])) & (distances <= CUE_REACH))
+
+
 @dataclass(frozen=True)
 class Tokens:
     """A row of places: the tokens of a block of texts as byte spans, with empty places between the texts."""
@@ -92,7 +135,7 @@ class Tokens:
     def of(cls, strings: pa.Array) -> "Tokens":
         texts = Texts.of(strings)
         kinds, lowered = texts.translated(_TOKEN_KINDS).data, texts.translated(_LOWER_CASE)
-        edges = run_offsets(kinds)
+        edges = _token_edges(texts, kinds)
         chosen = np.flatnonzero(kinds[edges[:-1]] != SPACE)
         starts, ends = edges[chosen], edges[chosen + 1]
         firsts = np.searchsorted(starts, texts.starts)
@@ -108,8 +151,16 @@ class Tokens:
             return row[REACH + distance :][:n_places]
 
         shapes, words = _shapes(texts, edges, chosen), lowered.heads(starts, ends - starts)
-        ending_starts = np.maximum(starts, ends - 3)
+        ending_starts, is_first = np.maximum(starts, ends - 3), np.diff(places, prepend=0) > 1
+        marks, classes = kinds.astype(np.uint16), shapes & (_NOT_HEX - 1)
+        cue_distances = _cue_distances(lowered, starts, ends, is_first)
         properties = {
+            "section": laid_out(_in_private_key(words, is_first)),
+            "classes": laid_out(classes),
+            "between": laid_out(marks[starts - 1] << 8 | marks[ends]),
+            "after_cue": laid_out(cue_distances),
+            "classes_by_cue": laid_out(classes << 2 | (ends - starts > 6) << 1 | (cue_distances > 0)),
+            "opening": laid_out(words & 0xFFFF),
             "shape": laid_out(shapes),
             "shape_in_file": laid_out(shapes | np.repeat(_file_kinds(texts, n_tokens), n_tokens) << 13),
             "word": laid_out(_hashed(words)),

@@ -15,8 +15,9 @@ from wardlab.llm.documents import whole_text
 from wardlab.llm.secret_examples import Example, ExampleMaker
 from wardlab.llm.secret_features import N_FEATURES, Tokens
 
-N_EXAMPLES = 2000
-EXCERPT_CHARS = 100
+N_EXAMPLES = 1500
+N_TEXTS = 100
+MAX_TEXT_BYTES = 1 << 15
 
 # Per kind: a pattern whose group is the secret, and the length that the secret must have.
 PATTERNS = {
@@ -65,7 +66,7 @@ def find_secrets(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
 
 
 def fit_tagger(examples: Sequence[Example]) -> ChainModel:
-    """Learn from short texts, each with the spans `(start, end)` of its secrets in code points."""
+    """Learn from whole texts, each with the spans `(start, end)` of its secrets in code points."""
     tokens = Tokens.of(pa.array([text for text, _ in examples], pa.string()))
     places, tags = np.flatnonzero(tokens.is_token), np.full(len(tokens.starts), OUTSIDE)
     starts, ends = tokens.starts[places], tokens.ends[places]
@@ -78,20 +79,26 @@ def fit_tagger(examples: Sequence[Example]) -> ChainModel:
     return fit_chain(tokens.features, tokens.is_token, tags, N_FEATURES)
 
 
-def fit_tagger_to_corpus(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int = 0) -> ChainModel:
-    """Learn without annotations, from made-up credentials planted in at most `n_examples` excerpts of the corpus.
+def fit_tagger_to_corpus(
+    docs: DataFrame,
+    n_examples: int = N_EXAMPLES,
+    seed: int = 0,
+    n_texts: int = N_TEXTS,
+    max_text_bytes: int = MAX_TEXT_BYTES,
+) -> ChainModel:
+    """Learn without annotations, from made-up credentials in `n_examples` made-up files and in texts of the corpus.
 
-    The rest of an excerpt is taken to be harmless, so one that may hold a real secret is not used. Where excerpts
-    are lacking, the planted statements stand alone.
+    Those are at most `n_texts` whole texts, drawn evenly from the ones of up to `max_text_bytes`; the two bound what
+    reaches the driver. A text is taken to be harmless, so one that may hold a real secret is not used.
     """
     draw = F.xxhash64("doc_id", whole_text(), F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.char_length(whole_text()) - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    drawn = docs.select(draw.alias("draw"), F.substring(whole_text(), start, EXCERPT_CHARS).alias("excerpt"))
+    drawn = docs.select(draw.alias("draw"), whole_text().alias("text")).where(F.octet_length("text") <= max_text_bytes)
     # Without thinning, every partition would send a full sample of its own.
-    thinned = drawn.where((F.col("draw") / 2.0**64 + 0.5) * docs.count() < 2 * n_examples + 30)
-    excerpts = [row.excerpt for row in thinned.orderBy("draw").limit(n_examples).collect()]
-    harmless = [text for text in excerpts if not (_RANDOM_LOOKING.search(text) or any(_matches(text, ["assign"])))]
-    return fit_tagger([*map(ExampleMaker(seed).around, harmless + [""] * (n_examples - len(harmless)))])
+    thinned = drawn.where((F.col("draw") / 2.0**64 + 0.5) * docs.count() < 2 * n_texts + 30)
+    texts = [row.text for row in thinned.orderBy("draw").limit(n_texts).collect()]
+    harmless = [text for text in texts if not (_RANDOM_LOOKING.search(text) or any(_matches(text, ["assign"])))]
+    maker = ExampleMaker(seed)
+    return fit_tagger([*(maker.file() for _ in range(n_examples)), *map(maker.around, harmless)])
 
 
 def scan_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
