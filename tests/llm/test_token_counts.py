@@ -12,6 +12,7 @@ from wardlab.llm.tokenizer import TokenizerFile, encode_each, split_words
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 TRICKY_PIECES = [
     *"aZ1 \n\t\r.,'|<>=éÀΣİ日😀\x00\x1c\x85 ̸́ 　",
+    *"あア한ᅡᆨकि。，？\u3099\u2003\u2028\u180e\u200b\ufeff",
     *("  ", "'s", "'ll", "'T", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "J̌", "word"),
 ]
 
@@ -33,6 +34,15 @@ def test_cutting_into_words_never_changes_the_ids(name):
     assert joined == encode_each(file.load(), texts).to_pylist()
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+@pytest.mark.parametrize("sentence", ["这是测试用的句子，没有空格。", "시험용으로 지어낸 문장입니다. ", "यह परीक्षण का वाक्य है। "])
+def test_long_texts_in_any_script_are_cut_into_short_words(name, sentence):
+    tokenizer, text = TokenizerFile.read(name).load(), sentence * 1000
+    words, _ = split_words(pa.array([text]))
+    assert max(map(len, words.to_pylist())) <= 40
+    assert encode_each(tokenizer, words).flatten().to_pylist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_against_the_library(spark, small_dir, tmp_path, as_if_large, monkeypatch):
     monkeypatch.setattr("wardlab.llm.token_counts.COUNT_BYTES", 5000)
     monkeypatch.setattr("wardlab.llm.token_counts.REMEMBERED_BYTES", 30_000)

@@ -27,6 +27,12 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# Characters of three bytes: those that count as white space; the ranges of kana, common Han and Hangul letters; and the
+# marks that end a clause in Chinese and Japanese, which have no blanks.
+_WIDE_SPACES = (0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WIDE_LETTERS = ((0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
+_WIDE_MARKS = "、。！，：；？"
+
 _OTHER, _BLANK, _MARK, _ALPHANUMERIC, _BAR, _LEAD = range(6)
 
 
@@ -46,12 +52,24 @@ def _byte_kind(byte: int) -> int:
 _BYTE_KINDS = bytes(map(_byte_kind, range(256)))
 
 
+def _cuts_after_wide(data: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """The cuts that follow a character of three or four bytes."""
+    leads = np.flatnonzero(data >= 0xE0)
+    first, second, third = (data[leads + place].astype(np.int32) for place in range(3))
+    points = np.where(first < 0xF0, (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F, 0)
+    ends = leads + 3 + (first >= 0xF0)
+    before_mark = kind[ends] == _MARK
+    before_mark[:-1] |= (leads[1:] == ends[:-1]) & np.isin(points[1:], list(map(ord, _WIDE_MARKS)))
+    is_letter = np.logical_or.reduce([(low <= points) & (points <= high) for low, high in _WIDE_LETTERS])
+    return ends[((kind[ends] == _BLANK) & ~np.isin(points, _WIDE_SPACES)) | (is_letter & before_mark)]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """Cut texts into words that can be encoded one by one. Text `i` has the words `offsets[i] .. offsets[i + 1]`.
 
-    A word keeps the blanks before it. Cuts fall before a blank that follows a visible character, and before ASCII
-    punctuation that follows an ASCII letter or digit, except the bar of special tokens. All finer boundaries are
-    left to the tokenizer, so the result does not depend on anyone else's Unicode tables.
+    A word keeps the blanks before it. Cuts fall before a blank that follows a visible character, and before
+    punctuation that follows an ASCII or East Asian letter or an ASCII digit, except the bar of special tokens. All
+    finer boundaries are left to the tokenizer, so the result does not depend on anyone else's Unicode tables.
     """
     pieces = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     data, text_offsets = b"".join(pieces), offsets_of(np.fromiter(map(len, pieces), np.int64))
@@ -59,7 +77,7 @@ def split_words(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     kind, last, second_last = kinds[2:], kinds[1:-1], kinds[:-2]
     after_visible = ((last >= _MARK) & (last <= _BAR)) | (second_last == _LEAD)
     is_cut = ((kind == _BLANK) & after_visible) | ((kind == _MARK) & (last == _ALPHANUMERIC))
-    is_cut[text_offsets] = True
+    is_cut[text_offsets] = is_cut[_cuts_after_wide(np.frombuffer(data, np.uint8), kind)] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(np.frombuffer(data, np.uint8), cuts), np.searchsorted(cuts, text_offsets)
 
