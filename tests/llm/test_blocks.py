@@ -4,11 +4,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
-from wardlab.llm.blocks import bounded_slices, whole_groups
+from wardlab.llm.blocks import Shared, bounded_slices, whole_groups
 from wardlab.llm.text import Words, window_minima
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -47,3 +48,9 @@ def test_no_group_is_divided(keys, batch_rows):
         for start, end in zip(offsets, offsets[1:])
     ]
     assert groups == [list(group) for _, group in groupby(keys)]
+
+
+def test_an_oversized_object_is_not_broadcast(monkeypatch):
+    monkeypatch.setattr("wardlab.llm.blocks.MAX_SHARED_BYTES", 100)
+    with pytest.raises(ValueError, match="over the limit"):
+        Shared(None, bytes(100))

@@ -1,5 +1,8 @@
+import math
 import random
+import re
 import string
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -43,6 +46,46 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_untrusted_ones(model):
     assert model.decode(loudly_wrong).argmax() != 0 and wary.decode(loudly_wrong).argmax() == 0
 
 
+def plain_grams(text):
+    data = b" %s " % b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    grams = (data[start : start + size] for size in (2, 3, 4) for start in range(len(data) - size + 1))
+    return Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 14 for gram in grams)
+
+
+def test_predictions_against_a_plain_codeword_classifier(spark, model):
+    texts = [[text for _, text, own in examples("wxyz") if own == language] for language in "wxyz"]
+    counts, code = [sum(map(plain_grams, own), Counter()) for own in texts], design_codewords(4).tolist()
+    shares = [Counter({gram: n / own.total() for gram, n in own.items()}) for own in counts]
+
+    def log_likelihood(grams, bit, sign):
+        side = [own for own, word in zip(shares, code) if word[bit] == sign]
+        return sum(n * math.log(sum(own[gram] for own in side) / len(side) + 1e-5) for gram, n in grams.items())
+
+    def margins(text):
+        grams = plain_grams(text)
+        odds = [log_likelihood(grams, bit, 1) - log_likelihood(grams, bit, -1) for bit in range(7)]
+        return np.array(odds) / math.sqrt(grams.total() + 1)
+
+    right = [1 + sum(margins(text) * word > 0 for text in own) for own, word in zip(texts, code)]
+    rows = list(enumerate(f"{invented(a, 1, 1).upper()}, {invented(b, 2, 1)}" for a in "wxyzq" for b in "wxyzq"))
+    for row in identify_languages(documents(spark, rows), model).collect():
+        own = margins(rows[row.doc_id][1])
+        odds = [math.exp(-(n / n.mean() * np.log1p(np.exp(-own * word))).sum()) for n, word in zip(right, code)]
+        second, best = np.sort(odds)[-2:] / sum(odds)
+        assert row[1:] == ("wxyz"[np.argmax(odds)], pytest.approx(best, abs=1e-4), best - second < 0.25)
+
+
+def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark, model):
+    even = replace(model, trust=np.ones_like(model.trust))
+    (row,) = identify_languages(documents(spark, [(1, "日本")]), even).collect()
+    assert row == (1, "w", pytest.approx(0.25), True)
+
+
+def test_labels_that_are_no_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="600 values"):
+        fit_language_model(documents(spark, [(number, "text", str(number)) for number in range(600)], LABELLED))
+
+
 def test_many_languages_on_held_out_texts(spark):
     languages = "abcdefghijkl"
     fitted = fit_language_model(documents(spark, examples(languages), LABELLED), examples_per_language=10)

@@ -14,15 +14,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 19
+MAX_SHARED_BYTES = 256 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class Shared:
-    """A broadcast object of bounded size. Its class travels with it, so executors need not have this package."""
+    """A broadcast object of checked size. Its class travels with it, so executors need not have this package."""
 
     def __init__(self, spark: SparkSession, value: Any):
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        if len(pickled := cloudpickle.dumps(value)) > MAX_SHARED_BYTES:
+            raise ValueError(f"a model of {len(pickled)} bytes is over the limit of {MAX_SHARED_BYTES} for a broadcast")
+        self._pickled = spark.sparkContext.broadcast(pickled)
 
     @cached_property
     def value(self) -> Any:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardlab.functions.batches import log_softmax
 from wardlab.llm.blocks import Batches, Shared, as_struct, per_text, text_blocks
 from wardlab.llm.documents import whole_text
-from wardlab.llm.storage import stage
+from wardlab.llm.storage import stage, stage_observing
 from wardlab.llm.text import SPACE
 from wardlab.plans.ordering import top_rows_per_group
 from wardlab.plans.parallel import spread
@@ -29,6 +29,9 @@ UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1000
 MIN_LEAD = 0.25
 
+# The driver holds the n-gram counts of every language, a megabyte or more each.
+MAX_LANGUAGES = 512
+
 LONGEST_GRAM = 4
 FEATURE_BITS = 18
 CHUNK_BYTES = 1 << 15
@@ -108,7 +111,9 @@ def _draw_examples(labelled: DataFrame, per_language: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("doc_id", "text"), 1 << 53) / (1 << 53)
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"), draw.alias("draw"))
     rows = rows.where(F.isnotnull("lang"))
-    sizes = stage(rows.groupBy("lang").count(), "language-sizes")
+    sizes, n_languages = stage_observing(rows.groupBy("lang").count(), "language-sizes", F.count("*"))
+    if n_languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {n_languages} values, but a model holds at most {MAX_LANGUAGES} languages")
     thinned = rows.join(sizes, "lang").where(F.col("draw") * F.col("count") < 2 * per_language + 30)
     examples = top_rows_per_group(thinned.where(F.col("text").rlike(r"\p{L}")), "lang", ["draw"], per_language)
     return spread(stage(examples.select("lang", "text"), "language-examples"), "text")
@@ -126,7 +131,10 @@ def _count_features(batches: Batches) -> Batches:
 
 
 def fit_language_model(labelled: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE) -> LanguageModel:
-    """Learn from at most `examples_per_language` whole texts of each non-null `lang` that have a letter."""
+    """Learn from at most `examples_per_language` whole texts of each non-null `lang` that have a letter.
+
+    More than `MAX_LANGUAGES` values of `lang` are refused, before any of their counts is collected.
+    """
     examples = _draw_examples(labelled, examples_per_language)
     counted = examples.mapInArrow(_count_features, "lang string, feature long, n long")
     counts = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
@@ -163,7 +171,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     A text is ambiguous if its best language leads the second by less than `min_lead` in probability. Only the text
     is looked at, so ids may be null or repeated. A null text, a text without a letter, and any text under a model
-    that had no examples gets `und` with score 0.
+    that had no examples gets `und` with score 0. Of equally likely languages, the first in the alphabet wins.
     A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _prediction(docs, model, min_lead).alias("found")).select(
