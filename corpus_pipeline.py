@@ -19,27 +19,42 @@ from wardlab.plans.parallel import spread
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that are ambiguous to a model of the rows with a non-null `lang`."""
+    """Drop texts without a letter, and those that are ambiguous to a model of the rows with a non-null `lang`.
+
+    A tie between languages is ambiguous. A text of any length is judged whole, and repeated rows stay or go together.
+    """
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the rows whose texts differ only in white space, keep one: the longest, then the least id, with null last."""
+    """Of the rows whose texts differ only in white space, keep one: the longest, then the least id, with null last.
+
+    Texts of any length are compared whole, and a repeated row stays once.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the rows that five-word similarities of 0.8 or more connect, keep the least id, with null last."""
+    """Of the rows that five-word similarities of 0.8 or more connect, keep the least id, with null last.
+
+    Texts of any length are compared whole, and a repeated row stays at most once.
+    """
     return drop_near_copies(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold ten consecutive words of a benchmark item, or all of a shorter item."""
+    """Drop the rows that hold ten consecutive words of a benchmark item, or all of a shorter item.
+
+    A text of any length is searched whole, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ids, with their number and digests of the ids and of their decoded text."""
+    """Each row's packed token ids, with their number and digests of the ids and of their decoded text.
+
+    A text of any length is encoded whole, and repeated rows each get a row.
+    """
     return bpe.round_trip(docs, TokenizerFile.read(ENCODING_TOKENIZER))
 
 
