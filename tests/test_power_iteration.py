@@ -53,5 +53,5 @@ def test_the_signatures_stay_in_their_parts(spark, first_round, monkeypatch):
     sets = sets_of(spark, POPULATION)
     moved, values, sums = first_round(power_iteration.cluster_sets_approx, "pull_over_buckets", sets, n_hashes=16)
     signatures = {row[0]: np.array(row[2]) for row in rows_of(with_signatures(sets.rows, 16, 0))}
-    assert moved == {"patient_id", "bucket", "affinity", *VALUES, "part"}
+    assert moved == {"patient_id", "bucket", "affinity", *VALUES, "sum", "part"}
     assert_sums(sums, values, lambda a, b: (a != b) * (signatures[a] == signatures[b]).mean())

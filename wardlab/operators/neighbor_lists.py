@@ -81,12 +81,10 @@ def best_offers(stream: Iterable[Offers], length: int) -> Offers:
 
 
 def nearest_in_matrix(own: pa.Table, other: pa.Table, matrix: np.ndarray, k: int) -> Offers:
-    """Each own patient's `k` largest positive similarities to the others, who ascend by id; none below a `bar`."""
+    """Each own patient's `k` largest positive similarities to the others, who ascend by id; ties go to the first."""
     # The k-th largest of a few stripes' maxima is cheap to find, and at least k cells reach it.
     stripes = np.array_split(matrix, 3 * k, axis=1)
     cutoffs = np.sort([stripe.max(axis=1, initial=np.finfo(float).tiny) for stripe in stripes], axis=0)[-k]
-    if "bar" in own.column_names:
-        cutoffs = np.maximum(cutoffs, own["bar"].to_numpy())
     rows, columns = np.divmod(np.flatnonzero(matrix >= cutoffs[:, None]), matrix.shape[1])
     columns = columns[np.lexsort((-matrix[rows, columns], rows))]
     kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k

@@ -66,7 +66,7 @@ class RecallAudit:
             return 1.0
         is_found, patients = self._is_found(neighbors), np.unique(self.exact["patient_id"], return_inverse=True)[1]
         deviations = np.bincount(patients, is_found - is_found.mean())
-        return is_found.mean() - STANDARD_ERRORS * np.linalg.norm(deviations) / len(is_found)
+        return float(is_found.mean() - STANDARD_ERRORS * np.linalg.norm(deviations) / len(is_found))
 
     def by_place(self, neighbors: DataFrame) -> DataFrame:
         """Per `place` in the true lists: the sample's `n_exact` neighbours, `n_found` of them, and that `recall`."""

@@ -190,7 +190,7 @@ def pull_over_buckets(signatures: Resident, send: Callable[[DataFrame], DataFram
     """
     own = _sent(values).select("*", part_by_hash("patient_id", signatures.n_parts))
     partial_sums = signatures.meet(own, _sum_into_buckets, _BUCKET_SUMS)
-    totals = materialize(partial_sums.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _SUMMED)))
+    totals = partial_sums.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _SUMMED))
     return signatures.meet(union_all([own, send(totals)]), _sum_over_bucket_mates, _PATIENT_SUMS)
 
 

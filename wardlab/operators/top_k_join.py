@@ -5,13 +5,14 @@ which gives everyone a bar, and then the others in ever wider rings. Two sets ar
 size over the larger, so panels that nobody's bar lets reach each other never meet. Where panels do meet, a patient
 skips each block that cannot beat their bar, by its sizes or by the concepts that occur in it.
 
-How much that saves depends on the population: nearly everything if close neighbours are common or sizes vary widely,
-and little if neither. Since only what reaches a bar is offered, the rows grow with the patients and not with the tiles.
+How much that saves depends on the population: most tiles if everyone has close neighbours, and none if the nearest are
+so by chance, since every tile then holds some. Either way only what beats a bar is offered, so the rows grow with the
+patients and not with the tiles.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import combinations_with_replacement, product
+from itertools import chain, combinations_with_replacement, product, starmap
 from math import ceil, comb, isqrt
 
 import numpy as np
@@ -34,7 +35,7 @@ from wardlab.operators.neighbor_lists import (
     merge_offers,
     nearest_in_matrix,
 )
-from wardlab.operators.similarity import BLOCK_SIZE, BLOCKS_PER_PANEL, TILES_PER_TASK, Tile
+from wardlab.operators.similarity import BLOCK_SIZE, BLOCKS_PER_PANEL, TILES_PER_TASK, Tile, shared_counts
 from wardlab.operators.similarity_search import SLACK
 from wardlab.plans.ordering import number_rows
 from wardlab.plans.parallel import task_count
@@ -67,6 +68,21 @@ def _hopeful(own: pa.Table, other: pa.Table) -> pa.Table:
     return own.filter(beats_bar(ceiling, least_id, own["bar"].to_numpy(), own["bar_id"].to_numpy()))
 
 
+def _overlaps(own: pa.Table, other: pa.Table) -> np.ndarray:
+    return shared_counts(SparseRows(own["concepts"]), SparseRows(other["concepts"]))
+
+
+def _over_bars(own: pa.Table, other: pa.Table, shared: np.ndarray) -> Offers:
+    """The cells that beat their row's bar. A similarity is worked out only where enough concepts are `shared`."""
+    ids, sizes, own_bars, bar_ids = (own[name].to_numpy() for name in ("patient_id", "size", "bar", "bar_id"))
+    other_ids, other_sizes = (other[name].to_numpy() for name in ("patient_id", "size"))
+    needed = np.ceil((own_bars - SLACK) / (1 + own_bars) * (sizes + other_sizes.min())).clip(1).astype(shared.dtype)
+    rows, columns = np.divmod(np.flatnonzero(shared >= needed[:, None]), len(other))
+    n_shared = shared[rows, columns].astype(float)
+    found = Offers(ids[rows], other_ids[columns], n_shared / (sizes[rows] + other_sizes[columns] - n_shared))
+    return found.take(beats_bar(found.similarities, found.neighbor_ids, own_bars[rows], bar_ids[rows]))
+
+
 @dataclass(frozen=True)
 class _Meetings:
     """The search inside meetings of two panels, with its tallies."""
@@ -81,17 +97,22 @@ class _Meetings:
         starts = range(0, own.num_rows, self.block_size)
         return [own.slice(start, self.block_size).sort_by("patient_id") for start in starts]
 
-    def _search_tile(self, left: pa.Table, right: pa.Table) -> Iterator[Offers]:
+    def _search_at_home(self, left: pa.Table, right: pa.Table) -> list[Offers]:
+        """The best of a tile within one panel, where nobody has a bar yet."""
+        self.n_tiles.add(1)
+        self.n_pairs.add(comb(len(left), 2) if left is right else len(left) * len(right))
+        return [nearest_in_matrix(*view, self.k) for view in Tile(left, right).directions()]
+
+    def _search_abroad(self, left: pa.Table, right: pa.Table) -> list[Offers]:
         """The whole tile, or only the rows and columns of its hopeful patients if those are fewer cells, or nothing."""
-        sides = [(left, right)] if left is right else [(_hopeful(left, right), right), (_hopeful(right, left), left)]
+        sides = [(_hopeful(left, right), right), (_hopeful(right, left), left)]
         n_cells = min(sum(len(own) * len(other) for own, other in sides), len(left) * len(right))
         self.n_tiles.add(int(n_cells > 0))
-        self.n_pairs.add(comb(len(left), 2) if left is right else n_cells)
-        if n_cells == len(left) * len(right):
-            views = Tile(left, right).directions()
-        else:
-            views = [(own, other, Tile(own, other).similarities()) for own, other in sides if len(own)]
-        return (nearest_in_matrix(*view, self.k) for view in views)
+        self.n_pairs.add(n_cells)
+        if n_cells < len(left) * len(right):
+            return [_over_bars(own, other, _overlaps(own, other)) for own, other in sides if len(own)]
+        shared = _overlaps(left, right)
+        return [_over_bars(left, right, shared), _over_bars(right, left, shared.T)]
 
     def offers(self, members: DataFrame, n_tasks: int) -> DataFrame:
         """What the lists' rows, once for each `meeting` of the panels `low` and `high`, have to offer each other."""
@@ -99,8 +120,11 @@ class _Meetings:
         def search(own: pa.Table) -> pa.Table:
             low, high = own["low"][0], own["high"][0]
             lows = self._blocks(own, low)
-            tiles = combinations_with_replacement(lows, 2) if low == high else product(lows, self._blocks(own, high))
-            return best_offers((offers for tile in tiles for offers in self._search_tile(*tile)), self.k).as_lists()
+            if low == high:
+                found = starmap(self._search_at_home, combinations_with_replacement(lows, 2))
+            else:
+                found = starmap(self._search_abroad, product(lows, self._blocks(own, high)))
+            return best_offers(chain.from_iterable(found), self.k).as_lists()
 
         task = F.expr(f"int(meeting % {n_tasks}) AS task")
         dealt = members.select(task, "low", "high", "panel", *_ORDER, "concepts", *bars(self.k))
