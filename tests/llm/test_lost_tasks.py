@@ -4,10 +4,13 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
+from tests.llm import test_centroids, test_importance
 from tests.llm.corpora import ODD_ROWS, assert_bag, documents, write_corpus
 from tests.llm.test_bpe import by_library
 from tests.llm.test_pipeline import CLEAN, ITEM, ROWS
+from tests.llm.test_simhash import plain_groups
 from tests.llm.test_suffix_dedup import by_brute_force
+from wardlab.llm.simhash import find_simhash_copies
 from wardlab.llm.suffix_dedup import remove_repeated_passages
 from wardlab.llm.tokenizer import TokenizerFile
 from wardlab.plans.storage import store_columns
@@ -39,3 +42,15 @@ def test_the_pipeline(spark, tmp_path):
 
 def test_repeated_passages(spark):
     assert_bag(remove_repeated_passages(documents(spark, ODD_ROWS), n_batches=2), by_brute_force(ODD_ROWS))
+
+
+def test_simhash_groups(spark):
+    assert_bag(find_simhash_copies(documents(spark, ODD_ROWS)), plain_groups(ODD_ROWS))
+
+
+def test_importance_ranks(spark, medium_dir):
+    test_importance.test_the_report_on_stored_documents(spark, medium_dir)
+
+
+def test_centroid_clusters(spark, medium_dir):
+    test_centroids.test_the_report_on_stored_embeddings(spark, medium_dir)

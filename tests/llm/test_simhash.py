@@ -8,10 +8,10 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpora import ODD_ROWS, assert_bag, documents, prose, stored_rows
+from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, assert_bag, documents, prose, stored_rows
 from wardlab.llm import queries
 from wardlab.llm.hamming_join import hamming_pairs, manhattan_pairs
-from wardlab.llm.simhash import find_simhash_copies
+from wardlab.llm.simhash import drop_simhash_copies, find_simhash_copies
 from wardlab.llm.word_grams import stretches
 from wardlab.plans.parallel import constant_rows
 
@@ -104,6 +104,12 @@ def test_a_chain_of_edits_and_a_crowd_of_copies(spark, as_if_large, max_distance
     assert_bag(find_simhash_copies(documents(spark, rows), max_distance, size, segment_bits), expected)
 
 
+def test_the_rows_that_stay_keep_all_their_columns(spark):
+    kept = [(*row, *CLASHING_COLUMNS) for row, group in zip(ODD_ROWS, plain_groups(ODD_ROWS)) if group[-1]]
+    assert 0 < len(kept) < len(ODD_ROWS)
+    assert_bag(drop_simhash_copies(documents(spark, ODD_ROWS)), kept)
+
+
 def test_no_rows(spark):
     assert_bag(find_simhash_copies(documents(spark, [])), [])
 

@@ -1,6 +1,6 @@
 """Near copies by SimHash (Charikar, 2002): similar texts get 64-bit fingerprints that differ in few bits.
 
-The texts are read once and never shuffled. Documents with the same fingerprint are folded into one before the search,
+The search reads the texts once and never shuffles them. Documents with the same fingerprint are folded into one first,
 so a group of copies of any size costs as much as a single document.
 """
 
@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from wardlab.llm.blocks import per_text
 from wardlab.llm.components import connected_components
-from wardlab.llm.documents import whole_text
+from wardlab.llm.documents import document_key, keyed_rows, whole_text
 from wardlab.llm.hamming_join import MAX_DISTANCE, N_BITS, SEGMENT_BITS, hamming_pairs
 from wardlab.llm.storage import stage, stage_observing
 from wardlab.llm.word_grams import stretches, utf8_texts
@@ -67,6 +67,22 @@ def _group_ids(distinct: DataFrame, links: DataFrame, n_links: int) -> DataFrame
     return labelled.select("fingerprint", "component_id", "group_size")
 
 
+def _with_groups(rows: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
+    """Stored rows with a `doc_id` and a `fingerprint`, each with its `component_id`, `group_size` and `kept`."""
+    n_tasks = task_count(rows.sparkSession, rows.count(), TASK_FINGERPRINTS // 50, TASK_FINGERPRINTS)
+    folded = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    distinct = measure(folded.repartition(n_tasks, "fingerprint")).rows
+    pairs = hamming_pairs(distinct, max_distance, segment_bits).selectExpr("high AS node", "low AS root")
+    groups = measure(_group_ids(distinct, *stage_observing(pairs, "fingerprint-links", F.count("*"))))
+    component_id = F.coalesce("component_id", "doc_id")
+    return rows.join(groups.lookup("*"), "fingerprint", "left").select(
+        *rows.columns,
+        component_id.alias("component_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
+
+
 def find_simhash_copies(
     docs: DataFrame,
     max_distance: int = MAX_DISTANCE,
@@ -84,16 +100,17 @@ def find_simhash_copies(
     Other columns are ignored, and no rows in give no rows out.
     """
     rows = stage(docs.select("doc_id", simhash(whole_text(), shingle_words).alias("fingerprint")), "fingerprints")
-    n_tasks = task_count(docs.sparkSession, rows.count(), TASK_FINGERPRINTS // 50, TASK_FINGERPRINTS)
-    folded = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
-    distinct = measure(folded.repartition(n_tasks, "fingerprint")).rows
-    pairs = hamming_pairs(distinct, max_distance, segment_bits).selectExpr("high AS node", "low AS root")
-    groups = measure(_group_ids(distinct, *stage_observing(pairs, "fingerprint-links", F.count("*"))))
-    component_id = F.coalesce("component_id", "doc_id")
-    return rows.join(groups.lookup("*"), "fingerprint", "left").select(
-        "doc_id",
-        "fingerprint",
-        component_id.alias("component_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    return _with_groups(rows, max_distance, segment_bits)
+
+
+def drop_simhash_copies(
+    docs: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    shingle_words: int = SHINGLE_WORDS,
+    segment_bits: int = SEGMENT_BITS,
+) -> DataFrame:
+    """The rows that `find_simhash_copies` keeps, with all their columns. Repeated rows stay or go together."""
+    fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
+    rows = stage(docs.select("doc_id", document_key().alias("doc_key"), fingerprint), "fingerprints")
+    dropped = measure(_with_groups(rows, max_distance, segment_bits).where("NOT kept").select("doc_key").distinct())
+    return keyed_rows(docs).join(dropped.lookup("doc_key"), "doc_key", "left_anti").select("row.*")
