@@ -98,6 +98,6 @@ def test_the_report_on_stored_embeddings(spark, medium_dir):
     digests = [sha256(",".join(map(str, row[1])).encode()).hexdigest() for row in clusters]
     inertia = sum(row[2] for row in assigned)
     expected = [(*row, clusters[row[1]][3], inertia, digests[row[1]]) for row in assigned]
-    report = queries.centroid_clustering(spark, medium_dir).drop("n_measured")
+    report = queries.centroid_clustering(spark, medium_dir)
     assert [kind for _, kind in report.dtypes] == ["bigint", "int", "bigint", "bigint", "bigint", "string"]
     assert_bag(report, expected)

@@ -17,6 +17,7 @@ STATEMENTS = {
     queries.line_dedup: queries_sql.REPEATED_LINES,
     queries.decontamination: queries_sql.BENCHMARK_OVERLAP,
     queries.jaccard_join: queries_sql.NEAR_COPY_CLASSES,
+    queries.centroid_clustering: queries_sql.NEAREST_CENTROIDS,
 }
 
 
@@ -27,10 +28,10 @@ def sha256(data):
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_against_sql(spark, medium_dir, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{medium_dir}/{name}.parquet'")
-        expected = connection.sql(STATEMENTS[query]).to_arrow_table().sort_by("doc_id")
-    found = query(spark, medium_dir).toArrow().sort_by("doc_id")
+        expected = connection.sql(STATEMENTS[query]).to_arrow_table()
+    found, expected = (rows.sort_by(rows.column_names[0]) for rows in (query(spark, medium_dir).toArrow(), expected))
     assert found.schema.types == expected.schema.types and found.to_pylist() == expected.to_pylist()
 
 

@@ -151,5 +151,5 @@ def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     inertia = F.lit(clustering.inertia).cast("long").alias("inertia")
     clusters = F.broadcast(clustering.clusters.select("cluster", "cluster_inertia", inertia, digest))
     return clustering.assignments.join(clusters, "cluster").select(
-        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256", "n_measured"
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )

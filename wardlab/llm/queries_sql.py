@@ -1,4 +1,4 @@
-"""What some reports of `queries` return, stated plainly in DuckDB SQL over the views `documents` and `benchmark`."""
+"""What some reports of `queries` return, stated plainly in DuckDB SQL over views that are named after their tables."""
 
 _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -86,3 +86,34 @@ SELECT doc_id, class_id, count(partner) AS n_links, doc_id = class_id AS kept
 FROM (SELECT doc_id, min(origin) AS class_id FROM reached GROUP BY doc_id) LEFT JOIN links USING (doc_id)
 GROUP BY doc_id, class_id
 """
+
+
+def _assigned(number: int) -> str:
+    return f"""assigned{number} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::bigint AS distance
+    FROM cells JOIN centroids{number} USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _moved(number: int) -> str:
+    return f"""centroids{number + 1} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce(mean, c) AS c FROM centroids{number} LEFT JOIN (
+        SELECT cluster, axis, floor(sum(x) / count(*))::bigint AS mean
+        FROM cells JOIN assigned{number} USING (vec_id) GROUP BY ALL) USING (cluster, axis))"""
+
+
+_TEN_ROUNDS = ",\n".join(step(number) for number in range(10) for step in (_assigned, _moved))
+
+NEAREST_CENTROIDS = f"""
+WITH kept AS (FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
+cells AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS axis, floor(1024 * unnest(embedding)::double)::bigint AS x FROM kept),
+starts AS (SELECT vec_id, (row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::int AS cluster FROM kept),
+centroids0 AS MATERIALIZED (SELECT cluster, axis, x AS c FROM cells JOIN starts USING (vec_id) WHERE cluster < 8),
+{_TEN_ROUNDS},
+{_assigned(10)},
+digests AS (SELECT cluster, sha256(string_agg(c, ',' ORDER BY axis)) AS centroid_sha256 FROM centroids10 GROUP BY 1)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::bigint AS cluster_inertia,
+    (sum(distance) OVER ())::bigint AS inertia, centroid_sha256
+FROM assigned10 JOIN digests USING (cluster)
+"""
