@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardlab.functions.batches import SparseRows, list_sizes, slices
 from wardlab.operators.scaling import FeatureSpace, sparse_vectors
-from wardlab.plans.parallel import task_count
+from wardlab.plans.parallel import spread, task_count
 from wardlab.plans.passes import Batches, map_with_model
 from wardlab.plans.resident import Resident, resident
 from wardlab.plans.storage import Measured, measure
@@ -130,7 +130,8 @@ def _gram_stripes(space: FeatureSpace) -> Measured:
             rows, columns = sums.nonzero()
             yield _in_stripes(own + rows, other + columns, sums[rows, columns])
 
-    halves = space.vectors.rows.select("feature_indices", "feature_values").mapInArrow(multiply_all, _STRIPES_SCHEMA)
+    vectors = spread(space.vectors.rows.select("feature_indices", "feature_values"), "feature_values")
+    halves = vectors.mapInArrow(multiply_all, _STRIPES_SCHEMA)
     tiles = halves.withColumn("own_stripe", F.expr(f"feature_index div {STRIPE_SIZE}")).groupBy("own_stripe", "stripe")
     return measure(tiles.applyInArrow(add_and_mirror, _STRIPES_SCHEMA))
 
