@@ -303,6 +303,12 @@ def test_the_command_line_passes_options_to_a_job(spark, delivery, tmp_path, cap
     assert ["jaccard", "1", "-3", "1.0"] in cells
 
 
+def test_the_command_line_keeps_a_store_of_nearest_patients(spark, delivery, awkward_dir, tmp_path):
+    for _ in range(2):
+        main(["nearest-patients", delivery, str(tmp_path), "--min-recall", "0.95"])
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/neighbors"), similarity_sql.NEAREST_PATIENTS, awkward_dir)
+
+
 def test_the_command_line_stores_an_analysis(spark, awkward_dir, tmp_path):
     main(["analyze", "diabetes_controls", awkward_dir, str(tmp_path)])
     assert_rows(spark.read.parquet(f"{tmp_path}/diabetes_controls"), [("control",)])

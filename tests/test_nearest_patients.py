@@ -8,15 +8,17 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, sql_rows
 from tests.populations import multiplied, sets_of
+from wardlab.jobs import nearest_patients
 from wardlab.operators import neighbor_circles, neighbor_lists, similarity_search
 from wardlab.operators.neighbor_descent import SETTLED, descend, offers_from_windows
 from wardlab.operators.neighbor_lists import Offers, best_neighbors, best_offers, listed_neighbors
 from wardlab.operators.neighbor_recall import RecallAudit
 from wardlab.operators.top_k_join import join_top_k
 from wardlab.plans.parallel import constant_rows
-from wardlab.plans.storage import measure
+from wardlab.plans.storage import complete_versions, measure
 from wardlab.queries import graph_sql, similarity_sql
 from wardlab.queries.similarity import jaccard_nearest_patients_recall
+from wardlab.sources.graph import GraphExtract
 
 LISTS_SCHEMA = f"{neighbor_lists.OFFERS_SCHEMA}, is_new array<boolean>, concepts array<bigint>"
 
@@ -103,6 +105,48 @@ def test_lists_that_settle_short_of_the_recall_grow_until_they_reach_it(spark):
     assert_rows(found, brute_force.nearest_patients(population, 1))
 
 
+def test_earlier_entries_hold_move_or_go(spark, as_if_large):
+    sets = sets_of(spark, {1: {1, 2}, 2: {1, 2, 3, 4}, 3: {1, 2}, 4: {9}, 6: {1}, 7: {1, 2, 5, 6}})
+    rows = [(1, [5, 2, 7, 3, 4], [1.0, 0.5, 0.5, 0.25, 0.2]), (4, [1], [0.2]), (5, [1], [1.0]), (2, [], [])]
+    lists, offers = neighbor_lists.carried_over(sets, constant_rows(spark, neighbor_lists.OFFERS_SCHEMA, rows), 5)
+    expected = [(1, [2, 7], [0.5, 0.5], [False, False]), *((patient, [], [], []) for patient in (2, 3, 4, 6, 7))]
+    assert_rows(lists.rows.drop("concepts"), expected)
+    assert_rows(listed_neighbors(offers, 5), [(1, 3, 1.0)])
+
+
+def test_a_descent_from_earlier_lists_changes_little_and_serves_the_newcomers(spark, medium_dir):
+    later = multiplied(sql_rows(graph_sql.LATEST_EVENTS, medium_dir), 10)
+    windows = {"n_orderings": 4, "window_size": 48}
+    come, changed, left = (list(later)[start::100] for start in range(3))
+    before = {patient: own for patient, own in later.items() if patient not in come}
+    before |= {patient: set(sorted(later[patient])[::2]) for patient in changed}
+    later = {patient: own for patient, own in later.items() if patient not in left}
+    first = descend(sets_of(spark, before), **windows)
+    second = descend(sets_of(spark, later), earlier=first.lists.rows, **windows)
+
+    neighbors = listed_neighbors(second.lists.rows, 10)
+    assert all(value == jaccard(later[patient], later[other]) for patient, other, value in rows_of(neighbors))
+    assert neighbors.drop("similarity").distinct().count() == neighbors.count()
+    for patients in (come, changed, list(later)[::7]):
+        assert recall_of(neighbors, brute_force.nearest_of_some(later, patients, 10)) >= 0.9
+    assert sum(own.n_changed for own in second.rounds) < 0.1 * sum(own.n_changed for own in first.rounds)
+
+
+def test_a_store_follows_its_extract_and_outlives_a_stop(spark, medium_dir, tmp_path):
+    extract, store = GraphExtract.from_parquet(spark, medium_dir), str(tmp_path)
+    patients, events = extract.patients(), extract.events()
+    assert nearest_patients.refresh(patients.where("false"), events, store).isEmpty()
+    nearest_patients.refresh(patients.where("patient_id % 5 > 0"), events.where("kind <> 'med'"), store)
+
+    # What a run leaves behind that is stopped while it writes its lists.
+    (tmp_path / "lists/2").mkdir()
+    (tmp_path / "lists/2/part-0.parquet").write_bytes(b"PAR1")
+    refreshed = nearest_patients.refresh(patients, events, store)
+    assert_rows(refreshed, sql_rows(similarity_sql.NEAREST_PATIENTS, medium_dir))
+    assert complete_versions(spark, f"{store}/lists") == [0, 1, 2]
+    assert rows_of(spark.read.parquet(f"{store}/rounds"))[-1][-1] == 1
+
+
 def test_the_audit_knows_the_exact_neighbours_of_its_sample(spark):
     population = random_sets(200) | {1: set()}
     audit, exact = RecallAudit.of(sets_of(spark, population).rows, 4, 50), brute_force.nearest_patients(population, 4)

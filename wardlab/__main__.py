@@ -21,6 +21,7 @@ from wardlab.jobs import (
     mortality_prediction,
     mortality_risk,
     mortality_submission,
+    nearest_patients,
     patient_graph,
     patient_similarity,
     phenotype_export,
@@ -41,6 +42,7 @@ COMMANDS = (
     cohort_assignment,
     patient_graph,
     patient_similarity,
+    nearest_patients,
     mortality_etl,
     mortality_prediction,
     mortality_submission,

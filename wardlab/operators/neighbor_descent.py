@@ -21,6 +21,7 @@ from wardlab.operators.neighbor_lists import (
     OFFERS_SCHEMA,
     Contenders,
     bars,
+    carried_over,
     empty_lists,
     listed_neighbors,
     merge_offers,
@@ -30,28 +31,30 @@ from wardlab.operators.neighbor_recall import RecallAudit
 from wardlab.operators.similarity import Tile
 from wardlab.operators.similarity_search import pairs_over_bars, signature_parts, with_signatures
 from wardlab.plans.ordering import number_rows
-from wardlab.plans.parallel import task_count, together
+from wardlab.plans.parallel import task_count, together, union_all
 from wardlab.plans.storage import Measured, measure_columns
 
 N_ORDERINGS = 16
 ORDERING_HASHES = 6
 WINDOW_SIZE = 384
 MIN_RECALL = 0.9
+EXACT_FROM = 0.5
 
 # A list starts with this many places for each one that is wanted, and grows by this factor while recall falls short.
 LIST_FACTOR = 3
 WIDENING = 1.5
 
-# The lists have settled when a round changes at most this share of the wanted places.
+# The lists have settled when a round changes at most this share of the wanted places that were new at the start.
 SETTLED = 0.02
 
 _log = logging.getLogger(__name__)
 
 
 class Round(NamedTuple):
-    """The lists' `length`, the share of wanted places that `changed`, and if they settled, the audited `recall`."""
+    """The lists' `length`, the number and share of wanted places that changed, and if they settled, their `recall`."""
 
     length: int
+    n_changed: int
     changed: float
     recall: float | None
 
@@ -88,6 +91,13 @@ def offers_from_windows(sets: Measured, k: int, n_orderings: int, window_size: i
     )
 
 
+def _stored(lists: DataFrame, k: int) -> tuple[Measured, int]:
+    """The lists as a table, and how many of their first `k` entries are new."""
+    n_new = F.zeroifnull(F.sum(F.size(F.array_remove(F.slice("is_new", 1, k), False))))
+    stored, seen = measure_columns(lists, "neighbors", n_new=n_new)
+    return stored, seen["n_new"]
+
+
 def descend(
     sets: Measured,
     k: int = 10,
@@ -95,38 +105,51 @@ def descend(
     seed: int = 0,
     window_size: int = WINDOW_SIZE,
     min_recall: float = MIN_RECALL,
+    earlier: DataFrame | None = None,
 ) -> Descent:
     """Lists for stored, non-empty sets, whose first `k` places very likely hold `min_recall` of the true neighbours.
 
-    It always ends, since a window that has grown to hold everyone makes the lists exact.
+    It always ends, since a window that has grown to hold everyone makes the lists exact. Given the lists of an
+    `earlier` population, it starts from those, and compares only around the entries that are new or have changed.
     """
     if not 0 <= min_recall <= 1 or min(n_orderings, window_size) < 1:
         raise ValueError("min_recall must lie between 0 and 1, and orderings and window size must be positive")
     if sets.n_rows < 2:
         return Descent(empty_lists(sets), [])
     length, rounds = LIST_FACTOR * k, []
+    if earlier is not None:
+        length = max(length, earlier.agg(F.max(F.size("neighbor_ids"))).first()[0] or 0)
+
+    def window_offers() -> DataFrame:
+        return offers_from_windows(sets, ceil(length / LIST_FACTOR), n_orderings, window_size, seed + len(rounds))
 
-    def with_windows(lists: Measured) -> Measured:
-        offers = offers_from_windows(sets, ceil(length / LIST_FACTOR), n_orderings, window_size, seed + len(rounds))
-        all_new = F.expr("array_repeat(true, size(neighbor_ids))")
-        return measure_columns(merge_offers(lists, offers, length).withColumn("is_new", all_new), "neighbors")[0]
+    def first_lists() -> tuple[Measured, int]:
+        lists, *offers = [empty_lists(sets)] if earlier is None else carried_over(sets, earlier, length)
+        return _stored(merge_offers(lists, union_all([window_offers(), *offers]), length), k)
 
-    lists, audit = together(
-        sets.rows.sparkSession, lambda: with_windows(empty_lists(sets)), lambda: RecallAudit.of(sets.rows, k, seed=seed)
+    (lists, n_open), audit = together(
+        sets.rows.sparkSession, first_lists, lambda: RecallAudit.of(sets.rows, k, seed=seed)
     )
-    wanted = F.slice("is_new", 1, k)
-    changed = F.try_divide(F.sum(F.size(F.array_remove(wanted, False))), F.sum(F.size(wanted)))
     for number in count(1):
-        offers = offers_from_circles(lists, length, seed + number)
-        lists, seen = measure_columns(merge_offers(lists, offers, length), "neighbors", changed=F.zeroifnull(changed))
-        recall = audit.lower_bound(listed_neighbors(lists.rows, k)) if seen["changed"] <= SETTLED else None
-        rounds.append(Round(length, seen["changed"], recall))
+        lists, n_new = _stored(merge_offers(lists, offers_from_circles(lists, length, seed + number), length), k)
+        changed = n_new / max(n_open, 1)
+        recall = audit.lower_bound(listed_neighbors(lists.rows, k)) if changed <= SETTLED else None
+        rounds.append(Round(length, n_new, changed, recall))
         _log.info("neighbour descent, round %d: %s", number, rounds[-1])
         if recall is not None:
             if recall >= min_recall:
                 return Descent(lists, rounds)
             length, window_size = ceil(WIDENING * length), ceil(WIDENING * window_size)
-            lists = with_windows(lists)
+            all_new = F.expr("array_repeat(true, size(neighbor_ids))")
+            lists, n_open = _stored(merge_offers(lists, window_offers(), length).withColumn("is_new", all_new), k)
+
+
+def completed(contenders: Contenders, lists: DataFrame, threshold: float = EXACT_FROM) -> DataFrame:
+    """Everyone's ranked neighbours: those of the contenders' lists, and whomever these lack from `threshold` on."""
+    barred = replace(contenders.sets, rows=lists.select("patient_id", "concepts", *bars(contenders.k)))
+    both_ways = "stack(2, id1, id2, id2, id1) AS (patient_id, neighbor_id)"
+    close = pairs_over_bars(barred, threshold).selectExpr(both_ways, "similarity")
+    return contenders.ranked(listed_neighbors(lists, contenders.k).union(close).distinct())
 
 
 def nearest_neighbors_approx(
@@ -135,7 +158,7 @@ def nearest_neighbors_approx(
     n_orderings: int = N_ORDERINGS,
     seed: int = 0,
     window_size: int = WINDOW_SIZE,
-    threshold: float = 0.5,
+    threshold: float = EXACT_FROM,
     min_recall: float = MIN_RECALL,
 ) -> DataFrame:
     """Up to `k` close patients for every patient, with their `place` and true similarity.
@@ -144,7 +167,5 @@ def nearest_neighbors_approx(
     on, so of the true `k` nearest only weaker ones can be missing. The same sets and settings give the same rows.
     """
     contenders = Contenders.among(sets, k)
-    lists = descend(contenders.sets, k, n_orderings, seed, window_size, min_recall).lists.rows
-    pairs = pairs_over_bars(replace(contenders.sets, rows=lists.select("patient_id", "concepts", *bars(k))), threshold)
-    close = pairs.selectExpr("stack(2, id1, id2, id2, id1) AS (patient_id, neighbor_id)", "similarity")
-    return contenders.ranked(listed_neighbors(lists, k).union(close).distinct())
+    descent = descend(contenders.sets, k, n_orderings, seed, window_size, min_recall)
+    return completed(contenders, descent.lists.rows, threshold)

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlab.functions.batches import list_sizes, list_values
+from wardlab.functions.vectors import jaccard
 from wardlab.plans.ordering import top_rows_per_group
 from wardlab.plans.parallel import task_count, union_all
 from wardlab.plans.passes import Batches
-from wardlab.plans.storage import Measured, materialize_observing, measure
+from wardlab.plans.storage import Measured, materialize, materialize_observing, measure
 
 OFFERS_SCHEMA = "patient_id bigint, neighbor_ids array<bigint>, similarities array<double>"
 
@@ -147,6 +148,31 @@ def listed_neighbors(lists: DataFrame, k: int) -> DataFrame:
     return lists.select("patient_id", F.inline(entries).alias("neighbor_id", "similarity"))
 
 
+def carried_over(sets: Measured, earlier: DataFrame, length: int) -> tuple[Measured, DataFrame]:
+    """Compare the entries of `earlier` lists again: lists of those whose similarity holds, and offers of the others.
+
+    An entry goes if either of its patients has left, or if the two no longer share a concept.
+    """
+    entry = F.expr("struct(-now AS rank, neighbor_id, now AS similarity)")
+    groups = {"held": "now = similarity", "moved": "now <> similarity AND now > 0"}
+    by_patient = materialize(
+        listed_neighbors(earlier, length)
+        .join(sets.lookup(F.expr("patient_id AS neighbor_id"), F.expr("concepts AS others")), "neighbor_id")
+        .join(sets.lookup("patient_id", "concepts"), "patient_id")
+        .withColumn("now", jaccard("concepts", "others"))
+        .groupBy("patient_id")
+        .agg(*(F.sort_array(F.collect_list(F.when(F.expr(rule), entry))).alias(name) for name, rule in groups.items()))
+    )
+
+    def unpacked(name: str) -> list[Column]:
+        fields = {"neighbor_ids": "neighbor_id", "similarities": "similarity"}
+        return [F.coalesce(f"{name}.{field}", F.array()).alias(column) for column, field in fields.items()]
+
+    held = sets.rows.join(by_patient, "patient_id", "left").select(*sets.rows.columns, *unpacked("held"))
+    lists = held.withColumn("is_new", F.expr("array_repeat(false, size(neighbor_ids))"))
+    return replace(sets, rows=lists), by_patient.select("patient_id", *unpacked("moved"))
+
+
 def best_neighbors(candidates: DataFrame, k: int) -> DataFrame:
     """Each patient's `k` best of distinct candidates with their `place`, by similarity and then by id."""
     best = top_rows_per_group(candidates, "patient_id", [F.desc("similarity"), "neighbor_id"], k)
