@@ -11,7 +11,7 @@ from tests.populations import multiplied, sets_of
 from wardlab.jobs import nearest_patients
 from wardlab.operators import neighbor_circles, neighbor_lists, similarity_search
 from wardlab.operators.neighbor_descent import SETTLED, descend, offers_from_windows
-from wardlab.operators.neighbor_lists import Offers, best_neighbors, best_offers, listed_neighbors
+from wardlab.operators.neighbor_lists import EarlierLists, Offers, best_neighbors, best_offers, listed_neighbors
 from wardlab.operators.neighbor_recall import RecallAudit
 from wardlab.operators.top_k_join import join_top_k
 from wardlab.plans.parallel import constant_rows
@@ -107,11 +107,12 @@ def test_lists_that_settle_short_of_the_recall_grow_until_they_reach_it(spark):
 
 def test_earlier_entries_hold_move_or_go(spark, as_if_large):
     sets = sets_of(spark, {1: {1, 2}, 2: {1, 2, 3, 4}, 3: {1, 2}, 4: {9}, 6: {1}, 7: {1, 2, 5, 6}})
-    rows = [(1, [5, 2, 7, 3, 4], [1.0, 0.5, 0.5, 0.25, 0.2]), (4, [1], [0.2]), (5, [1], [1.0]), (2, [], [])]
-    lists, offers = neighbor_lists.carried_over(sets, constant_rows(spark, neighbor_lists.OFFERS_SCHEMA, rows), 5)
-    expected = [(1, [2, 7], [0.5, 0.5], [False, False]), *((patient, [], [], []) for patient in (2, 3, 4, 6, 7))]
-    assert_rows(lists.rows.drop("concepts"), expected)
-    assert_rows(listed_neighbors(offers, 5), [(1, 3, 1.0)])
+    rows = [(1, [5, 2, 7, 3, 4], [1.0, 0.5, 0.5, 0.25, 0.2]), (3, [2], [0.1]), (4, [1], [0.2]), (5, [1], [1.0])]
+    stored = constant_rows(spark, neighbor_lists.OFFERS_SCHEMA, [*rows, (2, [], []), (7, [1], [0.5])])
+    lists, offers = EarlierLists(stored, constant_rows(spark, "patient_id long", [[3], [4]])).carried_over(sets)
+    held = [(1, [2, 7], [0.5, 0.5], [False, False]), (7, [1], [0.5], [False])]
+    assert_rows(lists.rows.drop("concepts"), [*held, *((patient, [], [], []) for patient in (2, 3, 4, 6))])
+    assert_rows(listed_neighbors(offers, 5), [(1, 3, 1.0), (3, 2, 0.5)])
 
 
 def test_a_descent_from_earlier_lists_changes_little_and_serves_the_newcomers(spark, medium_dir):
@@ -122,7 +123,8 @@ def test_a_descent_from_earlier_lists_changes_little_and_serves_the_newcomers(sp
     before |= {patient: set(sorted(later[patient])[::2]) for patient in changed}
     later = {patient: own for patient, own in later.items() if patient not in left}
     first = descend(sets_of(spark, before), **windows)
-    second = descend(sets_of(spark, later), earlier=first.lists.rows, **windows)
+    earlier = EarlierLists(first.lists.rows, constant_rows(spark, "patient_id long", zip(changed)))
+    second = descend(sets_of(spark, later), earlier=earlier, **windows)
 
     neighbors = listed_neighbors(second.lists.rows, 10)
     assert all(value == jaccard(later[patient], later[other]) for patient, other, value in rows_of(neighbors))

@@ -1,10 +1,11 @@
 """Keep every patient's nearest patients current from one extract to the next, without searching anew."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlab.operators.graph import PatientGraph, bare_links
+from wardlab.operators.graph import CONCEPT_KEY, PatientGraph, bare_links
 from wardlab.operators.neighbor_descent import MIN_RECALL, completed, descend
-from wardlab.operators.neighbor_lists import OFFERS_SCHEMA, Contenders
+from wardlab.operators.neighbor_lists import OFFERS_SCHEMA, Contenders, EarlierLists
 from wardlab.operators.similarity import patient_sets
 from wardlab.plans.parallel import constant_rows
 from wardlab.plans.storage import complete_versions, write_version
@@ -14,6 +15,17 @@ from wardlab.sources.tables import store_table
 ROUNDS_SCHEMA = "round int, list_length int, n_changed bigint, changed double, recall double"
 
 
+def _digests(graph: PatientGraph) -> DataFrame:
+    """Per `patient_id` a `digest` of their concepts' names, which unlike their numbers hold from extract to extract."""
+    by_subject = graph.links.groupBy(F.col("subject_id").alias("patient_id"))
+    return by_subject.agg(F.bit_xor(F.xxhash64(*CONCEPT_KEY)).alias("digest"))
+
+
+def _read_lists(path: str, digests: DataFrame) -> EarlierLists:
+    stored = digests.sparkSession.read.schema(f"{OFFERS_SCHEMA}, digest bigint").parquet(path)
+    return EarlierLists(stored, stored.join(digests, ["patient_id", "digest"], "left_anti"))
+
+
 def refresh(
     patients: DataFrame, events: DataFrame, store_dir: str, top: int = 10, min_recall: float = MIN_RECALL
 ) -> DataFrame:
@@ -22,16 +34,17 @@ def refresh(
     The new version of `lists` is written last. So a run that was stopped starts again from the version before, and
     gives the same rows. Each version draws other windows and audits another sample.
     """
-    spark, folder = patients.sparkSession, f"{store_dir}/lists"
+    spark, folder, graph = patients.sparkSession, f"{store_dir}/lists", PatientGraph.build(patients, bare_links(events))
     version = max(complete_versions(spark, folder), default=-1) + 1
-    earlier = spark.read.schema(OFFERS_SCHEMA).parquet(f"{folder}/{version - 1}") if version else None
-    contenders = Contenders.among(patient_sets(PatientGraph.build(patients, bare_links(events))), top)
+    earlier = _read_lists(f"{folder}/{version - 1}", _digests(graph)) if version else None
+    contenders = Contenders.among(patient_sets(graph), top)
     descent = descend(contenders.sets, top, seed=version, min_recall=min_recall, earlier=earlier)
 
     neighbors = store_table(completed(contenders, descent.lists.rows), f"{store_dir}/neighbors")
     rounds = ((number, *figures) for number, figures in enumerate(descent.rounds, 1))
     store_table(constant_rows(spark, ROUNDS_SCHEMA, rounds).coalesce(1), f"{store_dir}/rounds")
-    write_version(descent.lists.rows.select("patient_id", "neighbor_ids", "similarities").write, folder, version)
+    lists = descent.lists.rows.select("patient_id", "neighbor_ids", "similarities").join(_digests(graph), "patient_id")
+    write_version(lists.write, folder, version)
     return neighbors
 
 

@@ -20,8 +20,8 @@ from wardlab.operators.neighbor_circles import offers_from_circles
 from wardlab.operators.neighbor_lists import (
     OFFERS_SCHEMA,
     Contenders,
+    EarlierLists,
     bars,
-    carried_over,
     empty_lists,
     listed_neighbors,
     merge_offers,
@@ -105,7 +105,7 @@ def descend(
     seed: int = 0,
     window_size: int = WINDOW_SIZE,
     min_recall: float = MIN_RECALL,
-    earlier: DataFrame | None = None,
+    earlier: EarlierLists | None = None,
 ) -> Descent:
     """Lists for stored, non-empty sets, whose first `k` places very likely hold `min_recall` of the true neighbours.
 
@@ -116,15 +116,13 @@ def descend(
         raise ValueError("min_recall must lie between 0 and 1, and orderings and window size must be positive")
     if sets.n_rows < 2:
         return Descent(empty_lists(sets), [])
-    length, rounds = LIST_FACTOR * k, []
-    if earlier is not None:
-        length = max(length, earlier.agg(F.max(F.size("neighbor_ids"))).first()[0] or 0)
+    length, rounds = max(LIST_FACTOR * k, earlier.longest() if earlier else 0), []
 
     def window_offers() -> DataFrame:
         return offers_from_windows(sets, ceil(length / LIST_FACTOR), n_orderings, window_size, seed + len(rounds))
 
     def first_lists() -> tuple[Measured, int]:
-        lists, *offers = [empty_lists(sets)] if earlier is None else carried_over(sets, earlier, length)
+        lists, *offers = earlier.carried_over(sets) if earlier else [empty_lists(sets)]
         return _stored(merge_offers(lists, union_all([window_offers(), *offers]), length), k)
 
     (lists, n_open), audit = together(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlab.functions.batches import list_sizes, list_values
+from wardlab.functions.text import evaluated_once
 from wardlab.functions.vectors import jaccard
 from wardlab.plans.ordering import top_rows_per_group
 from wardlab.plans.parallel import task_count, union_all
@@ -148,29 +149,45 @@ def listed_neighbors(lists: DataFrame, k: int) -> DataFrame:
     return lists.select("patient_id", F.inline(entries).alias("neighbor_id", "similarity"))
 
 
-def carried_over(sets: Measured, earlier: DataFrame, length: int) -> tuple[Measured, DataFrame]:
-    """Compare the entries of `earlier` lists again: lists of those whose similarity holds, and offers of the others.
-
-    An entry goes if either of its patients has left, or if the two no longer share a concept.
-    """
-    entry = F.expr("struct(-now AS rank, neighbor_id, now AS similarity)")
-    groups = {"held": "now = similarity", "moved": "now <> similarity AND now > 0"}
-    by_patient = materialize(
-        listed_neighbors(earlier, length)
-        .join(sets.lookup(F.expr("patient_id AS neighbor_id"), F.expr("concepts AS others")), "neighbor_id")
-        .join(sets.lookup("patient_id", "concepts"), "patient_id")
-        .withColumn("now", jaccard("concepts", "others"))
-        .groupBy("patient_id")
-        .agg(*(F.sort_array(F.collect_list(F.when(F.expr(rule), entry))).alias(name) for name, rule in groups.items()))
-    )
-
-    def unpacked(name: str) -> list[Column]:
-        fields = {"neighbor_ids": "neighbor_id", "similarities": "similarity"}
-        return [F.coalesce(f"{name}.{field}", F.array()).alias(column) for column, field in fields.items()]
-
-    held = sets.rows.join(by_patient, "patient_id", "left").select(*sets.rows.columns, *unpacked("held"))
-    lists = held.withColumn("is_new", F.expr("array_repeat(false, size(neighbor_ids))"))
-    return replace(sets, rows=lists), by_patient.select("patient_id", *unpacked("moved"))
+class EarlierLists(NamedTuple):
+    """The stored `lists` of an earlier population, and the `patient_id`s whose sets have `changed` since."""
+
+    lists: DataFrame
+    changed: DataFrame
+
+    def longest(self) -> int:
+        return self.lists.agg(F.max(F.size("neighbor_ids"))).first()[0] or 0
+
+    def _doubted(self, sets: Measured) -> DataFrame:
+        """`patient_id` and `neighbor_id` of the entries in which either has changed or left."""
+        left = self.lists.select("patient_id").join(sets.lookup("patient_id"), "patient_id", "left_anti")
+        stale = measure(left.union(self.changed.select("patient_id")))
+        entries = self.lists.select("patient_id", F.explode("neighbor_ids").alias("neighbor_id"))
+        ends = (entries.join(stale.lookup(F.col("patient_id").alias(end)), end, "left_semi") for end in entries.columns)
+        return materialize(union_all(ends).distinct())
+
+    def carried_over(self, sets: Measured) -> tuple[Measured, DataFrame]:
+        """Lists for `sets` with the entries that still hold, and offers of the doubted ones, which are compared again.
+
+        An entry goes if either of its patients has left, or if the two no longer share a concept.
+        """
+        doubted = self._doubted(sets)
+        offers = (
+            doubted.join(sets.lookup(F.expr("patient_id AS neighbor_id"), F.expr("concepts AS others")), "neighbor_id")
+            .join(sets.lookup("patient_id", "concepts"), "patient_id")
+            .withColumn("similarity", evaluated_once(jaccard("concepts", "others")))
+            .where("similarity > 0")
+            .selectExpr("patient_id", "array(neighbor_id) AS neighbor_ids", "array(similarity) AS similarities")
+        )
+        holds = "entry -> doubted IS NULL OR NOT array_contains(doubted, entry.neighbor_ids)"
+        lists = (
+            sets.rows.join(self.lists.select("patient_id", "neighbor_ids", "similarities"), "patient_id", "left")
+            .join(doubted.groupBy("patient_id").agg(F.expr("array_agg(neighbor_id) AS doubted")), "patient_id", "left")
+            .withColumn("held", F.expr(f"coalesce(filter(arrays_zip(neighbor_ids, similarities), {holds}), array())"))
+            .select(*sets.rows.columns, "held.neighbor_ids", "held.similarities")
+            .withColumn("is_new", F.expr("array_repeat(false, size(neighbor_ids))"))
+        )
+        return replace(sets, rows=lists), offers
 
 
 def best_neighbors(candidates: DataFrame, k: int) -> DataFrame:
