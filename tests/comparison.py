@@ -2,12 +2,11 @@
 
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlab.sources.tables import COLUMNS
-
 
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
@@ -46,8 +45,8 @@ def assert_rows(frame, expected, tolerance=1e-10):
 
 def _run_sql(statement, data_dir):
     with duckdb.connect() as connection:
-        for name in COLUMNS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
