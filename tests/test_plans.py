@@ -109,6 +109,23 @@ def test_partition_sums_meet_in_a_tree(spark):
     assert passes.sum_partitions(rows.where("id < 0"), np.array([1]), report) is None
 
 
+@pytest.mark.parametrize("n_slots", [1, 3, 11])
+def test_a_tree_sum_to_the_root_collects_one_row_with_the_same_digits(spark, monkeypatch, n_slots):
+    terms = np.random.default_rng(0).lognormal(sigma=10, size=(n_slots, 50))
+    rows = [(slot, passes.pack_totals((own,))) for slot, own in enumerate(terms)]
+    partials = spark.createDataFrame(rows, "slot long, totals binary")
+    (expected,), collected, to_arrow = passes.sum_in_tree(partials, n_slots, fan_in=3), [], type(partials).toArrow
+
+    def recording(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(partials), "toArrow", recording)
+    (found,) = passes.sum_in_tree(partials, n_slots, fan_in=3, to_root=True)
+    assert found.tolist() == expected.tolist() == pytest.approx(terms.sum(axis=0))
+    assert [table.num_rows for table in collected] == [1]
+
+
 def test_an_oversized_model_is_refused(spark, monkeypatch):
     monkeypatch.setattr(passes, "MAX_MODEL_BYTES", 100)
     with pytest.raises(ValueError, match="over the limit"):

@@ -31,7 +31,7 @@ def _train(examples: DataFrame, sizes: dict[str, int], model_path: str, output_d
     def store(result: PassResult, folder: str, is_best: bool) -> None:
         tallies = result.tallies.drop("slot", "totals").coalesce(batches.n_stretches // TASKS_PER_FILE + 1)
         tallies.write.mode("overwrite").parquet(folder)
-        result.tallies.unpersist()
+        result.release()
         if is_best:
             write_weights(spark, f"{output_dir}/model", NETWORK.name, result.state.weights)
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Accumulator, AccumulatorParam, TaskContext
+from pyspark import Accumulator, AccumulatorParam, Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from wardlab.networks.layers import NORM_MOMENTUM, Layers
 from wardlab.networks.optimizer import DIVERGED, Rates, TrainingState, adam_step, backpropagate, named_tensors, tally
 from wardlab.networks.scoring import log_probabilities
 from wardlab.operators.visits import number_batches
-from wardlab.plans.passes import Batches, map_with_model, pack_totals, sum_in_tree
+from wardlab.plans.passes import Batches, map_with_shared, pack_totals, share_model, sum_in_tree
 from wardlab.plans.storage import cached
 from wardlab.sources.weights import Weights
 
@@ -137,10 +137,16 @@ class PassResult(NamedTuple):
     state: TrainingState
     on_validation: Rates
     tallies: DataFrame
+    shared_weights: Broadcast
+
+    def release(self) -> None:
+        """Free the pass's cache and broadcast. Its tallies cannot be read afterwards."""
+        self.tallies.unpersist()
+        self.shared_weights.destroy()
 
 
 def run_passes(batches: OrderedBatches, network: Network, weights: Weights, n_epochs: int) -> Iterator[PassResult]:
-    """Train for `n_epochs`, in one pass more than that. The caller stores each pass's tallies and unpersists them.
+    """Train for `n_epochs`, in one pass more than that. The caller stores each pass's tallies and then releases it.
 
     Every tenth batch is logged while its pass is running. The first batch whose loss is not finite fails its task, and
     thereby the whole pass.
@@ -150,16 +156,19 @@ def run_passes(batches: OrderedBatches, network: Network, weights: Weights, n_ep
     for epoch in range(n_epochs + 1):
         step = _Pass(network, state.shapes, epoch, batches.n_train, batches.n_train_batches, reports)
         rows = batches.rows.where("is_train" if epoch == 0 else "NOT is_train" if epoch == n_epochs else "true")
-        tallies = map_with_model(rows, state.values[0], step.run, _PASS_SCHEMA).persist()
+        shared = share_model(rows.sparkSession, state.values[0])
+        tallies = map_with_shared(rows, shared, step.run, _PASS_SCHEMA).persist()
+        partials = tallies.where("totals IS NOT NULL").select("slot", "totals")
         try:
-            totals = sum_in_tree(tallies.where("totals IS NOT NULL").select("slot", "totals"), batches.n_stretches)
+            totals = sum_in_tree(partials, batches.n_stretches, to_root=True)
         except Exception as error:
             tallies.unpersist()
+            shared.destroy()
             if DIVERGED in str(error):
                 raise FloatingPointError(f"{DIVERGED}, in the pass after {epoch} epochs") from error
             raise
         gradient, statistics, on_validation = totals or (None, None, np.zeros(3))
-        yield PassResult(epoch, state, Rates.of(on_validation), tallies)
+        yield PassResult(epoch, state, Rates.of(on_validation), tallies, shared)
 
         if epoch < n_epochs:
             values = state.values.copy()

@@ -25,7 +25,7 @@ def _n_bytes(model: Any) -> int:
     return sum(map(_n_bytes, model)) if isinstance(model, tuple) else np.asarray(model).nbytes
 
 
-def _share(spark: SparkSession, model: Any) -> Broadcast:
+def share_model(spark: SparkSession, model: Any) -> Broadcast:
     """Broadcast arrays, or tuples and dicts of them. A model's size follows its inputs' width, not their number."""
     if (size := _n_bytes(model)) > MAX_MODEL_BYTES:
         raise ValueError(f"a model of {size} bytes is over the limit of {MAX_MODEL_BYTES}; use fewer features")
@@ -51,10 +51,14 @@ def _stored(slot: int, totals: Totals) -> pa.RecordBatch:
     return pa.record_batch({"slot": [slot], "totals": [pack_totals(totals)]})
 
 
+def map_with_shared(rows: DataFrame, shared: Broadcast, run: Callable[..., Batches], schema: Any) -> DataFrame:
+    """`map_with_model` for a loop, which destroys each pass's broadcast once it has no more use for the rows."""
+    return rows.mapInArrow(lambda batches: run(shared.value, (batch for batch in batches if batch.num_rows)), schema)
+
+
 def map_with_model(rows: DataFrame, model: Any, run: Callable[[Any, Batches], Batches], schema: Any) -> DataFrame:
     """Replace the non-empty Arrow batches of each partition by `run(model, batches)`. Nothing is shuffled."""
-    shared = _share(rows.sparkSession, model)
-    return rows.mapInArrow(lambda batches: run(shared.value, (batch for batch in batches if batch.num_rows)), schema)
+    return map_with_shared(rows, share_model(rows.sparkSession, model), run, schema)
 
 
 def apply_model(
@@ -64,19 +68,19 @@ def apply_model(
     return map_with_model(rows, model, lambda own, batches: (compute(own, batch) for batch in batches), schema)
 
 
-def sum_in_tree(partials: DataFrame, n_slots: int, fan_in: int = FAN_IN) -> Totals | None:
+def sum_in_tree(partials: DataFrame, n_slots: int, fan_in: int = FAN_IN, to_root: bool = False) -> Totals | None:
     """Add up rows of packed `totals`, each with its own `slot` below `n_slots`; None if there are none.
 
     They meet at most `fan_in` at a time and always in the same order, so no process holds many of them and a rerun
-    gives the same digits.
+    gives the same digits. With `to_root` even the last of them meet on an executor, and only their sum is collected.
     """
 
     def branch(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_stored(key[0].as_py(), _add_stored(partials))])
 
-    while n_slots > fan_in:
+    while n_slots > (1 if to_root else fan_in):
         n_slots = -(-n_slots // fan_in)
-        parents = partials.withColumn("parent", F.expr(f"slot div {fan_in}")).repartition(n_slots, "parent")
+        parents = partials.withColumn("parent", F.expr(f"int(slot div {fan_in})")).repartitionById(n_slots, "parent")
         partials = parents.groupBy("parent").applyInArrow(branch, _PARTIAL_SCHEMA)
     return _add_stored(partials.toArrow())
 
@@ -88,7 +92,7 @@ def sum_partitions(
 
     For a large model, fewer than `fan_in` partial sums meet at a time.
     """
-    shared = _share(rows.sparkSession, model)
+    shared = share_model(rows.sparkSession, model)
     fan_in = max(2, min(fan_in, MAX_MODEL_BYTES // max(_n_bytes(model), 1)))
 
     def leaf(batches: Batches) -> Batches:
