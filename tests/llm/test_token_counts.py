@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_ROWS, assert_bag, documents, stored_rows
-from wardlab.llm.token_counts import TokenCountCache
+from tests.llm.corpora import ODD_ROWS, assert_bag, documents, prose, stored_rows
+from wardlab.llm.token_counts import TokenCountCache, possibly_missed
 from wardlab.llm.tokenizer import TokenizerFile, encode_each, split_words
 
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -65,6 +65,26 @@ def test_only_distinct_misses_are_encoded(spark, tmp_path):
     assert set(cache.stored().inputFiles()) == files
 
 
+def test_cache_hits_are_filtered_out_before_any_text_is_shuffled(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("wardlab.llm.token_counts.FILTER_CELLS", 128)
+    contents = spark.range(21_000).selectExpr("string(id) AS text", "unhex(sha2(string(id), 256)) AS digest")
+    passed = possibly_missed(contents, spark.range(1000).selectExpr("unhex(sha2(string(id), 256)) AS digest"))
+    plan = passed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("BroadcastExchange")[0]
+    found = {int(row.text) for row in passed.collect()}
+    assert found >= set(range(1000)) and len(found) < 1000 + 20_000 / 25
+
+
+@pytest.mark.parametrize("n_cells", [1, 1 << 20])
+def test_a_warm_run_encodes_exactly_the_misses_however_full_the_filter(spark, tmp_path, monkeypatch, n_cells):
+    monkeypatch.setattr("wardlab.llm.token_counts.FILTER_CELLS", n_cells)
+    file, rows = TokenizerFile.read(TOKENIZERS[0]), [*((seed, prose(seed, 20)) for seed in range(200)), *ODD_ROWS]
+    cache = TokenCountCache(spark, str(tmp_path), file)
+    cache.count_tokens(documents(spark, rows[::2]))
+    assert_bag(cache.count_tokens(documents(spark, rows)), by_library(file, rows))
+    assert cache.stored().count() == len({text or "" for _, text in rows})
+
+
 def test_another_tokenizer_version_has_counts_of_its_own(spark, tmp_path):
     plain, rows = TokenizerFile.read(TOKENIZERS[0]), [(1, "hospitalized,again")]
     spec = json.loads(plain.content)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlab.functions.batches import list_sizes
+from wardlab.functions.text import evaluated_once
 from wardlab.llm.blocks import Batches, Shared, offsets_of, text_blocks
 from wardlab.llm.documents import whole_text
 from wardlab.llm.storage import WRITE_SETTINGS, settings, stage
@@ -19,9 +20,25 @@ from wardlab.plans.storage import matching_paths
 COUNT_BYTES = 4 << 20
 REMEMBERED_BYTES = 8 << 20
 
+# The filter of missed digests has at most this many 64-bit cells. A digest sets this many bits in one of them.
+FILTER_CELLS, FILTER_BITS = 1 << 20, 4
+
 _CACHE_SCHEMA = "digest binary, n_tokens long"
 
 
+def possibly_missed(contents: DataFrame, misses: DataFrame) -> DataFrame:
+    """All `contents` whose `digest` is among the `misses`, and some others, without shuffling any of them.
+
+    The misses are broadcast as a Bloom filter of bounded size. The more there are, the more others pass: about one in
+    thirty at eight million, and most beyond forty million.
+    """
+    cell = F.pmod(F.xxhash64("digest"), FILTER_CELLS)
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash({number}, digest) & 63)" for number in range(FILTER_BITS)))
+    cells = misses.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return contents.withColumn("digest", evaluated_once(F.col("digest"))).join(F.broadcast(cells), passes, "semi")
+
+
 class _Counter:
     """Counts tokens inside one task, and remembers the counts of a bounded number of words."""
 
@@ -71,7 +88,10 @@ class TokenCountCache:
         requests = stage(contents.select("doc_id", n_bytes, "digest"), "content-digests")
         misses = stage(requests.select("digest").distinct().join(self.stored(), "digest", "left_anti"), "cache-misses")
         if not misses.isEmpty():
-            self._append(contents.select("digest", "text").dropDuplicates(["digest"]).join(misses, "digest", "semi"))
+            texts = contents.select("digest", "text")
+            if matching_paths(self.spark, self.path):
+                texts = possibly_missed(texts, misses)
+            self._append(texts.dropDuplicates(["digest"]).join(misses, "digest", "semi"))
         counts = self.stored().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
         known = stage(counts.join(requests.select("digest").distinct(), "digest", "semi"), "token-counts")
         return requests.join(known, "digest", "left").select("doc_id", "n_bytes", "n_tokens")
