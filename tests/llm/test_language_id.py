@@ -10,7 +10,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, assert_bag, documents, prose
-from wardlab.llm.language_id import design_codewords, drop_unidentified, fit_language_model, identify_languages
+from wardlab.llm.language_id import (
+    MIN_FAMILIARITY,
+    design_codewords,
+    drop_unidentified,
+    fit_language_model,
+    flag_foreign_texts,
+    identify_languages,
+)
 
 LABELLED = "doc_id long, text string, lang string"
 
@@ -75,6 +82,33 @@ def test_predictions_against_a_plain_codeword_classifier(spark, model):
         assert row[1:] == ("wxyz"[np.argmax(odds)], pytest.approx(best, abs=1e-4), best - second < 0.25)
 
 
+def test_familiarity_against_plain_counting(model):
+    counts = sum((plain_grams(text) for _, text, _ in examples("x")), Counter())
+    least = max(n for n in set(counts.values()) if sum(m for m in counts.values() if m >= n) >= 0.9 * counts.total())
+    texts = [invented(language, "new", n_words) for language in "xyq" for n_words in (1, 50, 20_000)]
+    grams = [plain_grams(text) for text in texts]
+    expected = [(54 + sum(n for gram, n in own.items() if counts[gram] >= least)) / (60 + own.total()) for own in grams]
+    assert model.familiarity(pa.array(texts), pa.array(["x"] * len(texts))) == pytest.approx(expected)
+
+
+def test_languages_that_were_never_learned_are_foreign(spark, model):
+    rows = list(enumerate(invented(language, "new") for language in "wxyzabcdefgh"))
+    docs = documents(spark, rows)
+    found = flag_foreign_texts(docs, model).collect()
+    assert sorted(row.doc_id for row in found if row.foreign) == list(range(4, 12))
+    assert any(row.foreign and not row.ambiguous for row in found)
+    assert_bag(identify_languages(docs, model), [row[:4] for row in found])
+    kept = drop_unidentified(docs, model, min_familiarity=MIN_FAMILIARITY)
+    assert_bag(kept, [(*row, *CLASHING_COLUMNS) for row in rows[:4]])
+
+
+def test_familiarity_of_odd_rows(spark, model):
+    found = flag_foreign_texts(documents(spark, ODD_ROWS), model).collect()
+    assert len(found) == len(ODD_ROWS) and all(0 <= row.familiarity <= 1 for row in found)
+    assert [(row.familiarity, row.foreign) for row in found if row.lang_pred == "und"] == [(0.0, False)] * 5
+    assert flag_foreign_texts(documents(spark, []), model).collect() == []
+
+
 def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark, model):
     even = replace(model, trust=np.ones_like(model.trust))
     (row,) = identify_languages(documents(spark, [(1, "日本")]), even).collect()
@@ -110,4 +144,5 @@ def test_fewer_than_two_languages(spark, languages, expected):
     fitted, docs = fit_language_model(documents(spark, examples(languages), LABELLED)), documents(spark, [(1, "text")])
     assert_bag(identify_languages(docs, fitted), [(1, *expected, False)])
     assert drop_unidentified(docs, fitted).count() == 1
+    assert [row.foreign for row in flag_foreign_texts(docs, fitted).collect()] == [False]
     assert identify_languages(documents(spark, []), fitted).collect() == []

@@ -3,6 +3,9 @@
 Each language has a codeword. For each bit, a naive Bayes classifier on hashed byte n-grams separates the languages
 with +1 from those with -1. A text gets the language whose codeword has the least loss against the classifiers' margins,
 each bit weighted by how often it is right for that language (Escalera, Pujol and Radeva, 2010).
+
+The nearest codeword can still be far away. A text in a language that was never learned shows by its *familiarity*: the
+share of its n-grams that are common in the language it was given.
 """
 
 import math
@@ -28,6 +31,13 @@ from wardlab.plans.passes import sum_partitions
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1000
 MIN_LEAD = 0.25
+MIN_FAMILIARITY = 0.65
+
+# A language's profile holds its commonest n-grams, as many as make up this share of their occurrences.
+PROFILE_SHARE = 0.9
+
+# Familiarity is measured as if a text had this many ordinary n-grams more, so that a few rare words do not decide it.
+PRIOR_GRAMS = 60
 
 # The driver holds the n-gram counts of every language, a megabyte or more each.
 MAX_LANGUAGES = 512
@@ -70,12 +80,16 @@ def design_codewords(n_languages: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row per feature; `codewords` and `trust` have one per language. Their columns are the bits."""
+    """`weights` has a row per feature; `codewords` and `trust` have one per language. Their columns are the bits.
+
+    `profiles` has a row per language, with a packed flag for each feature.
+    """
 
     languages: tuple[str, ...]
     codewords: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    profiles: np.ndarray
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The log-odds of each bit. They are divided by the root of the n-gram count, as n-grams overlap and repeat."""
@@ -105,6 +119,33 @@ class LanguageModel:
             has_letter=has_letter,
         )
 
+    def familiarity(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
+        """The share of each text's n-grams that the profile of its language holds; 0 if that language has none."""
+        shares, rows = np.zeros(len(texts)), pc.index_in(languages, pa.array(self.languages, pa.string()))
+        for number in pc.unique(rows).drop_null().to_pylist():
+            profile, own = np.unpackbits(self.profiles[number]), pc.indices_nonzero(pc.equal(rows, number))
+            for row, text in zip(own.to_pylist(), _lowered(texts.take(own))):
+                n_known, n_grams = PROFILE_SHARE * PRIOR_GRAMS, PRIOR_GRAMS
+                for features in _features(text):
+                    n_known, n_grams = n_known + np.count_nonzero(profile.take(features)), n_grams + len(features)
+                shares[row] = n_known / n_grams
+        return shares
+
+    def judge(self, texts: pa.Array, min_lead: float) -> pa.StructArray:
+        """The fields of `predict`, and each text's `familiarity` in its predicted language."""
+        found = pa.RecordBatch.from_struct_array(self.predict(texts, min_lead))
+        shares = self.familiarity(texts, found["lang_pred"]) * (found["score"].to_numpy() > 0)
+        return found.append_column("familiarity", pa.array(shares)).to_struct_array()
+
+
+def _profiles(frequencies: np.ndarray) -> np.ndarray:
+    """Per language, packed flags of the commonest features up to `PROFILE_SHARE`, and of those that tie with them."""
+    profiles = np.zeros((len(frequencies), frequencies.shape[1] // 8), np.uint8)
+    for profile, own in zip(profiles, frequencies):
+        descending = np.sort(own)[::-1]
+        profile[:] = np.packbits(own >= descending[np.searchsorted(np.cumsum(descending, dtype=float), PROFILE_SHARE)])
+    return profiles
+
 
 def _draw_examples(labelled: DataFrame, per_language: int) -> DataFrame:
     """The labelled texts with the least hashes. They are thinned out first, so no language meets whole in one task."""
@@ -146,7 +187,7 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = EXAMPLE
     codewords = design_codewords(len(names))
     plus, minus = (frequencies.T @ np.float32(side / side.sum(axis=0)) for side in (codewords > 0, codewords < 0))
     weights = np.log((plus + SMOOTHING) / (minus + SMOOTHING))
-    model = LanguageModel(tuple(names.to_pylist()), codewords, weights, np.ones(codewords.shape))
+    model = LanguageModel(tuple(names.to_pylist()), codewords, weights, np.ones(codewords.shape), _profiles(frequencies))
     if len(names) < 2:
         return model
 
@@ -156,7 +197,7 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = EXAMPLE
             np.add.at(right, truth, LanguageModel((), *arrays).margins(block["text"]) * codewords[truth] > 0)
             yield (right,)
 
-    right = sum_partitions(examples, (codewords, weights, model.trust), count_right_bits)[0] + 1
+    right = sum_partitions(examples, (codewords, weights, model.trust, model.profiles), count_right_bits)[0] + 1
     return replace(model, trust=right / right.mean(axis=1, keepdims=True))
 
 
@@ -166,6 +207,16 @@ def _prediction(docs: DataFrame, model: LanguageModel, min_lead: float) -> Colum
     return per_text(lambda texts: shared.value.predict(texts, min_lead), schema)(whole_text())
 
 
+def _judgement(docs: DataFrame, model: LanguageModel, min_lead: float) -> Column:
+    shared = Shared(docs.sparkSession, model)
+    schema = "lang_pred string, score double, ambiguous boolean, has_letter boolean, familiarity double"
+    return per_text(lambda texts: shared.value.judge(texts, min_lead), schema)(whole_text())
+
+
+def _is_foreign(judged: Column, min_familiarity: float) -> Column:
+    return (judged["score"] > 0) & (judged["familiarity"] < min_familiarity)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
     """One row per input row: `doc_id`, `lang_pred`, its probability `score`, and `ambiguous`.
 
@@ -179,7 +230,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     )
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD) -> DataFrame:
-    """The rows, with all their columns, whose text has a letter and is not ambiguous."""
-    found = _prediction(docs, model, min_lead)
-    return docs.where(found["has_letter"] & ~found["ambiguous"])
+def flag_foreign_texts(
+    docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD, min_familiarity: float = MIN_FAMILIARITY
+) -> DataFrame:
+    """The rows of `identify_languages` with their `familiarity`, and `foreign` where that is below `min_familiarity`.
+
+    A text in a learned language has a familiarity near `PROFILE_SHARE`. A foreign one is probably in none of them,
+    however high its score; a close relative of a learned language may go unnoticed. An undetermined text has
+    familiarity 0 and is not foreign.
+    """
+    judged = docs.select("doc_id", _judgement(docs, model, min_lead).alias("found"))
+    foreign = _is_foreign(F.col("found"), min_familiarity).alias("foreign")
+    return judged.select("doc_id", "found.lang_pred", "found.score", "found.ambiguous", "found.familiarity", foreign)
+
+
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD, min_familiarity: float | None = None
+) -> DataFrame:
+    """The rows, with all their columns, whose text has a letter and is not ambiguous.
+
+    With `min_familiarity`, those that `flag_foreign_texts` flags go as well.
+    """
+    found = (_prediction if min_familiarity is None else _judgement)(docs, model, min_lead)
+    identified = found["has_letter"] & ~found["ambiguous"]
+    return docs.where(identified if min_familiarity is None else identified & ~_is_foreign(found, min_familiarity))

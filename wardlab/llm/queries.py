@@ -10,7 +10,7 @@ from wardlab.llm.documents import read_benchmark, read_documents, read_embedding
 from wardlab.llm.exact_dedup import find_exact_copies
 from wardlab.llm.importance import fit_importance, rank_by_importance
 from wardlab.llm.jaccard_join import find_near_copies
-from wardlab.llm.language_id import fit_language_model, identify_languages
+from wardlab.llm.language_id import fit_language_model, flag_foreign_texts
 from wardlab.llm.license_scan import scan_licenses
 from wardlab.llm.line_dedup import remove_repeated_lines
 from wardlab.llm.secret_scan import PATTERNS, TAGGED, fit_tagger_to_corpus, scan_secrets
@@ -44,8 +44,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, fold = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
     model = fit_language_model(docs.where(fold != 0))
-    return identify_languages(docs, model).select(
-        "doc_id", fold.eqNullSafe(0).alias("held_out"), "lang_pred", "score", "ambiguous"
+    return flag_foreign_texts(docs, model).select(
+        "doc_id", fold.eqNullSafe(0).alias("held_out"), "lang_pred", "score", "ambiguous", "familiarity", "foreign"
     )
 
 
