@@ -160,6 +160,7 @@ def run_passes(batches: OrderedBatches, network: Network, weights: Weights, n_ep
         tallies = map_with_shared(rows, shared, step.run, _PASS_SCHEMA).persist()
         partials = tallies.where("totals IS NOT NULL").select("slot", "totals")
         try:
+            tallies.select("slot").write.format("noop").mode("overwrite").save()
             totals = sum_in_tree(partials, batches.n_stretches, to_root=True)
         except Exception as error:
             tallies.unpersist()

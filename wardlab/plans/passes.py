@@ -72,16 +72,23 @@ def sum_in_tree(partials: DataFrame, n_slots: int, fan_in: int = FAN_IN, to_root
     """Add up rows of packed `totals`, each with its own `slot` below `n_slots`; None if there are none.
 
     They meet at most `fan_in` at a time and always in the same order, so no process holds many of them and a rerun
-    gives the same digits. With `to_root` even the last of them meet on an executor, and only their sum is collected.
+    gives the same digits. With `to_root` one task fetches the last of them, and only their sum is collected; the rows
+    must then come from a filled cache, or that task would compute them all.
     """
 
     def branch(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_stored(key[0].as_py(), _add_stored(partials))])
 
-    while n_slots > (1 if to_root else fan_in):
+    def root(batches: Batches) -> Batches:
+        if filled := [batch for batch in batches if batch.num_rows]:
+            yield _stored(0, _add_stored(pa.Table.from_batches(filled)))
+
+    while n_slots > fan_in:
         n_slots = -(-n_slots // fan_in)
         parents = partials.withColumn("parent", F.expr(f"int(slot div {fan_in})")).repartitionById(n_slots, "parent")
         partials = parents.groupBy("parent").applyInArrow(branch, _PARTIAL_SCHEMA)
+    if to_root and n_slots > 1:
+        partials = partials.coalesce(1).mapInArrow(root, _PARTIAL_SCHEMA)
     return _add_stored(partials.toArrow())
 
 
