@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 
 from wardlab.plans.parallel import constant_rows
 
@@ -40,6 +41,14 @@ ODD_ROWS = [
 ]
 
 
+# Under each id, three different texts share nearly all their lines, so their order decides which one keeps them.
+TIED_ROWS = [
+    (doc_id, "\n".join([opening, *(prose(f"tie {doc_id} {line}", 15) for line in range(6))]))
+    for doc_id in (1, 2, 3, -4, None)
+    for opening in "abc"
+]
+
+
 def documents(spark, rows, schema="doc_id long, text string"):
     """The rows in several partitions, with further columns that an operator must leave alone."""
     extra = "".join(f", `{name}` string" for name in CLASHING_COLUMNS)
@@ -61,9 +70,16 @@ def write_corpus(folder, rows, items=()):
     return str(folder)
 
 
+def corpus_order(row):
+    """The sort key of a document: its id, with null last, and then the signed XXH64 of id and text."""
+    doc_id, text = row
+    seed = 42 if doc_id is None else xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+    return doc_id is None, doc_id or 0, int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed), signed=True)
+
+
 def in_corpus_order(rows):
-    """The distinct documents by id, with null last."""
-    return sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
+    """The distinct documents in `corpus_order`."""
+    return sorted(set(rows), key=corpus_order)
 
 
 def words_of(text):

@@ -5,7 +5,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, assert_bag, documents, prose, stored_rows, words_of
+from tests.llm.corpora import (
+    CLASHING_COLUMNS,
+    ODD_ROWS,
+    TIED_ROWS,
+    assert_bag,
+    corpus_order,
+    documents,
+    prose,
+    stored_rows,
+    words_of,
+)
 from wardlab.llm.components import connected_components
 from wardlab.llm.jaccard_join import drop_near_copies, find_near_copies
 from wardlab.llm.minhash import BayesianMinHash, posterior_of_reaching, shingle_sets
@@ -13,7 +23,7 @@ from wardlab.plans.parallel import constant_rows
 
 
 def by_brute_force(rows, threshold=0.8, size=5):
-    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
+    rows = sorted(rows, key=corpus_order)
     words = [words_of(text) for _, text in rows]
     sets = [{tuple(own[start : start + size]) for start in range(max(len(own) - size + 1, bool(own)))} for own in words]
     first, n_links = list(range(len(rows))), [0] * len(rows)
@@ -59,6 +69,12 @@ def test_one_row_of_each_class_stays(spark):
     assert_bag(drop_near_copies(documents(spark, rows)), [(*row, *CLASHING_COLUMNS) for row in expected])
 
 
+def test_texts_under_one_id_are_ordered_by_hash(spark):
+    expected = by_brute_force(TIED_ROWS)
+    assert sum(row[3] for row in expected) == len(TIED_ROWS) / 3
+    assert_bag(find_near_copies(documents(spark, TIED_ROWS)), expected)
+
+
 def test_no_documents(spark):
     assert find_near_copies(documents(spark, [])).collect() == []
 

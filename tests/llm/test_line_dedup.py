@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, assert_bag, documents, in_corpus_order, runs, stored_rows
+from tests.llm.corpora import ODD_ROWS, TIED_ROWS, assert_bag, documents, in_corpus_order, runs, stored_rows
 from wardlab.llm.line_dedup import remove_repeated_lines
 
 
@@ -44,5 +44,11 @@ def test_against_brute_force(spark, small_dir, as_if_large, size):
     assert_bag(remove_repeated_lines(documents(spark, rows), size), by_brute_force(rows, size))
 
 
+def test_texts_under_one_id_are_ordered_by_hash(spark):
+    expected = by_brute_force(TIED_ROWS)
+    assert sum(not row[3] for row in expected) == len(TIED_ROWS) / 3
+    assert_bag(remove_repeated_lines(documents(spark, TIED_ROWS)), expected)
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

@@ -2,7 +2,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from tests.llm.corpora import ODD_ROWS, assert_bag, documents, in_corpus_order, prose, runs, stored_rows
+from tests.llm.corpora import ODD_ROWS, TIED_ROWS, assert_bag, documents, in_corpus_order, prose, runs, stored_rows
 from wardlab.llm.suffix_dedup import SuffixIndex, remove_repeated_passages
 from wardlab.llm.suffix_pages import PAGE_SCHEMA, merge_arrays
 
@@ -57,5 +57,11 @@ def test_levels_meet_without_a_shuffle(spark, tmp_path):
         assert merged.rdd.getNumPartitions() == 2
 
 
+def test_texts_under_one_id_are_ordered_by_hash(spark):
+    expected = by_brute_force(TIED_ROWS)
+    assert sum(not row[2] for row in expected) == len(TIED_ROWS) / 3
+    assert_bag(remove_repeated_passages(documents(spark, TIED_ROWS)), expected)
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
