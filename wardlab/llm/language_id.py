@@ -187,7 +187,8 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = EXAMPLE
     codewords = design_codewords(len(names))
     plus, minus = (frequencies.T @ np.float32(side / side.sum(axis=0)) for side in (codewords > 0, codewords < 0))
     weights = np.log((plus + SMOOTHING) / (minus + SMOOTHING))
-    model = LanguageModel(tuple(names.to_pylist()), codewords, weights, np.ones(codewords.shape), _profiles(frequencies))
+    even_trust = np.ones(codewords.shape)
+    model = LanguageModel(tuple(names.to_pylist()), codewords, weights, even_trust, _profiles(frequencies))
     if len(names) < 2:
         return model
 
