@@ -16,9 +16,10 @@ from tests.llm.corpora import (
     stored_rows,
     words_of,
 )
+from wardlab.llm import jaccard_join
 from wardlab.llm.components import connected_components
 from wardlab.llm.jaccard_join import drop_near_copies, find_near_copies
-from wardlab.llm.minhash import BayesianMinHash, posterior_of_reaching, shingle_sets
+from wardlab.llm.minhash import BayesianMinHash, posterior_of_reaching, shingle_sets, unequal_values
 from wardlab.plans.parallel import constant_rows
 
 
@@ -62,6 +63,61 @@ def test_a_large_group_and_a_chain_across_many_tiles(spark, as_if_large, configu
     assert_bag(find_near_copies(documents(spark, group + chain)), by_brute_force(group + chain))
 
 
+@pytest.fixture
+def fetched(monkeypatch):
+    """Makes blocks small, and counts the texts that are fetched for `buckets` and for `crowds`."""
+    counts, with_texts = {}, jaccard_join._with_texts
+
+    def counting(members, texts):
+        counts["buckets" if "bucket" in members.columns else "crowds"] = members.count()
+        return with_texts(members, texts)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
+    monkeypatch.setattr(jaccard_join, "_with_texts", counting)
+    return counts
+
+
+def test_each_text_of_a_crowd_is_fetched_once(spark, fetched):
+    rows = [(number, f"{prose(number % 2, 200)} ending{number}") for number in range(300)]
+    assert_bag(find_near_copies(documents(spark, rows)), [(n, n % 2, 149, n < 2) for n in range(300)])
+    assert fetched == {"buckets": 0, "crowds": 300}
+
+
+def test_links_that_leave_a_crowd_are_counted_once(spark, fetched, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 24)
+    words = prose("drift", 400).split()
+    crowd = [(number, edited(number, " ".join(words[:100]), number % 3)) for number in range(150)]
+    tail = [(500 + step, " ".join(words[8 * step : 8 * step + 100])) for step in range(30)]
+    assert_bag(find_near_copies(documents(spark, crowd + tail)), by_brute_force(crowd + tail))
+    assert fetched["buckets"] and fetched["crowds"]
+
+
+def test_pairs_right_at_the_threshold_inside_a_crowd(spark, fetched):
+    rows = [(-n_words, prose("growing", n_words)) for n_words in range(80, 130)]
+    assert_bag(find_near_copies(documents(spark, rows)), by_brute_force(rows))
+    assert fetched["crowds"] == len(rows)
+
+
+def test_a_long_chain_of_large_buckets_is_no_crowd(spark, fetched, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 2)
+    words = prose("long chain", 1700).split()
+    rows = [(step, " ".join(words[4 * step : 4 * step + 100])) for step in range(400)]
+    assert_bag(find_near_copies(documents(spark, rows)), by_brute_force(rows))
+    assert "crowds" not in fetched
+
+
+def test_unequal_values_of_two_bands():
+    values = np.random.default_rng(0).choice([0, 0, 1, 2047, 2048, 4095], (1000, 5)).astype(np.uint64)
+    packed = (values << np.arange(0, 60, 12, dtype=np.uint64)).sum(axis=1)
+    assert unequal_values(packed).tolist() == np.count_nonzero(values, axis=1).tolist()
+
+
+def test_rows_that_stay_are_not_shuffled(spark):
+    kept = drop_near_copies(documents(spark, [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50))]))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert "hashpartitioning(doc_key" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose("text", 200)
     rows = [(1, text), (1, text), (2, edited(0, text, 1)), (2, "unrelated"), (None, text), (3, None), (4, None)]

@@ -5,24 +5,29 @@
 3. Inside each tile, Bayesian pruning drops the pairs that are unlikely to reach the threshold.
 4. Only sets with a remaining partner fetch their text, and their pairs are verified exactly.
 
+A large group of near copies fills a large bucket in every band. Such a *crowd* is tiled once instead of once per band.
+Its texts stay out of the tiles: a set travels as its symmetric difference from the crowd's first set, which is short,
+and two sets differ in exactly the shingles in which their differences do.
+
 No pair ever leaves a task: a tile reports one link count and one spanning edge per set.
 """
 
 import hashlib
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import from_matrix, to_matrix
-from wardlab.llm.blocks import Batches, as_struct, bounded_slices, per_text, ranges, whole_groups
+from wardlab.functions.batches import from_matrix, list_sizes, list_values, to_matrix
+from wardlab.llm.blocks import Batches, as_lists, as_struct, bounded_slices, per_text, ranges, whole_groups
 from wardlab.llm.components import connected_components, spanning_stars
 from wardlab.llm.documents import keyed_rows, keyed_texts
 from wardlab.llm.minhash import BayesianMinHash, intersection_sizes, shingle_sets
 from wardlab.llm.storage import shuffle_width, stage, stage_observing
-from wardlab.plans.storage import measure
+from wardlab.plans.storage import measure, measure_observing
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -33,8 +38,25 @@ BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 18
 PRUNED_PAIRS = 1 << 16
 
+# A block of a crowd holds only differences, and so has room for this many times the sets.
+CROWD_BLOCKS = 4
+
 _BUCKET = ["band", "bucket"]
-_TILE = [*_BUCKET, "low_block", "high_block"]
+_BLOCKS = ["low_block", "high_block"]
+_TILE = [*_BUCKET, *_BLOCKS]
+_MEMBER = ["set_id", "crowd", "copies", "n_shingles", "signature"]
+_DIFFERENCE_SCHEMA = "set_id long, crowd long, copies long, n_shingles long, signature array<long>, apart array<long>"
+_LINKS_SCHEMA = "node long, root long, n_links long"
+
+
+def _link_summary(members: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """For each set among these linked rows: its links to documents, and the least set that it is connected to."""
+    ids, copies = np.asarray(members["set_id"]), np.asarray(members["copies"])
+    nodes, roots = spanning_stars(ids[left], ids[right])
+    n_links = np.zeros(len(nodes), np.int64)
+    for own, other in ((left, right), (right, left)):
+        np.add.at(n_links, np.searchsorted(nodes, ids)[own], copies[other])
+    return pa.record_batch({"node": nodes, "root": roots, "n_links": n_links})
 
 
 @dataclass(frozen=True)
@@ -53,10 +75,12 @@ class _Comparison:
             signature=from_matrix(self.minhash.signatures(sets)),
         )
 
-    def _candidates(self, members: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of rows that pruning leaves in these tiles, in order of the first row."""
-        block, low, high, band, size = (
-            np.asarray(members[name]) for name in ("block", "low_block", "high_block", "band", "n_shingles")
+    def _candidates(
+        self, members: pa.RecordBatch, offsets: np.ndarray, across: str = "crowd"
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows in these tiles that differ in the column `across` and survive pruning, by the first row."""
+        block, low, high, band, size, group = (
+            np.asarray(members[name]) for name in ("block", *_BLOCKS, "band", "n_shingles", across)
         )
         signatures, rows, n_rows = to_matrix(members["signature"]), np.arange(members.num_rows), np.diff(offsets)
         high_starts = np.repeat(offsets[:-1] + np.add.reduceat(block != high, offsets[:-1], dtype=np.int64), n_rows)
@@ -66,6 +90,7 @@ class _Comparison:
         for some in bounded_slices(n_partners, PRUNED_PAIRS):
             left, right = np.repeat(rows[some], n_partners[some]), ranges(first_partner[some], n_partners[some])
             fits = np.minimum(size[left], size[right]) / np.maximum(size[left], size[right]) >= self.threshold
+            fits &= group[left] != group[right]
             pairs.append(self.minhash.prune(signatures, band, left[fits], right[fits]))
         return tuple(np.concatenate(pairs, axis=1))
 
@@ -89,15 +114,32 @@ class _Comparison:
         return left[similar], right[similar]
 
     def verify(self, batches: Batches) -> Batches:
-        """For each set with links in these tiles: to how many documents, and the least set that it is connected to."""
+        """The links in these tiles of buckets, whose members have their texts."""
         for members, offsets in whole_groups(batches, *_TILE):
-            left, right = self._links(members, offsets)
-            ids, copies = np.asarray(members["set_id"]), np.asarray(members["copies"])
-            nodes, roots = spanning_stars(ids[left], ids[right])
-            n_links = np.zeros(len(nodes), np.int64)
-            for own, other in ((left, right), (right, left)):
-                np.add.at(n_links, np.searchsorted(nodes, ids)[own], copies[other])
-            yield pa.record_batch({"node": nodes, "root": roots, "n_links": n_links})
+            yield _link_summary(members, *self._links(members, offsets))
+
+    def subtract(self, batches: Batches) -> Batches:
+        """The shingles that set each member of a crowd `apart` from its first set, with which every lot begins."""
+        for members, offsets in whole_groups(batches, "crowd", "lot"):
+            for start, end in pairwise(offsets):
+                lot = members[start:end]
+                sets = shingle_sets(lot["text"], self.shingle_words)
+                apart = [np.setxor1d(own, sets[0], assume_unique=True) for own in sets]
+                lists = as_lists(np.concatenate(apart).view(np.int64), [*map(len, apart)])
+                yield lot.select(_MEMBER).append_column("apart", lists)[min(lot["lot"][0].as_py(), 1) :]
+
+    def verify_crowds(self, batches: Batches) -> Batches:
+        """The links in these tiles of crowds, whose members have their differences."""
+        for members, offsets in whole_groups(batches, "crowd", *_BLOCKS):
+            for start, end in pairwise(offsets):
+                tile = members[start:end]
+                left, right = self._candidates(tile, np.array([0, end - start]), across="set_id")
+                sizes, n_apart = np.asarray(tile["n_shingles"]), list_sizes(tile["apart"])
+                differences = np.split(list_values(tile["apart"]), np.cumsum(n_apart)[:-1])
+                unshared = n_apart[left] + n_apart[right] - 2 * intersection_sizes(differences, left, right)
+                shared = (sizes[left] + sizes[right] - unshared) // 2
+                similar = shared / (shared + unshared) >= self.threshold
+                yield _link_summary(tile, left[similar], right[similar])
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -108,25 +150,109 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return stage(in_order.withColumn("set_id", F.monotonically_increasing_id()), "shingle-sets")
 
 
-def _tile_members(sets: DataFrame) -> DataFrame:
-    """Each set once for every tile that it belongs to."""
-    bands = sets.select("set_id", "n_shingles", F.posexplode("signature").alias(*_BUCKET))
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    buckets = bands.groupBy(*_BUCKET).agg(F.count("*").alias("n"), n_blocks.cast("int").alias("n_blocks"))
-    # Once staged, both sides reach the join through a plain shuffle, whose hot keys adaptive execution can split.
+def _bands(sets: DataFrame, *columns: str) -> DataFrame:
+    return sets.select(*columns, F.posexplode("signature").alias(*_BUCKET))
+
+
+def _n_blocks(n_shingles: Column, block_sets: int) -> Column:
+    """The aggregate that tells how many blocks a group of sets needs."""
+    needed = F.greatest(F.count("*") / block_sets, F.sum(n_shingles) / BLOCK_SHINGLES)
+    return F.ceil(needed).cast("int").alias("n_blocks")
+
+
+def _own_block() -> Column:
+    return F.pmod(F.hash("set_id"), "n_blocks")
+
+
+def _all_blocks() -> Column:
+    return F.sequence(F.lit(0), F.col("n_blocks") - 1)
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Each member of a group of `n_blocks` once for every tile that it belongs to."""
     return (
-        bands.drop("n_shingles")
-        .join(stage(buckets.where("n > 1").drop("n"), "shared-buckets"), _BUCKET)
-        .join(sets.drop("digest", "doc_id"), "set_id")
-        .withColumn("block", F.pmod(F.hash("set_id"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        members.withColumn("block", _own_block())
+        .withColumn("other", F.explode(_all_blocks()))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("other", "n_blocks")
     )
 
 
-def _by_tile(members: DataFrame) -> DataFrame:
-    return members.repartition(shuffle_width(members.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "block")
+def _grouped(rows: DataFrame, key: list[str], order: str) -> DataFrame:
+    return rows.repartition(shuffle_width(rows.sparkSession), *key).sortWithinPartitions(*key, order)
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    # If the wanted keys are few enough to broadcast, Spark filters the texts before it shuffles them.
+    wanted = measure(members.select("doc_key").distinct()).lookup("doc_key")
+    wanted_texts = texts.groupBy("doc_key").agg(F.first("text").alias("text")).join(wanted, "doc_key", "semi")
+    return members.join(wanted_texts, "doc_key").drop("doc_key")
+
+
+def _shared_buckets(sets: DataFrame) -> tuple[DataFrame, int]:
+    """The buckets of several sets, with their size `n`, `n_blocks` and `first` set; and the large ones' total size."""
+    buckets = (
+        _bands(sets, "set_id", "n_shingles")
+        .groupBy(*_BUCKET)
+        .agg(F.count("*").alias("n"), _n_blocks(F.col("n_shingles"), BLOCK_SETS), F.min("set_id").alias("first"))
+    )
+    return stage_observing(buckets.where("n > 1"), "shared-buckets", F.expr("coalesce(sum(if(n_blocks > 1, n, 0)), 0)"))
+
+
+def _crowd_members(sets: DataFrame, buckets: DataFrame, n_crowded: int) -> tuple[DataFrame, int]:
+    """The sets that belong to a `crowd`, named by its first set, with the `n_blocks` of its texts; and their number.
+
+    The sets that large buckets connect are a crowd if they make no more pairs than those buckets do between them.
+    A thinly connected group, such as a long chain, is cheaper bucket by bucket.
+    """
+    large = measure(buckets.where("n_blocks > 1"))
+    edges = _bands(sets, "set_id").join(large.lookup(*_BUCKET, "first"), _BUCKET).select("set_id", "first")
+    stars = connected_components(edges.distinct().toDF("node", "root"), n_crowded).toDF("set_id", "crowd")
+    connected = measure(stars.union(stars.selectExpr("crowd AS set_id", "crowd").distinct()))
+    members = sets.join(connected.lookup("*"), "set_id").select(*_MEMBER, "doc_key")
+    by_bucket = large.rows.withColumnRenamed("first", "set_id").join(connected.lookup("*"), "set_id")
+    crowds = (
+        members.groupBy("crowd")
+        .agg(F.count("*").alias("n_sets"), _n_blocks(F.col("n_shingles"), BLOCK_SETS))
+        .join(by_bucket.groupBy("crowd").agg(F.sum(F.pow("n", 2)).alias("n_pairs")), "crowd")
+        .where("pow(n_sets, 2) <= n_pairs")
+    )
+    return stage_observing(members.join(measure(crowds).lookup("crowd", "n_blocks"), "crowd"), "crowds", F.count("*"))
+
+
+def _links_in_crowds(members: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:
+    """The links within each crowd. Its texts are dealt into lots, and only the first one goes to more than one."""
+    lots = F.when(F.col("set_id") == F.col("crowd"), _all_blocks()).otherwise(F.array(_own_block()))
+    dealt = _grouped(_with_texts(members, texts).withColumn("lot", F.explode(lots)), ["crowd", "lot"], "set_id")
+    differences = stage(dealt.mapInArrow(comparison.subtract, _DIFFERENCE_SCHEMA), "differences")
+    sizes = measure(differences.groupBy("crowd").agg(_n_blocks(F.size("apart"), CROWD_BLOCKS * BLOCK_SETS)))
+    # A pair meets only here, so it is pruned like one that met in the first band.
+    tiled = _in_tiles(differences.join(sizes.lookup("*"), "crowd")).withColumn("band", F.lit(0))
+    return _grouped(tiled, ["crowd", *_BLOCKS], "block").mapInArrow(comparison.verify_crowds, _LINKS_SCHEMA)
+
+
+def _links_in_buckets(sets: DataFrame, buckets: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:
+    """The links within the stored buckets between sets that differ in `crowd`."""
+    # Once staged, both sides reach the join through a plain shuffle, whose hot keys adaptive execution can split.
+    placed = _bands(sets, "set_id").join(buckets.select(*_BUCKET, "n_blocks"), _BUCKET)
+    members = _in_tiles(placed.join(sets.select(*_MEMBER, "doc_key"), "set_id"))
+    pruned = _grouped(members, _TILE, "block").mapInArrow(comparison.keep_candidates, members.schema)
+    with_texts = _with_texts(stage(pruned, "candidates"), texts)
+    return _grouped(with_texts, _TILE, "block").mapInArrow(comparison.verify, _LINKS_SCHEMA)
+
+
+def _all_links(sets: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:
+    """The tiles' summaries of their links. Every pair of sets is counted in at most one of them."""
+    buckets, n_crowded = _shared_buckets(sets)
+    members, n_members = _crowd_members(sets, buckets, n_crowded) if n_crowded else (None, 0)
+    if not n_members:
+        return _links_in_buckets(sets.withColumn("crowd", F.col("set_id")), buckets, texts, comparison)
+
+    shares = _bands(members, "crowd").groupBy(*_BUCKET, "crowd").agg(F.count("*").alias("n"))
+    mixed = stage(buckets.join(shares, [*_BUCKET, "n"], "left_anti"), "mixed-buckets")
+    marked = sets.join(measure(members.select("set_id", "crowd")).lookup("*"), "set_id", "left")
+    across = _links_in_buckets(marked.withColumn("crowd", F.coalesce("crowd", "set_id")), mixed, texts, comparison)
+    return across.union(_links_in_crowds(members, texts, comparison))
 
 
 def _classify(docs: DataFrame, threshold: float, shingle_words: int, tolerance: float) -> DataFrame:
@@ -137,15 +263,7 @@ def _classify(docs: DataFrame, threshold: float, shingle_words: int, tolerance:
     sketch = per_text(comparison.sketch, "digest binary, n_shingles long, signature array<long>")(F.col("text"))
     sketches = stage(texts.withColumn("sketch", sketch).select("doc_id", "doc_key", "sketch.*"), "sketches")
     sets = _distinct_sets(sketches)
-
-    members = _tile_members(sets)
-    candidates = stage(_by_tile(members).mapInArrow(comparison.keep_candidates, members.schema), "candidates")
-    # If the wanted keys are few enough to broadcast, Spark filters the texts before it shuffles them.
-    wanted = measure(candidates.select("doc_key").distinct()).lookup("doc_key")
-    wanted_texts = texts.groupBy("doc_key").agg(F.first("text").alias("text")).join(wanted, "doc_key", "semi")
-    with_texts = candidates.join(wanted_texts, "doc_key").drop("doc_key")
-    verified = _by_tile(with_texts).mapInArrow(comparison.verify, "node long, root long, n_links long")
-    links, n_edges = stage_observing(verified, "links", F.count("*"))
+    links, n_edges = stage_observing(_all_links(sets, texts, comparison), "links", F.count("*"))
 
     roots = connected_components(links, n_edges).withColumnRenamed("node", "set_id")
     class_ids = roots.join(sets.select(F.col("set_id").alias("root"), F.col("doc_id").alias("root_id")), "root")
@@ -188,5 +306,11 @@ def drop_near_copies(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """The documents, with all their columns, that `find_near_copies` keeps. Of a repeated row, one stays."""
-    dropped = stage(_classify(docs, threshold, shingle_words, tolerance).where("NOT kept").select("doc_key"), "dropped")
-    return keyed_rows(docs).dropDuplicates(["doc_key"]).join(dropped, "doc_key", "left_anti").select("row.*")
+    by_key = _classify(docs, threshold, shingle_words, tolerance).groupBy("doc_key", "kept").count()
+    listed, seen = measure_observing(by_key.where("NOT kept OR count > 1"), n_repeated=F.count_if("kept"))
+    rows = keyed_rows(docs)
+    kept = rows.join(listed.lookup("doc_key"), "doc_key", "left_anti")
+    if seen["n_repeated"]:
+        repeated = rows.join(listed.lookup("*").where("kept"), "doc_key", "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["doc_key"]))
+    return kept.select("row.*")

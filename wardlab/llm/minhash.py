@@ -20,6 +20,7 @@ COMPARED_PAIRS = 1 << 13
 
 _VALUE_MASK = np.uint64((1 << VALUE_BITS) - 1)
 _VALUE_SHIFTS = np.arange(BAND_VALUES, dtype=np.uint64) * VALUE_BITS
+_LOW_BITS = np.bitwise_or.reduce(_VALUE_MASK >> 1 << _VALUE_SHIFTS)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -55,6 +56,11 @@ def intersection_sizes(sets: list[np.ndarray], left: np.ndarray, right: np.ndarr
     return shared
 
 
+def unequal_values(difference: np.ndarray) -> np.ndarray:
+    """In how many values two bands disagree, given their XOR. Any set bit of a value is carried into its top bit."""
+    return np.bitwise_count((((difference & _LOW_BITS) + _LOW_BITS) | difference) & ~_LOW_BITS)
+
+
 def posterior_of_reaching(threshold: float, n_compared: int) -> np.ndarray:
     """P(similarity >= threshold) after 0 to `n_compared` agreeing values, under a uniform prior.
 
@@ -107,10 +113,10 @@ class BayesianMinHash:
         agreeing = np.zeros(len(left), np.int32)
         for band, values in enumerate(signatures.view(np.uint64).T):
             difference = values[left] ^ values[right]
-            for shift in _VALUE_SHIFTS:
-                agreeing += difference & (_VALUE_MASK << shift) == 0
+            agreeing += BAND_VALUES - unequal_values(difference)
             stays = (difference != 0) | (met_in[left] <= band)
             if band % BANDS_PER_LOOK == BANDS_PER_LOOK - 1:
                 stays &= agreeing >= self.least_agreeing[band // BANDS_PER_LOOK]
-            left, right, agreeing = left[stays], right[stays], agreeing[stays]
+            if not stays.all():
+                left, right, agreeing = left[stays], right[stays], agreeing[stays]
         return left, right
