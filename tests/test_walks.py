@@ -57,6 +57,19 @@ def test_sharded_passes_end_early_at_no_cost_in_accuracy(spark, sharded, monkeyp
     assert len(passes) < 20
 
 
+def test_a_forecast_saves_half_of_the_sharded_passes_at_the_usual_restart(spark, sharded, as_if_large, monkeypatch):
+    sets, passes, two_steps = mixed_population(), [], sharded_walks._WalkGroup.two_steps
+    monkeypatch.setattr(sharded_walks._WalkGroup, "two_steps", lambda *given: passes.append(1) or two_steps(*given))
+    sources = list(sets)[::100]
+    assert_scores(walks.walk_scores(graph_of(spark, sets), sources), sets, sources)
+    assert len(passes) <= 24
+
+
+def test_no_forecast_is_trusted_while_a_sharded_walk_still_reaches_new_concepts(spark, sharded):
+    chain = {number: {f"{number:02}", f"{number + 1:02}"} for number in range(20)}
+    assert_scores(walks.walk_scores(graph_of(spark, chain), [0], iterations=24), chain, [0], iterations=24)
+
+
 def test_twenty_sources_on_a_hundred_thousand_concepts(spark):
     rng, n_subjects, n_concepts, sources = np.random.default_rng(0), 5_000, 100_000, list(range(20))
     concepts = np.concatenate([np.arange(n_concepts), (3_000 * rng.random(50_000) ** 3).astype(int)])

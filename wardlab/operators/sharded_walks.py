@@ -2,7 +2,8 @@
 
 As in `walks`, a pass moves the concepts' *levels* on by two steps. Here the levels are a table, with a row per reached
 concept and walk. The subjects' neighbour lists stay cached in parts of bounded size; a pass sends each part the levels
-of just its own concepts and sums what the parts answer. The driver sees two numbers per pass.
+of just its own concepts and sums what the parts answer. Every few passes, `walk_forecast` tries to sum
+the remaining ones from those seen.
 """
 
 from collections.abc import Callable
@@ -16,15 +17,16 @@ from pyspark.sql import functions as F
 
 from wardlab.functions.batches import SparseRows, from_matrix, list_values
 from wardlab.operators.graph import PatientGraph
+from wardlab.operators.walk_forecast import forecast_sums
 from wardlab.plans.parallel import task_count, union_all
 from wardlab.plans.resident import Resident, part_by_hash, resident, routes
-from wardlab.plans.storage import materialize, materialize_observing, measure
+from wardlab.plans.storage import materialize, measure
 
 RESTART = 0.15
 ITERATIONS = 100
 
-# Passes are skipped only if no score can be off by more than this share of the smallest positive one.
-RELATIVE_ERROR = 1e-11
+# A forecast reads the levels of all passes so far, so it is tried only after this many more. The scores are the same.
+FORECAST_EVERY = 8
 
 # A part holds about this many bytes of neighbour lists, and this many walks share their passes.
 PART_BYTES = 16 << 20
@@ -57,7 +59,7 @@ class _WalkGroup:
     walks: range
 
     def two_steps(self, levels: DataFrame) -> DataFrame:
-        """Each part's share `moved` of the levels two steps later."""
+        """The `level` of each `concept_index` and `walk` two steps later."""
         walks = self.walks
 
         def step(subjects: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -70,35 +72,17 @@ class _WalkGroup:
             return pa.table({"concept_index": concepts.take(rows), "walk": walk, "moved": moved[rows, columns]})
 
         visitors = self.send(levels.select("concept_index", "walk", "level"))
-        return self.subjects.meet(visitors, step, "concept_index bigint, walk int, moved double")
+        shares = self.subjects.meet(visitors, step, "concept_index bigint, walk int, moved double")
+        return shares.groupBy("concept_index", "walk").agg(F.sum("moved").alias("level"))
 
     def summed_levels(self, first: DataFrame, weights: np.ndarray, tolerance: float) -> DataFrame:
-        """The sums of all levels by the `weights` of the steps: `kept` by the concepts, and `sent` to their subjects.
-
-        A pass only averages levels, so none changes them by more than the pass before it did. Passes end once that
-        bounds the error of taking all later levels as equal to the last.
-        """
-        kept, sent = weights[1::2], weights[2::2]
-        state = materialize(first.withColumns({"kept": F.lit(0.0), "sent": F.lit(0.0)}))
-        n_passes, level = 0, F.zeroifnull(F.sum("level"))
-        while n_passes < len(kept) - 1:
-            advanced = (
-                union_all([state, self.two_steps(state)])
-                .groupBy("concept_index", "walk")
-                .agg(
-                    F.zeroifnull(F.sum("moved")).alias("level"),
-                    (F.zeroifnull(F.sum("kept")) + float(kept[n_passes]) * level).alias("kept"),
-                    (F.zeroifnull(F.sum("sent")) + float(sent[n_passes]) * level).alias("sent"),
-                    F.abs(F.zeroifnull(F.sum("moved")) - level).alias("change"),
-                )
-            )
-            state, seen = materialize_observing(advanced, change=F.max("change"), least=F.min(F.least("kept", "sent")))
-            n_passes += 1
-            growth = max(own[n_passes:] @ np.arange(len(own) - n_passes) for own in (kept, sent))
-            if not seen["change"] or seen["change"] * growth <= max(tolerance, RELATIVE_ERROR * seen["least"]):
-                break
-        rests = {"kept": kept[n_passes:].sum(), "sent": sent[n_passes:].sum()}
-        return state.withColumns({name: F.col(name) + float(rest) * F.col("level") for name, rest in rests.items()})
+        """All levels summed by the `weights` of the steps: `kept` by the concepts, and `sent` to their subjects."""
+        odd_and_even, seen, sums = np.stack([weights[1::2], weights[2::2]]), [materialize(first)], None
+        while sums is None:
+            for _ in range(min(FORECAST_EVERY, odd_and_even.shape[1] - len(seen))):
+                seen.append(materialize(self.two_steps(seen[-1])))
+            sums = forecast_sums(seen, self.walks, odd_and_even, tolerance)
+        return sums
 
     def received(self, sums: DataFrame) -> DataFrame:
         """`walk`, `vertex_id`, `kind` and `score` of every subject: what its concepts send."""

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from wardlab.functions.batches import SparseRows, from_matrix
 from wardlab.operators.graph import PatientGraph
-from wardlab.operators.sharded_walks import ITERATIONS, RELATIVE_ERROR, RESTART, step_weights, walk_from
+from wardlab.operators.sharded_walks import ITERATIONS, RESTART, step_weights, walk_from
+from wardlab.operators.walk_forecast import RELATIVE_ERROR, continue_recurrence, fit_recurrence
 from wardlab.plans.ordering import number_rows, top_rows_per_group
 from wardlab.plans.parallel import constant_rows, union_all
 from wardlab.plans.passes import Batches, Totals, apply_model, sum_partitions
@@ -55,19 +56,10 @@ def _two_steps(levels: np.ndarray, batches: Batches) -> Iterator[Totals]:
 
 
 def _forecast(seen: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weighted sums over one source's levels, those not yet seen included, and a bound on their error.
-
-    The newest levels are fitted as a mix of the earlier ones, and that recurrence is continued. A pass only
-    averages levels, so it never enlarges the fit's largest misfit; only the recurrence can, by a known factor.
-    """
-    n_seen, n_terms = len(seen), weights.shape[1]
-    recurrence = np.linalg.lstsq(seen[:-1].T, seen[-1], rcond=np.finfo(float).eps)[0]
-    misfit = np.abs(seen[-1] - recurrence @ seen[:-1]).max()
-    mixes = np.eye(n_terms, n_seen)
-    for term in range(n_seen, n_terms):
-        mixes[term] = recurrence @ mixes[term - n_seen + 1 : term]
-    growth = np.cumsum(np.abs(mixes[n_seen - 1 : -1, -1]))
-    return weights @ mixes @ seen, misfit * (weights[:, n_seen:] @ growth).max()
+    """Weighted sums over one source's levels, those not yet seen included, and a bound on their error."""
+    recurrence = fit_recurrence(seen.T)
+    own_weights, growth = continue_recurrence(recurrence, weights)
+    return own_weights @ seen, growth * np.abs(seen[-1] - recurrence @ seen[:-1]).max()
 
 
 def _sum_levels(
