@@ -19,7 +19,7 @@ from wardlab.llm.documents import whole_text
 from wardlab.llm.hash_directory import ROOT_BUCKET, Directory
 from wardlab.llm.storage import WRITE_SETTINGS, commit_manifest, read_manifest, settings, shuffle_width, stage
 from wardlab.plans.parallel import constant_rows
-from wardlab.plans.storage import new_folder
+from wardlab.plans.storage import measure, new_folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 KEY_BITS = 60
@@ -89,7 +89,15 @@ class ContentIndex:
 
         The result also has the input's columns, packed into the struct `row`.
         """
+        return self._insert(self._numbered(docs)).drop("number")
+
+    def admit(self, docs: DataFrame) -> DataFrame:
+        """Add a batch, and return the rows that `insert` keeps. They are not shuffled if few others are dropped."""
         rows = self._numbered(docs)
+        dropped = measure(self._insert(rows).where("NOT kept").select("number"))
+        return rows.join(dropped.lookup("number"), "number", "left_anti").select("row.*")
+
+    def _insert(self, rows: DataFrame) -> DataFrame:
         arrivals = rows.select(
             "key",
             _content(F.coalesce(F.col("row.text").cast("string"), F.lit(""))).alias("content"),
@@ -111,7 +119,7 @@ class ContentIndex:
 
         kept = (F.col("keep_batch") == self.version) & (F.col("keep_row") == F.col("number"))
         return rows.join(self.entries(loads), "text_sha256").select(
-            "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "row"
+            "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "row", "number"
         )
 
     def _numbered(self, docs: DataFrame) -> DataFrame:
@@ -176,8 +184,8 @@ class ContentIndex:
         self.version, self.buckets = self.version + 1, buckets
 
 
-def _judge(docs: DataFrame) -> DataFrame:
-    return ContentIndex(docs.sparkSession, new_folder(docs.sparkSession, "content-index")).insert(docs)
+def _new_index(spark: SparkSession) -> ContentIndex:
+    return ContentIndex(spark, new_folder(spark, "content-index"))
 
 
 def find_exact_copies(docs: DataFrame) -> DataFrame:
@@ -191,9 +199,9 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     `text_sha256`, the digest of the text without white space.
     A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
-    return _judge(docs.select("doc_id", "text")).drop("row")
+    return _new_index(docs.sparkSession).insert(docs.select("doc_id", "text")).drop("row")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows, with all their columns, that `find_exact_copies` keeps."""
-    return _judge(docs).where("kept").select("row.*")
+    return _new_index(docs.sparkSession).admit(docs)
