@@ -60,7 +60,7 @@ def test_tokens(spark, small_dir):
 
 
 def test_secret_scan(spark, tmp_path):
-    text, base = 'é token = "0123456789abcdef" and ghp_a8Kd03LmZq7Rt5Vb2Xn9Ws4Yc6', "assign:11:27,hex:11:27"
+    text, base = 'é token = "0123456789abcdef" and ghp_a8Kd03LmZq7Rt5Vb2Xn9Ws4Yc6', "assign:2:27,hex:11:27"
     found = queries.secret_scan(spark, write_corpus(tmp_path, [(1, text, "en"), (2, None, None)]))
     assert_bag(found, [(1, 1, 0, 1, sha256(base.encode()), f"{base},tagged:33:63"), (2, 0, 0, 0, sha256(b""), "")])
 

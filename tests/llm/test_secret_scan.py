@@ -1,6 +1,7 @@
 """All credentials in this file are made up for the tests."""
 
 import re
+from hashlib import sha256
 from itertools import product
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows
 from tests.llm.secret_files import annotated_files
+from wardlab.llm import queries
 from wardlab.llm.crf import ChainModel, _expectations, viterbi
 from wardlab.llm.secret_examples import ExampleMaker
 from wardlab.llm.secret_scan import find_secrets, fit_tagger_to_corpus, scan_secrets
@@ -112,3 +114,18 @@ def test_pattern_spans_stay(spark, small_dir, tagger):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert scan_secrets(docs, fit_tagger_to_corpus(docs, n_examples=50)).collect() == []
+
+
+def test_the_digest_covers_whole_assignments(spark, tmp_path):
+    cases = [
+        ("é😀 password=0123456789abcdef end", (1, 0, 1), "assign:3:28,hex:12:28"),
+        ('my_API_KEY" : "AKIA01234567890123"', (1, 1, 0), "assign:3:33,access:15:33"),
+        ("password = elevenchars", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    rows = [(number, text) for number, (text, _, _) in enumerate(cases)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    for row, (_, counts, listed) in zip(found, cases, strict=True):
+        assert row[1:5] == (*counts, sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("tagged")) == listed

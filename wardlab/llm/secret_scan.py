@@ -1,7 +1,7 @@
 """Finding credentials: three fixed patterns, and a conditional random field for the forms that they miss."""
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +34,9 @@ _RANDOM_LOOKING = re.compile("[A-Za-z][0-9]+[A-Za-z]")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def _matches(text: str, kinds: Iterable[str]) -> Iterator[Span]:
-    for kind in kinds:
-        pattern, shortest = PATTERNS[kind]
-        for match in re.finditer(pattern, text, re.ASCII):
-            if len(match[1]) >= shortest:
-                yield kind, *match.span(1)
+def _matches(text: str, kind: str) -> Iterator[re.Match]:
+    pattern, shortest = PATTERNS[kind]
+    return (match for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= shortest)
 
 
 def _tagged(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple[int, int, int]]:
@@ -53,13 +50,15 @@ def _tagged(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple[int, int, int
     return zip(rows.tolist(), (starts - bases).tolist(), (ends - bases).tolist())
 
 
-def find_secrets(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
+def find_secrets(texts: pa.Array, tagger: ChainModel, whole_matches: bool = False) -> list[list[Span]]:
     """The spans of `scan_secrets` for a block of texts."""
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
+    matched = set()
     for kind, (pattern, _) in PATTERNS.items():
-        for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
-            spans[row] += _matches(texts[row].as_py(), [kind])
-    matched = {(row, start, end) for row, own in enumerate(spans) for _, start, end in own}
+        for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)).tolist():
+            for match in _matches(texts[row].as_py(), kind):
+                spans[row].append((kind, *match.span(0 if whole_matches else 1)))
+                matched.add((row, *match.span(1)))
     for row, start, end in set(_tagged(texts, tagger)) - matched:
         spans[row].append((TAGGED, start, end))
     return [sorted(own, key=lambda span: (span[1], KINDS.index(span[0]))) for own in spans]
@@ -96,22 +95,23 @@ def fit_tagger_to_corpus(
     # Without thinning, every partition would send a full sample of its own.
     thinned = drawn.where((F.col("draw") / 2.0**64 + 0.5) * docs.count() < 2 * n_texts + 30)
     texts = [row.text for row in thinned.orderBy("draw").limit(n_texts).collect()]
-    harmless = [text for text in texts if not (_RANDOM_LOOKING.search(text) or any(_matches(text, ["assign"])))]
+    harmless = [text for text in texts if not (_RANDOM_LOOKING.search(text) or any(_matches(text, "assign")))]
     maker = ExampleMaker(seed)
     return fit_tagger([*(maker.file() for _ in range(n_examples)), *map(maker.around, harmless)])
 
 
-def scan_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: ChainModel, whole_matches: bool = False) -> DataFrame:
     """One row per input row: `doc_id` and `spans`, a list of `(kind, start, end)` ordered by start and then kind.
 
     Positions are code points, and the end is exclusive. Each of `PATTERNS` contributes its leftmost non-overlapping
     matches that are long enough; a span of the tagger is added as `tagged` unless a pattern has the very same. A null
     or empty text has no spans. Only the text is looked at, so ids may be null or repeated.
+    An `assign` span is the value alone, ready for redaction; with `whole_matches` it starts at the assigned name.
     A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = Shared(docs.sparkSession, tagger)
     scan = per_text(
-        lambda texts: pa.array(find_secrets(texts, shared.value), _SPANS),
+        lambda texts: pa.array(find_secrets(texts, shared.value, whole_matches), _SPANS),
         "array<struct<kind string, start long, end long>>",
     )
     return docs.select("doc_id", scan(whole_text()).alias("spans"))
