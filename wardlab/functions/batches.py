@@ -81,3 +81,31 @@ def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             waiting, n_waiting = [rest], rest.num_rows
     if n_waiting:
         yield pa.concat_batches(waiting)
+
+
+def pack_sets(lists: pa.ListArray) -> pa.BinaryArray:
+    """Lists of 64-bit integers in few bytes: sorted, as the gaps between them, in groups of seven bits."""
+    values, sizes = list_values(lists).astype(np.uint64), list_sizes(lists)
+    values, bounds = values[np.lexsort((values, np.repeat(np.arange(len(sizes)), sizes)))], np.append(0, sizes.cumsum())
+    gaps, firsts = np.diff(values, prepend=np.uint64(0)), bounds[:-1][sizes > 0]
+    gaps[firsts] = values[firsts]
+    lengths = np.searchsorted(np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64), gaps, "right") + 1
+    starts = np.append(0, lengths.cumsum())
+    rests = np.repeat(gaps, lengths) >> (7 * (np.arange(starts[-1]) - np.repeat(starts[:-1], lengths))).view(np.uint64)
+    data = (rests & 127).astype(np.uint8) | (rests > 127).view(np.uint8) << 7
+    buffers = [None, pa.py_buffer(starts[bounds].astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def unpack_sets(packed: Lists) -> pa.ListArray:
+    """The lists of `pack_sets`, each ascending as unsigned numbers."""
+    data = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.uint8)
+    lasts = np.flatnonzero(data < 128)
+    bounds = np.searchsorted(lasts, np.append(0, np.asarray(pc.binary_length(packed)).cumsum()))
+    gaps, lengths = data[lasts].astype(np.uint64), np.diff(lasts, prepend=-1)
+    for back in range(1, lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > back)
+        gaps[longer] = gaps[longer] << 7 | data[lasts[longer] - back] & 127
+    sums = np.append(np.uint64(0), gaps.cumsum())
+    values = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))

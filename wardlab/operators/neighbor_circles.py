@@ -2,10 +2,12 @@
 
 A patient's *circle* holds them, those they list and those who list them. Its members are compared with each other,
 unless both were in it a round before. A hub is given as many circles as it takes to keep each small, and nobody is
-left out of them. Circles are dealt into bundles of bounded size, to which each member's set travels only once.
+left out of them. Circles are dealt into bundles of bounded size, to which each member's set and list travel only once.
+Those copies are most of a round's shuffle, so they are packed, and unpacked only for the few circles at hand.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from math import ceil
 
 import numpy as np
@@ -14,13 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import list_sizes, list_values
-from wardlab.operators.neighbor_lists import OFFERS_SCHEMA, Offers, bars, beats_bar, best_offers
+from wardlab.functions.batches import list_sizes, list_values, unpack_sets
+from wardlab.operators.neighbor_lists import OFFERS_SCHEMA, Offers, bars, beats_bar, best_offers, with_packed
 from wardlab.plans.parallel import task_count
 from wardlab.plans.storage import Measured, measure_observing
 
-# A bundle has about this many seats, each of one member in one circle.
-BUNDLE_SEATS = 300_000
+# A bundle has about this many seats, each of one member in one circle. It has fewer if as many rows of the lists would
+# take more than this many bytes before packing.
+BUNDLE_SEATS = 2_000_000
+BUNDLE_BYTES = 2 << 30
 
 # Circles are worked out in stacks of this many, or of fewer if their sets would hold more concepts than this in all.
 STACK_CIRCLES = 48
@@ -29,7 +33,7 @@ STACK_CONCEPTS = 1 << 19
 
 def _padded(values: np.ndarray, sizes: np.ndarray, filler: np.ndarray | int) -> np.ndarray:
     """Lists that lie one after the other in `values`, as the rows of a matrix."""
-    matrix = np.full((len(sizes), sizes.max() + 1), filler, values.dtype)
+    matrix = np.full((len(sizes), sizes.max(initial=0) + 1), filler, values.dtype)
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
     return matrix
 
@@ -39,19 +43,18 @@ class _Members:
 
     def __init__(self, rows: pa.Table):
         self.ids, self.bars, self.bar_ids = (rows[name].to_numpy() for name in ("patient_id", "bar", "bar_id"))
-        self.known = _padded(list_values(rows["neighbor_ids"]), list_sizes(rows["neighbor_ids"]), self.ids[:, None])
-        self.concepts = pc.dictionary_encode(list_values(rows["concepts"])).indices.to_numpy()
-        self.sizes = np.append(list_sizes(rows["concepts"]), 0)
-        self.ends = np.cumsum(self.sizes)
+        self.known, self.concepts = (rows[name].combine_chunks() for name in ("neighbor_ids", "concepts"))
+        self.sizes = np.append(rows["size"].to_numpy(), 0)
         # To reach a bar, two sets must share this part of their summed sizes. It errs low, and is never 0.
         self.least_shares = np.append(0.9999 * self.bars / (1 + self.bars) + 1e-12, 1).astype(np.float32)
 
     def overlaps(self, seats: np.ndarray) -> np.ndarray:
         """For a stack of circles, each a row of members: how many concepts every two members of a circle share."""
         (n_circles, n_seats), sizes = seats.shape, self.sizes[seats]
-        cells = np.repeat(self.ends[seats.ravel()] - np.cumsum(sizes), sizes.ravel()) + np.arange(sizes.sum())
+        sets = unpack_sets(self.concepts.take(seats[seats < len(self.ids)]))
+        concepts = pc.dictionary_encode(sets.values).indices.to_numpy()
         # Codes count up by first occurrence, and so circle after circle. Only those that occur twice get a column.
-        coded = pc.dictionary_encode(np.repeat(np.arange(n_circles) << 32, sizes.sum(axis=1)) | self.concepts[cells])
+        coded = pc.dictionary_encode(np.repeat(np.arange(n_circles) << 32, sizes.sum(axis=1)) | concepts)
         codes, circles = coded.indices.to_numpy().astype(np.intp), coded.dictionary.to_numpy() >> 32
         is_shared = np.bincount(codes) > 1
         widths = np.bincount(circles[is_shared], minlength=n_circles)
@@ -69,9 +72,15 @@ class _Members:
         rows, columns = np.divmod(cells, seats.shape[1])
         own, other, n_shared = seats.ravel()[rows], seats[rows // seats.shape[1], columns], shared.ravel()[cells]
         found = Offers(self.ids[own], self.ids[other], n_shared / (self.sizes[own] + self.sizes[other] - n_shared))
-        is_unknown = (self.known[own] != found.neighbor_ids[:, None]).all(axis=1)
         is_better = beats_bar(found.similarities, found.neighbor_ids, self.bars[own], self.bar_ids[own])
-        return found.take(is_unknown & is_better)
+        better = np.flatnonzero(is_better & (own != other))
+        return found.take(better[self._is_unknown(own[better], found.neighbor_ids[better])])
+
+    def _is_unknown(self, own: np.ndarray, neighbor_ids: np.ndarray) -> np.ndarray:
+        owners, rows = np.unique(own, return_inverse=True)
+        lists = unpack_sets(self.known.take(owners))
+        known = _padded(list_values(lists), list_sizes(lists), self.ids[owners, None])
+        return (known[rows] != neighbor_ids[:, None]).all(axis=1)
 
 
 def _search_bundle(seated: pa.Table, patients: pa.Table) -> Iterator[Offers]:
@@ -81,13 +90,16 @@ def _search_bundle(seated: pa.Table, patients: pa.Table) -> Iterator[Offers]:
     # Patients who list each other have two seats in each other's circle. The later is kept, and is new if either is.
     keys = keys[np.diff(keys >> 1, append=-1) != 0]
     n_seats = np.bincount(keys >> 32)
-    seats, is_new = np.divmod(_padded(keys & 0xFFFFFFFF, n_seats, len(patients) << 1), 2)
-    by_size, n_concepts = np.argsort(n_seats), members.sizes[seats].sum(axis=1)
+    keys &= 0xFFFFFFFF
+    ends, by_size = np.cumsum(n_seats), np.argsort(n_seats)
+    n_concepts = np.add.reduceat(members.sizes[keys >> 1], ends - n_seats)
     for alike in np.array_split(by_size, ceil(len(by_size) / STACK_CIRCLES)):
         n_stacks = min(len(alike), ceil(len(alike) * n_concepts[alike].max() / STACK_CONCEPTS))
         for stack in np.array_split(alike, n_stacks):
-            width = n_seats[stack[-1]]
-            yield members.offers(seats[stack, :width], is_new[stack, :width] > 0)
+            sizes = n_seats[stack]
+            own = keys[np.repeat(ends[stack] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+            seats, is_new = np.divmod(_padded(own, sizes, len(patients) << 1)[:, :-1], 2)
+            yield members.offers(seats, is_new > 0)
 
 
 def _seats(lists: DataFrame, length: int, seed: int) -> tuple[DataFrame, int]:
@@ -124,9 +136,11 @@ def offers_from_circles(lists: Measured, length: int, seed: int) -> DataFrame:
         return best_offers(_search_bundle(seated, patients), length).as_lists()
 
     seats, n_seats = _seats(lists.rows, length, seed)
-    n_bundles = task_count(seats.sparkSession, n_seats, BUNDLE_SEATS // 20, BUNDLE_SEATS)
+    most_seats = min(BUNDLE_SEATS, BUNDLE_BYTES * lists.n_rows // max(lists.n_bytes, 1) + 1)
+    n_bundles = task_count(seats.sparkSession, n_seats, ceil(most_seats / 128), most_seats)
     bundle = F.expr(f"int(pmod(circle, {n_bundles})) AS bundle")
-    described = lists.lookup("patient_id", "concepts", "neighbor_ids", *bars(length))
+    sent = lists.rows.select("patient_id", F.size("concepts").alias("size"), *bars(length), "concepts", "neighbor_ids")
+    described = replace(lists, rows=with_packed(sent, "concepts", "neighbor_ids")).lookup("*")
     seated = seats.select(bundle, "*").repartitionById(n_bundles, "bundle")
     patients = seats.select(bundle, "patient_id").distinct().join(described, "patient_id")
     # Both sides stem from the lists, and Spark tells their columns apart only if one side's are named anew.

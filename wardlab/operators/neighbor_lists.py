@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import list_sizes, list_values
+from wardlab.functions.batches import list_sizes, list_values, pack_sets
 from wardlab.functions.text import evaluated_once
 from wardlab.functions.vectors import jaccard
 from wardlab.plans.ordering import top_rows_per_group
@@ -106,6 +106,17 @@ def beats_bar(similarity: np.ndarray, neighbor_id: np.ndarray | int, bar: np.nda
     return (similarity > bar) | ((similarity == bar) & (neighbor_id < bar_id))
 
 
+def with_packed(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with these columns of numbers as `pack_sets` gives them, for a shuffle that copies them many times."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({name: pack_sets(batch[name]) if name in names else batch[name] for name in columns})
+
+    columns, packed = rows.columns, rows.withColumns({name: F.lit(None).cast("binary") for name in names})
+    return rows.mapInArrow(pack, packed.schema.toNullable())
+
+
 def empty_lists(sets: Measured) -> Measured:
     types = {"neighbor_ids": "bigint", "similarities": "double", "is_new": "boolean"}
     columns = {name: F.array().cast(f"array<{element}>") for name, element in types.items()}
