@@ -186,3 +186,19 @@ def test_bars_rule_out_most_tiles_among_families_and_no_neighbour(spark, sizes_d
     joined = join_top_k(sets_of(spark, population), k=3, block_size=16)
     assert_rows(joined.neighbors, brute_force.nearest_patients(population, 3))
     assert joined.n_compared_tiles < 0.6 * joined.n_tiles and joined.n_compared_pairs < 0.3 * joined.n_pairs
+
+
+def test_a_merge_holds_one_batch_of_patients_at_a_time(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    best_places = Offers.best_places
+
+    def bounded(offers, length):
+        if len(offers.patient_ids) > 12:
+            raise MemoryError("more offers than a batch and one patient have")
+        return best_places(offers, length)
+
+    monkeypatch.setattr(Offers, "best_places", bounded)
+    lists = measure(constant_rows(spark, LISTS_SCHEMA, [(own, [-1], [0.25], [True], [own]) for own in range(60)]))
+    offers = [(own, [100 + step], [step / 10]) for step in (1, 2, 3, 3) for own in range(60)]
+    merged = neighbor_lists.merge_offers(lists, constant_rows(spark, neighbor_lists.OFFERS_SCHEMA, offers), length=2)
+    assert_rows(merged, [(own, [103, -1], [0.3, 0.25], [True, False], [own]) for own in range(60)])

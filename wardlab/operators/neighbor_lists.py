@@ -25,8 +25,8 @@ from wardlab.plans.storage import Measured, materialize, materialize_observing,
 
 OFFERS_SCHEMA = "patient_id bigint, neighbor_ids array<bigint>, similarities array<double>"
 
-# A task thins out the offers it holds whenever this many more have come together.
-WAITING_OFFERS = 1 << 21
+# A task thins out the offers it holds whenever this many more have come together, and more than it kept the last time.
+WAITING_OFFERS = 1 << 18
 
 # A task merges lists with this many places in all.
 TASK_PLACES = 500_000
@@ -72,12 +72,13 @@ class Offers(NamedTuple):
 
 def best_offers(stream: Iterable[Offers], length: int) -> Offers:
     """Each patient's `length` best of any number of offers, in memory that does not grow with that number."""
-    waiting, n_arrived = [], 0
+    waiting, n_arrived, n_kept = [], 0, 0
     for offers in stream:
         waiting.append(offers)
-        if (n_arrived := n_arrived + len(offers.patient_ids)) > WAITING_OFFERS:
+        if (n_arrived := n_arrived + len(offers.patient_ids)) > max(WAITING_OFFERS, n_kept):
             together = Offers.joined(waiting)
             waiting, n_arrived = [together.take(together.best_places(length))], 0
+            n_kept = len(waiting[0].patient_ids)
     together = Offers.joined(waiting)
     return together.take(together.best_places(length))
 
@@ -123,34 +124,43 @@ def empty_lists(sets: Measured) -> Measured:
     return replace(sets, rows=sets.rows.withColumns(columns))
 
 
+def _whole_patients(batches: Batches) -> Batches:
+    """Batches that ascend by `patient_id`, cut anew so that all rows of a patient are in the same one."""
+    rest = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = batch if rest is None else pa.concat_batches([rest, batch])
+            ids = rows["patient_id"].to_numpy()
+            cut = int(np.searchsorted(ids, ids[-1]))
+            rest = rows[cut:]
+            if cut:
+                yield rows[:cut]
+    if rest is not None:
+        yield rest
+
+
 def merge_offers(lists: Measured, offers: DataFrame, length: int) -> DataFrame:
-    """The lists with the `length` best of their entries and the offers. `is_new` marks the entries that came in."""
+    """The lists with the `length` best of their entries and the offers. `is_new` marks the entries that came in.
+
+    Spark sorts both by patient, so a task holds only the patients of one batch at a time.
+    """
 
     def merge(batches: Batches) -> Batches:
-        own = []
-
-        def offered() -> Iterator[Offers]:
-            for batch in batches:
-                own.append(batch.filter(batch["concepts"].is_valid()))
-                yield Offers.of(batch.filter(batch["concepts"].is_null()))
-
-        best = best_offers(offered(), length)
-        if not own:
-            return
-        patients = pa.Table.from_batches(own).sort_by("patient_id")
-        listed = Offers.of(patients)
-        both = Offers.joined([listed, best])
-        places = both.best_places(length)
-        owners, neighbor_ids, similarities = both.take(places)
-        bounds = np.append(np.searchsorted(owners, patients["patient_id"].to_numpy()), len(owners)).astype(np.int32)
-        is_new = places >= len(listed.patient_ids)
-        for name, cells in {"neighbor_ids": neighbor_ids, "similarities": similarities, "is_new": is_new}.items():
-            column = pa.ListArray.from_arrays(bounds, cells)
-            patients = patients.set_column(patients.column_names.index(name), name, column)
-        yield from patients.to_batches()
+        for rows in _whole_patients(batches):
+            patients = rows.filter(rows["concepts"].is_valid())
+            listed = Offers.of(patients)
+            both = Offers.joined([listed, Offers.of(rows.filter(rows["concepts"].is_null()))])
+            places = both.best_places(length)
+            owners, neighbor_ids, similarities = both.take(places)
+            bounds = np.append(np.searchsorted(owners, patients["patient_id"].to_numpy()), len(owners)).astype(np.int32)
+            is_new = places >= len(listed.patient_ids)
+            for name, cells in {"neighbor_ids": neighbor_ids, "similarities": similarities, "is_new": is_new}.items():
+                column = pa.ListArray.from_arrays(bounds, cells)
+                patients = patients.set_column(patients.column_names.index(name), name, column)
+            yield patients
 
     n_tasks = task_count(offers.sparkSession, lists.n_rows * length, TASK_PLACES // 32, TASK_PLACES)
-    by_patient = union_all([lists.rows, offers]).repartition(n_tasks, "patient_id")
+    by_patient = union_all([lists.rows, offers]).repartition(n_tasks, "patient_id").sortWithinPartitions("patient_id")
     return by_patient.mapInArrow(merge, lists.rows.schema.toNullable())
 
 

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import from_matrix, list_sizes, list_values
+from wardlab.functions.batches import from_matrix, list_sizes, list_values, slices
 from wardlab.functions.vectors import jaccard
 from wardlab.plans.joins import SLICE_ROWS, join_in_slices
 from wardlab.plans.parallel import task_count
-from wardlab.plans.passes import apply_model
+from wardlab.plans.passes import Batches, apply_model
 from wardlab.plans.storage import Measured, materialize, measure
 
 # Filters work with a threshold lower by this much, so that floating-point error never loses a pair on the limit.
@@ -29,6 +29,9 @@ CROWD_SIZE = 16
 # The exact search pairs concepts within classes, and takes one class for about this many concepts to be shared.
 CLASS_SIZE = 32
 
+# A set has many more keys than concepts, so a task works out those of only this many sets at a time.
+KEYED_SETS = 1024
+
 BAND_LENGTH = 4
 
 
@@ -178,7 +181,7 @@ def _with_prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
         by_partners = range(shared_as_smaller(n_shared), shared_as_smaller(len(hashes)) + 1)
         return [_prefix_keys(hashes, n_shared, n_classes) for n_classes in set(map(_class_count, by_partners))]
 
-    def attach(_: tuple, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def attach(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes = _scramble(list_values(batch["concepts"]).view(np.uint64))
         hashed_sets = np.split(hashes, np.cumsum(list_sizes(batch["concepts"]))[:-1])
         for name, side in (("smaller", as_smaller), ("larger", as_larger)):
@@ -189,9 +192,12 @@ def _with_prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
             batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, cells))
         return batch
 
+    def attach_all(batches: Batches) -> Batches:
+        return (attach(some) for batch in batches for some in slices(batch, KEYED_SETS))
+
     keys = "array<struct<key bigint, skipped bigint>>"
     schema = f"{sets.schema.toNullable().toDDL()}, smaller {keys}, larger {keys}"
-    return apply_model(sets.where("size(concepts) > 0"), (), attach, schema)
+    return sets.where("size(concepts) > 0").mapInArrow(attach_all, schema)
 
 
 def similar_pairs(sets: Measured, threshold: float = 0.5, slice_rows: int = SLICE_ROWS) -> DataFrame:
