@@ -4,9 +4,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.test_nearest_patients import LISTS_SCHEMA
+from tests.populations import sets_of
+from tests.test_nearest_patients import LISTS_SCHEMA, random_sets
 from wardlab.functions.batches import pack_sets, unpack_sets
 from wardlab.operators.neighbor_circles import offers_from_circles
+from wardlab.operators.neighbor_descent import offers_from_windows
 from wardlab.plans.parallel import constant_rows
 from wardlab.plans.storage import measure
 
@@ -31,3 +33,7 @@ def test_close_numbers_take_a_byte_each():
 def test_bundles_get_packed_members(spark):
     lists = measure(constant_rows(spark, LISTS_SCHEMA, [(own, [1 - own], [0.5], [True], [own, 7]) for own in (0, 1)]))
     assert "concepts:binary,neighbor_ids:binary" in searched_types(offers_from_circles(lists, length=3, seed=0))
+
+
+def test_windows_get_packed_sets(spark):
+    assert "concepts:binary" in searched_types(offers_from_windows(sets_of(spark, random_sets(20)), 3, 2, 8, seed=0))

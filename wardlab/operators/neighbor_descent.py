@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlab.functions.batches import unpack_sets
 from wardlab.operators.neighbor_circles import offers_from_circles
 from wardlab.operators.neighbor_lists import (
     OFFERS_SCHEMA,
@@ -26,6 +27,7 @@ from wardlab.operators.neighbor_lists import (
     listed_neighbors,
     merge_offers,
     nearest_in_matrix,
+    with_packed,
 )
 from wardlab.operators.neighbor_recall import RecallAudit
 from wardlab.operators.similarity import Tile
@@ -70,8 +72,9 @@ class Descent:
 def offers_from_windows(sets: Measured, k: int, n_orderings: int, window_size: int, seed: int) -> DataFrame:
     """Sort the patients by each of `n_orderings` MinHash signatures, and offer everyone the `k` best of each window."""
 
-    def search_window(members: pa.Table) -> pa.Table:
-        members = members.sort_by("patient_id")
+    def search_window(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("patient_id")
+        members = pa.table({"patient_id": rows["patient_id"], "concepts": unpack_sets(rows["concepts"])})
         return nearest_in_matrix(members, members, Tile(members, members).similarities(), k).as_lists()
 
     parts = F.posexplode(signature_parts(n_orderings, ORDERING_HASHES)).alias("ordering", "hashes")
@@ -82,9 +85,10 @@ def offers_from_windows(sets: Measured, k: int, n_orderings: int, window_size: i
     placed = number_rows(keyed, ["ordering", "key", "patient_id"], "position")
     window = f"(position - ordering * {sets.n_rows}L) div {window_size} AS window"
     n_tasks = task_count(sets.rows.sparkSession, placed.n_rows, fewest=2_000, most=500_000)
+    packed = replace(sets, rows=with_packed(sets.rows.select("patient_id", "concepts"), "concepts"))
     return (
         placed.rows.selectExpr("patient_id", "ordering", window)
-        .join(sets.lookup("patient_id", "concepts"), "patient_id")
+        .join(packed.lookup("*"), "patient_id")
         .repartition(n_tasks, "window", "ordering")
         .groupBy("window", "ordering")
         .applyInArrow(search_window, OFFERS_SCHEMA)
