@@ -15,6 +15,7 @@ from tests.test_jobs import write_signals
 from wardlab.jobs import signal_training, signal_training_progress
 from wardlab.networks import training
 from wardlab.networks.architectures import MLP
+from wardlab.networks.layers import Layers
 from wardlab.networks.optimizer import TrainingState
 from wardlab.plans.parallel import constant_rows
 from wardlab.sources.weights import read_weights, write_weights
@@ -174,3 +175,17 @@ def test_the_first_batch_without_a_loss_fails_the_job(spark, tmp_path):
     write_weights(spark, f"{folder}/broken", "mlp", MLP.fresh_weights(178, 0) | {"dense3.bias": np.full(5, np.nan)})
     with pytest.raises(FloatingPointError, match="after 0 epochs"):
         signal_training_progress.run(spark, folder, f"{folder}/broken", folder)
+
+
+def test_stacked_batches_are_normalized_one_by_one():
+    x, slope = np.random.default_rng(0).normal(size=(2, 3, 5, WIDTH))
+    apart, stacked = (TrainingState.starting_at(MLP.fresh_weights(WIDTH, 0), np.float64).weights for _ in range(2))
+    layers, outputs, gradients = Layers(apart, training=True), [], Counter()
+    for own, own_slope in zip(x, slope):
+        outputs.append(layers.norm(own, "norm1"))
+        gradients.update(layers.backward(own_slope))
+    layers = Layers(stacked, training=True, n_batches=3)
+    np.testing.assert_allclose(layers.norm(np.vstack(x), "norm1"), np.vstack(outputs))
+    for name, gradient in layers.backward(np.vstack(slope)).items():
+        np.testing.assert_allclose(gradient, gradients[name])
+    np.testing.assert_equal(stacked, apart)

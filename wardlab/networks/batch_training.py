@@ -9,6 +9,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil, isqrt
 from typing import NamedTuple
 
@@ -18,9 +19,18 @@ from pyspark import Accumulator, AccumulatorParam, Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlab.functions.batches import slices
 from wardlab.networks.architectures import Network, Shapes
 from wardlab.networks.layers import NORM_MOMENTUM, Layers
-from wardlab.networks.optimizer import DIVERGED, Rates, TrainingState, adam_step, backpropagate, named_tensors, tally
+from wardlab.networks.optimizer import (
+    DIVERGED,
+    Rates,
+    TrainingState,
+    adam_step,
+    named_tensors,
+    score_and_backpropagate,
+    tally,
+)
 from wardlab.networks.scoring import log_probabilities
 from wardlab.operators.visits import number_batches
 from wardlab.plans.passes import Batches, map_with_shared, pack_totals, share_model, sum_in_tree
@@ -32,6 +42,9 @@ REPORT_EVERY = 10
 # A task takes between this many batches, by the size of the data alone, so that no cluster changes the sums' order.
 FEWEST_BATCHES, MOST_BATCHES = 8, 2048
 
+# This many batches share their matrix products, and one sum of their gradients.
+STACK_BATCHES = 8
+
 TALLIES_SCHEMA = "epoch int, split_name string, batch_id bigint, size bigint, losses double, hits bigint"
 
 _PASS_SCHEMA = f"{TALLIES_SCHEMA}, slot long, totals binary"
@@ -88,6 +101,16 @@ def _statistics(shapes: Shapes) -> np.ndarray:
     return np.concatenate([np.full(np.prod(shape), name.endswith((".mean", ".var"))) for name, shape in shapes.items()])
 
 
+def _stacks(stretch: pa.RecordBatch) -> Iterator[tuple[bool, int, pa.RecordBatch]]:
+    """Runs of a few consecutive batches of one split and size: whether they are to train on, that size, their rows."""
+    is_train = np.asarray(stretch["is_train"])
+    starts, offset = np.flatnonzero(np.diff(2 * stretch["batch_id"].to_numpy() + is_train, prepend=-1)), 0
+    for (own_split, size), alike in groupby(zip(is_train[starts], np.diff(starts, append=len(stretch)).tolist())):
+        rows = stretch.slice(offset, size * len(list(alike)))
+        offset += rows.num_rows
+        yield from ((own_split, size, stack) for stack in slices(rows, size * STACK_BATCHES))
+
+
 @dataclass(frozen=True)
 class _Pass:
     """The train batches of `epoch`, and the validation batches of the epoch before, which left the same weights."""
@@ -106,19 +129,20 @@ class _Pass:
         stretch, is_statistic, log = pa.concat_batches(batches), _statistics(self.shapes), []
         moving, gradient = np.where(is_statistic, 0, flat), np.zeros_like(flat)
         fixed, weights, gradients = (named_tensors(values, self.shapes) for values in (flat, moving, gradient))
-        keys = 2 * stretch["batch_id"].to_numpy() + np.asarray(stretch["is_train"])
-        for key, start, size in zip(*np.unique(keys, return_index=True, return_counts=True)):
-            (batch_id, is_train), examples = divmod(int(key), 2), stretch.slice(start, size)
+        for is_train, size, stack in _stacks(stretch):
             if is_train:
-                counts, found = backpropagate(self.network, Layers(weights, training=True), examples, self.n_train)
+                layers = Layers(weights, training=True, n_batches=stack.num_rows // size)
+                scored, found = score_and_backpropagate(self.network, layers, stack, self.n_train)
                 for name, values in found.items():
                     gradients[name] += values
             else:
-                counts = tally(log_probabilities(self.network, fixed, examples), examples)
-            if not np.isfinite(counts).all():
-                raise FloatingPointError(DIVERGED)
+                scored = log_probabilities(self.network, fixed, stack)
             place = (self.epoch, "train") if is_train else (self.epoch - 1, "validation")
-            log.append((*place, batch_id, int(counts[0]), float(counts[1]), int(counts[2])))
+            for own, examples in zip(np.split(scored, stack.num_rows // size), slices(stack, size)):
+                counts = tally(own, examples)
+                if not np.isfinite(counts).all():
+                    raise FloatingPointError(DIVERGED)
+                log.append((*place, examples["batch_id"][0].as_py(), int(counts[0]), float(counts[1]), int(counts[2])))
 
         self.reports.add([row for row in log if row[2] % REPORT_EVERY == 0])
         n_later = self.n_train_batches - 1 - max((row[2] for row in log if row[1] == "train"), default=0)
