@@ -1,11 +1,15 @@
 """A round of power iteration multiplies with the right matrix, and moves nothing but values."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import rows_of, shuffled_columns
 from tests.populations import sets_of
 from tests.test_nearest_patients import jaccard, random_sets
+from wardlab.functions.batches import from_matrix
 from wardlab.operators import power_iteration
 from wardlab.operators.power_iteration import VALUES
 from wardlab.operators.similarity_search import with_signatures
@@ -55,3 +59,18 @@ def test_the_signatures_stay_in_their_parts(spark, first_round, monkeypatch):
     signatures = {row[0]: np.array(row[2]) for row in rows_of(with_signatures(sets.rows, 16, 0))}
     assert moved == {"patient_id", "bucket", "affinity", *VALUES, "sum", "part"}
     assert_sums(sums, values, lambda a, b: (a != b) * (signatures[a] == signatures[b]).mean())
+
+
+def test_summing_over_buckets_makes_no_copy_of_all_signatures():
+    signatures = np.random.default_rng(0).integers(20, size=(8000, 256)) + 20 * np.arange(256)
+    members = pa.table({"patient_id": np.arange(8000), "signature": from_matrix(signatures)})
+    sent = pa.table({"patient_id": np.arange(8000)} | dict.fromkeys(["affinity", *VALUES], np.ones(8000)))
+    tracemalloc.start()
+    try:
+        visitors = pa.concat_tables([sent, power_iteration._sum_into_buckets(members, sent)], promote_options="default")
+        sums = power_iteration._sum_over_bucket_mates(members, visitors)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(sums["affinity"], (np.bincount(signatures.ravel())[signatures] - 1).mean(axis=1))
+    assert peak < signatures.nbytes / 4

@@ -10,6 +10,7 @@ can land on one level by chance, it carries a few independent values through the
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from itertools import accumulate, pairwise
 from math import sqrt
 
 import numpy as np
@@ -18,7 +19,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import list_sizes, list_values
 from wardlab.operators.graph import both_ways
 from wardlab.operators.kmeans import N_CLUSTERS, PointSet, assign_nearest, fit_kmeans
 from wardlab.operators.similarity import BLOCK_SIZE, PanelGrid
@@ -37,8 +37,9 @@ SETTLED = 0.01
 # A row of an id, a total affinity and the values has a fixed size.
 VALUE_ROW_BYTES = 32 + 8 * len(VALUES)
 
-# A part holds signatures with this many hashes in all.
+# A part holds signatures with this many hashes in all, and a task computes with this many of them at a time.
 PART_HASHES = 1 << 22
+SLICE_HASHES = 1 << 16
 
 _SUMMED = ("affinity", *VALUES)
 _PATIENT_SUMS, _BUCKET_SUMS = (
@@ -166,21 +167,34 @@ def cluster_sets(
     return _cluster(points, sets.n_rows, k, seed)
 
 
+def _coded_signatures(members: pa.Table) -> tuple[pa.Array, list[tuple[slice, np.ndarray]]]:
+    """A part's distinct buckets, and for a few members at a time their rows and the numbers of their buckets."""
+    n_hashes = len(members["signature"][0])
+    pieces = [batch["signature"] for batch in members.to_batches(max(SLICE_HASHES // n_hashes, 1)) if batch.num_rows]
+    coded = pc.dictionary_encode(pa.chunked_array([piece.flatten() for piece in pieces])).chunks
+    codes = [chunk.indices.to_numpy().reshape(-1, n_hashes) for chunk in coded]
+    bounds = pairwise(accumulate(map(len, codes), initial=0))
+    return coded[-1].dictionary, [(slice(*rows), own) for rows, own in zip(bounds, codes)]
+
+
 def _sum_into_buckets(members: pa.Table, visitors: pa.Table) -> pa.Table:
-    buckets, sizes = pc.dictionary_encode(list_values(members["signature"])), list_sizes(members["signature"])
-    sent, codes = values_at(members["patient_id"], visitors, "patient_id", _SUMMED), buckets.indices.to_numpy()
-    sums = np.column_stack([np.bincount(codes, np.repeat(column, sizes)) for column in sent])
-    return _sums_table("bucket", buckets.dictionary, sums)
+    buckets, pieces = _coded_signatures(members)
+    sent = values_at(members["patient_id"], visitors, "patient_id", _SUMMED)
+    sums = np.zeros((len(sent), len(buckets)))
+    for rows, codes in pieces:
+        for total, column in zip(sums, sent):
+            np.add.at(total, codes.ravel(), np.repeat(column[rows], codes.shape[1]))
+    return _sums_table("bucket", buckets, sums.T)
 
 
 def _sum_over_bucket_mates(members: pa.Table, visitors: pa.Table) -> pa.Table:
-    buckets = pc.dictionary_encode(list_values(members["signature"]))
-    codes = buckets.indices.to_numpy().reshape(len(members), -1)
-    totals = values_at(buckets.dictionary, visitors, "bucket", _SUMMED)
-    n_shared = (totals[0] > 0)[codes].sum(axis=1)
-    own = values_at(members["patient_id"], visitors, "patient_id", _SUMMED)
-    sums = np.column_stack([column[codes].sum(axis=1) for column in totals]) - (n_shared * own).T
-    return _sums_table("patient_id", members["patient_id"], sums / codes.shape[1])
+    buckets, pieces = _coded_signatures(members)
+    totals = values_at(buckets, visitors, "bucket", _SUMMED)
+    own, is_shared, means = values_at(members["patient_id"], visitors, "patient_id", _SUMMED), totals[0] > 0, []
+    for rows, codes in pieces:
+        sums = np.column_stack([column[codes].sum(axis=1) for column in totals])
+        means.append((sums - (is_shared[codes].sum(axis=1) * own[:, rows]).T) / codes.shape[1])
+    return _sums_table("patient_id", members["patient_id"], np.vstack(means))
 
 
 def pull_over_buckets(signatures: Resident, send: Callable[[DataFrame], DataFrame], values: Measured) -> DataFrame:
