@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 
 from tests import brute_force
-from tests.comparison import assert_rows, rows_of, sql_rows
+from tests.comparison import assert_rows, rows_of, shuffled_columns, sql_rows
 from tests.test_clustering import FEATURES_SCHEMA, assert_equal_up_to_signs, column
 from wardlab.ml.stages import FeatureScalerModel, PrincipalComponents, cohort_pipeline
 from wardlab.plans.parallel import constant_rows
@@ -57,3 +57,9 @@ def test_the_saved_pipeline_gives_the_principal_points(spark, medium_dir, tmp_pa
     assigned = pipeline_model_clusters(spark, medium_dir, str(tmp_path))
     assert_equal_up_to_signs(column(assigned, "point"), scaled @ brute_force.principal_components(scaled)[1])
     assert set(column(assigned, "cluster_id")) == {0, 1, 2} and len(list(tmp_path.glob("pipeline-*/stages/*"))) == 3
+
+
+def test_reading_the_points_does_not_gather_the_vectors_again(spark):
+    features = long_form(spark, np.random.default_rng(0).random((8, 3)))
+    reduction = Pipeline(stages=cohort_pipeline(n_components=2).getStages()[:2]).fit(features)
+    assert shuffled_columns(reduction.transform(features)) == set()

@@ -18,7 +18,7 @@ from wardlab.operators import kmeans
 from wardlab.operators.features import FEATURE_COLUMNS, FEATURE_KEY, gather_vectors
 from wardlab.operators.pca import N_COMPONENTS, Projection, fit_projection
 from wardlab.operators.scaling import FeatureSpace, scaled_dictionary
-from wardlab.plans.storage import measure
+from wardlab.plans.storage import materialize, measure
 
 _VECTOR_COLUMNS = ["vector_size", "feature_indices", "feature_values"]
 
@@ -76,7 +76,10 @@ class PrincipalComponents(Estimator, _ComponentParams, DefaultParamsReadable, De
 
 
 class PrincipalComponentsModel(TableModel, _ComponentParams):
-    """Replaces each patient's sparse vector by an ML vector in `outputCol`: its centred point on the components."""
+    """Replaces each patient's sparse vector by an ML vector in `outputCol`: its centred point on the components.
+
+    The points are stored, since an estimator that follows reads them many times and would rebuild them each time.
+    """
 
     @property
     def variances(self) -> list[float]:
@@ -85,7 +88,7 @@ class PrincipalComponentsModel(TableModel, _ComponentParams):
 
     def _transform(self, vectors: DataFrame) -> DataFrame:
         others = [name for name in vectors.columns if name not in ("patient_id", *_VECTOR_COLUMNS)]
-        points = Projection(self.table, len(self.variances)).project_vectors(vectors, *others)
+        points = materialize(Projection(self.table, len(self.variances)).project_vectors(vectors, *others))
         return points.select("patient_id", *others, array_to_vector("point").alias(self.getOutputCol()))
 
 
