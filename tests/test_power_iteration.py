@@ -74,3 +74,17 @@ def test_summing_over_buckets_makes_no_copy_of_all_signatures():
         tracemalloc.stop()
     np.testing.assert_allclose(sums["affinity"], (np.bincount(signatures.ravel())[signatures] - 1).mean(axis=1))
     assert peak < signatures.nbytes / 4
+
+
+def test_stored_pairs_stay_put_and_their_values_are_not_broadcast(spark, monkeypatch):
+    stored, plans, moved = power_iteration._stored, [], set()
+
+    def watched(values):
+        moved.update(shuffled_columns(values))
+        plans.append(values._jdf.queryExecution().executedPlan().toString())
+        return stored(values)
+
+    monkeypatch.setattr(power_iteration, "_stored", watched)
+    pairs = spark.range(40).selectExpr("id AS id1", "id * 7 % 40 AS id2", "0.5D AS similarity")
+    power_iteration.cluster_pairs(pairs, max_iterations=1)
+    assert "Join" in plans[-1] and "Broadcast" not in plans[-1] and "affinity" not in moved

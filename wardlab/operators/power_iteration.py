@@ -24,8 +24,8 @@ from wardlab.operators.kmeans import N_CLUSTERS, PointSet, assign_nearest, fit_k
 from wardlab.operators.similarity import BLOCK_SIZE, PanelGrid
 from wardlab.operators.similarity_search import with_signatures
 from wardlab.plans.parallel import spread, task_count, union_all
-from wardlab.plans.resident import Resident, part_by_hash, resident, routes, values_at
-from wardlab.plans.storage import Measured, cached, materialize, materialize_observing, measure
+from wardlab.plans.resident import Resident, in_place, part_by_hash, resident, routes, values_at
+from wardlab.plans.storage import Measured, materialize_observing, measure
 
 MAX_ITERATIONS = 100
 N_HASHES = 256
@@ -41,6 +41,9 @@ VALUE_ROW_BYTES = 32 + 8 * len(VALUES)
 PART_HASHES = 1 << 22
 SLICE_HASHES = 1 << 16
 
+# A task holds this many stored pairs.
+TASK_PAIRS = 1 << 20
+
 _SUMMED = ("affinity", *VALUES)
 _PATIENT_SUMS, _BUCKET_SUMS = (
     ", ".join([f"{key} bigint", *(f"{name} double" for name in _SUMMED)]) for key in ("patient_id", "bucket")
@@ -93,21 +96,24 @@ def cluster_pairs(
 ) -> DataFrame:
     """`patient_id` and `cluster_id` of everyone in a pair (`id1`, `id2`, `similarity`) with positive similarity.
 
-    A pair counts once, in both directions, however often and whichever way it is listed.
+    A pair counts once, in both directions, however often and whichever way it is listed. The pairs stay partitioned on
+    the executors, and each round shuffles the values to them; a broadcast would take everyone's through the driver.
     """
-    affinities = materialize(
+    affinities = measure(
         pairs.where("similarity > 0 AND id1 <> id2")
         .select(both_ways(F.col("id1"), F.col("id2")).alias("patient_id", "other"), "similarity")
         .groupBy("patient_id", "other")
         .agg(F.max("similarity").alias("affinity"))
     )
+    n_tasks = task_count(pairs.sparkSession, affinities.n_rows, TASK_PAIRS // 64, TASK_PAIRS)
 
     def pull(values: Measured) -> DataFrame:
-        valued = affinities.join(values.lookup(F.col("patient_id").alias("other"), *VALUES), "other")
+        sent = values.rows.select(F.col("patient_id").alias("other"), *VALUES).repartition(n_tasks, "other")
+        valued = by_other.join(sent.hint("merge"), "other")
         return valued.selectExpr("patient_id", "affinity", *(f"affinity * {name} AS {name}" for name in VALUES))
 
-    with cached(affinities):
-        embedded = _embed(affinities.select("patient_id").distinct(), pull, max_iterations, seed)
+    with in_place(affinities.rows.repartition(n_tasks, "other").sortWithinPartitions("other")) as by_other:
+        embedded = _embed(by_other.selectExpr("other AS patient_id").distinct(), pull, max_iterations, seed)
     return _cluster(embedded.rows, embedded.n_rows, k, seed)
 
 

@@ -27,7 +27,7 @@ class Resident:
 
 
 @contextmanager
-def _settled(rows: DataFrame) -> Iterator[DataFrame]:
+def in_place(rows: DataFrame) -> Iterator[DataFrame]:
     """Cached and filled rows. Until a cache is filled, Spark does not know its partitioning and shuffles it again."""
     with cached(rows) as kept:
         kept.write.format("noop").mode("overwrite").save()
@@ -37,7 +37,7 @@ def _settled(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def resident(stored: DataFrame, n_parts: int, *order: str) -> Iterator[Resident]:
     """Lay rows out by `part` and `order`, once. A lost part is laid out again from the stored rows they come from."""
-    with _settled(stored.repartitionById(n_parts, "part").sortWithinPartitions("part", *order)) as rows:
+    with in_place(stored.repartitionById(n_parts, "part").sortWithinPartitions("part", *order)) as rows:
         yield Resident(rows, n_parts)
 
 
@@ -49,7 +49,7 @@ def routes(needs: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFra
     """
     n_tasks = int(needs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stored = materialize(needs.select(key, "part").toDF(key, "part"))
-    with _settled(stored.repartition(n_tasks, key).sortWithinPartitions(key)) as pairs:
+    with in_place(stored.repartition(n_tasks, key).sortWithinPartitions(key)) as pairs:
         yield lambda rows: rows.join(pairs, key)
 
 
