@@ -1,6 +1,8 @@
 """Working on the rows of a task in blocks of bounded size."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import islice
@@ -71,11 +73,34 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) ->
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
 
 
+def release_memory() -> None:
+    """Give the memory that this process has freed back to the system. Its allocators would keep it for later."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """A task function that ends with `release_memory`.
+
+    Spark reuses Python workers in turn, and may keep more of them than there are cores. Otherwise each would go on
+    holding as much as its largest task ever took, even while idle.
+    """
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from run(batches)
+        release_memory()
+
+    return run_and_release
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
     """A column function from `compute`, which turns a block of texts into one value for each."""
 
     def in_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        values = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        release_memory()
+        return values
 
     return F.arrow_udf(in_blocks, return_type)
 

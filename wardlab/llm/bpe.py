@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlab.functions.batches import list_sizes, list_values
-from wardlab.llm.blocks import Batches, Shared, as_lists, bounded_slices, offsets_of, per_text, text_blocks
+from wardlab.llm.blocks import Batches, Shared, as_lists, bounded_slices, offsets_of, per_text, releasing, text_blocks
 from wardlab.llm.columns import or_empty
 from wardlab.llm.documents import COMPACT_KEY, compactly_keyed_texts, whole_text
 from wardlab.llm.storage import stage
@@ -48,9 +48,9 @@ def build_word_table(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
             loaded = loaded or file.value.load()
             yield batch.append_column("ids", encode_each(loaded, batch["word"]))
 
-    counts = docs.select(whole_text().alias("text")).mapInArrow(count_words, "word binary, n long")
+    counts = docs.select(whole_text().alias("text")).mapInArrow(releasing(count_words), "word binary, n long")
     distinct = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return stage(distinct.mapInArrow(encode_words, "word binary, n long, ids array<int>"), "word-table")
+    return stage(distinct.mapInArrow(releasing(encode_words), "word binary, n long, ids array<int>"), "word-table")
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def _rare_word_ids(texts: DataFrame, rare_words: DataFrame, common: Shared) -> D
             places = {"position": (rare - offsets[owners]).astype(np.int32), "word": words.take(rare).cast(pa.binary())}
             yield pa.record_batch({name: block[name].take(owners) for name in COMPACT_KEY} | places)
 
-    places = texts.mapInArrow(list_rare_words, "id long, variant long, position int, word binary")
+    places = texts.mapInArrow(releasing(list_rare_words), "id long, variant long, position int, word binary")
     by_document = places.join(rare_words.select("word", "ids"), "word").repartition(*COMPACT_KEY).groupBy(*COMPACT_KEY)
     return stage(by_document.agg(F.collect_set(F.struct("position", "ids")).alias("rare")), "rare-word-ids")
 
@@ -145,7 +145,7 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     A text of any length is taken whole, other columns are ignored, and an empty table gives no rows.
     """
     joined, assemble = _prepare_encoding(docs, tokenizer)
-    return joined.mapInArrow(assemble, "doc_id long, ids array<int>, packed_ids binary")
+    return joined.mapInArrow(releasing(assemble), "doc_id long, ids array<int>, packed_ids binary")
 
 
 def _pieces(tokenizer: TokenizerFile) -> tuple[bytes, dict[int, bytes]]:
@@ -207,7 +207,7 @@ def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         for batch in assemble(batches):
             yield batch.drop_columns("ids").append_column("decoded", pa.array(pieces.value.decode(batch["ids"])))
 
-    return joined.mapInArrow(there_and_back, "doc_id long, packed_ids binary, decoded string").select(
+    return joined.mapInArrow(releasing(there_and_back), "doc_id long, packed_ids binary, decoded string").select(
         "doc_id",
         F.expr("octet_length(packed_ids) div 4 AS n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlab.llm.blocks import Batches, bounded_slices, text_slices, whole_groups
+from wardlab.llm.blocks import Batches, bounded_slices, releasing, text_slices, whole_groups
 from wardlab.llm.documents import whole_text
 from wardlab.llm.hash_directory import ROOT_BUCKET, Directory
 from wardlab.llm.storage import WRITE_SETTINGS, commit_manifest, read_manifest, settings, shuffle_width, stage
@@ -114,7 +114,7 @@ class ContentIndex:
         touched = np.unique(directory.slots[arriving > 0]).tolist()
         stored = self.entries(touched)
         loads = self._split(directory, touched, arrivals.unionByName(stored), int(arriving.sum()))
-        combined = arrivals.mapInArrow(_combine, _ENTRY_SCHEMA).unionByName(stored)
+        combined = arrivals.mapInArrow(releasing(_combine), _ENTRY_SCHEMA).unionByName(stored)
         self._commit(touched, loads, self._write(combined, directory, len(loads)))
 
         kept = (F.col("keep_batch") == self.version) & (F.col("keep_row") == F.col("number"))
@@ -170,7 +170,7 @@ class ContentIndex:
         n_owners = max(n_buckets, shuffle_width(self.spark))
         owner = F.least((F.col("key") / 2.0**self.key_bits * n_owners).cast("int"), F.lit(n_owners - 1))
         by_range = entries.repartitionById(n_owners, owner).sortWithinPartitions("key")
-        merged = by_range.mapInArrow(own_range, f"{_ENTRY_SCHEMA}, bucket int")
+        merged = by_range.mapInArrow(releasing(own_range), f"{_ENTRY_SCHEMA}, bucket int")
         files = f"buckets-{uuid.uuid4().hex}"
         with settings(self.spark, WRITE_SETTINGS):
             merged.write.partitionBy("bucket").parquet(f"{self.folder}/{files}")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlab.functions.batches import from_matrix, list_sizes, list_values, to_matrix
-from wardlab.llm.blocks import Batches, as_lists, as_struct, bounded_slices, per_text, ranges, whole_groups
+from wardlab.llm.blocks import Batches, as_lists, as_struct, bounded_slices, per_text, ranges, releasing, whole_groups
 from wardlab.llm.components import connected_components, spanning_stars
 from wardlab.llm.documents import keyed_rows, keyed_texts
 from wardlab.llm.minhash import BayesianMinHash, intersection_sizes, shingle_sets
@@ -224,11 +224,11 @@ def _links_in_crowds(members: DataFrame, texts: DataFrame, comparison: _Comparis
     """The links within each crowd. Its texts are dealt into lots, and only the first one goes to more than one."""
     lots = F.when(F.col("set_id") == F.col("crowd"), _all_blocks()).otherwise(F.array(_own_block()))
     dealt = _grouped(_with_texts(members, texts).withColumn("lot", F.explode(lots)), ["crowd", "lot"], "set_id")
-    differences = stage(dealt.mapInArrow(comparison.subtract, _DIFFERENCE_SCHEMA), "differences")
+    differences = stage(dealt.mapInArrow(releasing(comparison.subtract), _DIFFERENCE_SCHEMA), "differences")
     sizes = measure(differences.groupBy("crowd").agg(_n_blocks(F.size("apart"), CROWD_BLOCKS * BLOCK_SETS)))
     # A pair meets only here, so it is pruned like one that met in the first band.
     tiled = _in_tiles(differences.join(sizes.lookup("*"), "crowd")).withColumn("band", F.lit(0))
-    return _grouped(tiled, ["crowd", *_BLOCKS], "block").mapInArrow(comparison.verify_crowds, _LINKS_SCHEMA)
+    return _grouped(tiled, ["crowd", *_BLOCKS], "block").mapInArrow(releasing(comparison.verify_crowds), _LINKS_SCHEMA)
 
 
 def _links_in_buckets(sets: DataFrame, buckets: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:
@@ -236,9 +236,9 @@ def _links_in_buckets(sets: DataFrame, buckets: DataFrame, texts: DataFrame, com
     # Once staged, both sides reach the join through a plain shuffle, whose hot keys adaptive execution can split.
     placed = _bands(sets, "set_id").join(buckets.select(*_BUCKET, "n_blocks"), _BUCKET)
     members = _in_tiles(placed.join(sets.select(*_MEMBER, "doc_key"), "set_id"))
-    pruned = _grouped(members, _TILE, "block").mapInArrow(comparison.keep_candidates, members.schema)
+    pruned = _grouped(members, _TILE, "block").mapInArrow(releasing(comparison.keep_candidates), members.schema)
     with_texts = _with_texts(stage(pruned, "candidates"), texts)
-    return _grouped(with_texts, _TILE, "block").mapInArrow(comparison.verify, _LINKS_SCHEMA)
+    return _grouped(with_texts, _TILE, "block").mapInArrow(releasing(comparison.verify), _LINKS_SCHEMA)
 
 
 def _all_links(sets: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:

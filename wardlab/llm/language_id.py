@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlab.functions.batches import log_softmax
-from wardlab.llm.blocks import Batches, Shared, as_struct, per_text, text_blocks
+from wardlab.llm.blocks import Batches, Shared, as_struct, per_text, releasing, text_blocks
 from wardlab.llm.documents import whole_text
 from wardlab.llm.storage import stage, stage_observing
 from wardlab.llm.text import SPACE
@@ -177,7 +177,7 @@ def fit_language_model(labelled: DataFrame, examples_per_language: int = EXAMPLE
     More than `MAX_LANGUAGES` values of `lang` are refused, before any of their counts is collected.
     """
     examples = _draw_examples(labelled, examples_per_language)
-    counted = examples.mapInArrow(_count_features, "lang string, feature long, n long")
+    counted = examples.mapInArrow(releasing(_count_features), "lang string, feature long, n long")
     counts = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     names = pc.unique(counts["lang"]).sort()
     frequencies = np.zeros((len(names), 1 << FEATURE_BITS), np.float32)
