@@ -189,3 +189,18 @@ def test_stacked_batches_are_normalized_one_by_one():
     for name, gradient in layers.backward(np.vstack(slope)).items():
         np.testing.assert_allclose(gradient, gradients[name])
     np.testing.assert_equal(stacked, apart)
+
+
+def test_a_resumed_run_measures_no_epoch_twice(spark, awkward_dir, tmp_path, monkeypatch):
+    folder, model = write_signals(tmp_path, wave_segments(60)), f"{awkward_dir}/network_weights.parquet"
+    measured, sum_partitions = [], training.sum_partitions
+
+    def watched(packs, values, run, *settings):
+        if run.__self__.measure_fully:
+            measured.append(run.__self__.seeds[1])
+        return sum_partitions(packs, values, run, *settings)
+
+    monkeypatch.setattr(training, "sum_partitions", watched)
+    for last_epoch in (1, 2):
+        history = signal_training.run(spark, folder, model, f"{folder}/run", "mlp", last_epoch)
+    assert measured == [0, 1, 2] and [row[0] for row in rows_of(history)] == [0, 0, 1, 1, 2, 2]
