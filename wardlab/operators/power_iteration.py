@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wardlab.operators.graph import both_ways
 from wardlab.operators.kmeans import N_CLUSTERS, PointSet, assign_nearest, fit_kmeans
 from wardlab.operators.similarity import BLOCK_SIZE, PanelGrid
+from wardlab.operators.similarity_products import weighted_sums
 from wardlab.operators.similarity_search import with_signatures
 from wardlab.plans.parallel import spread, task_count, union_all
 from wardlab.plans.resident import Resident, in_place, part_by_hash, resident, routes, values_at
@@ -138,13 +139,14 @@ def pull_over_tiles(panels: Resident, grid: PanelGrid, values: Measured) -> Data
         ids = np.unique(members["patient_id"].to_numpy())
         sent = values_at(pa.array(ids), visitors, "patient_id", _SUMMED).T
         sums = np.zeros_like(sent)
-        for tile in grid.tiles(members):
-            for own, other, matrix in tile.directions():
-                rows, columns = (np.searchsorted(ids, side["patient_id"].to_numpy()) for side in (own, other))
-                copies = other["copies"].to_numpy()[:, None]
-                sums[rows] += matrix @ (copies * sent[columns])
-                if own is other:
-                    sums[rows] += (copies - 1) * sent[rows]
+        for sides in grid.meetings(members):
+            rows = [np.searchsorted(ids, side["patient_id"].to_numpy()) for side in sides]
+            copies = [side["copies"].to_numpy()[:, None] for side in sides]
+            found = weighted_sums(sides, [n * sent[own] for n, own in zip(copies, rows)], grid.block_size)
+            for own, own_sums in zip(rows, found):
+                sums[own] += own_sums
+            if len(sides) == 1:
+                sums[rows[0]] += (copies[0] - 1) * sent[rows[0]]
         return _sums_table("patient_id", ids, sums)
 
     return panels.meet(grid.deal(_sent(values)).drop("panel", "low", "high"), multiply, _PATIENT_SUMS)
@@ -161,7 +163,7 @@ def cluster_sets(
 
     Patients with the same set start from the same values and keep them alike, so each distinct set is carried once,
     under its first patient. The sets are laid out once, in pairs of panels. A round sends them the values, and each
-    tile of the similarity matrix is worked out in place and multiplied with those.
+    strip of the similarity matrix is worked out in place and multiplied with those.
     """
     by_set = sets.rows.where("size(concepts) > 0").groupBy("concepts")
     distinct = measure(by_set.agg(F.min("patient_id").alias("patient_id"), F.count("*").alias("copies")))
