@@ -86,7 +86,9 @@ def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 def pack_sets(lists: pa.ListArray) -> pa.BinaryArray:
     """Lists of 64-bit integers in few bytes: sorted, as the gaps between them, in groups of seven bits."""
     values, sizes = list_values(lists).astype(np.uint64), list_sizes(lists)
-    values, bounds = values[np.lexsort((values, np.repeat(np.arange(len(sizes)), sizes)))], np.append(0, sizes.cumsum())
+    owners, bounds = np.repeat(np.arange(len(sizes)), sizes), np.append(0, sizes.cumsum())
+    if ((values[1:] < values[:-1]) & (owners[1:] == owners[:-1])).any():
+        values = values[np.lexsort((values, owners))]
     gaps, firsts = np.diff(values, prepend=np.uint64(0)), bounds[:-1][sizes > 0]
     gaps[firsts] = values[firsts]
     lengths = np.searchsorted(np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64), gaps, "right") + 1

@@ -3,7 +3,6 @@
 A patient's *circle* holds them, those they list and those who list them. Its members are compared with each other,
 unless both were in it a round before. A hub is given as many circles as it takes to keep each small, and nobody is
 left out of them. Circles are dealt into bundles of bounded size, to which each member's set and list travel only once.
-Those copies are most of a round's shuffle, so they are packed, and unpacked only for the few circles at hand.
 """
 
 from collections.abc import Iterator
@@ -16,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import list_sizes, list_values, unpack_sets
-from wardlab.operators.neighbor_lists import OFFERS_SCHEMA, Offers, bars, beats_bar, best_offers, with_packed
+from wardlab.functions.batches import list_sizes, list_values, pack_sets, unpack_sets
+from wardlab.operators.bundles import coded_sets, search_bundles, unpack_column, unpaged
+from wardlab.operators.neighbor_lists import OFFERS_SCHEMA, Offers, bars, beats_bar, best_offers
 from wardlab.plans.parallel import task_count
 from wardlab.plans.storage import Measured, measure_observing
 
@@ -30,6 +30,10 @@ BUNDLE_BYTES = 2 << 30
 STACK_CIRCLES = 48
 STACK_CONCEPTS = 1 << 19
 
+# A member's list only saves offers of what they already know, which the merge would drop anyway. Such offers come
+# from new seats, so the list travels along only while more than this share of its places are new.
+UNSETTLED = 0.1
+
 
 def _padded(values: np.ndarray, sizes: np.ndarray, filler: np.ndarray | int) -> np.ndarray:
     """Lists that lie one after the other in `values`, as the rows of a matrix."""
@@ -41,18 +45,19 @@ def _padded(values: np.ndarray, sizes: np.ndarray, filler: np.ndarray | int) ->
 class _Members:
     """The patients of one bundle. One more, without concepts, fills the empty seats."""
 
-    def __init__(self, rows: pa.Table):
-        self.ids, self.bars, self.bar_ids = (rows[name].to_numpy() for name in ("patient_id", "bar", "bar_id"))
-        self.known, self.concepts = (rows[name].combine_chunks() for name in ("neighbor_ids", "concepts"))
-        self.sizes = np.append(rows["size"].to_numpy(), 0)
+    def __init__(self, pages: pa.Table):
+        rows = unpaged(pages, patient_id=pa.int64(), bar=pa.float64(), bar_id=pa.int64())
+        self.ids, self.bars, self.bar_ids = (column.to_numpy() for column in rows.columns)
+        self.concepts, id_lists = coded_sets(pages["concepts"]), pa.list_(pa.int64())
+        self.known = pa.concat_arrays([pack_sets(unpack_column(own, id_lists)) for own in pages["neighbor_ids"]])
+        self.sizes = np.append(list_sizes(self.concepts), 0)
         # To reach a bar, two sets must share this part of their summed sizes. It errs low, and is never 0.
         self.least_shares = np.append(0.9999 * self.bars / (1 + self.bars) + 1e-12, 1).astype(np.float32)
 
     def overlaps(self, seats: np.ndarray) -> np.ndarray:
         """For a stack of circles, each a row of members: how many concepts every two members of a circle share."""
         (n_circles, n_seats), sizes = seats.shape, self.sizes[seats]
-        sets = unpack_sets(self.concepts.take(seats[seats < len(self.ids)]))
-        concepts = pc.dictionary_encode(sets.values).indices.to_numpy()
+        concepts = list_values(self.concepts.take(seats[seats < len(self.ids)]))
         # Codes count up by first occurrence, and so circle after circle. Only those that occur twice get a column.
         coded = pc.dictionary_encode(np.repeat(np.arange(n_circles) << 32, sizes.sum(axis=1)) | concepts)
         codes, circles = coded.indices.to_numpy().astype(np.intp), coded.dictionary.to_numpy() >> 32
@@ -83,9 +88,11 @@ class _Members:
         return (known[rows] != neighbor_ids[:, None]).all(axis=1)
 
 
-def _search_bundle(seated: pa.Table, patients: pa.Table) -> Iterator[Offers]:
-    members, circles = _Members(patients), pc.dictionary_encode(seated["circle"].to_numpy()).indices.to_numpy()
-    numbers = pc.index_in(seated["patient_id"], patients["patient_id"]).to_numpy()
+def _search_bundle(seat_pages: pa.Table, member_pages: pa.Table) -> Iterator[Offers]:
+    members = _Members(member_pages)
+    seated = unpaged(seat_pages, circle=pa.int64(), patient_id=pa.int64(), is_new=pa.bool_())
+    circles = pc.dictionary_encode(seated["circle"].to_numpy()).indices.to_numpy()
+    numbers = pc.index_in(seated["patient_id"], pa.array(members.ids)).to_numpy()
     keys = np.sort(circles.astype(np.int64) << 32 | numbers << 1 | seated["is_new"].to_numpy())
     # Patients who list each other have two seats in each other's circle. The later is kept, and is new if either is.
     keys = keys[np.diff(keys >> 1, append=-1) != 0]
@@ -98,7 +105,7 @@ def _search_bundle(seated: pa.Table, patients: pa.Table) -> Iterator[Offers]:
         for stack in np.array_split(alike, n_stacks):
             sizes = n_seats[stack]
             own = keys[np.repeat(ends[stack] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
-            seats, is_new = np.divmod(_padded(own, sizes, len(patients) << 1)[:, :-1], 2)
+            seats, is_new = np.divmod(_padded(own, sizes, len(members.ids) << 1)[:, :-1], 2)
             yield members.offers(seats, is_new > 0)
 
 
@@ -118,13 +125,17 @@ def _seats(lists: DataFrame, length: int, seed: int) -> tuple[DataFrame, int]:
     changed = ends.groupBy("centre").agg(n_circles, F.sum("n_incoming").alias("n"), F.max("is_new").alias("has_new"))
     centres, seen = measure_observing(changed.where("has_new"), n_seats=F.expr(f"sum(n + n_circles * {length + 1}L)"))
     sizes = centres.lookup("centre", "n_circles")
-    listing = incoming.join(sizes, "centre").selectExpr(
-        f"xxhash64(centre, pmod(hash(patient_id, {seed}L), n_circles)) AS circle", "patient_id", "is_new"
+    # Most centres have one circle. It goes by their own id, which takes fewer bytes in a page than a hash.
+    circle = F.expr("if(turn = 0, centre, xxhash64(centre, turn)) AS circle")
+    listing = (
+        incoming.join(sizes, "centre")
+        .withColumn("turn", F.expr(f"pmod(hash(patient_id, {seed}L), n_circles)"))
+        .select(circle, "patient_id", "is_new")
     )
     listed = (
         outgoing.join(sizes, "centre")
         .withColumn("turn", F.expr("explode(sequence(0, n_circles - 1))"))
-        .select(F.xxhash64("centre", "turn").alias("circle"), links.alias("patient_id", "is_new"))
+        .select(circle, links.alias("patient_id", "is_new"))
     )
     return listing.union(listed), seen["n_seats"] or 0
 
@@ -138,11 +149,7 @@ def offers_from_circles(lists: Measured, length: int, seed: int) -> DataFrame:
     seats, n_seats = _seats(lists.rows, length, seed)
     most_seats = min(BUNDLE_SEATS, BUNDLE_BYTES * lists.n_rows // max(lists.n_bytes, 1) + 1)
     n_bundles = task_count(seats.sparkSession, n_seats, ceil(most_seats / 128), most_seats)
-    bundle = F.expr(f"int(pmod(circle, {n_bundles})) AS bundle")
-    sent = lists.rows.select("patient_id", F.size("concepts").alias("size"), *bars(length), "concepts", "neighbor_ids")
-    described = replace(lists, rows=with_packed(sent, "concepts", "neighbor_ids")).lookup("*")
-    seated = seats.select(bundle, "*").repartitionById(n_bundles, "bundle")
-    patients = seats.select(bundle, "patient_id").distinct().join(described, "patient_id")
-    # Both sides stem from the lists, and Spark tells their columns apart only if one side's are named anew.
-    by_bundle = patients.toDF(*patients.columns).repartitionById(n_bundles, "bundle").groupBy("bundle")
-    return seated.groupBy("bundle").cogroup(by_bundle).applyInArrow(search, OFFERS_SCHEMA)
+    is_unsettled = F.size(F.array_remove("is_new", False)) > UNSETTLED * length
+    known = F.when(is_unsettled, F.col("neighbor_ids")).otherwise(F.array()).alias("neighbor_ids")
+    members = replace(lists, rows=lists.rows.select("patient_id", *bars(length), "concepts", known))
+    return search_bundles(seats, "circle", members, n_bundles, search, OFFERS_SCHEMA)

@@ -12,11 +12,13 @@ from itertools import count
 from math import ceil
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlab.functions.batches import unpack_sets
+from wardlab.operators.bundles import coded_sets, search_bundles, unpaged
 from wardlab.operators.neighbor_circles import offers_from_circles
 from wardlab.operators.neighbor_lists import (
     OFFERS_SCHEMA,
@@ -27,7 +29,6 @@ from wardlab.operators.neighbor_lists import (
     listed_neighbors,
     merge_offers,
     nearest_in_matrix,
-    with_packed,
 )
 from wardlab.operators.neighbor_recall import RecallAudit
 from wardlab.operators.similarity import Tile
@@ -42,6 +43,9 @@ WINDOW_SIZE = 384
 MIN_RECALL = 0.9
 EXACT_FROM = 0.5
 
+# A task searches windows with about this many patients in all, and holds their offers.
+WINDOW_SEATS = 250_000
+
 # A list starts with this many places for each one that is wanted, and grows by this factor while recall falls short.
 LIST_FACTOR = 3
 WIDENING = 1.5
@@ -72,27 +76,28 @@ class Descent:
 def offers_from_windows(sets: Measured, k: int, n_orderings: int, window_size: int, seed: int) -> DataFrame:
     """Sort the patients by each of `n_orderings` MinHash signatures, and offer everyone the `k` best of each window."""
 
-    def search_window(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("patient_id")
-        members = pa.table({"patient_id": rows["patient_id"], "concepts": unpack_sets(rows["concepts"])})
+    def search_window(members: pa.Table) -> pa.Table:
         return nearest_in_matrix(members, members, Tile(members, members).similarities(), k).as_lists()
 
+    def search(seat_pages: pa.Table, pages: pa.Table) -> pa.Table:
+        patients = unpaged(pages, patient_id=pa.int64()).append_column("concepts", coded_sets(pages["concepts"]))
+        seats = unpaged(seat_pages, window=pa.int64(), patient_id=pa.int64())
+        seats = seats.sort_by([("window", "ascending"), ("patient_id", "ascending")])
+        numbers = pc.index_in(seats["patient_id"], patients["patient_id"]).to_numpy()
+        windows = np.split(numbers, np.flatnonzero(np.diff(seats["window"])) + 1)
+        return pa.concat_tables(search_window(patients.take(own)) for own in windows)
+
     parts = F.posexplode(signature_parts(n_orderings, ORDERING_HASHES)).alias("ordering", "hashes")
     orders = with_signatures(sets.rows, n_orderings * ORDERING_HASHES, seed).select("patient_id", parts)
     bits = 63 // ORDERING_HASHES
     sort_key = f"aggregate(hashes, 0L, (key, hash) -> shiftleft(key, {bits}) | (hash & {(1 << bits) - 1})) AS key"
     keyed = orders.selectExpr("patient_id", "ordering", sort_key)
     placed = number_rows(keyed, ["ordering", "key", "patient_id"], "position")
-    window = f"(position - ordering * {sets.n_rows}L) div {window_size} AS window"
-    n_tasks = task_count(sets.rows.sparkSession, placed.n_rows, fewest=2_000, most=500_000)
-    packed = replace(sets, rows=with_packed(sets.rows.select("patient_id", "concepts"), "concepts"))
-    return (
-        placed.rows.selectExpr("patient_id", "ordering", window)
-        .join(packed.lookup("*"), "patient_id")
-        .repartition(n_tasks, "window", "ordering")
-        .groupBy("window", "ordering")
-        .applyInArrow(search_window, OFFERS_SCHEMA)
-    )
+    window = f"(position - ordering * {sets.n_rows}L) div {window_size} * {n_orderings} + ordering AS window"
+    n_bundles = task_count(sets.rows.sparkSession, placed.n_rows, fewest=2_000, most=WINDOW_SEATS)
+    members = replace(sets, rows=sets.rows.select("patient_id", "concepts"))
+    seats = placed.rows.selectExpr(window, "patient_id")
+    return search_bundles(seats, "window", members, n_bundles, search, OFFERS_SCHEMA)
 
 
 def _stored(lists: DataFrame, k: int) -> tuple[Measured, int]:
