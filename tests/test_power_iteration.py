@@ -52,6 +52,23 @@ def test_the_sets_stay_in_their_panels(spark, first_round):
     assert_sums(sums, values, lambda a, b: jaccard(POPULATION[a], POPULATION[b]) * (copies[b] - (a == b)))
 
 
+def test_sets_are_copied_only_as_often_as_their_bytes_demand(spark, monkeypatch, with_cores):
+    pull, n_copies = power_iteration.pull_over_tiles, []
+
+    def watched(panels, grid, values):
+        n_copies.append(panels.rows.count() / values.n_rows)
+        return pull(panels, grid, values)
+
+    with_cores(1)
+    monkeypatch.setattr(power_iteration, "pull_over_tiles", watched)
+    sets = sets_of(spark, {patient: {-1, patient} for patient in range(160)})
+    power_iteration.cluster_sets(sets, max_iterations=1, block_size=2)
+    assert n_copies == [4]
+    monkeypatch.setattr(power_iteration, "PANEL_BYTES", sets.n_bytes // 6)
+    power_iteration.cluster_sets(sets, max_iterations=1, block_size=20)
+    assert 6 <= n_copies[1] <= 7
+
+
 def test_the_signatures_stay_in_their_parts(spark, first_round, monkeypatch):
     monkeypatch.setattr(power_iteration, "PART_HASHES", 8000)
     sets = sets_of(spark, POPULATION)

@@ -33,6 +33,17 @@ def test_sums_are_exact_even_where_overlaps_fill_their_bits(monkeypatch, common_
     assert not found[0][-1].any() and not found[2][-1].any()
 
 
+@pytest.mark.parametrize("block_size", [1, 7, BLOCK_SIZE])
+def test_listed_similarities_equal_divided_ones_around_a_full_half_byte(monkeypatch, block_size):
+    rng = np.random.default_rng(0)
+    sets = [set(range(size)) for size in (14, 15, 15, 15, 16, 16, 17, 30, 31, 45, 46)]
+    sets += [set(rng.choice(50, size, replace=False).tolist()) for size in rng.integers(1, 50, 60)]
+    listed = similarity_products.weighted_sums([panel(sets)], [np.eye(len(sets))], block_size)[0]
+    monkeypatch.setattr(similarity_products, "MAX_LISTED", 0)
+    divided = similarity_products.weighted_sums([panel(sets)], [np.eye(len(sets))], block_size)[0]
+    assert listed.tolist() == divided.tolist() == [[jaccard(a, b) * (a is not b) for b in sets] for a in sets]
+
+
 def test_no_tile_of_similarities_is_built():
     sets, ones = panel(random_sets(BLOCK_SIZE).values()), np.ones((BLOCK_SIZE, 5))
     tracemalloc.start()

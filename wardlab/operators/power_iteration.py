@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from itertools import accumulate, pairwise
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,9 @@ SLICE_HASHES = 1 << 16
 # A task holds this many stored pairs.
 TASK_PAIRS = 1 << 20
 
+# A panel holds sets of about this many bytes at most. Every set and its values are copied once per panel.
+PANEL_BYTES = 16 << 20
+
 _SUMMED = ("affinity", *VALUES)
 _PATIENT_SUMS, _BUCKET_SUMS = (
     ", ".join([f"{key} bigint", *(f"{name} double" for name in _SUMMED)]) for key in ("patient_id", "bucket")
@@ -167,7 +170,7 @@ def cluster_sets(
     """
     by_set = sets.rows.where("size(concepts) > 0").groupBy("concepts")
     distinct = measure(by_set.agg(F.min("patient_id").alias("patient_id"), F.count("*").alias("copies")))
-    grid = PanelGrid.of(distinct, block_size)
+    grid = PanelGrid.of(distinct, block_size, ceil(PANEL_BYTES * distinct.n_rows / max(distinct.n_bytes, 1)))
     with resident(grid.deal(distinct.rows), grid.n_parts) as panels:
         settled = _embed(distinct.rows, partial(pull_over_tiles, panels, grid), max_iterations, seed)
     embedded = distinct.rows.join(settled.lookup("patient_id", "point"), "patient_id")

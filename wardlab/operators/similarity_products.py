@@ -1,104 +1,161 @@
 """Products of vectors with the exact Jaccard similarities between two panels, inside a task.
 
 Power iteration needs these in every round, so no matrix of similarities is ever built. A pair of panels is coded once
-for all its tiles. A tile's overlaps are small numbers, of which one matrix product yields several per cell. They turn
-into similarities only a strip at a time, which is multiplied while it is still in the processor's cache.
+for all its tiles. Sets stand in *couples* of equal size. A right block marks who has each common concept, in one byte
+per couple, and a left set's overlaps are the sum of its concepts' marks. A couple's two similarities are then looked up
+at once, only a strip at a time, which is multiplied while it is still in the processor's cache.
 """
 
 from collections.abc import Iterator
-from itertools import combinations_with_replacement, product
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wardlab.functions.batches import list_sizes, list_values
+from wardlab.functions.batches import Lists, list_sizes, list_values
 
-# Whole numbers of this many bits are exact in single precision.
-EXACT_BITS = 24
+# Half a byte counts this many marks.
+MAX_MARKS = 15
 
-# A concept that connects more than this share of the pairs is counted by matrix product, not pair by pair.
-COMMON_SHARE = 1 / 512
+# A concept that connects more than this share of the pairs is counted by its marks, not pair by pair.
+COMMON_SHARE = 1 / 1024**2
+
+# A block has at most this many couples, so that its marks stay in the processor's cache.
+BLOCK_COUPLES = 384
 
 # A strip has about this many similarities.
 STRIP_CELLS = 1 << 15
 
+# A tile's similarities are looked up if a table of at most this many rows, numbered in 16 bits, lists them all.
+MAX_LISTED = 1 << 16
 
-class _Block:
-    """The `rows` of a panel with sets of these `sizes`. `columns` numbers the common codes, and is -1 for the rare."""
 
-    def __init__(self, rows: np.ndarray, sizes: np.ndarray, codes: np.ndarray, columns: np.ndarray):
-        self.rows, self.sizes, self.n_common = rows, sizes.astype(float), columns.max(initial=-1) + 1
-        owners, is_common = np.repeat(np.arange(len(rows)), sizes), columns[codes] >= 0
-        self.common_cells = owners[is_common] * self.n_common + columns[codes[is_common]]
+class _Block:
+    """The `rows` of a `panel` with sets of these `sizes`. `columns` numbers the common codes, and is 0 for the rare."""
+
+    def __init__(self, panel: int, rows: slice, sizes: np.ndarray, codes: np.ndarray, columns: np.ndarray):
+        self.panel, self.rows, self.sizes = panel, rows, sizes
+        self.n_codes, self.n_columns = len(columns), columns.max() + 1
+        owners, own_columns = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), columns[codes]
+        is_common = own_columns > 0
+        self.owners, self.columns = owners[is_common], own_columns[is_common]
         self.rare_owners, self.rare_codes = owners[~is_common], codes[~is_common]
-        self.holders, self.n_codes = self.rare_owners[np.argsort(self.rare_codes)], len(columns)
-
-    def indicators(self, n_rows: int) -> np.ndarray:
-        """Who has which common concept, filled up to `n_rows` with zeros."""
-        matrix = np.zeros((n_rows, self.n_common), np.float32)
-        matrix.ravel()[self.common_cells] = 1
-        return matrix
 
-
-def _blocks(panels: list[pa.Table], block_size: int) -> Iterator[list[_Block]]:
-    """Each of one or two panels in blocks. Sets of like size stay together, since small ones need few bits."""
-    orders = [np.argsort(list_sizes(panel["concepts"]), stable=True) for panel in panels]
-    sets = [panel["concepts"].take(order) for panel, order in zip(panels, orders)]
+    @cached_property
+    def places(self) -> list[tuple[int, np.ndarray]]:
+        """Per place in a set: the first set that has a common concept there, and from it on each one's column or 0."""
+        counts = np.bincount(self.owners, minlength=len(self.sizes))
+        starts = counts.cumsum() - counts
+        firsts = np.searchsorted(np.maximum.accumulate(counts), np.arange(counts.max()), "right")
+        return [
+            (first, self.columns.take(starts[first:] + place, mode="clip") * (counts[first:] > place))
+            for place, first in enumerate(firsts.tolist())
+        ]
+
+
+class _Holders:
+    """Who in a right block has which concept: marks for the common ones, and lists for the rare."""
+
+    def __init__(self, block: _Block):
+        self.marks = np.zeros((block.n_columns, len(block.sizes) // 2), np.uint8)
+        cells = block.columns * self.marks.shape[1] + (block.owners >> 1)
+        np.add.at(self.marks.ravel(), cells, np.array([1, 16], np.uint8)[block.owners & 1])
+        self.lists = block.rare_owners[np.argsort(block.rare_codes)]
+        self.lengths = np.bincount(block.rare_codes, minlength=block.n_codes)
+        self.ends = self.lengths.cumsum()
+
+    def overlaps(self, left: _Block) -> np.ndarray:
+        """Two matrices: how many concepts the left sets share with the first of each couple, and with the second."""
+        shared = np.zeros((2, len(left.sizes), self.marks.shape[1]), np.min_scalar_type(left.sizes[-1]))
+        for start in range(0, len(left.places), MAX_MARKS):
+            (top, columns), *later = left.places[start : start + MAX_MARKS]
+            counts = self.marks.take(columns, 0)
+            for first, columns in later:
+                counts[first - top :] += self.marks.take(columns, 0)
+            shared[0, top:] += counts & 15
+            shared[1, top:] += counts >> 4
+        n_partners = self.lengths[left.rare_codes]
+        firsts = np.repeat(self.ends[left.rare_codes] - n_partners.cumsum(), n_partners)
+        partners, owners = self.lists[np.arange(len(firsts)) + firsts], np.repeat(left.rare_owners, n_partners)
+        cells = np.ravel_multi_index((partners & 1, owners, partners >> 1), shared.shape)
+        np.add.at(shared.ravel(), cells, shared.dtype.type(1))
+        return shared
+
+
+def _in_couples(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers ascending by size, where a set that is left over stands twice, and which places are no repeats."""
+    order, counts = np.argsort(sizes, stable=True), np.unique(sizes, return_counts=True)[1]
+    gaps = counts.cumsum()[counts % 2 == 1]
+    return np.insert(order, gaps, order[gaps - 1]), np.insert(np.ones(len(order), bool), gaps, False)
+
+
+def _blocks(sets: list[Lists], block_size: int) -> Iterator[_Block]:
+    """The sets of each of one or two panels in blocks, with their concepts numbered alike."""
     concepts = [list_values(own) for own in sets]
     coded = pc.dictionary_encode(np.concatenate(concepts))
     codes = np.split(coded.indices.to_numpy(), np.cumsum([len(own) for own in concepts])[:-1])
     uses = [np.bincount(own, minlength=len(coded.dictionary)) for own in codes]
-    is_common = uses[0] * uses[-1] > COMMON_SHARE * len(panels[0]) * len(panels[-1])
-    columns = np.where(is_common, np.cumsum(is_common) - 1, -1)
-    for order, sizes, own in zip(orders, map(list_sizes, sets), codes):
-        cuts = np.arange(block_size, len(order), block_size)
-        pieces = zip(np.split(order, cuts), np.split(sizes, cuts), np.split(own, np.cumsum(sizes)[cuts - 1]))
-        yield [_Block(*piece, columns) for piece in pieces]
-
-
-def _packed_overlaps(left: _Block, right: _Block, shifts: np.ndarray) -> np.ndarray:
-    """How many concepts the sets share. The right ones are cut into equal lanes, each at its shift within a cell."""
-    width, units = -(-len(right.rows) // len(shifts)), (1 << shifts).astype(np.float32)
-    lanes = units @ right.indicators(len(shifts) * width).reshape(len(shifts), -1)
-    packed = left.indicators(len(left.rows)) @ lanes.reshape(width, -1).T
-    n_holders = np.bincount(right.rare_codes, minlength=right.n_codes)
-    n_partners, ends = n_holders[left.rare_codes], np.cumsum(n_holders)[left.rare_codes]
-    places = np.arange(n_partners.sum()) + np.repeat(ends - np.cumsum(n_partners), n_partners)
-    lane, column = np.divmod(right.holders, width)
-    np.add.at(packed.ravel(), np.repeat(left.rare_owners * width, n_partners) + column[places], units[lane][places])
-    return packed
-
-
-def _strips(left: _Block, right: _Block) -> Iterator[tuple[slice, np.ndarray]]:
-    """A few left rows and their similarities to all right ones, with 0 where a set meets itself."""
-    n_bits = max(int(min(left.sizes[-1], right.sizes[-1])).bit_length(), 1)
-    shifts = n_bits * np.arange(max(EXACT_BITS // n_bits, 1), dtype=np.int32)
-    packed, height = _packed_overlaps(left, right, shifts), max(STRIP_CELLS // len(right.rows) // 8, 1) * 8
-    for start in range(0, len(packed), height):
-        rows = slice(start, start + height)
-        sizes, lanes = left.sizes[rows], packed[rows].astype(np.int32)[:, None] >> shifts[:, None]
-        lanes &= (1 << n_bits) - 1
-        shared = lanes.reshape(len(sizes), -1)[:, : len(right.rows)].astype(float)
-        shared /= (sizes[0] if sizes[0] == sizes[-1] else sizes[:, None]) + right.sizes - shared
-        if left is right:
-            np.fill_diagonal(shared[:, rows], 0)
-        yield rows, shared
+    is_common = uses[0] * uses[-1] > COMMON_SHARE * len(sets[0]) * len(sets[-1])
+    columns = np.cumsum(is_common) * is_common
+    for panel, (sizes, own) in enumerate(zip(map(list_sizes, sets), codes)):
+        cuts = np.arange(block_size, len(sizes), block_size)
+        rows = (slice(start, start + block_size) for start in range(0, len(sizes), block_size))
+        pieces = zip(rows, np.split(sizes, cuts), np.split(own, np.cumsum(sizes)[cuts - 1]))
+        yield from (_Block(panel, *piece, columns) for piece in pieces)
+
+
+def _listed_similarities(totals: range, n_overlaps: int) -> np.ndarray:
+    """A couple's two similarities to a set: one row per total of their sizes, second overlap and first overlap."""
+    overlaps = np.arange(n_overlaps)
+    single = overlaps / np.maximum(np.array(totals)[:, None] - overlaps, 1)
+    listed = np.empty((len(totals), n_overlaps, n_overlaps, 2))
+    listed[..., 0], listed[..., 1] = single[:, None, :], single[:, :, None]
+    return listed.reshape(-1, 2)
+
+
+def _strips(shared: np.ndarray, sizes: np.ndarray, couple_sizes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few left rows and their similarities to all right ones, from `overlaps` and the ascending sizes of the sets."""
+    height, n_overlaps = max(STRIP_CELLS // (2 * len(couple_sizes)), 1), int(shared.max()) + 1
+    strips = [slice(start, start + height) for start in range(0, len(sizes), height)]
+    totals = range(sizes[0] + couple_sizes[0], sizes[-1] + couple_sizes[-1] + 1)
+    if len(totals) * n_overlaps**2 <= MAX_LISTED:
+        listed, entries = _listed_similarities(totals, n_overlaps), shared[1] * np.uint16(n_overlaps)
+        entries += shared[0]
+        for steps in (sizes[:, None] - sizes[0], couple_sizes - couple_sizes[0]):
+            if steps.any():
+                entries += (steps * n_overlaps**2).astype(np.uint16)
+        for rows in strips:
+            yield rows, listed.take(entries[rows], 0, mode="wrap").reshape(-1, 2 * len(couple_sizes))
+    else:
+        right_sizes = np.repeat(couple_sizes, 2).astype(float)
+        for rows in strips:
+            similarities = np.stack(shared[:, rows], axis=2, dtype=float).reshape(-1, len(right_sizes))
+            similarities /= sizes[rows, None].astype(float) + right_sizes - similarities
+            yield rows, similarities
 
 
 def weighted_sums(panels: list[pa.Table], values: list[np.ndarray], block_size: int) -> list[np.ndarray]:
     """For each of two panels of non-empty sets, its similarities to the other times the other's rows of `values`.
 
-    A single panel meets itself, though none of its sets does.
+    A single panel meets itself, though none of its sets does. Of two blocks, that with the smaller sets is the left
+    one, since it has fewer marks to add up.
     """
-    blocks, sums = list(_blocks(panels, block_size)), [np.zeros(own.shape) for own in values]
-    for left, right in product(*blocks) if len(panels) > 1 else combinations_with_replacement(*blocks, 2):
-        from_left, from_right = values[0][left.rows], values[-1][right.rows]
-        to_left, to_right = np.empty(from_left.shape), np.zeros(from_right.T.shape)
-        for rows, similarities in _strips(left, right):
-            to_left[rows] = similarities @ from_right
-            if left is not right:
-                to_right += from_left[rows].T @ similarities
-        sums[0][left.rows] += to_left
-        sums[-1][right.rows] += to_right.T
-    return sums
+    orders, counted = zip(*(_in_couples(list_sizes(panel["concepts"])) for panel in panels))
+    sets = [panel["concepts"].take(order) for panel, order in zip(panels, orders)]
+    blocks = sorted(_blocks(sets, 2 * min(-(-block_size // 2), BLOCK_COUPLES)), key=lambda block: block.sizes[-1])
+    sent = [own[order] * once[:, None] for own, order, once in zip(values, orders, counted)]
+    sums = [np.zeros(own.shape) for own in sent]
+    for number, right in enumerate(blocks):
+        holders, from_right = _Holders(right), sent[right.panel][right.rows]
+        to_right = np.zeros(from_right.T.shape)
+        for left in (block for block in blocks[: number + 1] if block.panel != right.panel or len(panels) == 1):
+            from_left, to_left = sent[left.panel][left.rows], sums[left.panel][left.rows]
+            for rows, similarities in _strips(holders.overlaps(left), left.sizes, right.sizes[::2]):
+                if left is right:
+                    np.fill_diagonal(similarities[:, rows], 0)
+                else:
+                    to_right += from_left[rows].T @ similarities
+                to_left[rows] += similarities @ from_right
+        sums[right.panel][right.rows] += to_right.T
+    return [own[once][np.argsort(order[once])] for own, order, once in zip(sums, orders, counted)]
